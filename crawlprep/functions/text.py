@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from crawlprep.functions import ColumnOrName, as_column
 
-_TAG = r"<[^>]++>"
+_TAG = r"<[^>]+>"
 # Any run of white space but a lone U+0020, which is already what it would be replaced by.
-_UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"
-_ONLY_MARKUP = rf"\A(?:\s++|{_TAG})*+\z"
+_UNTIDY_SPACE = r"\s(?:\s+|(?<! ))"
+_ONLY_MARKUP = rf"\A(?:\s+|{_TAG})*+\z"
 
 
 def is_blank(value: ColumnOrName) -> Column:

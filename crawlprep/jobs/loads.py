@@ -13,7 +13,7 @@ from crawlprep.schema import literal_frame, struct_of
 from crawlprep.storage import files
 from crawlprep.storage.appends import append_once
 from crawlprep.storage.dated import DatedTable, cluster_by_date
-from crawlprep.storage.journal import Journal
+from crawlprep.storage.journal import LOADS, REPLAYS, Journal
 
 _LOG_SCHEMA = struct_of(
     load_id=T.StringType(), **{field.name: T.LongType() for field in fields(RowCounts)}
@@ -21,7 +21,7 @@ _LOG_SCHEMA = struct_of(
 
 
 def _journal(table: DatedTable) -> Journal:
-    return Journal(table.spark, table.path, "loads")
+    return Journal(table.spark, table.path, LOADS)
 
 
 def load_log(table: DatedTable) -> DataFrame:
@@ -44,19 +44,22 @@ def load_delivery(
     A delivery that is loaded already is not read again, and its recorded counts are returned.
     One that was stopped part-way is completed.
     """
-    journal = _journal(table)
-    if recorded := journal.results(load_id):
+    if recorded := _journal(table).results(load_id):
         return RowCounts(*(recorded[field.name] for field in fields(RowCounts)))
     with screen(fetches, rules) as screening:
-        counts = screening.counts().enforce()
-        append_screened(screening, table, quarantine_path, load_id)
-    journal.finish(load_id, load_id=load_id, **asdict(counts))
-    return counts
+        return load_screened(screening, table, quarantine_path, load_id)
 
 
-def append_screened(
+def load_screened(
     screening: Screening, table: DatedTable, quarantine_path: str, load_id: str
-) -> None:
-    """Append to both outputs. Each of them skips what it has of this load already."""
+) -> RowCounts:
+    """Check the counts, then append to both outputs; each skips what it has of this load."""
+    counts = screening.counts().enforce()
+    # A stopped replay will replace the quarantine when it resumes, and with it any new rows.
+    Journal(table.spark, table.path, REPLAYS).require_finished()
+    journal = _journal(table)
+    journal.begin(load_id)
     table.append(cluster_by_date(screening.documents()), load_id)
     append_once(screening.rejected(), quarantine_path, load_id)
+    journal.finish(load_id, load_id=load_id, **asdict(counts))
+    return counts

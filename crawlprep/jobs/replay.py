@@ -11,7 +11,7 @@ from crawlprep.operators.validate import validate
 from crawlprep.storage import files
 from crawlprep.storage.appends import tag_of_row
 from crawlprep.storage.dated import DatedTable, cluster_by_date
-from crawlprep.storage.journal import Journal
+from crawlprep.storage.journal import REPLAYS, Journal
 from crawlprep.storage.workspace import Workspace
 
 _REPLAY = "replay"
@@ -49,7 +49,7 @@ def replay_quarantine(table: DatedTable, quarantine_path: str) -> DataFrame:
     before either output changes, so a replay that was stopped is finished by the next call.
     """
     spark = table.spark
-    journal = Journal(spark, table.path, "replays")
+    journal = Journal(spark, table.path, REPLAYS)
     stopped = journal.unfinished()
     if stopped:
         entry, details = stopped.popitem()

@@ -17,8 +17,8 @@ from crawlprep.storage.workspace import Workspace
 # Traits are hashed into this many weights, so the model's size does not grow with the crawl.
 _WEIGHTS = 2**18
 # A trait needs about this much evidence before it moves a forecast much.
-_PRIOR_STRENGTH = 4.0
-_ITERATIONS = 20
+_PRIOR_STRENGTH = 2.0
+_ITERATIONS = 12
 
 
 def _traits() -> dict[str, Column]:

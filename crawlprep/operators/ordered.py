@@ -67,17 +67,18 @@ def scan_groups(
         rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     )
     # Slices are written one to a file, so a single file means that no group is cut.
-    is_cut = len(sliced.inputFiles()) > 1
+    slices = max(1, len(sliced.inputFiles()))
     sliced = sliced.withColumn("_group", F.struct(*by))
-    if is_cut:
-        sliced = sliced.join(F.broadcast(_carried(sliced, wanted)), ["_slice", "_group"], "left")
+    placed = sliced.repartitionById(slices, "_slice")
+    if slices > 1:
+        placed = placed.join(F.broadcast(_carried(sliced, wanted)), ["_slice", "_group"], "left")
 
     results = []
     for name, (value, aggregate, combine), reverse in wanted:
         nearby = aggregate(value).over(_preceding([*by, "_slice"], order, reverse))
-        carried = F.col(f"_carried_{name}") if is_cut else F.lit(None)
+        carried = F.col(f"_carried_{name}") if slices > 1 else F.lit(None)
         results.append(combine(nearby, carried).alias(name))
-    return sliced.select(*rows.columns, *results)
+    return placed.select(*rows.columns, *results)
 
 
 def _carried(sliced: DataFrame, wanted: Sequence[tuple[str, Running, bool]]) -> DataFrame:

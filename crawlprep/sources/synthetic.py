@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from crawlprep.functions.times import iso_text
 
-DEFAULT_HOSTS = ("news.example", "shop.example", "docs.example", "blog.example", "wiki.example")
+
+def made_up_hosts(count: int) -> tuple[str, ...]:
+    """As many different hosts as asked for, under a domain that is reserved for examples."""
+    return tuple(f"site-{number}.example" for number in range(1, count + 1))
+
+
+DEFAULT_HOSTS = made_up_hosts(5)
 DEFAULT_ROWS = 10_000
 DEFAULT_SEED = 13
 SECONDS_BETWEEN_FETCHES = 5

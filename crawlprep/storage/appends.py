@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from crawlprep.functions import named
-from crawlprep.storage.journal import Journal
-
-APPENDS = "appends"
+from crawlprep.storage.journal import APPENDS, Journal
 
 
 def tagged_writer(rows: DataFrame, tag: str) -> DataFrameWriter:

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from crawlprep.schema import DOCUMENT_SCHEMA, conform, literal_frame
 from crawlprep.storage import files
-from crawlprep.storage.appends import APPENDS, append_once, tag_pattern, tagged_writer
-from crawlprep.storage.journal import Journal
+from crawlprep.storage.appends import append_once, tag_pattern, tagged_writer
+from crawlprep.storage.journal import APPENDS, LOADS, REWRITES, Journal
 from crawlprep.storage.workspace import Workspace
 
 _PREFIX = "fetch_date="
@@ -49,7 +49,7 @@ class DatedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = DOCUMENT_SCHEMA):
         self.spark, self.path, self.schema = spark, path, schema
-        self._rewrites = Journal(spark, path, "rewrites")
+        self._rewrites = Journal(spark, path, REWRITES)
 
     def folder(self, key: str) -> str:
         return files.join(self.path, _PREFIX + key)
@@ -120,12 +120,12 @@ class DatedTable:
             self._finish_rewrite(entry, **details)
 
     def settle(self) -> None:
-        """Make the table safe to rewrite: finish a stopped rewrite and refuse a stopped append.
+        """Make the table safe to rewrite: finish a stopped rewrite and refuse a stopped load.
 
-        An append recognises its rows by the names of their files, which a rewrite would change.
+        A load recognises its rows by the names of their files, which a rewrite would change.
         """
-        if stopped := Journal(self.spark, self.path, APPENDS).unfinished():
-            raise RuntimeError(f"Resume these loads of {self.path} first: {', '.join(stopped)}")
+        for kind in (LOADS, APPENDS):
+            Journal(self.spark, self.path, kind).require_finished()
         self.finish_stopped_rewrites()
 
     def _finish_rewrite(self, entry: str, copy: str, keys: list[str], tasks: int | None) -> None:

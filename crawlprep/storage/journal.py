@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 from crawlprep.storage import files
 
+# The kinds of change that take more than one step.
+APPENDS, LOADS, REPLAYS, REWRITES = "appends", "loads", "replays", "rewrites"
+
 _ENTRY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
@@ -50,3 +53,8 @@ class Journal:
         begun = (name.removesuffix(".begun") for name in names if name.endswith(".begun"))
         stopped = {entry: self.details(entry) for entry in begun if f"{entry}.done" not in names}
         return {entry: details for entry, details in stopped.items() if details is not None}
+
+    def require_finished(self) -> None:
+        """Refuse to go on while a stopped change of this kind waits to be resumed."""
+        if stopped := sorted(self.unfinished()):
+            raise RuntimeError(f"First resume what was stopped in {self.folder}: {stopped}")

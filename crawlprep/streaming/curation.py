@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crawlprep.functions.text import fingerprint
 from crawlprep.functions.times import utc_date
-from crawlprep.jobs.loads import append_screened, load_delivery
+from crawlprep.jobs.loads import load_delivery, load_screened
 from crawlprep.operators.columns import accept, fetch_time
 from crawlprep.operators.enrich import valid_rows
 from crawlprep.operators.screening import screen
@@ -82,7 +82,7 @@ def intake_jsonl(
             broken = screening.outcomes.where(is_broken).select(
                 "file_name", F.col("broken_line").alias("line")
             )
-            append_screened(screening, table, quarantine_path, load_id)
+            load_screened(screening, table, quarantine_path, load_id)
             append_once(broken, broken_path, load_id)
             append_once(accounts, accounts_path, load_id)
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from crawlprep.operators import joins
 from crawlprep.storage.workspace import Workspace
 
 
@@ -53,3 +54,17 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Send small inputs down the paths that large ones take: many slices and salted joins."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 7,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import math
 from collections import Counter
 from datetime import datetime, timezone
@@ -104,3 +105,19 @@ def data_files(folder: str | Path) -> dict[str, int]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action, the one that was run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+def stop_once(monkeypatch, owner, name: str, on_call: int = 1) -> None:
+    """Make one call of a function fail before it does anything."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) == on_call:
+            raise Stop(name)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, failing)

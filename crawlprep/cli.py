@@ -16,6 +16,7 @@ from crawlprep.jobs.loads import load_delivery
 from crawlprep.jobs.replay import replay_quarantine
 from crawlprep.operators.columns import InputRefused
 from crawlprep.operators.screening import GateFailed
+from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import folder_layout
 from crawlprep.sources import synthetic
 from crawlprep.sources.fetches import FORMATS, read_fetches
@@ -104,6 +105,11 @@ def _expired(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return [{"folder": table.folder(key)} for key in maintenance.expired_keys(table, args.before)]
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """List the dates with documents that break a guarantee of the table."""
+    return _few_rows(audit_documents(DatedTable(spark, args.table).read()).where("NOT is_sound"))
+
+
 def _layout(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Count the partition folders, data files and bytes of a table."""
     return _few_rows(folder_layout(spark, args.table))
@@ -141,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--target_mb", type=float, help="takes precedence over --rows")
     options.add_argument("--target_gb", type=float, help="takes precedence over --target_mb")
     options.add_argument("--avg_doc_kb", type=float, default=2)
-    options.add_argument("--domains_count", type=int, default=len(synthetic.DEFAULT_HOSTS))
+    options.add_argument("--domains_count", type=int, default=synthetic.DEFAULT_HOST_COUNT)
     options.add_argument("--hosts", nargs="+", help="takes precedence over --domains_count")
     options.add_argument("--start", type=datetime.fromisoformat, help="default: now")
     options.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
@@ -158,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("compact", _compact, "table").add_argument("--file_mb", type=int, default=128)
     options = command("expired", _expired, "table")
     options.add_argument("--before", type=date.fromisoformat, required=True)
+    command("audit", _audit, "table")
     command("layout", _layout, "table")
     return parser
 
@@ -170,4 +177,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (InputRefused, GateFailed) as refusal:
         raise SystemExit(str(refusal)) from None
     for record in outcome:
-        print(json.dumps(record))
+        print(json.dumps(record, default=str))

@@ -1,5 +1,8 @@
 """Column expressions. Everything here is built from Spark's own functions and runs in the JVM."""
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,22 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember an expression over column names.
+
+    Every node of an expression costs several calls to the JVM, which adds up to a noticeable
+    part of a small run or of a micro-batch.
+    """
+    remembered = functools.cache(build)
+
+    @functools.wraps(build)
+    def expression(*args, **kwargs) -> Column:
+        by_name = all(isinstance(value, str) for value in (*args, *kwargs.values()))
+        return (remembered if by_name else build)(*args, **kwargs)
+
+    return expression
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`{}`".format(name.replace("`", "``")))

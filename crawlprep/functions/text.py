@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlprep.functions import ColumnOrName, as_column
+from crawlprep.functions import ColumnOrName, as_column, built_once
 
 _TAG = r"<[^>]+>"
 # Any run of white space but a lone U+0020, which is already what it would be replaced by.
@@ -11,6 +11,7 @@ _UNTIDY_SPACE = r"\s(?:\s+|(?<! ))"
 _ONLY_MARKUP = rf"\A(?:\s+|{_TAG})*+\z"
 
 
+@built_once
 def is_blank(value: ColumnOrName) -> Column:
     """True for null, empty or only U+0020; never null. A tab or a line break is not blank."""
     return F.coalesce(F.ltrim(as_column(value).cast("string")) == "", F.lit(True))
@@ -25,9 +26,8 @@ def strip_tags(html: ColumnOrName) -> Column:
     html = as_column(html)
     tail = F.substring_index(html, ">", -1)
     head = F.left(html, F.length(html) - F.length(tail))
-    return F.when(tail.contains("<"), F.concat(F.regexp_replace(head, _TAG, " "), tail)).otherwise(
-        F.regexp_replace(html, _TAG, " ")
-    )
+    in_two_parts = F.concat(F.regexp_replace(head, _TAG, " "), tail)
+    return F.when(tail.contains("<"), in_two_parts).otherwise(F.regexp_replace(html, _TAG, " "))
 
 
 def normalize_whitespace(value: ColumnOrName) -> Column:
@@ -48,11 +48,13 @@ def select_content(html: ColumnOrName = "raw_html", text: ColumnOrName = "raw_te
     return F.when(~is_blank(html), strip_tags(html)).when(~is_blank(text), as_column(text))
 
 
+@built_once
 def extract_text(html: ColumnOrName = "raw_html", text: ColumnOrName = "raw_text") -> Column:
     """The document's text: the selected content with its white space normalised."""
     return normalize_whitespace(select_content(html, text))
 
 
+@built_once
 def yields_text(html: ColumnOrName = "raw_html", text: ColumnOrName = "raw_text") -> Column:
     """Equal to ``extract_text(html, text) != ''``, null included, without building the text."""
     return F.when(~is_blank(html), ~as_column(html).rlike(_ONLY_MARKUP)).when(

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlprep.functions import ColumnOrName, as_column
+from crawlprep.functions import ColumnOrName, as_column, built_once
 
 SECONDS_PER_DAY = 86_400
 
@@ -18,13 +18,14 @@ _WITHOUT_ZONE = (
 )
 
 
+@built_once
 def parse_iso_time(value: ColumnOrName) -> Column:
     """Read ISO 8601 text, whole or cut off after any field, as an instant; null if unreadable.
 
     Text without a zone is UTC. A time without a date is unreadable: Spark alone would put it
     on the day of the run, and a repeated run would then publish it under another date.
     """
-    value = as_column(value)
+    value = as_column(value).cast("string")
     in_utc = F.concat(value.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
     zoned = F.when(value.rlike(_WITH_ZONE), value).when(value.rlike(_WITHOUT_ZONE), in_utc)
     return zoned.try_cast("timestamp")
@@ -42,7 +43,7 @@ def to_instant(value: ColumnOrName, kind: T.DataType) -> Column:
         return as_column(value)
     if isinstance(kind, T.NumericType):
         return parse_epoch_seconds(value)
-    return parse_iso_time(as_column(value).cast("string"))
+    return parse_iso_time(value)
 
 
 def iso_text(instant: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlprep.functions import ColumnOrName, as_column
+from crawlprep.functions import ColumnOrName, as_column, built_once
 
 # The stand-in for the host of a malformed URL: all that precedes the first slash.
 _LEADING_SEGMENT = r"^(?:https?://)?([^/]+)"
@@ -20,6 +20,7 @@ def parsed_host(url: ColumnOrName = "url") -> Column:
     return F.try_parse_url(with_default_scheme(url), F.lit("HOST"))
 
 
+@built_once
 def domain(url: ColumnOrName = "url") -> Column:
     """The lower-case host, or the best guess for a malformed URL. Only a null URL gives null."""
     guess = F.regexp_extract(as_column(url), _LEADING_SEGMENT, 1)

@@ -30,7 +30,8 @@ def unmatched_rows(left: DataFrame, right: DataFrame) -> tuple[int, int]:
     def digests(side: DataFrame, sign: int) -> DataFrame:
         return side.select(fingerprint(*left.columns).alias("row"), F.lit(sign).alias("sign"))
 
-    balances = digests(left, 1).union(digests(right, -1)).groupBy("row").agg(F.sum("sign").alias("n"))
+    both = digests(left, 1).union(digests(right, -1))
+    balances = both.groupBy("row").agg(F.sum("sign").alias("n"))
     surplus = [F.zeroifnull(F.sum(F.greatest(F.col("n") * sign, F.lit(0)))) for sign in (1, -1)]
     return tuple(balances.agg(*surplus).first())
 

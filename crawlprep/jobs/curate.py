@@ -64,7 +64,7 @@ def curate(
         )
     runtime = time.perf_counter() - started
 
-    layout = folder_layout(spark, output_path).first()
+    layout = folder_layout(spark, output_path).select("part_files", "size_bytes").first()
     summary = RunSummary(
         mode=mode,
         spark_version=spark.version,

@@ -54,8 +54,8 @@ def remove_gone_pages(table: DatedTable, checks: DataFrame) -> list[str]:
     )
     with Workspace(table.spark, "gone") as workspace:
         gone = workspace.save(gone_pages(checks))
-        published = table.read().select("url", "fetch_date")
-        hits = workspace.save(lookup_join(published, gone, "url", "inner").where(outdated).distinct())
+        matched = lookup_join(table.read().select("url", "fetch_date"), gone, "url", "inner")
+        hits = workspace.save(matched.where(outdated).distinct())
         keys = partition_keys(hits)
         if keys:
             marked = lookup_join(table.read(keys), hits.select("url", "gone_on").distinct(), "url")

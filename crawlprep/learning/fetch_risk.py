@@ -37,7 +37,7 @@ def _hasher() -> FeatureHasher:
 
 @dataclass(frozen=True)
 class FetchRiskModel:
-    """A logistic regression on hashed traits, or just the base rate if there is nothing to learn."""
+    """A logistic regression on hashed traits; just the base rate if there is nothing to learn."""
 
     base_rate: float
     regression: LogisticRegressionModel | None

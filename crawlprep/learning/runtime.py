@@ -17,13 +17,14 @@ from crawlprep.storage.workspace import Workspace
 SETTINGS = ("mode", "shuffle_partitions", "repartition")
 
 _SPARK_DEFAULT_PARTITIONS = 200
-_SHORTEST_SECONDS, _LONGEST_SECONDS = 0.01, 1e9
+_SECONDS_RANGE = (0.01, 1e9)
 # Starting a job costs about as much as this many rows, which flattens the curve for small inputs.
 _START_UP_ROWS = 100_000
 # Beyond this error in log-seconds a run counts as an accident, and its pull stops growing.
 _ORDINARY_ERROR = 0.25
-# A data set's own level is trusted like this many runs at the common level.
-_PRIOR_RUNS = 5
+# A data set's offset is its mean error, with single errors cut off at the largest, as if it had
+# some more runs without any.
+_LARGEST_ERROR, _PRIOR_RUNS = 1.0, 5
 _RIDGE = 1e-3
 # A setting is only worth changing if the change saves this share of the runtime.
 _WORTHWHILE_SAVING = 0.03
@@ -64,20 +65,18 @@ class RuntimeModel:
 
         The second fit gives little weight to runs that the first one finds far off.
         """
-        seconds = _clamp(F.nanvl("runtime_seconds", F.lit(0.0)), _SHORTEST_SECONDS, _LONGEST_SECONDS)
         workspace = Workspace(runs.sparkSession, "runtime")
-        examples = workspace.save(runs.withColumn("label", F.log(seconds)))
+        label = F.log(_clamp(F.col("runtime_seconds"), *_SECONDS_RANGE))
+        examples = workspace.save(runs.withColumn("label", label))
         if examples.isEmpty():
             return None
-        error = F.col("label") - _regress(examples, F.lit(1.0))
-        log_seconds = _regress(examples, _ORDINARY_ERROR / F.greatest(F.abs(error), F.lit(_ORDINARY_ERROR)))
+        miss = F.abs(F.col("label") - _regress(examples, F.lit(1.0)))
+        log_seconds = _regress(examples, _ORDINARY_ERROR / F.greatest(miss, F.lit(_ORDINARY_ERROR)))
+
+        error = _clamp(F.col("label") - log_seconds, -_LARGEST_ERROR, _LARGEST_ERROR)
         # Decimals add up to the same sum in any order, which keeps forecasts repeatable.
-        error = _clamp(F.col("label") - log_seconds, -_ORDINARY_ERROR * 4, _ORDINARY_ERROR * 4)
-        offsets = examples.groupBy(data_set().alias("data_set")).agg(
-            (F.sum(error.cast("decimal(12,9)")).cast("double") / (F.count("*") + _PRIOR_RUNS)).alias(
-                "offset"
-            )
-        )
+        offset = F.sum(error.cast("decimal(12,9)")).cast("double") / (F.count("*") + _PRIOR_RUNS)
+        offsets = examples.groupBy(data_set().alias("data_set")).agg(offset.alias("offset"))
         return cls(log_seconds, workspace.save(offsets))
 
     def with_offsets(self, runs: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ class RuntimeModel:
     def seconds(self) -> Column:
         """The forecast, always finite and positive."""
         forecast = F.exp(self.log_seconds + F.zeroifnull("offset"))
-        return F.round(_clamp(forecast, _SHORTEST_SECONDS, _LONGEST_SECONDS), 2)
+        return F.round(_clamp(forecast, *_SECONDS_RANGE), 2)
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
@@ -108,7 +107,7 @@ def _regress(examples: DataFrame, weight: Column) -> Column:
 
 
 def backtest_runtimes(runs: DataFrame, cutoff: str) -> DataFrame:
-    """Train on the runs that ended before ``cutoff``, like ``20250301T000000Z``; forecast the rest."""
+    """Train on the runs before ``cutoff``, like ``20250301T000000Z``, and forecast the rest."""
     is_past = F.col("timestamp_utc") < cutoff
     model = RuntimeModel.fit(runs.where(is_past).distinct())
     scored = runs.where(~is_past).distinct()
@@ -144,7 +143,8 @@ def tuning_advice(runs: DataFrame) -> DataFrame:
         "repartition", F.when(F.col("mode") == "tuned", F.col("repartition"))
     ).withColumn("predicted_seconds", seconds)
 
-    changes = sum((~F.col(name).eqNullSafe(F.col(f"current_{name}"))).cast("int") for name in SETTINGS)
+    changed = (~F.col(name).eqNullSafe(F.col(f"current_{name}")) for name in SETTINGS)
+    changes = sum(flag.cast("int") for flag in changed)
     effort = F.col("predicted_seconds") * (1 + _WORTHWHILE_SAVING * changes)
     best_first = Window.partitionBy("data_set").orderBy(effort, *SETTINGS)
     best = options.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")

@@ -125,7 +125,8 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both modes over the main crawl: their counts, files, times and differences."""
-    return compare.compare_modes(spark, table_path(data_dir, "fetches"), Workspace(spark, "modes").root)
+    workspace = Workspace(spark, "modes")
+    return compare.compare_modes(spark, table_path(data_dir, "fetches"), workspace.root)
 
 
 def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

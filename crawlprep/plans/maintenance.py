@@ -11,6 +11,7 @@ from crawlprep.jobs.curate import publish
 from crawlprep.jobs.latest import latest_documents, merge_crawl
 from crawlprep.jobs.loads import load_delivery
 from crawlprep.operators.enrich import documents
+from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import date_layout
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage import files
@@ -21,7 +22,6 @@ from crawlprep.storage.workspace import Workspace
 BACKFILL_RANGE = (date(2025, 3, 26), date(2025, 3, 31))
 SERVED_WEEK = (date(2025, 3, 10), date(2025, 3, 16))
 RETENTION_CUTOFF = date(2025, 3, 15)
-UNCOMPACTED_FILES_PER_DATE = 4
 
 _IDENTIFYING = ("doc_id", "url", "fetch_date", "content_hash")
 
@@ -95,18 +95,18 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the files before and after compacting a table written by many tasks at once."""
     table = _new_table(Workspace(spark, "compaction"))
-    scattered = documents(read_table(spark, data_dir, "fetches"))
-    writers = max(UNCOMPACTED_FILES_PER_DATE, scattered.rdd.getNumPartitions())
-    table.replace_all(scattered.repartition(writers))
+    writers = max(2, spark.sparkContext.defaultParallelism)
+    table.replace_all(documents(read_table(spark, data_dir, "fetches")).repartition(writers))
 
     before = maintenance.compact(table).toDF("before", "files_before", "bytes_before")
     after = date_layout(table).toDF("after", "files_after", "bytes_after")
-    fetch_date = F.col("fetch_date")
     return (
         _sizes(table.read(), "fetch_date")
-        .join(before, fetch_date.eqNullSafe(F.col("before")))
-        .join(after, fetch_date.eqNullSafe(F.col("after")))
-        .select(fetch_date, "documents", "total_length", "files_before", "files_after", "bytes_before")
+        .join(before, F.col("fetch_date").eqNullSafe(F.col("before")))
+        .join(after, F.col("fetch_date").eqNullSafe(F.col("after")))
+        .select(
+            "fetch_date", "documents", "total_length", "files_before", "files_after", "bytes_before"
+        )
     )
 
 
@@ -116,6 +116,11 @@ def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.expire(_published(workspace, data_dir), RETENTION_CUTOFF, workspace.remove)
 
 
+def audit_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date of the stored table, the documents that break one of its guarantees."""
+    return audit_documents(_published(Workspace(spark, "audit"), data_dir).read())
+
+
 def read_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """One week of the published table, read without touching any other date."""
     return _published(Workspace(spark, "serving"), data_dir).read_range(*SERVED_WEEK)

@@ -21,8 +21,8 @@ LATEST_DOCUMENTS = statement("""
         UNION ALL
         SELECT doc_id, url, fetched_at, content_length, content_hash
         FROM checked_refetches WHERE is_valid)
-    QUALIFY row_number() OVER (
-        PARTITION BY doc_id ORDER BY fetched_at DESC NULLS LAST, content_hash DESC, url DESC) = 1""")
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY doc_id ORDER BY fetched_at DESC NULLS LAST, content_hash DESC, url DESC)""")
 
 DOCUMENTS_NOT_GONE = statement("""
     WITH latest AS (
@@ -41,7 +41,8 @@ REPAIRED_ROWS = statement(f"""
         SELECT url, min(doc_id) AS known_id FROM checked_fetches WHERE is_valid
         GROUP BY url HAVING count(DISTINCT doc_id) = 1),
     repaired AS (
-        SELECT CASE WHEN {blank("doc_id")} THEN coalesce(known_id, doc_id) ELSE doc_id END AS doc_id,
+        SELECT CASE WHEN {blank("doc_id")} THEN coalesce(known_id, doc_id) ELSE doc_id END
+                   AS doc_id,
                url,
                CASE WHEN text IS DISTINCT FROM '' THEN text
                     WHEN NOT {blank("raw_text")} THEN {tidied("raw_text")} END AS text
@@ -56,6 +57,12 @@ DATES_AFTER_RETENTION = statement("""
            CASE WHEN expired THEN 0 ELSE count(*) END AS documents_after
     FROM checked_fetches WHERE is_valid GROUP BY fetch_date""")
 
+CLEAN_AUDIT = statement("""
+    SELECT fetch_date, count(*) AS documents, 0::BIGINT AS blank_values, 0::BIGINT AS untidy_texts,
+           0::BIGINT AS wrong_domains, 0::BIGINT AS wrong_lengths, 0::BIGINT AS wrong_hashes,
+           0::BIGINT AS marked_invalid, true AS is_sound
+    FROM checked_fetches WHERE is_valid GROUP BY fetch_date""")
+
 SERVED_WEEK = statement(f"""
     SELECT {DOCUMENT_COLUMNS} FROM checked_fetches
     WHERE is_valid AND fetch_date BETWEEN '2025-03-10' AND '2025-03-16'""")

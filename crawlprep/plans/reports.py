@@ -29,6 +29,11 @@ def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.column_profile(read_table(spark, data_dir, "fetches"))
 
 
+def jsonl_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and value types that the JSON-lines drops use, and in which files."""
+    return inputs.field_types(read_table(spark, data_dir, "fetch_lines"))
+
+
 def content_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per media type, which column feeds the text and how much of it survives."""
     return inputs.content_sources(read_table(spark, data_dir, "fetches"))
@@ -141,6 +146,11 @@ def listing_layout_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.listing_layout(*_tables(spark, data_dir, "run_log", "output_files"))
 
 
+def output_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each output folder is still as its last run left it."""
+    return layout.output_health(*_tables(spark, data_dir, "run_log", "output_files"))
+
+
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which partition folders of past outputs need compaction."""
     return layout.small_files(read_table(spark, data_dir, "output_files"))

@@ -9,10 +9,12 @@ _VALID_IN_BOTH_CRAWLS = """
 
 INPUT_VERDICTS = """
     SELECT 'fetches' AS source, 'accepted' AS verdict, []::VARCHAR[] AS missing_columns,
-           NULL::VARCHAR AS filled_column, count(raw_html) AS html_rows, count(raw_text) AS text_rows
+           NULL::VARCHAR AS filled_column,
+           count(raw_html) AS html_rows, count(raw_text) AS text_rows
     FROM fetches
     UNION ALL SELECT 'refetches', 'accepted', [], 'raw_text', count(raw_html), 0 FROM refetches
-    UNION ALL SELECT 'text_fetches', 'accepted', [], 'raw_html', 0, count(raw_text) FROM text_fetches
+    UNION ALL SELECT 'text_fetches', 'accepted', [], 'raw_html', 0, count(raw_text)
+              FROM text_fetches
     UNION ALL SELECT 'head_checks', 'no_content', [], NULL, NULL, NULL
     UNION ALL SELECT 'pages', 'missing_columns',
                      ['doc_id', 'fetch_timestamp', 'http_status', 'content_type'], NULL, NULL, NULL
@@ -28,6 +30,21 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for name in STANDARD_COLUMNS.split(", ")
 )
 
+JSONL_FIELD_TYPES = r"""
+    SELECT key AS field,
+           CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'number'
+                     WHEN 'UBIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number' ELSE lower(type)
+           END AS json_type,
+           key IN ('doc_id', 'url', 'fetch_timestamp', 'http_status', 'content_type', 'raw_html',
+                   'raw_text') AS is_standard,
+           count(*) AS line_count, count(DISTINCT file_name) AS file_count,
+           min(file_name) AS first_file, max(file_name) AS last_file
+    FROM (SELECT file_name,
+                 CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line
+                 END AS record
+          FROM fetch_lines), json_each(record)
+    GROUP BY ALL"""
+
 CONTENT_SOURCES = statement(f"""
     SELECT nullif(lower(trim(split_part(content_type, ';', 1), ' ')), '') AS media_type,
            content_source, count(*) AS row_count,
@@ -218,7 +235,8 @@ REDIRECT_ENDS = statement(f"""
 
 IDENTITY_GROUPS = statement(f"""
     WITH RECURSIVE pairs AS (SELECT DISTINCT doc_id, url FROM ({_VALID_IN_BOTH_CRAWLS})),
-    links AS (SELECT DISTINCT a.doc_id AS one, b.doc_id AS other FROM pairs a JOIN pairs b USING (url)),
+    links AS (
+        SELECT DISTINCT a.doc_id AS one, b.doc_id AS other FROM pairs a JOIN pairs b USING (url)),
     reach AS (
         SELECT one, other FROM links
         UNION
@@ -238,6 +256,26 @@ LAYOUT_PER_ROOT = """
       ON starts_with(path, root || '/')
     GROUP BY root"""
 
+OUTPUT_HEALTH = """
+    WITH last_runs AS (
+        SELECT rtrim(output_path, '/') AS root, run_id AS last_run_id,
+               output_files_count AS recorded_files, output_size_bytes AS recorded_bytes
+        FROM run_log
+        QUALIFY row_number() OVER (PARTITION BY root ORDER BY timestamp_utc DESC, run_id DESC) = 1),
+    stored AS (
+        SELECT DISTINCT *, contains(path, '/_temporary/') AS is_leftover,
+               NOT is_leftover AND split_part(path, '/', -1) LIKE 'part-%' AS is_data
+        FROM output_files WHERE NOT is_dir)
+    SELECT last_runs.*, count(*) FILTER (is_data) AS data_files,
+           coalesce(sum(size_bytes) FILTER (is_data), 0)::BIGINT AS data_bytes,
+           coalesce(sum(size_bytes) FILTER (is_leftover), 0)::BIGINT AS leftover_bytes,
+           CASE WHEN count(path) = 0 THEN 'missing'
+                WHEN NOT bool_or(path = root || '/_SUCCESS') THEN 'unfinished'
+                WHEN data_files = recorded_files AND data_bytes = recorded_bytes THEN 'as_written'
+                ELSE 'changed' END AS status
+    FROM last_runs LEFT JOIN stored ON starts_with(path, root || '/')
+    GROUP BY root, last_run_id, recorded_files, recorded_bytes"""
+
 SMALL_FILES = """
     SELECT *, data_files > target_files AS needs_compaction
     FROM (

@@ -80,7 +80,8 @@ def _checked(timed_source: str) -> str:
                    {tidied("content")} AS text
             FROM (
                 SELECT *,
-                       CASE WHEN contains(url, '://') THEN url ELSE 'http://' || url END AS full_url,
+                       CASE WHEN contains(url, '://') THEN url ELSE 'http://' || url
+                       END AS full_url,
                        CASE WHEN NOT {blank("raw_html")} THEN 'html'
                             WHEN NOT {blank("raw_text")} THEN 'text' ELSE 'none'
                        END AS content_source,
@@ -109,7 +110,8 @@ _PARSED_LINES = rf"""
            record ->> 'raw_html' AS raw_html, record ->> 'raw_text' AS raw_text
     FROM (
         SELECT file_name, regexp_matches(line, '^[ \t\r\n]*$') AS is_blank,
-               CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{{') THEN line END AS record
+               CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{{') THEN line
+               END AS record
         FROM fetch_lines)"""
 
 _RELATIONS = {

@@ -110,7 +110,8 @@ def extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetch's time as an instant and as the UTC date that it is published under."""
     fetches = _fetches(spark, data_dir)
-    timed = fetches.select("doc_id", "fetch_timestamp", columns.fetch_time(fetches).alias("fetched_at"))
+    fetched_at = columns.fetch_time(fetches).alias("fetched_at")
+    timed = fetches.select("doc_id", "fetch_timestamp", fetched_at)
     return timed.withColumn("fetch_date", times.utc_date("fetched_at"))
 
 

@@ -27,7 +27,7 @@ FILLED_HTML_FEED = "SELECT *, NULL::VARCHAR AS raw_text FROM refetches"
 STANDARD_FETCHES = f"SELECT {STANDARD_COLUMNS} FROM fetches"
 SUCCESSFUL_FETCHES = _per_fetch("fetch_timestamp, http_status", "is_ok")
 BLANK_VALUES = _per_fetch(
-    ", ".join(f"{blank(name)} AS {name}_blank" for name in ("doc_id", "url", "raw_html", "raw_text"))
+    ", ".join(f"{blank(n)} AS {n}_blank" for n in ("doc_id", "url", "raw_html", "raw_text"))
 )
 
 FULL_URLS = _per_fetch("full_url")

@@ -16,7 +16,8 @@ def _arriving(workspace: Workspace, data_dir: str, table: str) -> Playback:
 def _maintained(spark: SparkSession, data_dir: str, open_table, job) -> DataFrame:
     """The final content of the one table that ``job`` keeps current from the main crawl."""
     workspace = Workspace(spark, job.__name__)
-    fetches, table = _arriving(workspace, data_dir, "fetches"), open_table(spark, workspace.path("table"))
+    fetches = _arriving(workspace, data_dir, "fetches")
+    table = open_table(spark, workspace.path("table"))
     play(lambda: job(fetches.stream, table, workspace.path("checkpoint")), fetches)
     return table.read()
 

@@ -46,7 +46,8 @@ def top_domains_per_day(fetches: DataFrame, top: int = 10) -> DataFrame:
     )
     day = Window.partitionBy("fetch_date")
     ranking = day.orderBy(F.desc("is_total"), F.desc("documents"), "domain")
-    leaders = counts.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top + 1)
+    ranked = counts.withColumn("rank", F.row_number().over(ranking))
+    leaders = ranked.where(F.col("rank") <= top + 1)
     return leaders.select(
         "fetch_date",
         (F.col("rank") - 1).alias("place"),

@@ -38,7 +38,7 @@ _DIGEST_BYTES = 32
 
 
 def input_verdicts(candidates: Mapping[str, DataFrame]) -> DataFrame:
-    """Whether the job would accept each named input, and how much content the accepted ones have."""
+    """Whether the job accepts each named input, and how much content the accepted ones have."""
     return reduce(DataFrame.union, (_verdict(name, rows) for name, rows in candidates.items()))
 
 
@@ -88,6 +88,33 @@ def column_profile(fetches: DataFrame) -> DataFrame:
     )
 
 
+def field_types(lines: DataFrame) -> DataFrame:
+    """Each top-level key and JSON type that occurs in ``line``, and in which ``file_name``.
+
+    The job reads the standard keys whatever their type and passes over all others, so this is
+    where a crawler's renamed key or changed type shows. Broken lines have no keys.
+    """
+    record = F.try_variant_get(F.try_parse_json("line"), "$", "map<string, variant>")
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = (
+        F.when(kind == "VOID", "null")
+        .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+        .otherwise("number")
+    )
+    return (
+        lines.select("file_name", F.explode(record).alias("field", "value"))
+        .groupBy("field", json_type.alias("json_type"), "file_name")
+        .count()
+        .groupBy("field", "json_type", F.col("field").isin(*STANDARD_COLUMNS).alias("is_standard"))
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.count("*").alias("file_count"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+        )
+    )
+
+
 def content_sources(fetches: DataFrame) -> DataFrame:
     """Per media type and content column: how much survives cleaning, and lost fallback text.
 

@@ -17,8 +17,6 @@ from crawlprep.storage.dated import DatedTable
 SMALL_FILE_BYTES = 16 * 2**20
 TARGET_FILE_BYTES = 128 * 2**20
 
-_FIGURES = ("part_files", "partition_dirs", "size_bytes")
-
 
 def target_files(size_bytes: ColumnOrName, file_bytes: int = TARGET_FILE_BYTES) -> Column:
     """How many files of the target size the bytes fill; at least one."""
@@ -58,29 +56,79 @@ def distinct_entries(listing: DataFrame) -> DataFrame:
     return listing.select("path", "is_dir", "size_bytes").distinct()
 
 
-def listing_layout(runs: DataFrame, listing: DataFrame) -> DataFrame:
-    """The layout figures of every output folder of ``runs``, from one recursive listing.
+def _sum_below(roots: DataFrame, listing: DataFrame, **figures: Column) -> DataFrame:
+    """Add to each ``root`` the sums of ``figures`` over the entries at any depth below it.
 
     Entries are summed per folder and the sums handed up to all enclosing folders. Matching them
     to the roots is then a join on equal, unique keys instead of a prefix test of all pairs.
     """
-    is_file = ~F.col("is_dir")
     per_folder = (
         distinct_entries(listing.where(F.col("path").contains("/")))
         .groupBy(parent("path").alias("folder"))
-        .agg(
-            F.count_if(is_file & is_data_file("path")).alias("part_files"),
-            F.count_if(~is_file & base_name("path").contains("=")).alias("partition_dirs"),
-            F.sum(F.when(is_file, F.col("size_bytes"))).alias("size_bytes"),
-        )
+        .agg(*[F.sum(figure.cast("bigint")).alias(name) for name, figure in figures.items()])
     )
     per_root = (
         per_folder.withColumn("root", F.explode(self_and_ancestors("folder")))
         .groupBy("root")
-        .agg(*[F.sum(name).alias(name) for name in _FIGURES])
+        .agg(*[F.sum(name).alias(name) for name in figures])
+    )
+    return roots.join(per_root, "root", "left").fillna(0, list(figures))
+
+
+def listing_layout(runs: DataFrame, listing: DataFrame) -> DataFrame:
+    """The layout figures of every output folder of ``runs``, from one recursive listing."""
+    is_dir = F.col("is_dir")
+    return _sum_below(
+        runs.select(without_trailing_slashes("output_path").alias("root")).distinct(),
+        listing,
+        part_files=~is_dir & is_data_file("path"),
+        partition_dirs=is_dir & base_name("path").contains("="),
+        size_bytes=F.when(~is_dir, F.col("size_bytes")),
+    )
+
+
+def output_health(runs: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each output folder now, against what its last run recorded.
+
+    ``status`` is ``missing`` without any file, ``unfinished`` without the marker of a complete
+    write, and else ``as_written`` or ``changed``. ``leftover_bytes`` were left by dead jobs.
+    """
+    last_run = F.struct(
+        "timestamp_utc",
+        F.col("run_id").alias("last_run_id"),
+        F.col("output_files_count").alias("recorded_files"),
+        F.col("output_size_bytes").alias("recorded_bytes"),
+    )
+    roots = (
+        runs.groupBy(without_trailing_slashes("output_path").alias("root"))
+        .agg(F.max(last_run).alias("run"))
+        .select("root", "run.last_run_id", "run.recorded_files", "run.recorded_bytes")
+    )
+    stored, size = listing.where(~F.col("is_dir")), F.col("size_bytes")
+    is_leftover = F.col("path").contains("/_temporary/")
+    is_data = ~is_leftover & is_data_file("path")
+    measured = _sum_below(
+        roots,
+        stored,
+        files=F.lit(1),
+        data_files=is_data,
+        data_bytes=F.when(is_data, size),
+        leftover_bytes=F.when(is_leftover, size),
+    )
+    finished = stored.where(F.col("path").endswith("/_SUCCESS")).select(
+        parent("path").alias("root"), F.lit(True).alias("finished")
+    )
+    as_recorded = (F.col("data_files") == F.col("recorded_files")) & (
+        F.col("data_bytes") == F.col("recorded_bytes")
+    )
+    status = (
+        F.when(F.col("files") == 0, "missing")
+        .when(F.col("finished").isNull(), "unfinished")
+        .when(as_recorded, "as_written")
+        .otherwise("changed")
     )
-    roots = runs.select(without_trailing_slashes("output_path").alias("root")).distinct()
-    return roots.join(per_root, "root", "left").fillna(0, list(_FIGURES))
+    marked = measured.join(finished.distinct(), "root", "left")
+    return marked.withColumn("status", status).drop("files", "finished")
 
 
 def small_files(listing: DataFrame) -> DataFrame:

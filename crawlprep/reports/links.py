@@ -14,7 +14,7 @@ REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
 
 def resolve_redirects(fetches: DataFrame) -> DataFrame:
-    """Where each redirecting URL ends: at a ``fetched`` page, an ``unfetched`` one or in a ``loop``.
+    """Where each redirecting URL ends: at a ``fetched`` or ``unfetched`` page, or in a ``loop``.
 
     Only the latest answer of each URL counts. Chains are followed without a limit on the hops.
     """
@@ -76,5 +76,7 @@ def identity_groups(*crawls: DataFrame) -> DataFrame:
     grouped = lookup_join(linked, sizes, "group_id").select(
         "doc_id", "group_id", "id_count", "url_count"
     )
-    alone = ids.where(F.col("group_id").isNull())
-    return grouped.union(alone.select("doc_id", F.col("doc_id").alias("group_id"), F.lit(1), "urls"))
+    alone = ids.where(F.col("group_id").isNull()).select(
+        "doc_id", F.col("doc_id").alias("group_id"), F.lit(1), "urls"
+    )
+    return grouped.union(alone)

@@ -67,7 +67,8 @@ def status_class(status: Column) -> Column:
 
 def status_rollup(fetches: DataFrame, sites: DataFrame) -> DataFrame:
     """All fetches by site category and status class; a null in either marks a subtotal."""
-    classed = fetches.select("site_id", "url", status_class(status_code(fetches)).alias("status_class"))
+    kind = status_class(status_code(fetches)).alias("status_class")
+    classed = fetches.select("site_id", "url", kind)
     per_url = (
         lookup_join(classed, sites.select("site_id", "category"), "site_id")
         .fillna("unknown", ["category"])
@@ -98,7 +99,7 @@ def invalid_rate_alerts(fetches: DataFrame) -> DataFrame:
     compared = days.withColumns(
         {f"prior_{name}": F.zeroifnull(F.sum(name).over(week_before)) for name in counts}
     )
-    # The shares are compared cross-multiplied, in decimals, so that nothing rounds or overflows.
+    # The shares are compared cross-multiplied, in decimals, which is exact and cannot overflow.
     ok, invalid, prior_ok, prior_invalid = (
         F.col(prefix + name).cast("decimal(16,0)") for prefix in ("", "prior_") for name in counts
     )

@@ -2,16 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crawlprep.functions.times import week_start
 from crawlprep.functions.urls import domain
 from crawlprep.operators.enrich import valid_rows
-from crawlprep.schema import struct_of
-
-DAILY_SKETCH_SCHEMA = struct_of(
-    fetch_date=T.DateType(), documents=T.LongType(), urls=T.BinaryType(), texts=T.BinaryType()
-)
 
 # 2**15 registers: 16 kB per sketch and a standard error of 0.6%.
 _LOG_REGISTERS = 15
@@ -92,12 +86,11 @@ def heavy_domains(fetches: DataFrame, share: float = 0.0075) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = groups.agg(
+    # Without a grouping key Spark would also combine the sketches of empty partitions, and fail.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
-    return (
-        merged.select(F.inline(frequent).alias("domain", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= share * F.col("total_rows"))
-    )
+    estimates = merged.select(F.inline(frequent).alias("domain", "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= share * F.col("total_rows"))

@@ -4,6 +4,7 @@ Every random draw is a hash of the seed, the row number and what is being drawn.
 from row to row, so a seed gives the same rows however the work is split or retried.
 """
 
+import itertools
 import math
 import string
 from collections.abc import Sequence
@@ -14,13 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlprep.functions.times import iso_text
 
-
-def made_up_hosts(count: int) -> tuple[str, ...]:
-    """As many different hosts as asked for, under a domain that is reserved for examples."""
-    return tuple(f"site-{number}.example" for number in range(1, count + 1))
-
-
-DEFAULT_HOSTS = made_up_hosts(5)
+DEFAULT_HOST_COUNT = 5
 DEFAULT_ROWS = 10_000
 DEFAULT_SEED = 13
 SECONDS_BETWEEN_FETCHES = 5
@@ -31,13 +26,16 @@ _HEADING_WORDS = (
     "anchor archive browser crawler domain fetch header index link markup page robots sitemap"
 ).split()
 _LETTERS = string.ascii_lowercase + " "
-_BASE = len(_LETTERS)
-_DIGITS = (string.digits + string.ascii_uppercase)[:_BASE]
-_LETTERS_PER_DRAW = 11
+_SYMBOLS_PER_DRAW = 3
 # A row is about 5 kB, so this keeps a file near 128 MB.
 _ROWS_PER_FILE = 25_000
 
 
+def made_up_hosts(count: int = DEFAULT_HOST_COUNT) -> tuple[str, ...]:
+    """As many different hosts as asked for, under a domain that is reserved for examples."""
+    return tuple(f"site-{number}.example" for number in range(1, count + 1))
+
+
 def corpus_rows(
     rows: int = DEFAULT_ROWS,
     target_mb: float | None = None,
@@ -54,10 +52,28 @@ def corpus_rows(
     return max(1, int(target_bytes // max(256, avg_doc_kb * 1024)))
 
 
+def _below(choices: int, noise: Column) -> Column:
+    return F.pmod(noise, F.lit(choices)).cast("int")
+
+
+def _random_run(symbols: Sequence[str], separator: str, count: Column, noise: Column) -> Column:
+    """At least ``count`` independent, uniform draws from ``symbols``, joined by ``separator``.
+
+    Spark interprets the lambda once per draw, so each draw picks one of all triples.
+    """
+    triples = [separator.join(t) for t in itertools.product(symbols, repeat=_SYMBOLS_PER_DRAW)]
+    table = F.split(F.lit(",".join(triples)), ",")
+    # Half of the hash leaves room to count upwards from it.
+    first = F.shiftright(noise, 1)
+    draws = F.sequence(first, first + F.floor(count / _SYMBOLS_PER_DRAW))
+    picked = F.transform(draws, lambda n: F.get(table, _below(len(triples), F.xxhash64(n))))
+    return F.array_join(picked, separator)
+
+
 def synthetic_fetches(
     spark: SparkSession,
     rows: int,
-    hosts: Sequence[str] = DEFAULT_HOSTS,
+    hosts: Sequence[str] = made_up_hosts(),
     start: datetime | None = None,
     seed: int = DEFAULT_SEED,
     partitions: int | None = None,
@@ -70,34 +86,29 @@ def synthetic_fetches(
     cores = spark.sparkContext.defaultParallelism
     partitions = partitions or max(cores, math.ceil(rows / _ROWS_PER_FILE))
 
-    def draw(choices: int, what: str, *position: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), "id", F.lit(what), *position), F.lit(choices))
-
-    def pick(options: Sequence[str], what: str, *position: Column) -> Column:
-        return F.get(F.lit(list(options)), draw(len(options), what, *position).cast("int"))
-
-    def repeat(times: Column, piece, separator: str) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(1), times), piece), separator)
+    def noise(what: str) -> Column:
+        return F.xxhash64(F.lit(seed), "id", F.lit(what))
 
-    def digits(position: Column) -> Column:
-        number = draw(_BASE**_LETTERS_PER_DRAW, "letters", position)
-        return F.lpad(F.conv(number.cast("string"), 10, _BASE), _LETTERS_PER_DRAW, "0")
+    def draw(what: str, choices: int) -> Column:
+        return _below(choices, noise(what))
 
     shortest, longest = PARAGRAPH_LENGTHS
-    length = (shortest + draw(longest - shortest + 1, "length")).cast("int")
-    words = F.greatest(F.floor(length / 6), F.lit(10))
-    heading = repeat(words, lambda position: pick(_HEADING_WORDS, "word", position), " ")
-    letters = F.translate(repeat(F.ceil(length / _LETTERS_PER_DRAW), digits, ""), _DIGITS, _LETTERS)
+    length = shortest + draw("length", longest - shortest + 1)
+    word_count = F.greatest(F.floor(length / 6), F.lit(10)).cast("int")
+    words = _random_run(_HEADING_WORDS, " ", word_count, noise("words"))
+    heading = F.call_function("substring_index", words, F.lit(" "), word_count)
+    paragraph = F.left(_random_run(_LETTERS, "", length, noise("letters")), length)
+    host = F.get(F.lit(list(hosts)), draw("host", len(hosts)))
     fetched_at = F.timestamp_seconds(start_second + SECONDS_BETWEEN_FETCHES * F.col("id"))
-    status = F.when(draw(100, "status") < NOT_FOUND_PERCENT, 404).otherwise(200)
+    status = F.when(draw("status", 100) < NOT_FOUND_PERCENT, 404).otherwise(200)
     page = "<html><body><h1>%s</h1><p>%s</p></body></html>"
     return spark.range(rows, numPartitions=partitions).select(
         F.concat(F.lit("doc_"), "id").alias("doc_id"),
-        F.concat(F.lit("https://"), pick(hosts, "host"), F.lit("/article/"), "id").alias("url"),
+        F.concat(F.lit("https://"), host, F.lit("/article/"), "id").alias("url"),
         iso_text(fetched_at).alias("fetch_timestamp"),
         status.cast("bigint").alias("http_status"),
         F.lit("text/html").alias("content_type"),
-        F.format_string(page, heading, F.left(letters, length)).alias("raw_html"),
+        F.format_string(page, heading, paragraph).alias("raw_html"),
     )
 
 
@@ -105,7 +116,7 @@ def write_corpus(
     spark: SparkSession,
     output_path: str,
     rows: int,
-    hosts: Sequence[str] = DEFAULT_HOSTS,
+    hosts: Sequence[str] = made_up_hosts(),
     start: datetime | None = None,
     seed: int = DEFAULT_SEED,
 ) -> None:

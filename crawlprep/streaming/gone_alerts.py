@@ -39,7 +39,8 @@ def alert_table(spark: SparkSession, path: str) -> KeyedTable:
     """One alert per URL and check. A late fetch can only move ``last_valid_at`` forward."""
 
     def latest(alerts: DataFrame) -> DataFrame:
-        return alerts.groupBy("url", "checked_at").agg(F.max("last_valid_at").alias("last_valid_at"))
+        last_valid_at = F.max("last_valid_at").alias("last_valid_at")
+        return alerts.groupBy("url", "checked_at").agg(last_valid_at)
 
     return KeyedTable(spark, path, _ALERT_SCHEMA, latest)
 
@@ -81,13 +82,14 @@ def watch_gone_pages(
     """Keep an :func:`alert_table` current, whichever of a fetch and its check arrives first."""
     timeline = DatedTable(fetches.sparkSession, timeline_path, _TIMELINE_SCHEMA)
     days = ALERT_WINDOW.days
-    around = F.sequence(F.date_sub("fetch_date", days), F.date_add("fetch_date", days))
+    window = F.sequence(F.date_sub("fetch_date", days), F.date_add("fetch_date", days))
+    around = F.explode(window).alias("fetch_date")
 
     def match(batch: DataFrame, load_id: str) -> None:
         with Workspace(timeline.spark, "gone-alerts") as workspace:
             news = workspace.save(batch.distinct())
             timeline.append(cluster_by_date(news), load_id)
-            nearby = news.select("fetch_date").distinct().select(F.explode(around).alias("fetch_date"))
+            nearby = news.select("fetch_date").distinct().select(around)
             stored = timeline.read(partition_keys(nearby))
             touched = lookup_join(stored, news.select("url").distinct(), "url", "inner")
             alerts.upsert(alerts_on(touched, workspace), load_id)

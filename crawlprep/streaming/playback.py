@@ -26,13 +26,12 @@ class Playback:
 
     @classmethod
     def of_rows(cls, workspace: Workspace, name: str, rows: DataFrame) -> "Playback":
-        """Parquet files. Rows are dealt to the waves in turn, so each wave has early and late ones."""
+        """Parquet files. Rows are dealt to the waves in turn, so each has early and late ones."""
         playback = cls(workspace, name)
         wave = F.pmod(F.monotonically_increasing_id(), F.lit(WAVES))
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(playback._held)
-        playback.stream = stream_fetches(
-            rows.sparkSession, playback._inbox, rows.schema, playback._files_per_wave("*/part-*")
-        )
+        per_batch = playback._files_per_wave("*/part-*")
+        playback.stream = stream_fetches(rows.sparkSession, playback._inbox, rows.schema, per_batch)
         return playback
 
     @classmethod
@@ -45,9 +44,8 @@ class Playback:
             "line",
         )
         laid_out.write.partitionBy("wave", "drop").text(playback._held)
-        playback.stream = stream_lines(
-            lines.sparkSession, playback._inbox, playback._files_per_wave("*/*/part-*"), _drop_name()
-        )
+        per_batch = playback._files_per_wave("*/*/part-*")
+        playback.stream = stream_lines(lines.sparkSession, playback._inbox, per_batch, _drop_name())
         return playback
 
     def _files_per_wave(self, pattern: str) -> int:
@@ -63,11 +61,12 @@ class Playback:
 
 def _drop_name() -> Column:
     """Drops are kept under their names in hex, which any file system can store."""
-    return F.unhex(F.regexp_extract("_metadata.file_path", r"/drop=x(\w*)/[^/]*$", 1)).cast("string")
+    in_hex = F.regexp_extract("_metadata.file_path", r"/drop=x(\w*)/[^/]*$", 1)
+    return F.unhex(in_hex).cast("string")
 
 
 def play(start: Callable[[], StreamingQuery], *feeds: Playback) -> None:
-    """Run a job over the first wave, let it stop, and resume it from its checkpoint for the rest."""
+    """Run a job over the first wave, let it stop, and resume from its checkpoint for the rest."""
     for waves in (range(1), range(1, WAVES)):
         for feed in feeds:
             feed.release(waves)

@@ -1,11 +1,11 @@
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from crawlprep.operators import joins
 from crawlprep.storage.workspace import Workspace
+from tests.awkward import write_awkward_folder
 
 
 @pytest.fixture(scope="session")
@@ -26,13 +26,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def larger_data_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture

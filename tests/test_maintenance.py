@@ -12,9 +12,20 @@ from crawlprep.jobs.latest import latest_documents, merge_crawl
 from crawlprep.jobs.replay import replay_quarantine
 from crawlprep.plans import curation_sql
 from crawlprep.plans.maintenance import compact_partitions
+from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import date_layout
 from crawlprep.storage.journal import Journal
-from tests.helpers import Stop, bag, data_files, fetch, fetches, records, sql_over, stop_once, tuples
+from tests.helpers import (
+    Stop,
+    bag,
+    data_files,
+    fetch,
+    fetches,
+    records,
+    sql_over,
+    stop_once,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -58,7 +69,8 @@ def test_a_load_stopped_between_its_outputs_resumes(spark, table, quarantine, mo
 
 
 def test_backfill_replaces_and_empties_only_its_range(spark, table):
-    table.replace_all(documents(fetches(spark, *(fetch(f"old{d}", march(d)) for d in (1, 2, 3, 6)))))
+    older = fetches(spark, *(fetch(f"old{d}", march(d)) for d in (1, 2, 3, 6)))
+    table.replace_all(documents(older))
     before = data_files(table.path)
     newer = fetches(spark, *(fetch(f"new{d}", march(d)) for d in (1, 2, 4)), fetch("undated", None))
     for _ in range(2):
@@ -151,9 +163,29 @@ def test_retention_deletes_old_folders_through_their_owner(spark, workspace):
     assert untouched(before, table) == {"2025-03-02", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_the_audit_counts_each_broken_guarantee(spark):
+    # Made up for the test: one document per day, each but the first damaged in one column.
+    damage = {"doc_id": " ", "text": "hel\no", "domain": "", "content_length": 4, "is_valid": None}
+    sound = documents(fetches(spark, *(fetch(time=march(day)) for day in range(1, 7))))
+    damaged = sound.withColumns(
+        {
+            name: F.when(F.day("fetch_date") == day, value).otherwise(F.col(name))
+            for day, (name, value) in enumerate(damage.items(), 2)
+        }
+    )
+    assert [row[2:] for row in sorted(tuples(audit_documents(damaged)))] == [
+        (0, 0, 0, 0, 0, 0, True),
+        (1, 0, 0, 0, 0, 0, False),
+        (0, 1, 0, 0, 1, 0, False),
+        (0, 0, 1, 0, 0, 0, False),
+        (0, 0, 0, 1, 0, 0, False),
+        (0, 0, 0, 0, 0, 1, False),
+    ]
+
+
 def test_latest_versions_do_not_depend_on_order_or_repeats(spark, tmp_path):
     one = fetches(spark, fetch("a", march(2), "kept"), fetch("b", None), fetch("c", url="u1"))
-    other = fetches(spark, fetch("a", march(1)), fetch("b", march(1), "dated"), fetch("c", url="u2"))
+    other = fetches(spark, fetch("a", march(1)), fetch("b", text="dated"), fetch("c", url="u2"))
     for name, crawls in {"forward": (one, other, other), "backward": (other, one)}.items():
         table = latest_documents(spark, str(tmp_path / name))
         for crawl in crawls:

@@ -68,8 +68,10 @@ EXPECTED = {
     maintenance.replay_quarantine: maintenance_sql.REPAIRED_ROWS,
     maintenance.expire_old_dates: maintenance_sql.DATES_AFTER_RETENTION,
     maintenance.read_date_range: maintenance_sql.SERVED_WEEK,
+    maintenance.audit_published_table: maintenance_sql.CLEAN_AUDIT,
     reports.check_input_columns: reports_sql.INPUT_VERDICTS,
     reports.input_column_profile: reports_sql.COLUMN_PROFILE,
+    reports.jsonl_field_drift: reports_sql.JSONL_FIELD_TYPES,
     reports.content_source_profile: reports_sql.CONTENT_SOURCES,
     reports.delivery_lag_report: reports_sql.DELIVERY_LAGS,
     reports.daily_funnel: reports_sql.DAILY_FUNNEL,
@@ -88,6 +90,7 @@ EXPECTED = {
     reports.resolve_redirects: reports_sql.REDIRECT_ENDS,
     reports.document_identity_groups: reports_sql.IDENTITY_GROUPS,
     reports.listing_layout_stats: reports_sql.LAYOUT_PER_ROOT,
+    reports.output_health: reports_sql.OUTPUT_HEALTH,
     reports.small_file_report: reports_sql.SMALL_FILES,
     reports.tuning_improvement: reports_sql.TUNING_IMPROVEMENTS,
     reports.run_regressions: reports_sql.RUN_REGRESSIONS,
@@ -104,3 +107,11 @@ EXPECTED = {
 @pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
 def test_plan_matches_sql(spark, data_dir, plan):
     assert_same_result(plan(spark, data_dir), sql_over(data_dir, EXPECTED[plan]))
+
+
+@pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
+def test_plan_matches_sql_on_awkward_rows(spark, awkward_dir, as_if_large, configure, plan):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    expected = sql_over(awkward_dir, EXPECTED[plan])
+    assert expected.num_rows
+    assert_same_result(plan(spark, awkward_dir), expected)

@@ -24,7 +24,8 @@ def series():
     """One group with most rows, a null group and a tail; values are mostly null."""
     draw = random.Random(1)
     keys = ["hot"] * 200 + [None] * 60 + [f"k{draw.randrange(20)}" for _ in range(60)]
-    return [(k, t, draw.randrange(100) if draw.random() < 0.1 else None) for t, k in enumerate(keys)]
+    values = [draw.randrange(100) if draw.random() < 0.1 else None for _ in keys]
+    return list(zip(keys, range(len(keys)), values))
 
 
 def largest_share(rows) -> float:
@@ -106,8 +107,8 @@ def test_chains_equal_a_walk(spark, either_size, workspace):
             target, hops = links[target], hops + 1
         return (node, None, None) if target in links else (node, target, hops)
 
-    followed = follow_chains(frame(spark, list(links.items()), "node string, target string"), workspace)
-    assert bag(followed) == Counter(map(walk, links))
+    stored = frame(spark, list(links.items()), "node string, target string")
+    assert bag(follow_chains(stored, workspace)) == Counter(map(walk, links))
 
 
 def test_components_equal_a_flood_fill(spark, either_size, workspace):

@@ -77,7 +77,7 @@ def test_a_large_date_is_shared_among_writers(spark, configure, tmp_path):
     one_day = spark.range(40_000, numPartitions=8).select(
         F.lit(date(2025, 3, 12)).alias("fetch_date"), F.sha2(F.col("id").cast("string"), 256)
     )
-    cluster_by_date(one_day, 48).write.partitionBy("fetch_date").mode("append").parquet(str(tmp_path))
+    cluster_by_date(one_day, 48).write.partitionBy("fetch_date").parquet(f"{tmp_path}/table")
     assert len(data_files(tmp_path)) >= 4
 
 

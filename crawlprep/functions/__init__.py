@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_text(value: ColumnOrName) -> Column:
+    """A column as strings, whichever type a feed gave it. Catalyst drops a needless cast."""
+    return as_column(value).cast("string")
+
+
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Remember an expression over column names.
 

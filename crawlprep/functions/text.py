@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlprep.functions import ColumnOrName, as_column, built_once
+from crawlprep.functions import ColumnOrName, as_text, built_once
 
+# What counts as a tag. Stored hashes depend on this exact pattern.
 _TAG = r"<[^>]+>"
 # Any run of white space but a lone U+0020, which is already what it would be replaced by.
 _UNTIDY_SPACE = r"\s(?:\s+|(?<! ))"
@@ -14,7 +15,7 @@ _ONLY_MARKUP = rf"\A(?:\s+|{_TAG})*+\z"
 @built_once
 def is_blank(value: ColumnOrName) -> Column:
     """True for null, empty or only U+0020; never null. A tab or a line break is not blank."""
-    return F.coalesce(F.ltrim(as_column(value).cast("string")) == "", F.lit(True))
+    return F.coalesce(F.ltrim(as_text(value)) == "", F.lit(True))
 
 
 def strip_tags(html: ColumnOrName) -> Column:
@@ -23,7 +24,7 @@ def strip_tags(html: ColumnOrName) -> Column:
     No tag can start after the last ``>``. Stray ``<`` there are kept away from the pattern,
     which would otherwise scan to the end of the page once for each of them.
     """
-    html = as_column(html)
+    html = as_text(html)
     tail = F.substring_index(html, ">", -1)
     head = F.left(html, F.length(html) - F.length(tail))
     in_two_parts = F.concat(F.regexp_replace(head, _TAG, " "), tail)
@@ -32,7 +33,7 @@ def strip_tags(html: ColumnOrName) -> Column:
 
 def normalize_whitespace(value: ColumnOrName) -> Column:
     """Turn each run of ASCII white space into one space, and drop it at both ends."""
-    return F.trim(F.regexp_replace(as_column(value), _UNTIDY_SPACE, " "))
+    return F.trim(F.regexp_replace(as_text(value), _UNTIDY_SPACE, " "))
 
 
 def content_source(html: ColumnOrName = "raw_html", text: ColumnOrName = "raw_text") -> Column:
@@ -45,7 +46,7 @@ def select_content(html: ColumnOrName = "raw_html", text: ColumnOrName = "raw_te
 
     The choice is made before stripping, so a page of only tags hides good plain text.
     """
-    return F.when(~is_blank(html), strip_tags(html)).when(~is_blank(text), as_column(text))
+    return F.when(~is_blank(html), strip_tags(html)).when(~is_blank(text), as_text(text))
 
 
 @built_once
@@ -57,14 +58,14 @@ def extract_text(html: ColumnOrName = "raw_html", text: ColumnOrName = "raw_text
 @built_once
 def yields_text(html: ColumnOrName = "raw_html", text: ColumnOrName = "raw_text") -> Column:
     """Equal to ``extract_text(html, text) != ''``, null included, without building the text."""
-    return F.when(~is_blank(html), ~as_column(html).rlike(_ONLY_MARKUP)).when(
-        ~is_blank(text), as_column(text).rlike(r"\S")
+    return F.when(~is_blank(html), ~as_text(html).rlike(_ONLY_MARKUP)).when(
+        ~is_blank(text), as_text(text).rlike(r"\S")
     )
 
 
 def content_hash(text: ColumnOrName = "text") -> Column:
     """SHA-256 of the text as UTF-8, in lower-case hex."""
-    return F.sha2(as_column(text), 256)
+    return F.sha2(as_text(text), 256)
 
 
 def media_type(content_type: ColumnOrName = "content_type") -> Column:
@@ -77,7 +78,7 @@ def fingerprint(*values: ColumnOrName) -> Column:
 
     Each value is preceded by its length, so null, empty and shifted values all differ.
     """
-    texts = [as_column(value).cast("string") for value in values]
+    texts = [as_text(value) for value in values]
     framed = [
         F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
         for text in texts

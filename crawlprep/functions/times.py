@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlprep.functions import ColumnOrName, as_column, built_once
+from crawlprep.functions import ColumnOrName, as_column, as_text, built_once
 
 SECONDS_PER_DAY = 86_400
 
@@ -25,7 +25,7 @@ def parse_iso_time(value: ColumnOrName) -> Column:
     Text without a zone is UTC. A time without a date is unreadable: Spark alone would put it
     on the day of the run, and a repeated run would then publish it under another date.
     """
-    value = as_column(value).cast("string")
+    value = as_text(value)
     in_utc = F.concat(value.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
     zoned = F.when(value.rlike(_WITH_ZONE), value).when(value.rlike(_WITHOUT_ZONE), in_utc)
     return zoned.try_cast("timestamp")

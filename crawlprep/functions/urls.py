@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crawlprep.functions import ColumnOrName, as_column, built_once
+from crawlprep.functions import ColumnOrName, as_text, built_once
 
 # The stand-in for the host of a malformed URL: all that precedes the first slash.
 _LEADING_SEGMENT = r"^(?:https?://)?([^/]+)"
@@ -11,7 +11,7 @@ _LEADING_SEGMENT = r"^(?:https?://)?([^/]+)"
 
 def with_default_scheme(url: ColumnOrName = "url") -> Column:
     """Put ``http://`` before a URL that has no ``://`` anywhere."""
-    url = as_column(url)
+    url = as_text(url)
     return F.concat(F.when(url.contains("://"), "").otherwise("http://"), url)
 
 
@@ -23,15 +23,15 @@ def parsed_host(url: ColumnOrName = "url") -> Column:
 @built_once
 def domain(url: ColumnOrName = "url") -> Column:
     """The lower-case host, or the best guess for a malformed URL. Only a null URL gives null."""
-    guess = F.regexp_extract(as_column(url), _LEADING_SEGMENT, 1)
+    guess = F.regexp_extract(as_text(url), _LEADING_SEGMENT, 1)
     return F.lower(F.trim(F.coalesce(parsed_host(url), guess)))
 
 
 def lacks_host(url: ColumnOrName = "url") -> Column:
     """Whether :func:`domain` has to guess; null for a null URL."""
-    return F.when(as_column(url).isNotNull(), parsed_host(url).isNull())
+    return F.when(as_text(url).isNotNull(), parsed_host(url).isNull())
 
 
 def section(url: ColumnOrName = "url") -> Column:
     """The first segment of the path, such as ``news`` in ``a.example/news/1``; may be empty."""
-    return F.regexp_extract(as_column(url), r"^\s*(?:[A-Za-z]*:?//)?[^/?#]*/([^/?#\s]*)", 1)
+    return F.regexp_extract(as_text(url), r"^\s*(?:[A-Za-z]*:?//)?[^/?#]*/([^/?#\s]*)", 1)

@@ -1,7 +1,5 @@
 """Running both modes on one input, to show that tuning changes the layout but no document."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,15 +61,21 @@ def compare_modes(
         )
         for mode, width in widths.items()
     ]
-    unmatched = unmatched_rows(*(DatedTable(spark, run.output_path).read() for run in runs))
+    tables = [DatedTable(spark, run.output_path).read() for run in runs]
+    quarantines = [spark.read.parquet(run.invalid_output_path) for run in runs]
     records = [
         {
-            **asdict(run),
-            "quarantine_columns": len(spark.read.parquet(run.invalid_output_path).columns),
-            "unmatched_rows": lacking,
+            "mode": run.mode,
+            "output_rows": table.count(),
+            "invalid_rows": quarantine.count(),
+            "quarantine_columns": len(quarantine.columns),
+            "unmatched_rows": unmatched,
             "output_files": run.output_files_count,
+            "runtime_seconds": run.runtime_seconds,
         }
-        for run, lacking in zip(runs, unmatched)
+        for run, table, quarantine, unmatched in zip(
+            runs, tables, quarantines, unmatched_rows(*tables)
+        )
     ]
     saved = improvement_pct(F.lit(runs[0].runtime_seconds), F.col("runtime_seconds"))
     return literal_frame(spark, _MEASURED, records).withColumn(

@@ -2,8 +2,7 @@
 
 import itertools
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from crawlprep.operators.columns import standard_columns
 from crawlprep.operators.screening import RowCounts, screen
 from crawlprep.operators.validate import Rule
 from crawlprep.reports.layout import folder_layout
+from crawlprep.settings import shuffle_width
 from crawlprep.sources.fetches import read_fetches
 from crawlprep.storage import files
 from crawlprep.storage.dated import DatedTable, cluster_by_date
@@ -52,7 +52,7 @@ def curate(
     repartition = repartition if mode == "tuned" else None
 
     started = time.perf_counter()
-    with _shuffle_width(spark, shuffle_partitions):
+    with shuffle_width(spark, shuffle_partitions):
         fetches = read_fetches(spark, input_path, input_format)
         counts = publish(
             standard_columns(fetches) if mode == "tuned" else fetches,
@@ -117,14 +117,3 @@ def require_separate(
     for folder, other in [*itertools.permutations(replaced, 2), *itertools.product(replaced, kept)]:
         if files.is_within(spark, other, folder):
             raise ValueError(f"Replacing {folder} would destroy {other}")
-
-
-@contextmanager
-def _shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -65,7 +65,8 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
         tangled, size = _inspect(edges)
         if not tangled:
             break
-        edges = workspace.save(_small_star(_large_star(edges, size), size))
+        edges = workspace.save(_large_star(edges, size))
+        edges = workspace.save(_small_star(edges, size))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select("low").distinct().select("low", F.col("low").alias("component"))
     return members.union(centres)

@@ -18,6 +18,7 @@ class Rule(NamedTuple):
 
 
 def _five_rules(zero_length: Column, no_text: Column) -> list[Rule]:
+    # The error codes as they are stored in the quarantine, in the order a row lists them.
     return [
         Rule("doc_id_missing", is_blank("doc_id")),
         Rule("url_missing", is_blank("url")),

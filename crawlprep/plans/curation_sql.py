@@ -33,18 +33,23 @@ DATES_AFTER_RERUN = statement("""
            count(*) FILTER (NOT is_valid) AS quarantined
     FROM checked_refetches WHERE is_ok GROUP BY fetch_date""")
 
-GATE_COUNTS = statement(f"""
-    SELECT *, null_doc_ids = 0 AND output_rows <= input_rows AS passed
-    FROM (
-        SELECT rule_set, count(*) AS input_rows, count(*) FILTER (passes) AS output_rows,
+_PASSES = {
+    "default": "is_valid",
+    "no_id_rule": f"is_ok AND NOT {blank('url')} AND NOT {blank('text')}",
+}
+
+GATE_COUNTS = statement(
+    " UNION ALL ".join(
+        f"""
+        SELECT '{rule_set}' AS rule_set, count(*) AS input_rows,
+               count(*) FILTER (passes) AS output_rows,
                count(*) FILTER (is_ok AND NOT passes) AS invalid_rows,
-               count(*) FILTER (passes AND doc_id IS NULL) AS null_doc_ids
-        FROM (
-            SELECT 'default' AS rule_set, doc_id, is_ok, is_valid AS passes FROM checked_fetches
-            UNION ALL
-            SELECT 'no_id_rule', doc_id, is_ok, is_ok AND NOT {blank("url")} AND NOT {blank("text")}
-            FROM checked_fetches)
-        GROUP BY rule_set)""")
+               count(*) FILTER (passes AND doc_id IS NULL) AS null_doc_ids,
+               null_doc_ids = 0 AND output_rows <= input_rows AS passed
+        FROM (SELECT *, {passes} AS passes FROM checked_fetches)"""
+        for rule_set, passes in _PASSES.items()
+    )
+)
 
 DATES_OF_ALL_FEEDS = statement("""
     SELECT fetch_date, count(*) AS documents, sum(content_length)::BIGINT AS total_length,

@@ -14,6 +14,7 @@ from crawlprep.operators.enrich import (
 )
 from crawlprep.operators.joins import lookup_join
 from crawlprep.operators.sampling import sample_per_group
+from crawlprep.schema import literal_frame
 
 PRIOR_DAYS = 7
 FEWEST_ROWS_FOR_ALERT = 5
@@ -75,11 +76,18 @@ def status_rollup(fetches: DataFrame, sites: DataFrame) -> DataFrame:
         .groupBy("category", "status_class", "url")
         .count()
     )
-    cells = per_url.cube("category", "status_class").agg(
-        F.sum("count").alias("row_count"), F.count_distinct("url").alias("distinct_urls")
+    # A row that counts for nothing keeps the grand total in the report of an empty input.
+    filler = literal_frame(
+        fetches.sparkSession, per_url.schema, [{"category": "", "status_class": "", "count": 0}]
+    )
+    cells = (
+        per_url.union(filler)
+        .cube("category", "status_class")
+        .agg(F.sum("count").alias("row_count"), F.count_distinct("url").alias("distinct_urls"))
+        .where((F.col("row_count") > 0) | F.coalesce("category", "status_class").isNull())
     )
     all_rows = fetches.agg(F.count("*")).scalar()
-    return cells.withColumn("share", F.col("row_count") / all_rows)
+    return cells.withColumn("share", F.try_divide("row_count", all_rows))
 
 
 def invalid_rate_alerts(fetches: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ RUN_SUMMARY_SCHEMA = struct_of(
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns, in its order and with its types."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.select(schema.names).to(schema)
 
 
 def literal_frame(
@@ -83,5 +83,5 @@ def literal_frame(
         F.struct([F.lit(record.get(f.name)).cast(f.dataType).alias(f.name) for f in schema])
         for record in records
     ]
-    values = F.array(structs).cast(T.ArrayType(schema))
+    values = F.array(structs).cast(T.ArrayType(schema.toNullable()))
     return spark.range(1, numPartitions=1).select(F.inline(values))

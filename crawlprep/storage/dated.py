@@ -73,10 +73,8 @@ class DatedTable:
             paths = [self.path] if files.exists(self.spark, self.path) else []
         else:
             paths = [self.folder(key) for key in sorted(set(keys) & set(self.keys()))]
-        if not paths and not file_facts:
-            return literal_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        stored = reader.option("basePath", self.path).parquet(*paths)
+        options = {"basePath": self.path} if paths else {}
+        stored = self.spark.read.schema(self.schema).options(**options).parquet(*paths)
         facts = [fact.alias(name) for name, fact in file_facts.items()]
         return stored.select(*self.schema.names, *facts)
 

@@ -19,12 +19,15 @@ from crawlprep.functions.times import (
 from crawlprep.operators.columns import status_code
 from crawlprep.operators.enrich import with_outcome
 from crawlprep.schema import struct_of
+from crawlprep.settings import shuffle_width
 from crawlprep.storage.keyed import KeyedTable
 from crawlprep.streaming.batches import for_each_batch
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 VISIT_GAP_SECONDS = 30 * 60
 
+# Every state partition writes files in every batch, and a year has fewer than 9,000 hours.
+_HOURLY_STATE_PARTITIONS = 4
 _HOURLY_COUNTS = ("valid_rows", "invalid_rows", "dropped_rows", "late_rows")
 _HOURLY_SCHEMA = struct_of(
     hour_start=T.TimestampType(), **dict.fromkeys(_HOURLY_COUNTS, T.LongType())
@@ -75,7 +78,13 @@ def track_hourly_quality(
             F.count_if(late).alias("late_rows"),
         )
     )
-    return for_each_batch(hours, checkpoint, lambda batch, _: table.upsert(batch), every, "update")
+
+    def store(changed_hours: DataFrame, _: str) -> None:
+        # No batch may be skipped as already stored: reading it is what commits Spark's state.
+        table.upsert(changed_hours)
+
+    with shuffle_width(fetches.sparkSession, _HOURLY_STATE_PARTITIONS):
+        return for_each_batch(hours, checkpoint, store, every, "update")
 
 
 def merge_url_states(states: DataFrame) -> DataFrame:

@@ -100,6 +100,11 @@ def test_only_finished_runs_leave_a_summary(spark, run, tmp_path):
     assert re.fullmatch(r"\d{8}T\d{6}Z", second.timestamp_utc)
 
 
+def test_a_run_that_loses_its_cached_rows_rebuilds_them(spark, run):
+    summary = run(*faulty_crawl(), after_write=lambda _: spark.catalog.clearCache())
+    assert spark.read.parquet(summary.invalid_output_path).count() == summary.invalid_rows == 24
+
+
 def test_layout_is_that_of_the_folder(spark, run, tmp_path):
     summary = run(fetch("a", "2025-03-01"), fetch("b", "2025-03-02"), fetch("c", None))
     parts = list((tmp_path / "out put").rglob("part-*"))

@@ -45,6 +45,11 @@ def test_a_key_on_no_line_refuses_the_input(spark, tmp_path):
         read_fetches(spark, write_lines(tmp_path / "a.jsonl", [json.dumps(record)]))
 
 
+def test_an_empty_drop_is_refused_rather_than_published_over_a_table(spark, tmp_path):
+    with pytest.raises(InputRefused, match="Missing required columns"):
+        read_fetches(spark, write_lines(tmp_path / "a.jsonl", ["", " "]))
+
+
 def test_a_key_on_the_last_line_is_enough_even_if_null(spark, tmp_path):
     record = {key: value for key, value in fetch().items() if key != "content_type"}
     lines = [json.dumps(record)] * 1_500 + ['{"content_type": null}']

@@ -1,5 +1,6 @@
 """Every run with a fixed result returns what its SQL statement does."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from crawlprep.plans import (
@@ -115,3 +116,22 @@ def test_plan_matches_sql_on_awkward_rows(spark, awkward_dir, as_if_large, confi
     expected = sql_over(awkward_dir, EXPECTED[plan])
     assert expected.num_rows
     assert_same_result(plan(spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        curation.curate_baseline,
+        curation.count_gate,
+        maintenance.load_deliveries,
+        reports.input_column_profile,
+        reports.status_rollup,
+        reports.resolve_redirects,
+        streams.stream_url_status,
+    ],
+    ids=lambda plan: plan.__name__,
+)
+def test_plan_matches_sql_on_a_crawl_without_rows(spark, data_dir, tmp_path, plan):
+    for name in ("fetches.parquet", "sites.parquet"):
+        pq.write_table(pq.read_schema(f"{data_dir}/{name}").empty_table(), tmp_path / name)
+    assert_same_result(plan(spark, str(tmp_path)), sql_over(str(tmp_path), EXPECTED[plan]))

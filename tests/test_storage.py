@@ -114,7 +114,7 @@ def test_keyed_table_is_unchanged_by_an_upsert_that_stopped(spark, tmp_path, max
 
 
 def test_a_workspace_removes_only_its_own_files(spark, workspace, tmp_path):
-    assert workspace.root.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert workspace.root.startswith(shared_folder(spark))
     for foreign in (str(tmp_path), workspace.path(".."), workspace.root + "-other"):
         with pytest.raises(PermissionError):
             workspace.remove(foreign)
@@ -125,3 +125,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///scratch"

@@ -9,7 +9,7 @@ from crawlprep.functions import paths, times, urls
 from crawlprep.operators.columns import fetch_time
 from tests.helpers import frame, tuples
 
-# URL, domain, and whether the domain had to be guessed.
+# Made-up URLs, logins included, with their domain and whether the domain had to be guessed.
 URLS = [
     ("https://Example.COM/page", "example.com", False),
     ("example.org/path", "example.org", False),

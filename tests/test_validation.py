@@ -78,6 +78,14 @@ def test_textual_statuses_count_only_as_whole_numbers(spark):
     assert bag(enrich.successful(rows)) == {"200": 1, " 200 ": 1}
 
 
+@pytest.mark.parametrize("unused", ["int", "void"])
+def test_content_may_be_bytes_beside_an_untyped_empty_column(spark, unused):
+    feed = fetches(spark, fetch(text="é")).withColumns(
+        {"raw_html": F.col("raw_html").cast("binary"), "raw_text": F.lit(None).cast(unused)}
+    )
+    assert bag(enrich.documents(feed), "text", "content_length") == {("é", 1): 1}
+
+
 def test_standard_types_keep_the_fetch_time_of_an_epoch_feed(spark):
     schema = (
         "doc_id bigint, url string, fetch_timestamp bigint, http_status string,"

@@ -15,6 +15,7 @@ from crawlprep.jobs.curate import MODES, curate
 from crawlprep.jobs.loads import load_delivery
 from crawlprep.jobs.replay import replay_quarantine
 from crawlprep.operators.columns import InputRefused
+from crawlprep.operators.enrich import documents
 from crawlprep.operators.screening import GateFailed
 from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import folder_layout
@@ -76,7 +77,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace a range of dates from a newer crawl."""
     fetches, table = read_fetches(spark, args.input, args.format), DatedTable(spark, args.table)
-    maintenance.backfill(table, fetches, args.first, args.last)
+    maintenance.backfill(table, documents(fetches), args.first, args.last)
     return [{"replaced_dates": table.keys_between(args.first, args.last)}]
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from crawlprep.functions.times import utc_date
 from crawlprep.operators.columns import fetch_time, status_code
-from crawlprep.operators.enrich import documents
 from crawlprep.operators.joins import lookup_join
 from crawlprep.reports.layout import TARGET_FILE_BYTES, date_layout, target_files
 from crawlprep.storage.dated import (
@@ -23,10 +22,13 @@ from crawlprep.storage.workspace import Workspace
 GONE_STATUSES = (404, 410)
 
 
-def backfill(table: DatedTable, fetches: DataFrame, first: date, last: date) -> None:
-    """Replace the dates ``first`` to ``last`` by the documents that ``fetches`` has for them."""
-    in_range = fetches.where(utc_date(fetch_time(fetches)).between(first, last))
-    table.replace_dates(cluster_by_date(documents(in_range)), table.keys_between(first, last))
+def backfill(table: DatedTable, documents: DataFrame, first: date, last: date) -> None:
+    """Replace the dates ``first`` to ``last`` by those of ``documents`` that fall on them.
+
+    A date in the range for which there are none ends up empty.
+    """
+    in_range = documents.where(F.col("fetch_date").between(first, last))
+    table.replace_dates(cluster_by_date(in_range), table.keys_between(first, last))
 
 
 def gone_pages(checks: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def compact(table: DatedTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
 
 def expired_keys(table: DatedTable, cutoff: date) -> list[str]:
     """The stored dates before ``cutoff``. Rows of an unknown date never expire."""
-    return table.keys_between(date.min, cutoff - timedelta(days=1))
+    return table.keys_between(None, cutoff - timedelta(days=1))
 
 
 def expire(table: DatedTable, cutoff: date, remove_folder: Callable[[str], None]) -> DataFrame:

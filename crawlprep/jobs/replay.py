@@ -1,5 +1,7 @@
 """A second chance for quarantined rows that the data itself can repair."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from crawlprep.functions import named
 from crawlprep.functions.text import is_blank
 from crawlprep.operators.enrich import enrich
 from crawlprep.operators.joins import lookup_join
-from crawlprep.operators.validate import validate
+from crawlprep.operators.validate import Rule, validate
 from crawlprep.storage import files
 from crawlprep.storage.appends import tag_of_row
 from crawlprep.storage.dated import DatedTable, cluster_by_date
@@ -26,7 +28,9 @@ def unambiguous_ids(documents: DataFrame, urls: DataFrame) -> DataFrame:
     return agreed.join(urls.distinct(), "url", "left_semi")
 
 
-def repair(rejected: DataFrame, known_ids: DataFrame) -> DataFrame:
+def repair(
+    rejected: DataFrame, known_ids: DataFrame, rules: Sequence[Rule] | None = None
+) -> DataFrame:
     """Apply both repairs to quarantined rows and validate them again.
 
     HTML that gave empty text is dropped, so that the plain text gets its turn, and a blank id
@@ -39,12 +43,15 @@ def repair(rejected: DataFrame, known_ids: DataFrame) -> DataFrame:
             "doc_id": F.coalesce(F.when(is_blank(doc_id), F.col("known_id")), doc_id),
         }
     )
-    return validate(enrich(repaired)).select([named(name) for name in rejected.columns])
+    return validate(enrich(repaired), rules).select([named(name) for name in rejected.columns])
 
 
-def replay_quarantine(table: DatedTable, quarantine_path: str) -> DataFrame:
+def replay_quarantine(
+    table: DatedTable, quarantine_path: str, rules: Sequence[Rule] | None = None
+) -> DataFrame:
     """Publish the quarantined rows that pass after repair, and keep only the others there.
 
+    Pass the ``rules`` that the table was built with, unless they are the standard ones.
     Returns every row as repaired; ``is_valid`` tells which were published. The outcome is stored
     before either output changes, so a replay that was stopped is finished by the next call.
     """
@@ -61,7 +68,7 @@ def replay_quarantine(table: DatedTable, quarantine_path: str) -> DataFrame:
         original = table.read(tag=tag_of_row()).where(~F.col("tag").startswith(_REPLAY))
         wanted = rejected.where(is_blank("doc_id")).select("url")
         known_ids = workspace.save(unambiguous_ids(original, wanted))
-        workspace.save(repair(rejected, known_ids), "outcome")
+        workspace.save(repair(rejected, known_ids, rules), "outcome")
         entry = files.unique_name(_REPLAY)
         details = {"outcome": workspace.path("outcome"), "quarantine": quarantine_path}
         journal.begin(entry, **details)

@@ -63,7 +63,8 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after its last days of March are replaced from the later crawl."""
     table = _published(Workspace(spark, "backfill"), data_dir)
-    maintenance.backfill(table, read_table(spark, data_dir, "refetches"), *BACKFILL_RANGE)
+    newer = documents(read_table(spark, data_dir, "refetches"))
+    maintenance.backfill(table, newer, *BACKFILL_RANGE)
     return table.read().select(*_IDENTIFYING)
 
 

@@ -63,13 +63,16 @@ def domain_outages(fetches: DataFrame) -> DataFrame:
     The times of one outage are those that share the domain's next healthy time.
     """
     status = status_code(fetches)
+    # A filter on the keys would be pushed below the aggregation and parse each row again.
+    is_placed = (F.col("domain") != "") & F.col("at").isNotNull()
     instants = (
-        fetches.groupBy(domain().alias("domain"), fetch_time(fetches).alias("at"))
+        fetches.withColumns({"domain": domain(), "at": fetch_time(fetches)})
+        .groupBy("domain", "at")
         .agg(
             F.bool_and(status.isNull() | status.between(500, 599)).alias("down"),
-            F.count("*").alias("rows"),
+            F.count_if(is_placed).alias("rows"),
         )
-        .where((F.col("domain") != "") & F.col("at").isNotNull())
+        .where(F.col("rows") > 0)
     )
     healthy_at = F.when(~F.col("down"), F.col("at"))
     return (

@@ -28,9 +28,9 @@ def version_history(*crawls: DataFrame) -> DataFrame:
     order = ["fetched_at", "content_hash"]
     sightings = (
         valid_sightings(crawls, "url", *order)
-        .where(F.col("fetched_at").isNotNull())
         .groupBy("url", *order)
-        .count()
+        .agg(F.count("fetched_at").alias("count"))
+        .where(F.col("count") > 0)
     )
     starts = (
         scan_groups(

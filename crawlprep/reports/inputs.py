@@ -157,9 +157,9 @@ def delivery_lags(fetches: DataFrame) -> DataFrame:
         F.count_distinct("fetch_date").alias("dates_touched"),
     )
 
-    histogram = lags.groupBy("delivery_date", "lag").count().where(lag.isNotNull())
+    histogram = lags.groupBy("delivery_date", "lag").agg(F.count(lag).alias("count"))
     placed = scan_groups(
-        histogram,
+        histogram.where(F.col("count") > 0),
         ["delivery_date"],
         ["lag"],
         earlier={"below": total("count")},

@@ -117,16 +117,16 @@ def invalid_rate_alerts(fetches: DataFrame) -> DataFrame:
 
 def doc_id_conflicts(fetches: DataFrame) -> DataFrame:
     """Ids that several documents share, and whether their URLs or only their texts differ."""
-    versions = valid_rows(fetches).groupBy("doc_id", "url", "content_hash").count()
     kind = (
         F.when(F.col("url_count") > 1, "url_conflict")
         .when(F.col("text_count") > 1, "content_changed")
         .otherwise("repeat")
     )
     return (
-        versions.groupBy("doc_id")
+        valid_rows(fetches)
+        .groupBy("doc_id")
         .agg(
-            F.sum("count").alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_distinct("url").alias("url_count"),
             F.count_distinct("content_hash").alias("text_count"),
         )

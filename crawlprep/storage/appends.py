@@ -7,8 +7,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from crawlprep.functions import named
+from crawlprep.functions.text import fingerprint
 from crawlprep.storage.journal import APPENDS, Journal
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+_COPIES_PER_BLOCK = 10_000
+
 
 def tagged_writer(rows: DataFrame, tag: str) -> DataFrameWriter:
     """A writer whose data files are named ``part-<tag>.-...``, so they can be found again."""
@@ -49,7 +56,24 @@ def append_once(rows: DataFrame, path: str, load_id: str, partition_by: Sequence
             .parquet(path)
         )
         if stored.inputFiles():
-            rows = rows.exceptAll(stored.select([named(name) for name in rows.columns]))
+            rows = _not_yet_stored(rows, stored)
     tagged_writer(rows, load_id).partitionBy(*partition_by).mode("append").parquet(path)
     journal.finish(load_id)
     return True
+
+
+def _not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows.exceptAll(stored)`` that also takes maps, and shares out a row's many copies."""
+    row = F.struct([named(name) for name in rows.columns])
+    key = fingerprint(F.to_json(row, _EXACT_TIMES)).alias("key")
+    lacking = (
+        rows.select(key, row.alias("row"), F.lit(1).alias("copies"))
+        .union(stored.select(key, F.lit(None), F.lit(-1)))
+        .groupBy("key")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+    )
+    block_size = F.lit(_COPIES_PER_BLOCK)
+    blocks = lacking.withColumn("left", F.explode(F.sequence("copies", F.lit(1), -block_size)))
+    copies = F.explode(F.sequence(F.lit(1), F.least("left", block_size)))
+    return blocks.repartition("key", "left").withColumn("copy", copies).select("row.*")

@@ -37,11 +37,9 @@ def cluster_by_date(rows: DataFrame, partitions: int | None = None) -> DataFrame
     return rows.hint("rebalance", *([partitions] if partitions else []), "fetch_date")
 
 
-def _as_date(key: str) -> date | None:
-    try:
-        return date.fromisoformat(key)
-    except ValueError:
-        return None
+def _day(spelling: str) -> tuple[int, ...]:
+    """Year, month and day. Bad clocks give years that Python's own dates cannot hold."""
+    return tuple(int(part) for part in spelling.rsplit("-", 2))
 
 
 class DatedTable:
@@ -59,9 +57,10 @@ class DatedTable:
         names = files.child_names(self.spark, self.path)
         return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
 
-    def keys_between(self, first: date, last: date) -> list[str]:
-        """The stored dates from ``first`` to ``last`` inclusive, which excludes the null date."""
-        return [key for key in self.keys() if (day := _as_date(key)) and first <= day <= last]
+    def keys_between(self, first: date | None, last: date) -> list[str]:
+        """The stored dates from ``first``, if given, to ``last`` inclusive; never the null date."""
+        low, high = _day(first.isoformat()) if first else (), _day(last.isoformat())
+        return [key for key in self.keys() if key != NULL_DATE and low <= _day(key) <= high]
 
     def read(self, keys: Iterable[str] | None = None, **file_facts: Column) -> DataFrame:
         """All rows, or those of some dates, in the declared schema even if there are none.

@@ -1,5 +1,7 @@
 """The main job on a stream: of fetches, of raw JSON lines, or with redeliveries left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,7 @@ from crawlprep.jobs.loads import load_delivery, load_screened
 from crawlprep.operators.columns import accept, fetch_time
 from crawlprep.operators.enrich import valid_rows
 from crawlprep.operators.screening import screen
+from crawlprep.operators.validate import Rule
 from crawlprep.schema import DOCUMENT_SCHEMA, STANDARD_COLUMNS, conform, literal_frame, struct_of
 from crawlprep.sources.jsonl import is_blank_line, parse_lines
 from crawlprep.storage import files
@@ -39,11 +42,12 @@ def curate_stream(
     quarantine_path: str,
     checkpoint: str,
     every: str | None = None,
+    rules: Sequence[Rule] | None = None,
 ) -> StreamingQuery:
     """Load each batch as a delivery: exactly once in both outputs, with its counts on record."""
 
     def load(batch: DataFrame, load_id: str) -> None:
-        load_delivery(batch, table, quarantine_path, load_id)
+        load_delivery(batch, table, quarantine_path, load_id, rules)
 
     return for_each_batch(accept(fetches), checkpoint, load, every)
 

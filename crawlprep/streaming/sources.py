@@ -20,7 +20,10 @@ def stream_fetches(
     schema: T.StructType = FETCH_SCHEMA,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of Parquet files that arrive anywhere below ``inbox``."""
+    """The rows of Parquet files that arrive anywhere below ``inbox``.
+
+    Extend the schema for jobs that read a crawler's extras, ``delivered_at`` or ``site_id``.
+    """
     return _reader(spark, files_per_batch).schema(schema).parquet(inbox)
 
 

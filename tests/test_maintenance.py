@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from crawlprep import DatedTable, documents, publish
+from crawlprep import DatedTable, Rule, documents, publish, standard_rules
 from crawlprep.jobs import loads, maintenance
 from crawlprep.jobs.latest import latest_documents, merge_crawl
 from crawlprep.jobs.replay import replay_quarantine
@@ -74,7 +74,7 @@ def test_backfill_replaces_and_empties_only_its_range(spark, table):
     before = data_files(table.path)
     newer = fetches(spark, *(fetch(f"new{d}", march(d)) for d in (1, 2, 4)), fetch("undated", None))
     for _ in range(2):
-        maintenance.backfill(table, newer, date(2025, 3, 2), date(2025, 3, 5))
+        maintenance.backfill(table, documents(newer), date(2025, 3, 2), date(2025, 3, 5))
         assert bag(table.read(), "doc_id") == dict.fromkeys(["old1", "new2", "new4", "old6"], 1)
     assert untouched(before, table) == {"2025-03-01", "2025-03-06"}
 
@@ -163,6 +163,13 @@ def test_retention_deletes_old_folders_through_their_owner(spark, workspace):
     assert untouched(before, table) == {"2025-03-02", "__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_the_year_zero_expires_and_the_year_10000_does_not(spark, table):
+    times = ["0000-01-01", "9999-12-31T23:00:00-05:00"]
+    table.replace_all(documents(fetches(spark, *(fetch(time=time) for time in times))))
+    assert maintenance.expired_keys(table, date(2025, 3, 2)) == ["0000-01-01"]
+    assert table.read(table.keys()).where(F.col("fetch_date").isNotNull()).count() == 2
+
+
 def test_the_audit_counts_each_broken_guarantee(spark):
     # Made up for the test: one document per day, each but the first damaged in one column.
     damage = {"doc_id": " ", "text": "hel\no", "domain": "", "content_length": 4, "is_valid": None}
@@ -197,6 +204,15 @@ def test_latest_versions_do_not_depend_on_order_or_repeats(spark, tmp_path):
         }
 
 
+def test_replay_keeps_to_the_rules_of_the_table(spark, table, quarantine):
+    rules = [*standard_rules(), Rule("too_short", F.col("content_length") < 9)]
+    rows = [fetch(text, raw_html="<br>", raw_text=text) for text in ("short", "long enough")]
+    publish(fetches(spark, *rows), table.path, quarantine, rules=rules)
+    replay_quarantine(table, quarantine, rules)
+    assert bag(table.read(), "text") == {"long enough": 1}
+    assert bag(spark.read.parquet(quarantine), "validation_errors") == {("too_short",): 1}
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_replay_publishes_each_repaired_row_once(spark, table, quarantine, monkeypatch, stopped):
     rows = [

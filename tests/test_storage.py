@@ -40,6 +40,17 @@ def test_an_append_that_stopped_while_publishing_is_completed(spark, rows, tmp_p
     assert bag(spark.read.parquet(str(tmp_path))) == bag(rows.union(rows))
 
 
+def test_a_resumed_append_restores_many_copies_of_any_column_type(spark, tmp_path):
+    rows = spark.range(25_003).select(
+        F.create_map(F.lit("attempt"), F.col("id") < 2).alias("extra.fields"),
+        F.timestamp_micros((F.col("id") == 0).cast("int")).alias("at"),
+    )
+    append_once(rows.limit(1).union(rows.offset(25_000)), str(tmp_path), "a")
+    (tmp_path / "_appends" / "a.done").unlink()
+    append_once(rows, str(tmp_path), "a")
+    assert bag(spark.read.parquet(str(tmp_path))) == bag(rows)
+
+
 def test_task_output_of_a_dead_job_is_never_published(spark, rows, tmp_path):
     rows.write.parquet(str(tmp_path / "source"))
     stale = tmp_path / "table" / "_temporary" / "0" / "task_202503010000_0001_m_000000"

@@ -8,6 +8,17 @@ from crawlprep.functions import ColumnOrName, as_text, built_once
 # The stand-in for the host of a malformed URL: all that precedes the first slash.
 _LEADING_SEGMENT = r"^(?:https?://)?([^/]+)"
 
+_HOST_START = r"^(?:[A-Za-z]+://)?[^/?#]*"
+# Why a URL can be malformed, and the sign of each reason. The first that applies is reported.
+_DEFECTS = {
+    "white_space": r"[\x00-\x20]",
+    "no_scheme_before_slashes": r"^//",
+    "forbidden_character": r"[\"<>\\^`{|}]",
+    "bad_escape": r"%(?![0-9A-Fa-f]{2})",
+    "underscore_in_host": _HOST_START + "_",
+    "non_ascii_host": _HOST_START + r"[^\x00-\x7F]",
+}
+
 
 def with_default_scheme(url: ColumnOrName = "url") -> Column:
     """Put ``http://`` before a URL that has no ``://`` anywhere."""
@@ -32,6 +43,12 @@ def lacks_host(url: ColumnOrName = "url") -> Column:
     return F.when(as_text(url).isNotNull(), parsed_host(url).isNull())
 
 
+def defect(url: ColumnOrName = "url") -> Column:
+    """Why a URL that lacks a host does so; ``other`` if for none of the common reasons."""
+    signs = [F.when(as_text(url).rlike(sign), name) for name, sign in _DEFECTS.items()]
+    return F.coalesce(*signs, F.lit("other"))
+
+
 def section(url: ColumnOrName = "url") -> Column:
     """The first segment of the path, such as ``news`` in ``a.example/news/1``; may be empty."""
     return F.regexp_extract(as_text(url), r"^\s*(?:[A-Za-z]*:?//)?[^/?#]*/([^/?#\s]*)", 1)

@@ -5,7 +5,17 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlprep.learning import fetch_risk, runtime
-from crawlprep.reports import domains, history, inputs, layout, links, quality, runs, sketches
+from crawlprep.reports import (
+    domains,
+    history,
+    inputs,
+    layout,
+    links,
+    quality,
+    revisits,
+    runs,
+    sketches,
+)
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage.workspace import Workspace
 
@@ -84,6 +94,11 @@ def domain_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.domain_scorecard(read_table(spark, data_dir, "fetches"))
 
 
+def url_defect_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why URLs are malformed, and how many documents get a junk domain from it."""
+    return domains.url_defects(read_table(spark, data_dir, "fetches"))
+
+
 def top_domains_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten domains with most documents on each date."""
     return domains.top_domains_per_day(read_table(spark, data_dir, "fetches"))
@@ -99,6 +114,11 @@ def site_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.site_freshness(*_tables(spark, data_dir, "fetches", "sites"), FRESHNESS_AS_OF)
 
 
+def revisit_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each listed site's pages change, and whether to revisit them sooner or later."""
+    return revisits.revisit_advice(*_tables(spark, data_dir, "fetches", "sites"))
+
+
 def content_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL's versions over both crawls, written as a table."""
     versions = history.version_history(*_tables(spark, data_dir, "fetches", "refetches"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlprep.functions.times import SECONDS_PER_DAY, micros_between
-from crawlprep.functions.urls import domain
+from crawlprep.functions.urls import defect, domain
 from crawlprep.operators.columns import fetch_time, status_code
 from crawlprep.operators.enrich import valid_rows, with_outcome
 from crawlprep.operators.joins import lookup_join
 from crawlprep.operators.ordered import lowest, scan_groups
+from crawlprep.operators.validate import url_malformed
 
 SHORTEST_OUTAGE = 3
 
@@ -33,6 +34,25 @@ def domain_scorecard(fetches: DataFrame) -> DataFrame:
     )
 
 
+def url_defects(fetches: DataFrame) -> DataFrame:
+    """Why URLs are malformed, and what that does to the domains of published documents.
+
+    The domain of such a URL is a guess. ``junk_domains`` counts the documents where the guess is
+    plainly no host name, being empty or holding a scheme, a port or a space.
+    """
+    is_junk = F.col("domain").rlike(r"^$|[\s:@]")
+    return (
+        with_outcome(fetches.where(url_malformed().broken_if))
+        .groupBy(defect().alias("defect"))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if("is_valid").alias("documents"),
+            F.count_if(F.col("is_valid") & is_junk).alias("junk_domains"),
+            F.min("url").alias("example_url"),
+        )
+    )
+
+
 def top_domains_per_day(fetches: DataFrame, top: int = 10) -> DataFrame:
     """The domains with most documents on each date, and their share of that date.
 

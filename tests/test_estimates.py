@@ -1,16 +1,18 @@
 """Sketches and samples stay within their bounds of the exact answer."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from crawlprep.plans import reports
 from crawlprep.plans.shared_sql import statement
-from crawlprep.reports import sketches
-from tests.helpers import bag, fetches, records, sql_over, tuples
+from crawlprep.reports import revisits, sketches
+from crawlprep.schema import FETCH_SCHEMA
+from tests.helpers import bag, fetch, fetches, frame, records, sql_over, tuples
 
 
 @pytest.fixture(scope="module", params=["larger_data_dir", "awkward_dir"])
@@ -84,6 +86,30 @@ def test_sketches_of_no_rows(spark):
     assert sketches.distinct_counts(sketches.daily_sketches(fetches(spark))).count() == 0
 
 
+def test_change_periods_are_recovered_from_irregular_revisits(spark):
+    """Made-up sites whose pages change at random, every 2, 8 and 64 days on average."""
+    draw, crawl = random.Random(1), []
+    for period in (2, 8, 64):
+        for page in range(60):
+            at, version = datetime(2025, 1, 1), 0
+            for _ in range(10):
+                days = draw.uniform(1, 10)
+                at += timedelta(days)
+                version += draw.expovariate(1 / period) < days
+                crawl.append(fetch(str(page), at.isoformat(), str(version), site_id=period))
+    sites = [(2, "a", 7), (8, "b", 7), (64, "c", 7), (9, "never fetched", 7)]
+    advice = revisits.revisit_advice(
+        frame(spark, crawl, f"{FETCH_SCHEMA.toDDL()}, site_id bigint"),
+        frame(spark, sites, "site_id bigint, host string, revisit_days int"),
+    )
+    assert set(tuples(advice.select("site_id", "revisits", "change_days", "advice"))) == {
+        (2, 540, 2, "sooner"),
+        (8, 540, 8, "keep"),
+        (64, 540, 64, "later"),
+        (9, 0, None, None),
+    }
+
+
 def test_review_sample(spark, folder, rows):
     groups = defaultdict(Counter)
     for row in rows:

@@ -82,9 +82,11 @@ EXPECTED = {
     reports.doc_id_conflicts: reports_sql.SHARED_IDS,
     reports.content_length_distribution: reports_sql.LENGTH_DISTRIBUTION,
     reports.domain_scorecard: reports_sql.DOMAIN_SCORECARD,
+    reports.url_defect_report: reports_sql.URL_DEFECTS,
     reports.top_domains_per_day: reports_sql.TOP_DOMAINS,
     reports.domain_outages: reports_sql.DOMAIN_OUTAGES,
     reports.site_freshness: reports_sql.SITE_FRESHNESS,
+    reports.revisit_advice: reports_sql.REVISIT_ADVICE,
     reports.content_version_history: reports_sql.CONTENT_VERSIONS,
     reports.crawl_diff: reports_sql.CRAWL_DIFFERENCES,
     reports.failed_fetch_recovery: reports_sql.FAILURE_RECOVERIES,

@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import re
 
 import pytest
@@ -47,6 +48,14 @@ def test_text_of_known_pages(spark):
     assert tuples(pages.select(text.extract_text())) == [(example[2],) for example in EXAMPLES]
 
 
+def test_every_short_page_of_brackets_and_spaces(spark):
+    pages = ["".join(page) for n in range(8) for page in itertools.product("<> \na", repeat=n)]
+    stored = frame(spark, [(page, None) for page in pages], CONTENT)
+    wanted = [plain_extraction(page, None) for page in pages]
+    results = stored.select(text.extract_text().alias("text"), text.yields_text().alias("yields"))
+    assert tuples(results) == [(w, None if w is None else w != "") for w in wanted]
+
+
 content = st.none() | st.text("<<>> \t\n\r\x0b\x0ca/é\xa0 \U0001f600", max_size=14)
 
 
@@ -65,8 +74,14 @@ def test_extraction_equals_the_plain_definition(spark, pages):
 
 @pytest.mark.parametrize(
     "page, length",
-    [("<p>" + "<" * 1_000_000, 1_000_000), ("<b> " * 500_000, 0), ("<b> " * 500_000 + "x", 1)],
-    ids=["stray brackets", "only tags", "text at the very end"],
+    [
+        ("<p>" + "<" * 1_000_000, 1_000_000),
+        ("<b> " * 500_000, 0),
+        ("<b> " * 500_000 + "x", 1),
+        ("<p>" + " \n" * 500_000 + "x", 1),
+        ("\n<>" * 300_000, 899_999),
+    ],
+    ids=["stray brackets", "only tags", "text at the very end", "long gap", "empty brackets"],
 )
 def test_huge_hostile_pages_take_linear_time_and_no_stack(spark, page, length):
     pages = frame(spark, [(page, None)], CONTENT)

@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 
@@ -21,6 +21,7 @@ from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import folder_layout
 from crawlprep.sources import synthetic
 from crawlprep.sources.fetches import FORMATS, read_fetches
+from crawlprep.storage import files
 from crawlprep.storage.dated import DatedTable
 
 Outcome = Iterable[dict]
@@ -30,6 +31,13 @@ def _few_rows(rows: DataFrame) -> Outcome:
     return [row.asDict() for row in rows.collect()]
 
 
+def _existing_table(spark: SparkSession, args: argparse.Namespace) -> DatedTable:
+    """A table that was never written reads as empty, which would hide a mistyped path."""
+    if not files.exists(spark, args.table):
+        raise SystemExit(f"There is no table at {args.table}")
+    return DatedTable(spark, args.table)
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace a document table and its quarantine with the result of one input."""
     summary = curate(
@@ -76,39 +84,40 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace a range of dates from a newer crawl."""
-    fetches, table = read_fetches(spark, args.input, args.format), DatedTable(spark, args.table)
+    fetches, table = read_fetches(spark, args.input, args.format), _existing_table(spark, args)
     maintenance.backfill(table, documents(fetches), args.first, args.last)
     return [{"replaced_dates": table.keys_between(args.first, args.last)}]
 
 
 def _remove_gone(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Delete the documents of pages that head checks found gone."""
-    table, checks = DatedTable(spark, args.table), spark.read.parquet(args.checks)
+    table, checks = _existing_table(spark, args), spark.read.parquet(args.checks)
     return [{"rewritten_dates": maintenance.remove_gone_pages(table, checks)}]
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Repair quarantined rows and publish those that now pass."""
-    outcome = replay_quarantine(DatedTable(spark, args.table), args.invalid_output)
+    outcome = replay_quarantine(_existing_table(spark, args), args.invalid_output)
     counts = F.count("*").alias("replayed_rows"), F.count_if("is_valid").alias("recovered_rows")
     return _few_rows(outcome.agg(*counts))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Rewrite the dates that have too many small files."""
-    maintenance.compact(DatedTable(spark, args.table), args.file_mb * 2**20)
+    maintenance.compact(_existing_table(spark, args), args.file_mb * 2**20)
     return _layout(spark, args)
 
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """List the folders of the dates before a cutoff, for the table's owner to delete."""
-    table = DatedTable(spark, args.table)
+    table = _existing_table(spark, args)
     return [{"folder": table.folder(key)} for key in maintenance.expired_keys(table, args.before)]
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """List the dates with documents that break a guarantee of the table."""
-    return _few_rows(audit_documents(DatedTable(spark, args.table).read()).where("NOT is_sound"))
+    dates = audit_documents(_existing_table(spark, args).read())
+    return _few_rows(dates.where("NOT is_sound"))
 
 
 def _layout(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -120,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crawlprep", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *required: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for option in required:

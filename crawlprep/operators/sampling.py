@@ -1,6 +1,6 @@
 """Exact-size random samples per group that do not depend on how the rows are partitioned."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlprep.functions import named
@@ -22,7 +22,7 @@ def sample_per_group(rows: DataFrame, by: str, size: int, seed: int) -> DataFram
     # Spark's hash skips nulls, so the null flags keep ("a", null) and (null, "a") apart.
     identity = F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
 
-    def next_arrival(elapsed, arrived):
+    def next_arrival(elapsed: Column, arrived: Column) -> Column:
         uniform = (F.pmod(F.xxhash64(identity, arrived), F.lit(_MANTISSA)) + 0.5) / _MANTISSA
         return elapsed - F.log(uniform) / (F.col("_copies") - arrived)
 

@@ -4,6 +4,7 @@ import math
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,7 @@ def _lines_as_files(workspace: Workspace, data_dir: str) -> str:
 
 def _totals_per_date(*parts: DataFrame) -> DataFrame:
     """Sum the numeric columns of the parts per ``fetch_date``; absent ones count as 0."""
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     names = [name for name in rows.columns if name != "fetch_date"]
     return rows.groupBy("fetch_date").agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in names])
 

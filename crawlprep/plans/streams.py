@@ -1,6 +1,9 @@
 """Each run plays the crawl back in several batches, with a stop and a restart after the first."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage.dated import DatedTable
@@ -10,10 +13,12 @@ from crawlprep.streaming.playback import Playback, play
 
 
 def _arriving(workspace: Workspace, data_dir: str, table: str) -> Playback:
-    return Playback.of_rows(workspace, table, read_table(workspace.spark, data_dir, table))
+    return Playback.of_rows(workspace, read_table(workspace.spark, data_dir, table))
 
 
-def _maintained(spark: SparkSession, data_dir: str, open_table, job) -> DataFrame:
+def _maintained(
+    spark: SparkSession, data_dir: str, open_table: Callable, job: Callable[..., StreamingQuery]
+) -> DataFrame:
     """The final content of the one table that ``job`` keeps current from the main crawl."""
     workspace = Workspace(spark, job.__name__)
     fetches = _arriving(workspace, data_dir, "fetches")
@@ -35,7 +40,7 @@ def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_jsonl_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each JSON-lines drop, how many of its lines went which way."""
     workspace = Workspace(spark, "stream-intake")
-    drops = Playback.of_lines(workspace, "drops", read_table(spark, data_dir, "fetch_lines"))
+    drops = Playback.of_lines(workspace, read_table(spark, data_dir, "fetch_lines"))
     table = DatedTable(spark, workspace.path("documents"))
     paths = [workspace.path(name) for name in ("quarantine", "broken", "accounts", "checkpoint")]
     play(lambda: curation.intake_jsonl(drops.stream, table, *paths), drops)

@@ -20,4 +20,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return literal_frame(spark, FILES_SCHEMA)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     below = F.substr("path", F.lit(len(files.join(files.qualified(spark, folder), "")) + 1))
-    return found.select(below.alias("path"), F.col("length").alias("size_bytes"))
+    listed = found.select(below.alias("path"), F.col("length").alias("size_bytes"))
+    # Spark plans tasks as if it had to read the files, which would be one per large file.
+    return listed.coalesce(spark.sparkContext.defaultParallelism)

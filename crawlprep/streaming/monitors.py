@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlprep.functions import ColumnOrName
 from crawlprep.functions.text import is_blank
 from crawlprep.functions.times import (
     SECONDS_PER_DAY,
@@ -128,7 +129,7 @@ def merge_visits(spans: DataFrame) -> DataFrame:
     the window that follows sees at most 48 rows per site and day, however busy the site is.
     """
 
-    def summed(rows: DataFrame, part) -> DataFrame:
+    def summed(rows: DataFrame, part: ColumnOrName) -> DataFrame:
         return rows.groupBy("site_id", part).agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,55 +15,61 @@ from crawlprep.streaming.sources import stream_fetches, stream_lines
 WAVES = 3
 
 
+@dataclass(frozen=True)
 class Playback:
-    """Unchanged rows, held back in a few waves of files and let into an inbox wave by wave."""
+    """Unchanged rows, ``held`` back in waves of files, and the stream over their ``inbox``."""
 
+    workspace: Workspace
+    held: str
+    inbox: str
     stream: DataFrame
 
-    def __init__(self, workspace: Workspace, name: str):
-        self._workspace = workspace
-        self._held, self._inbox = workspace.path(name, "held"), workspace.path(name, "inbox")
-        workspace.make_folder(self._inbox)
-
     @classmethod
-    def of_rows(cls, workspace: Workspace, name: str, rows: DataFrame) -> "Playback":
+    def of_rows(cls, workspace: Workspace, rows: DataFrame) -> "Playback":
         """Parquet files. Rows are dealt to the waves in turn, so each has early and late ones."""
-        playback = cls(workspace, name)
+        held, inbox = _new_folders(workspace)
         wave = F.pmod(F.monotonically_increasing_id(), F.lit(WAVES))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(playback._held)
-        per_batch = playback._files_per_wave("*/part-*")
-        playback.stream = stream_fetches(rows.sparkSession, playback._inbox, rows.schema, per_batch)
-        return playback
+        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(held)
+        per_batch = _files_per_wave(workspace, files.join(held, "*/part-*"))
+        stream = stream_fetches(workspace.spark, inbox, rows.schema, per_batch)
+        return cls(workspace, held, inbox, stream)
 
     @classmethod
-    def of_lines(cls, workspace: Workspace, name: str, lines: DataFrame) -> "Playback":
-        """Text files from ``file_name`` and ``line``; a large drop becomes a folder of parts."""
-        playback = cls(workspace, name)
+    def of_lines(cls, workspace: Workspace, lines: DataFrame) -> "Playback":
+        """Text files from ``file_name`` and ``line``.
+
+        Each drop becomes a folder of parts, so that no task has to write a large one alone. The
+        folder has the drop's name in hex, which any file system can store.
+        """
+        held, inbox = _new_folders(workspace)
         laid_out = lines.select(
             F.pmod(F.xxhash64("file_name"), F.lit(WAVES)).alias("wave"),
             F.concat(F.lit("x"), F.hex("file_name")).alias("drop"),
             "line",
         )
-        laid_out.write.partitionBy("wave", "drop").text(playback._held)
-        per_batch = playback._files_per_wave("*/*/part-*")
-        playback.stream = stream_lines(lines.sparkSession, playback._inbox, per_batch, _drop_name())
-        return playback
-
-    def _files_per_wave(self, pattern: str) -> int:
-        count = files.count_matches(self._workspace.spark, files.join(self._held, pattern))
-        return max(1, math.ceil(count / WAVES))
+        laid_out.write.partitionBy("wave", "drop").text(held)
+        per_batch = _files_per_wave(workspace, files.join(held, "*/*/part-*"))
+        in_hex = F.regexp_extract("_metadata.file_path", r"/drop=x(\w*)/[^/]*$", 1)
+        stream = stream_lines(workspace.spark, inbox, per_batch, F.unhex(in_hex).cast("string"))
+        return cls(workspace, held, inbox, stream)
 
     def release(self, waves: Iterable[int]) -> None:
+        """Let whole waves arrive at once."""
         for wave in waves:
-            held = files.join(self._held, f"wave={wave}")
-            if files.exists(self._workspace.spark, held):
-                self._workspace.move(held, files.join(self._inbox, f"wave-{wave}"))
+            held = files.join(self.held, f"wave={wave}")
+            if files.exists(self.workspace.spark, held):
+                self.workspace.move(held, files.join(self.inbox, f"wave-{wave}"))
+
+
+def _new_folders(workspace: Workspace) -> tuple[str, str]:
+    feed = files.unique_name("feed")
+    held, inbox = workspace.path(feed, "held"), workspace.path(feed, "inbox")
+    workspace.make_folder(inbox)
+    return held, inbox
 
 
-def _drop_name() -> Column:
-    """Drops are kept under their names in hex, which any file system can store."""
-    in_hex = F.regexp_extract("_metadata.file_path", r"/drop=x(\w*)/[^/]*$", 1)
-    return F.unhex(in_hex).cast("string")
+def _files_per_wave(workspace: Workspace, pattern: str) -> int:
+    return max(1, math.ceil(files.count_matches(workspace.spark, pattern) / WAVES))
 
 
 def play(start: Callable[[], StreamingQuery], *feeds: Playback) -> None:

@@ -3,16 +3,17 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from crawlprep.operators import joins
 from crawlprep.storage.workspace import Workspace
 from tests.awkward import write_awkward_folder
+from tests.helpers import AS_IF_LARGE, salt_every_join
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .appName("crawlprep-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -63,13 +64,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Send small inputs down the paths that large ones take: many slices and salted joins."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": 7,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    configure(AS_IF_LARGE)
+    salt_every_join(monkeypatch)

@@ -12,8 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from crawlprep.operators import joins
 from crawlprep.schema import FETCH_SCHEMA
 
+# Under these settings small inputs take the paths of large ones: many slices and shuffled joins.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": 7,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
+def salt_every_join(monkeypatch) -> None:
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+
 
 def frame(spark: SparkSession, rows: list, schema: str | T.StructType) -> DataFrame:
     """A frame from tuples or dicts. Naive datetimes are UTC."""
@@ -77,17 +90,16 @@ def _kind(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order; doubles to nine digits."""
-    table = actual.toArrow()
-    assert [(f.name, _kind(f.type)) for f in table.schema] == [
+    assert [(f.name, _kind(f.type)) for f in actual.schema] == [
         (f.name, _kind(f.type)) for f in expected.schema
     ]
 
     def exact_part(row: tuple) -> str:
         return repr([value for value in row if not isinstance(value, float)])
 
-    got, wanted = (sorted(tuples(side), key=exact_part) for side in (table, expected))
+    got, wanted = (sorted(tuples(side), key=exact_part) for side in (actual, expected))
     surplus = Counter(map(exact_part, got))
     surplus.subtract(map(exact_part, wanted))
     assert not [(count, row[:300]) for row, count in surplus.items() if count][:5]

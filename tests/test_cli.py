@@ -51,3 +51,8 @@ def test_a_refused_input_ends_with_its_reason(cli, tmp_path):
     (tmp_path / "in.jsonl").write_text('{"doc_id": "d"}\n')
     with pytest.raises(SystemExit, match="Missing required columns: url"):
         cli("curate --input @in.jsonl --output @out")
+
+
+def test_a_mistyped_table_is_not_taken_for_an_empty_one(cli):
+    with pytest.raises(SystemExit, match="There is no table"):
+        cli("audit --table @missing")

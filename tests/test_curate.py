@@ -8,7 +8,7 @@ import pytest
 from crawlprep import DatedTable, GateFailed, InputRefused, curate, standard_rules
 from crawlprep.jobs.compare import unmatched_rows
 from crawlprep.jobs.feeds import curate_feeds
-from crawlprep.plans import curation, curation_sql, steps
+from crawlprep.plans import curation, curation_sql, steps, steps_sql
 from crawlprep.reports.layout import folder_layout
 from crawlprep.schema import DERIVED_COLUMNS, DOCUMENT_SCHEMA, STANDARD_COLUMNS
 from crawlprep.storage.summaries import read_summaries
@@ -156,7 +156,7 @@ def test_unmatched_rows_count_repeats(spark):
 @pytest.fixture(scope="module")
 def crawl(data_dir):
     """The counts of a run over the main crawl, and its documents per date, from SQL."""
-    [counts] = records(sql_over(data_dir, f"FROM ({curation_sql.GATE_COUNTS}) WHERE passed"))
+    [counts] = records(sql_over(data_dir, steps_sql.ROW_COUNTS))
     per_date = f"SELECT fetch_date, count(*) FROM ({curation_sql.PUBLISHED_DOCUMENTS}) GROUP BY 1"
     return counts, dict(tuples(sql_over(data_dir, per_date)))
 

@@ -1,5 +1,7 @@
 """Every run with a fixed result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +17,7 @@ from crawlprep.plans import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_same_result, sql_over
+from tests.helpers import AS_IF_LARGE, assert_same_result, salt_every_join, sql_over
 
 EXPECTED = {
     curation.curate_baseline: curation_sql.PUBLISHED_DOCUMENTS,
@@ -106,34 +108,67 @@ EXPECTED = {
     streams.stream_gone_alerts: streams_sql.GONE_ALERTS,
 }
 
+WITHOUT_ROWS = [
+    curation.curate_baseline,
+    curation.count_gate,
+    maintenance.load_deliveries,
+    reports.input_column_profile,
+    reports.status_rollup,
+    reports.resolve_redirects,
+    streams.stream_url_status,
+]
+
+
+def for_each(plans):
+    return pytest.mark.parametrize("plan", plans, ids=lambda plan: plan.__name__)
+
+
+def run_side_by_side(request, folder: str, settings: dict) -> dict:
+    """The results, or errors, of the selected plans of the tests that ask for this fixture.
+
+    Small runs spend their time waiting for Spark to plan and schedule, so they are overlapped.
+    """
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(plan):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return plan(session, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {plan: pool.submit(run, plan) for plan in (t.callspec.params["plan"] for t in tests)}
 
-@pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
-def test_plan_matches_sql(spark, data_dir, plan):
-    assert_same_result(plan(spark, data_dir), sql_over(data_dir, EXPECTED[plan]))
 
+@pytest.fixture(scope="module")
+def on_the_crawl(request, data_dir):
+    return run_side_by_side(request, data_dir, {})
 
-@pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
-def test_plan_matches_sql_on_awkward_rows(spark, awkward_dir, as_if_large, configure, plan):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        salt_every_join(patch)
+        settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}
+        return run_side_by_side(request, awkward_dir, settings)
+
+
+@for_each(EXPECTED)
+def test_plan_matches_sql(on_the_crawl, data_dir, plan):
+    assert_same_result(on_the_crawl[plan].result(), sql_over(data_dir, EXPECTED[plan]))
+
+
+@for_each(EXPECTED)
+def test_plan_matches_sql_on_awkward_rows(on_awkward_rows, awkward_dir, plan):
     expected = sql_over(awkward_dir, EXPECTED[plan])
     assert expected.num_rows
-    assert_same_result(plan(spark, awkward_dir), expected)
-
-
-@pytest.mark.parametrize(
-    "plan",
-    [
-        curation.curate_baseline,
-        curation.count_gate,
-        maintenance.load_deliveries,
-        reports.input_column_profile,
-        reports.status_rollup,
-        reports.resolve_redirects,
-        streams.stream_url_status,
-    ],
-    ids=lambda plan: plan.__name__,
-)
+    assert_same_result(on_awkward_rows[plan].result(), expected)
+
+
+@for_each(WITHOUT_ROWS)
 def test_plan_matches_sql_on_a_crawl_without_rows(spark, data_dir, tmp_path, plan):
     for name in ("fetches.parquet", "sites.parquet"):
         pq.write_table(pq.read_schema(f"{data_dir}/{name}").empty_table(), tmp_path / name)
-    assert_same_result(plan(spark, str(tmp_path)), sql_over(str(tmp_path), EXPECTED[plan]))
+    result = plan(spark, str(tmp_path)).toArrow()
+    assert_same_result(result, sql_over(str(tmp_path), EXPECTED[plan]))

@@ -24,6 +24,11 @@ def _journal(table: DatedTable) -> Journal:
     return Journal(table.spark, table.path, LOADS)
 
 
+def _recorded_counts(table: DatedTable, load_id: str) -> RowCounts | None:
+    recorded = _journal(table).results(load_id)
+    return recorded and RowCounts(*(recorded[field.name] for field in fields(RowCounts)))
+
+
 def load_log(table: DatedTable) -> DataFrame:
     """The complete loads of a table, each with its row counts."""
     folder = _journal(table).folder
@@ -44,8 +49,8 @@ def load_delivery(
     A delivery that is loaded already is not read again, and its recorded counts are returned.
     One that was stopped part-way is completed.
     """
-    if recorded := _journal(table).results(load_id):
-        return RowCounts(*(recorded[field.name] for field in fields(RowCounts)))
+    if counts := _recorded_counts(table, load_id):
+        return counts
     with screen(fetches, rules) as screening:
         return load_screened(screening, table, quarantine_path, load_id)
 
@@ -54,6 +59,8 @@ def load_screened(
     screening: Screening, table: DatedTable, quarantine_path: str, load_id: str
 ) -> RowCounts:
     """Check the counts, then append to both outputs; each skips what it has of this load."""
+    if counts := _recorded_counts(table, load_id):
+        return counts
     counts = screening.counts().enforce()
     # A stopped replay will replace the quarantine when it resumes, and with it any new rows.
     Journal(table.spark, table.path, REPLAYS).require_finished()

@@ -10,6 +10,7 @@ from crawlprep.functions.text import is_blank
 from crawlprep.operators.enrich import enrich
 from crawlprep.operators.joins import lookup_join
 from crawlprep.operators.validate import Rule, validate
+from crawlprep.schema import DOCUMENT_SCHEMA
 from crawlprep.storage import files
 from crawlprep.storage.appends import tag_of_row
 from crawlprep.storage.dated import DatedTable, cluster_by_date
@@ -34,22 +35,25 @@ def repair(
     """Apply both repairs to quarantined rows and validate them again.
 
     HTML that gave empty text is dropped, so that the plain text gets its turn, and a blank id
-    is replaced by the ``known_id`` of the row's URL.
+    is replaced by the ``known_id`` of the row's URL. Returns the document columns, and for a row
+    that still fails also the ``original`` row.
     """
     doc_id = F.col("doc_id").cast("string")
     repaired = lookup_join(rejected, known_ids, "url").withColumns(
         {
+            "_original": F.struct([named(name) for name in rejected.columns]),
             "raw_html": F.when(~F.col("text").eqNullSafe(""), F.col("raw_html")),
             "doc_id": F.coalesce(F.when(is_blank(doc_id), F.col("known_id")), doc_id),
         }
     )
-    return validate(enrich(repaired), rules).select([named(name) for name in rejected.columns])
+    original = F.when(~F.col("is_valid"), F.col("_original")).alias("original")
+    return validate(enrich(repaired), rules).select(*DOCUMENT_SCHEMA.names, original)
 
 
 def replay_quarantine(
     table: DatedTable, quarantine_path: str, rules: Sequence[Rule] | None = None
 ) -> DataFrame:
-    """Publish the quarantined rows that pass after repair, and keep only the others there.
+    """Publish the quarantined rows that pass after repair, and keep the others as they were.
 
     Pass the ``rules`` that the table was built with, unless they are the standard ones.
     Returns every row as repaired; ``is_valid`` tells which were published. The outcome is stored
@@ -63,18 +67,21 @@ def replay_quarantine(
     else:
         table.settle()
         workspace = Workspace(spark, _REPLAY)
-        rejected = spark.read.parquet(quarantine_path)
+        # Deliveries may have brought different extra columns, none of which must be lost.
+        rejected = spark.read.parquet(quarantine_path, mergeSchema=True)
         # Ids that an earlier replay published are no evidence for further repairs.
-        original = table.read(tag=tag_of_row()).where(~F.col("tag").startswith(_REPLAY))
+        evidence = table.read(tag=tag_of_row()).where(~F.col("tag").startswith(f"{_REPLAY}-"))
         wanted = rejected.where(is_blank("doc_id")).select("url")
-        known_ids = workspace.save(unambiguous_ids(original, wanted))
+        known_ids = workspace.save(unambiguous_ids(evidence, wanted))
         workspace.save(repair(rejected, known_ids, rules), "outcome")
         entry = files.unique_name(_REPLAY)
         details = {"outcome": workspace.path("outcome"), "quarantine": quarantine_path}
         journal.begin(entry, **details)
 
     outcome = spark.read.parquet(details["outcome"])
-    table.append(cluster_by_date(outcome.where("is_valid").select(table.schema.names)), entry)
-    outcome.where("NOT is_valid").write.mode("overwrite").parquet(details["quarantine"])
+    repaired = outcome.drop("original")
+    table.append(cluster_by_date(repaired.where("is_valid")), entry)
+    unrecovered = outcome.where("NOT is_valid").select("original.*")
+    unrecovered.write.mode("overwrite").parquet(details["quarantine"])
     journal.finish(entry)
-    return outcome
+    return repaired

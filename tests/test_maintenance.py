@@ -208,9 +208,20 @@ def test_replay_keeps_to_the_rules_of_the_table(spark, table, quarantine):
     rules = [*standard_rules(), Rule("too_short", F.col("content_length") < 9)]
     rows = [fetch(text, raw_html="<br>", raw_text=text) for text in ("short", "long enough")]
     publish(fetches(spark, *rows), table.path, quarantine, rules=rules)
-    replay_quarantine(table, quarantine, rules)
+    outcome = replay_quarantine(table, quarantine, rules)
+    assert bag(outcome, "validation_errors") == {("too_short",): 1, (): 1}
     assert bag(table.read(), "text") == {"long enough": 1}
-    assert bag(spark.read.parquet(quarantine), "validation_errors") == {("too_short",): 1}
+    assert bag(spark.read.parquet(quarantine), "doc_id") == {"short": 1}
+
+
+def test_replay_leaves_unrecovered_rows_exactly_as_they_were(spark, table, quarantine):
+    hopeless = fetches(spark, fetch(None, raw_html="<br>", raw_text="text"))
+    for extra in ("site_id", "worker"):
+        loads.load_delivery(hopeless.withColumn(extra, F.lit(7)), table, quarantine, extra)
+    columns = (*hopeless.columns, "site_id", "worker", "text", "validation_errors")
+    before = bag(spark.read.parquet(quarantine, mergeSchema=True), *columns)
+    replay_quarantine(table, quarantine)
+    assert bag(spark.read.parquet(quarantine), *columns) == before
 
 
 @pytest.mark.parametrize("stopped", [False, True])

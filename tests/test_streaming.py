@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crawlprep import DatedTable
 from crawlprep.jobs.loads import load_log
+from crawlprep.jobs.replay import replay_quarantine
 from crawlprep.schema import FETCH_SCHEMA
 from crawlprep.storage import files
 from crawlprep.storage.journal import Journal
@@ -100,6 +101,20 @@ def test_intake_accounts_for_every_line_across_a_crash(spark, at, tmp_path, monk
     assert bag(spark.read.parquet(at("quarantine")), "file_name") == {"one.jsonl": 1}
 
 
+def test_intake_resumed_after_a_replay_adds_no_rejected_row_twice(spark, at, tmp_path, monkeypatch):
+    (tmp_path / "drops").mkdir()
+    (tmp_path / "drops" / "one.jsonl").write_text(json.dumps(fetch("")) + "\n")
+    table, lines = DatedTable(spark, at("documents")), stream_lines(spark, at("drops"))
+    paths = [at(name) for name in ("quarantine", "broken", "accounts", "checkpoint")]
+
+    stop_once(monkeypatch, curation, "append_once")
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        curation.intake_jsonl(lines, table, *paths).awaitTermination()
+    replay_quarantine(table, at("quarantine"))
+    curation.intake_jsonl(lines, table, *paths).awaitTermination()
+    assert spark.read.parquet(at("quarantine")).count() == 1
+
+
 def test_redeliveries_are_recognised_across_batches_and_crashes(spark, inbox, at, monkeypatch):
     table = curation.record_table(spark, at("records"))
 

@@ -72,7 +72,7 @@ RUN_SUMMARY_SCHEMA = struct_of(
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns, in its order and with its types."""
-    return rows.select(schema.names).to(schema)
+    return rows.select(schema.names).to(schema.toNullable())
 
 
 def literal_frame(

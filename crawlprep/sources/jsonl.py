@@ -16,11 +16,6 @@ from crawlprep.schema import FETCH_SCHEMA, STANDARD_COLUMNS, struct_of
 _UNPARSED = "_crawlprep_unparsed"
 # Every field is read as text, which takes numbers and quoted numbers alike.
 _AS_TEXT = struct_of(**{name: T.StringType() for name in (*STANDARD_COLUMNS, _UNPARSED)})
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": _UNPARSED,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
 _FIRST_LINES = 1_000
 
 
@@ -37,9 +32,11 @@ def is_blank_line(line: ColumnOrName = "line") -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven standard fields of each ``line``, and ``is_broken``.
 
-    A line that is neither blank nor a JSON object is broken, and all its fields are null.
+    A line that is neither blank nor a JSON object is broken, and all its fields are null. Like
+    Spark's JSON reader, this tolerates single quotes and ``NaN``.
     """
-    parsed = lines.withColumn("_record", F.from_json("line", _AS_TEXT, _STRICT_JSON))
+    record = F.from_json("line", _AS_TEXT, {"columnNameOfCorruptRecord": _UNPARSED})
+    parsed = lines.withColumn("_record", record)
     is_object = F.col("_record").isNotNull() & F.col(f"_record.{_UNPARSED}").isNull()
     fields = [
         F.when(is_object, F.col(f"_record.{field.name}")).try_cast(field.dataType).alias(field.name)

@@ -98,15 +98,18 @@ class DatedTable:
         self.settle()
         self._overwrite_dates(rows, keys)
 
-    def rewrite_dates(self, rows: DataFrame, keys: Iterable[str], tasks: int | None = None) -> None:
+    def rewrite_dates(self, rows: DataFrame, keys: list[str], tasks: int | None = None) -> None:
         """Like :meth:`replace_dates` for rows computed from the table itself, after :meth:`settle`.
 
         A stop while folders are being swapped would lose such rows for good, so they are first
         copied to the shared folder, from where the next change finishes the swap. With
         ``tasks``, rows that agree in their date and :data:`FILE_SLOT` share a file.
         """
+        stored = self.spark.read.parquet(self.folder(keys[0])).columns
+        if undeclared := [name for name in stored if name not in self.schema.names]:
+            raise ValueError(f"Rewriting {self.path} would drop its columns {undeclared}")
         workspace, entry = Workspace(self.spark, "rewrite"), files.unique_name("rewrite")
-        details = {"copy": workspace.path("rows"), "keys": list(keys), "tasks": tasks}
+        details = {"copy": workspace.path("rows"), "keys": keys, "tasks": tasks}
         workspace.save(rows, "rows")
         self._rewrites.begin(entry, **details)
         self._finish_rewrite(entry, **details)

@@ -39,6 +39,12 @@ def test_fields_are_read_by_exact_key_whatever_their_type(spark, tmp_path):
     }
 
 
+def test_common_dialects_are_not_broken(spark, tmp_path):
+    lines = ['{"doc_id": "a", "score": NaN}', "{'doc_id': 'a'}"]
+    scanned = jsonl.scan_jsonl(spark, write_lines(tmp_path / "a.jsonl", lines))
+    assert bag(scanned, "doc_id", "is_broken") == {("a", False): 2}
+
+
 def test_a_key_on_no_line_refuses_the_input(spark, tmp_path):
     record = {key: value for key, value in fetch().items() if key != "content_type"}
     with pytest.raises(InputRefused, match="Missing required columns: content_type"):

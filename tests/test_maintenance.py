@@ -139,6 +139,17 @@ def test_a_compaction_stopped_while_swapping_folders_loses_nothing(table, scatte
     assert len(data_files(table.path)) == 4
 
 
+def test_a_rewrite_never_drops_columns_that_it_was_not_told_of(spark, table):
+    rows = documents(fetches(spark, fetch("a"), fetch("b"))).withColumn("owner", F.lit("x"))
+    wider = DatedTable(spark, table.path, rows.schema)
+    for load_id in ("one", "two"):
+        wider.append(rows, load_id)
+    with pytest.raises(ValueError, match="would drop its columns"):
+        maintenance.compact(table)
+    maintenance.compact(wider)
+    assert (bag(wider.read(), "owner"), len(data_files(table.path))) == ({"x": 4}, 1)
+
+
 def test_compaction_of_the_main_crawl(spark, data_dir):
     sizes = f"""SELECT fetch_date, count(*), sum(content_length)::BIGINT
                 FROM ({curation_sql.PUBLISHED_DOCUMENTS}) GROUP BY 1"""

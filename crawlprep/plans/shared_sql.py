@@ -41,7 +41,7 @@ def untagged(value: str) -> str:
 def _timed(source: str) -> str:
     return f"""
     SELECT * EXCLUDE (t, hour, zone_minutes),
-           CASE WHEN t.y <> '' AND hour < 24 AND abs(zone_minutes) <= 1080 THEN
+           CASE WHEN t.y <> '' AND hour < 24 AND t.s <> '60' AND abs(zone_minutes) <= 1080 THEN
                try(make_timestamp(
                    t.y::INT, coalesce(try_cast(t.mo AS INT), 1), coalesce(try_cast(t.d AS INT), 1),
                    hour, coalesce(try_cast(t.mi AS INT), 0), coalesce(try_cast(t.s AS INT), 0)))

@@ -1,5 +1,7 @@
+import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crawlprep.functions import paths, times, urls
 from crawlprep.operators.columns import fetch_time
-from tests.helpers import frame, tuples
+from crawlprep.plans import steps, steps_sql
+from tests.helpers import assert_same_result, fetch, fetches, frame, sql_over, tuples
 
 # Made-up URLs, logins included, with their domain and whether the domain had to be guessed.
 URLS = [
@@ -56,6 +59,27 @@ TIMES = [
     (None, None),
 ]
 
+# Made-up URLs and times are put together from one choice per part, sound or not.
+URL_PARTS = [
+    ["", "https://", "HTTP://", "ftp://", "//", "://", "a+b://", "1a://", " http://", "http:///"],
+    ["", "", "u@", "u:p@", "ü@", "a@b@"],
+    ["a.example", "A.EXAMPLE.", "1a", "a.1b", "1.2.3.4", "1.2.3.256", "a_b.c", "é.c", "[::1]"],
+    ["", "", ":80", ":", ":x"],
+    ["", "/", "/p/é", "/a b", "/%41", "/%4", "/[x]", "/a|b", "/\xa0", "/\U0001f600"],
+    ["", "?q=[1]", "?u=http://b.c", "?a?b"],
+    ["", "#f", "#a#b"],
+]
+TIME_PARTS = [
+    ["2025", " 1970", "\t0999", "25"],
+    ["-2", "-03", "-12", "-13", "-"],
+    ["-1", "-09", "-28", "-30", "-32"],
+    ["T0", "T09", " 23", "T24", "t1", "T"],
+    [":0", ":59", ":60"],
+    [":7", ":00", ":59", ":60"],
+    ["", ".5", ".1234567891"],
+    ["", "Z", "-05:00", "+18:00", "+18:01", "x"],
+]
+
 
 def test_domains_of_known_urls(spark):
     rows = frame(spark, [url[:1] for url in URLS], "url string")
@@ -108,6 +132,28 @@ def test_no_text_makes_a_parser_fail(spark, values):
     assert all(domain is not None for domain, _ in tuples(parsed))
 
 
+def test_parsers_agree_with_the_grammars_written_in_sql(spark, tmp_path):
+    draw = random.Random(1)
+
+    def assemble(parts: list[list[str]]) -> str:
+        return "".join(map(draw.choice, parts))
+
+    rows = [
+        fetch(
+            url=assemble(URL_PARTS),
+            time=assemble(TIME_PARTS[: draw.randint(1, 12)]) + draw.choice(["", "", " ", "\r\n"]),
+        )
+        for _ in range(20_000)
+    ]
+    pq.write_table(fetches(spark, *rows).toArrow(), tmp_path / "fetches.parquet")
+    folder = str(tmp_path)
+    for plan, sql in (
+        (steps.extract_domain, steps_sql.DOMAINS),
+        (steps.parse_fetch_time, steps_sql.FETCH_TIMES),
+    ):
+        assert_same_result(plan(spark, folder).toArrow(), sql_over(folder, sql))
+
+
 def test_parts_of_paths(spark):
     rows = frame(spark, [("/a/b/part-0",), ("part-1",), ("/x",)], "p string")
     parts = rows.select(

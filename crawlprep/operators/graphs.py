@@ -1,7 +1,7 @@
 """Following links to any depth in a number of passes that grows only with its logarithm.
 
 Each pass is stored in the workspace, which keeps plans short and lets a lost executor's work be
-read back instead of replayed from the start.
+read back instead of replayed from the start. A pass is removed once the next one is stored.
 """
 
 from functools import reduce
@@ -65,8 +65,9 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
         tangled, size = _inspect(edges)
         if not tangled:
             break
-        edges = workspace.save(_large_star(edges, size))
-        edges = workspace.save(_small_star(edges, size))
+        for step in (_large_star, _small_star):
+            spent, edges = edges, workspace.save(step(edges, size))
+            workspace.discard(spent)
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select("low").distinct().select("low", F.col("low").alias("component"))
     return members.union(centres)

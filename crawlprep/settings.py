@@ -1,18 +1,27 @@
 """Session settings that a job changes for its own duration."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Use this many shuffle partitions within the block; None keeps the session's number."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or before)
+def session_setting(spark: SparkSession, name: str, value: object | None) -> Iterator[None]:
+    """Give a setting this value within the block; None keeps the session's value."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, before if value is None else value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def shuffle_width(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Use this many shuffle partitions within the block; None keeps the session's number."""
+    return session_setting(spark, "spark.sql.shuffle.partitions", partitions or None)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free the shuffle files of each action in the block as soon as the action ends."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)

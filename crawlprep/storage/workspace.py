@@ -1,12 +1,20 @@
 """Folders for intermediate tables, on storage that outlives any executor."""
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlprep.settings import prompt_shuffle_cleanup
 from crawlprep.storage import files
 
 
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder in a local session, and is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="crawlprep-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
@@ -15,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crawlprep-"))
-    return context.getCheckpointDir()
+    return f"file:{_folder_of_this_process().name}"
 
 
 class Workspace:
@@ -29,15 +36,23 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.root = files.join(shared_folder(spark), "crawlprep", files.unique_name(label))
+        self._saved: dict[DataFrame, str] = {}
 
     def path(self, *names: str) -> str:
         return files.join(self.root, *names)
 
     def save(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Write a frame and read it back, which cuts its lineage."""
+        """Write a frame and read it back, which cuts its lineage and frees its shuffle files."""
         path = self.path(name or files.unique_name("step"))
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        with prompt_shuffle_cleanup(self.spark):
+            rows.write.parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        self._saved[stored] = path
+        return stored
+
+    def discard(self, stored: DataFrame) -> None:
+        """Delete a table that :meth:`save` returned and that nothing will read again."""
+        self.remove(self._saved.pop(stored))
 
     def make_folder(self, path: str) -> None:
         system, location = self._own(path)

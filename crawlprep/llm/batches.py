@@ -87,7 +87,7 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame, key: str | list[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """``applyInArrow`` with a function of this library. Callers bound the size of the groups."""
     ship_package(rows.sparkSession)

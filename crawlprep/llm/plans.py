@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from crawlprep.llm import bpe, quality, sharding, toxicity
 from crawlprep.llm.batches import text_bytes
 from crawlprep.llm.decontamination import find_contamination
+from crawlprep.llm.jaccard_join import near_duplicate_groups
 from crawlprep.llm.labels import in_fold, labelled_examples
+from crawlprep.llm.substring_dedup import remove_repeats
+from crawlprep.llm.suffix_tree_lm import fit_suffix_tree, score_with_suffix_tree
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage import files
 
@@ -45,6 +48,11 @@ def standard_vocabulary(spark: SparkSession, folder: str | None = None) -> bpe.V
     return bpe.Vocabulary.load(spark, files.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that are linked by a Jaccard similarity of 0.8 in 5-word shingles."""
+    return near_duplicate_groups(_documents(spark, data_dir))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents for toxicity, and mark those whose labels were held out."""
     docs = _documents(spark, data_dir)
@@ -89,6 +97,28 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents under a suffix tree that is learned from six sevenths of them."""
+    docs = _documents(spark, data_dir).withColumn("held_out", in_fold(7, 2))
+    model = fit_suffix_tree(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_with_suffix_tree(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, what removing the 50-byte strings of earlier documents does to it."""
+    size = F.length(text_bytes()).cast("long")
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words lie in 13-word windows of which benchmark items."""
     benchmark = read_table(spark, data_dir, "benchmark")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlprep.llm import bpe, quality, sharding, toxicity
+from crawlprep.llm import bpe, neighbours, quality, sharding, toxicity
 from crawlprep.llm.batches import text_bytes
 from crawlprep.llm.decontamination import find_contamination
 from crawlprep.llm.jaccard_join import near_duplicate_groups
@@ -85,6 +85,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(quality.score_quality(docs, model), "quality", held_out, "weakest_term")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings and find the ten nearest of each whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, k=10)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents, decode the ids again, and give the digests of both."""
     vocabulary = standard_vocabulary(spark)

@@ -153,3 +153,9 @@ def find_contamination(
         )
         .drop("_document", "_n_words", "_candidates", "_words", "_hits")
     )
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
+    """The rows that :func:`find_contamination` clears, with their columns as they were."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return find_contamination(rows, benchmark, **settings).where("NOT contaminated").select("row.*")

@@ -184,6 +184,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame
     return with_computed(docs, [text_bytes()], start, "toxicity double, toxic_terms array<string>")
 
 
+def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float) -> DataFrame:
+    """The rows whose toxicity is below the threshold, with their columns as they were."""
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), lexicon)
+    return scored.where(F.col("toxicity") < threshold).select("row.*")
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """In how many toxic and how many clean examples each folded word occurs."""
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlprep.llm import bpe, neighbours, quality, sharding, toxicity
+from crawlprep.llm import bpe, lexicon_fit, neighbours, quality, sharding, toxicity
 from crawlprep.llm.batches import text_bytes
 from crawlprep.llm.decontamination import find_contamination
 from crawlprep.llm.jaccard_join import near_duplicate_groups
@@ -40,7 +40,7 @@ def _verdicts(scored: DataFrame, score: str, held_out: Column, *more: str) -> Da
 
 def learned_lexicon(docs: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
     """The lexicon that the labels teach, without the quarter of them that is held out."""
-    return toxicity.fit_lexicon(labelled_examples(docs, labels.where(~in_fold(4, 2)), "toxic"))
+    return lexicon_fit.fit_lexicon(labelled_examples(docs, labels.where(~in_fold(4, 2)), "toxic"))
 
 
 def standard_vocabulary(spark: SparkSession, folder: str | None = None) -> bpe.Vocabulary:

@@ -6,12 +6,11 @@ all exception phrases in a single pass. A term inside an exception does not coun
 the rest are summed, normalised by the text's length and mapped to a score between 0 and 1.
 """
 
-import math
 import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
@@ -19,9 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.llm.batches import map_batches, text_bytes, with_computed
-from crawlprep.llm.labels import MAX_EXAMPLES
-from crawlprep.storage.workspace import Workspace
+from crawlprep.llm.batches import text_bytes, with_computed
 
 # Common English insults, weighted by how seldom they are meant harmlessly. * matches any ending.
 INSULTS = {
@@ -111,10 +108,8 @@ class Lexicon:
     midpoint: float = 0.1
     length_floor: int = 100
 
-    def density(self, weight: float, n_words: int) -> float:
-        return weight / math.sqrt(self.length_floor + n_words)
-
-    def score(self, density: float) -> float:
+    def score(self, weight: float | np.ndarray, n_words: int | np.ndarray) -> float | np.ndarray:
+        density = weight / (self.length_floor + n_words) ** 0.5
         return density**3 / (density**3 + self.midpoint**3)
 
 
@@ -155,7 +150,8 @@ class Matcher:
         return Counter(dict(ordered).values())
 
 
-def _folded(texts: pa.Array) -> Iterator[list[str]]:
+def folded_texts(texts: pa.Array) -> Iterator[list[str]]:
+    """The folded words of each value of a binary column."""
     return (fold(text.as_py().decode(errors="replace")) for text in texts)
 
 
@@ -172,10 +168,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame
 
         def score(texts: pa.Array) -> tuple[list[float], list[list[str]]]:
             scores, terms = [], []
-            for words in _folded(texts):
+            for words in folded_texts(texts):
                 hits = matcher.hits(words)
                 weight = sum(lexicon.terms[term] * count for term, count in hits.items())
-                scores.append(lexicon.score(lexicon.density(weight, len(words))))
+                scores.append(lexicon.score(weight, len(words)))
                 terms.append(sorted(hits))
             return scores, terms
 
@@ -188,135 +184,3 @@ def without_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float) -> DataFr
     """The rows whose toxicity is below the threshold, with their columns as they were."""
     scored = score_toxicity(docs.select("text", F.struct("*").alias("row")), lexicon)
     return scored.where(F.col("toxicity") < threshold).select("row.*")
-
-
-def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many toxic and how many clean examples each folded word occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for words, label in zip(_folded(batch["text"]), batch["label"].to_pylist()):
-                seen[label].update(set(words))
-            for label, counts in seen.items():
-                columns = [list(counts), [label] * len(counts), list(counts.values())]
-                kinds = pa.schema({"word": pa.string(), "label": pa.int32(), "n": pa.int64()})
-                yield pa.record_batch(columns, kinds)
-
-    counts = map_batches(examples, count, "word string, label int, n long")
-    return counts.groupBy("word").agg(
-        F.sum(F.col("n") * F.col("label")).alias("toxic"),
-        F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"),
-    )
-
-
-def _candidate_terms(counts: DataFrame, stem_lengths: range, limit: int) -> list[str]:
-    """The words and stems that are most frequent in toxic examples and rare in clean ones."""
-    word = F.col("word")
-    stems = [
-        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
-        for length in stem_lengths
-    ]
-    terms = (
-        counts.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") > 4 * F.col("clean") + 1)
-    )
-    return [row.term for row in terms.orderBy(F.desc("toxic"), "term").limit(limit).collect()]
-
-
-def _explaining_terms(
-    holders: Mapping[str, set[int]], toxic: set[int], given: Mapping[str, float], min_support: int
-) -> dict[str, float]:
-    """Greedily take the term that occurs in most toxic examples that no term explains yet.
-
-    This leaves out the ordinary words that a toxic text happens to share with its copies. A
-    term's weight is its precision, pulled towards a given weight or a half while it is rare.
-    """
-
-    def weight(term: str) -> float:
-        found = holders.get(term, set())
-        return (len(found & toxic) + given.get(term, 0.5)) / (len(found) + 1)
-
-    chosen = {term: weight(term) for term in given}
-    unexplained = toxic.difference(*(holders.get(term, ()) for term in given))
-    useful = sorted(term for term in holders if weight(term) > 0.6)
-    while useful := [term for term in useful if len(holders[term] & unexplained) >= min_support]:
-        best = max(useful, key=lambda t: (len(holders[t] & unexplained) * weight(t), -len(t)))
-        chosen[best] = weight(best)
-        unexplained -= holders[best]
-    return chosen
-
-
-def _best_midpoint(lexicon: Lexicon, densities: np.ndarray, labels: np.ndarray) -> float:
-    """The midpoint with the least squared error, and the highest of equally good ones."""
-    choices = lexicon.midpoint * 2.0 ** np.linspace(2, -1.5, 15)
-    errors = [
-        np.square(replace(lexicon, midpoint=choice).score(densities) - labels).sum()
-        for choice in choices
-    ]
-    return float(choices[np.argmin(errors)]) if densities.any() else lexicon.midpoint
-
-
-def fit_lexicon(
-    examples: DataFrame,
-    base: Lexicon | None = None,
-    *,
-    max_examples: int = MAX_EXAMPLES,
-    max_candidates: int = 2_000,
-    min_support: int = 2,
-) -> Lexicon:
-    """Extend and reweight a lexicon from examples (``text``, and ``label`` 0 or 1).
-
-    Words and their stems of four to ten letters are counted in Spark. The ``max_candidates``
-    most telling are matched against the examples, and the fit uses the matches of at most
-    ``max_examples`` distinct ones. Without examples the ``base`` lexicon comes back.
-    """
-    base = base or Lexicon()
-    with Workspace(examples.sparkSession, "lexicon") as scratch:
-        examples = examples.select(text_bytes().alias("text"), F.col("label").cast("int"))
-        counts = scratch.save(_word_counts(examples))
-        candidates = _candidate_terms(counts, range(4, 11), max_candidates)
-    trial = replace(base, terms={**dict.fromkeys(candidates, 1.0), **base.terms})
-    names = list(trial.terms)
-
-    def start():
-        matcher, numbers = Matcher(trial), {term: number for number, term in enumerate(names)}
-
-        def match(texts: pa.Array) -> tuple[list[int], list[list[int]], list[list[int]]]:
-            lengths, places, terms = [], [], []
-            for words in _folded(texts):
-                found = matcher.occurrences(words)
-                lengths.append(len(words))
-                places.append([place for place, _ in found])
-                terms.append([numbers[term] for _, term in found])
-            return lengths, places, terms
-
-        return match
-
-    schema = "n_words long, places array<int>, terms array<int>"
-    matched = (
-        with_computed(examples, [F.col("text")], start, schema)
-        .select(F.xxhash64("text").alias("digest"), "label", "n_words", "places", "terms")
-        .distinct()
-        .orderBy("digest", "label")
-        .limit(max_examples)
-        .collect()
-    )
-    if not matched:
-        return base
-
-    holders: dict[str, set[int]] = {}
-    for number, example in enumerate(matched):
-        for term in example.terms:
-            holders.setdefault(names[term], set()).add(number)
-    labels = np.array([example.label for example in matched])
-    weights = _explaining_terms(holders, set(np.flatnonzero(labels)), base.terms, min_support)
-
-    def density(example) -> float:
-        found = zip(example.places, (weights.get(names[term], 0.0) for term in example.terms))
-        return base.density(sum(dict(sorted(found)).values()), example.n_words)
-
-    midpoint = _best_midpoint(base, np.array(list(map(density, matched))), labels)
-    return replace(base, terms=weights, midpoint=midpoint)

@@ -10,6 +10,7 @@ from crawlprep.functions.times import seconds_between
 from crawlprep.operators.columns import fetch_time, status_code
 from crawlprep.operators.enrich import valid_rows, with_outcome
 from crawlprep.operators.ordered import highest, lowest, scan_groups, total
+from crawlprep.storage.workspace import Workspace, leaves_only_its_result
 
 TOO_MANY_REQUESTS = 429
 
@@ -19,7 +20,8 @@ def valid_sightings(crawls: tuple[DataFrame, ...], *columns: str) -> DataFrame:
     return reduce(DataFrame.union, (valid_rows(crawl).select(*columns) for crawl in crawls))
 
 
-def version_history(*crawls: DataFrame) -> DataFrame:
+@leaves_only_its_result
+def version_history(*crawls: DataFrame, workspace: Workspace) -> DataFrame:
     """Each URL's successive contents, with the period in which each was the current one.
 
     A text that comes back after another counts as a new version. Sightings at the same time are
@@ -39,6 +41,7 @@ def version_history(*crawls: DataFrame) -> DataFrame:
             order,
             earlier={"previous": highest(F.struct(*order))},
             later={"seen_after": total("count")},
+            workspace=workspace,
         )
         .where(~F.col("previous.content_hash").eqNullSafe(F.col("content_hash")))
         .select("url", *order, (F.col("count") + F.col("seen_after")).alias("seen_from_here"))
@@ -49,6 +52,7 @@ def version_history(*crawls: DataFrame) -> DataFrame:
         order,
         earlier={"older": total(F.lit(1))},
         later={"next": lowest(F.struct(*order, "seen_from_here"))},
+        workspace=workspace,
     )
     return versions.select(
         "url",

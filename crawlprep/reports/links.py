@@ -8,17 +8,17 @@ from crawlprep.operators.columns import fetch_time, status_code
 from crawlprep.operators.graphs import connected_components, follow_chains
 from crawlprep.operators.joins import lookup_join
 from crawlprep.reports.history import valid_sightings
-from crawlprep.storage.workspace import Workspace
+from crawlprep.storage.workspace import Workspace, leaves_only_its_result
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
 
-def resolve_redirects(fetches: DataFrame) -> DataFrame:
+@leaves_only_its_result
+def resolve_redirects(fetches: DataFrame, *, workspace: Workspace) -> DataFrame:
     """Where each redirecting URL ends: at a ``fetched`` or ``unfetched`` page, or in a ``loop``.
 
     Only the latest answer of each URL counts. Chains are followed without a limit on the hops.
     """
-    workspace = Workspace(fetches.sparkSession, "redirects")
     answer = F.struct(
         fetch_time(fetches).alias("at"), status_code(fetches).alias("status"), "redirect_to"
     )
@@ -47,13 +47,13 @@ def resolve_redirects(fetches: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(*crawls: DataFrame) -> DataFrame:
+@leaves_only_its_result
+def identity_groups(*crawls: DataFrame, workspace: Workspace) -> DataFrame:
     """Group the ids of valid rows that are connected by shared URLs, through chains of any length.
 
     The ids of a URL are linked to its smallest id rather than to each other, so there are fewer
     links than rows. That id also counts the URL, which makes a group's URLs a plain sum.
     """
-    workspace = Workspace(crawls[0].sparkSession, "identities")
     pairs = workspace.save(valid_sightings(crawls, "doc_id", "url").distinct())
     urls = workspace.save(
         pairs.groupBy("url").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("ids"))

@@ -1,6 +1,7 @@
 """The few folder operations that DataFrames lack, on the same file systems that Spark uses."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -41,6 +42,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder and their bytes, as the file system sums them up."""
+    system, location = resolve(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, origin = resolve(spark, source)
+    if not system.rename(origin, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def escaped(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob, without fetching them one by one."""
     system, location = resolve(spark, pattern)

@@ -10,6 +10,7 @@ from crawlprep.storage import files
 # The kinds of change that take more than one step.
 APPENDS, LOADS, REPLAYS, REWRITES = "appends", "loads", "replays", "rewrites"
 
+_OPEN = "open"
 _ENTRY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
@@ -17,27 +18,34 @@ class Journal:
     """The entries of one ``kind`` of change, kept in ``<table>/_<kind>``.
 
     Readers skip folders that start with an underscore, and replacing the whole table clears its
-    journals along with its rows.
+    journals along with its rows. The record of a begun change waits in the subfolder ``open``
+    until the change is finished, so finding the stopped ones does not list the finished ones.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, kind: str):
         self.spark = spark
         self.folder = files.join(table_path, f"_{kind}")
 
-    def _path(self, entry: str, state: str) -> str:
+    def _path(self, entry: str, state: str, *subfolder: str) -> str:
         if not _ENTRY_NAME.fullmatch(entry):
             raise ValueError(f"An id may hold only letters, digits, '-' and '_': {entry!r}")
-        return files.join(self.folder, f"{entry}.{state}")
+        return files.join(self.folder, *subfolder, f"{entry}.{state}")
 
     def begin(self, entry: str, **details: Any) -> None:
         """Record, before touching the table, what it takes to finish the change."""
-        files.write_record(self.spark, self._path(entry, "begun"), details)
+        files.write_record(self.spark, self._path(entry, "begun", _OPEN), details)
 
     def finish(self, entry: str, **results: Any) -> None:
         files.write_record(self.spark, self._path(entry, "done"), results)
+        waiting, filed = self._path(entry, "begun", _OPEN), self._path(entry, "begun")
+        if files.exists(self.spark, waiting) and not files.exists(self.spark, filed):
+            files.move(self.spark, waiting, filed)
 
     def details(self, entry: str) -> dict[str, Any] | None:
         """What :meth:`begin` recorded; None if the change was never begun."""
+        waiting = files.read_record(self.spark, self._path(entry, "begun", _OPEN))
+        if waiting is not None:
+            return waiting
         return files.read_record(self.spark, self._path(entry, "begun"))
 
     def results(self, entry: str) -> dict[str, Any] | None:
@@ -49,9 +57,9 @@ class Journal:
 
     def unfinished(self) -> dict[str, dict[str, Any]]:
         """The details of every change that was begun and then stopped."""
-        names = set(files.child_names(self.spark, self.folder))
+        names = files.child_names(self.spark, files.join(self.folder, _OPEN))
         begun = (name.removesuffix(".begun") for name in names if name.endswith(".begun"))
-        stopped = {entry: self.details(entry) for entry in begun if f"{entry}.done" not in names}
+        stopped = {entry: self.details(entry) for entry in begun if not self.is_finished(entry)}
         return {entry: details for entry, details in stopped.items() if details is not None}
 
     def require_finished(self) -> None:

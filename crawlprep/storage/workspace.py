@@ -1,7 +1,8 @@
 """Folders for intermediate tables, on storage that outlives any executor."""
 
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,10 +61,9 @@ class Workspace:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder within the workspace."""
-        system, origin = self._own(source)
-        _, destination = self._own(target)
-        if not system.rename(origin, destination):
-            raise OSError(f"Could not move {source} to {target}")
+        for path in (source, target):
+            self._own(path)
+        files.move(self.spark, source, target)
 
     def remove(self, path: str) -> None:
         """Delete a file or folder of this workspace. Any other path is refused."""
@@ -80,3 +80,15 @@ class Workspace:
 
     def __exit__(self, *_) -> None:
         self.remove(self.root)
+
+
+def leaves_only_its_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a function of frames a ``workspace``, which is removed once its result is stored."""
+
+    @wraps(steps)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        with Workspace(rows.sparkSession, "steps") as workspace:
+            result = steps(rows, *args, workspace=workspace, **kwargs)
+            return Workspace(rows.sparkSession, steps.__name__).save(result)
+
+    return run

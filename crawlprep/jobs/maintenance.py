@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlprep.functions.times import utc_date
@@ -83,11 +83,13 @@ def compact(table: DatedTable, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
 
     keys = [row.key for row in plan]
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    first_slot = F.sum("_files").over(Window.orderBy("fetch_date")) - F.col("_files")
+    slots = crowded.select(partition_key().alias("_key"), "_files", first_slot.alias("_first"))
     slotted = table.read(keys, _place=place).join(
-        F.broadcast(crowded.select(partition_key().alias("_key"), "_files")),
-        partition_key() == F.col("_key"),
+        F.broadcast(slots), partition_key() == F.col("_key")
     )
-    rows = slotted.select(*table.schema.names, F.pmod("_place", "_files").alias(FILE_SLOT))
+    slot = F.col("_first") + F.pmod("_place", "_files")
+    rows = slotted.select(*table.schema.names, slot.alias(FILE_SLOT))
     table.rewrite_dates(rows, keys, tasks=sum(row._files for row in plan))
     return before
 

@@ -103,9 +103,12 @@ class DatedTable:
 
         A stop while folders are being swapped would lose such rows for good, so they are first
         copied to the shared folder, from where the next change finishes the swap. With
-        ``tasks``, rows that agree in their date and :data:`FILE_SLOT` share a file.
+        ``tasks``, :data:`FILE_SLOT` numbers the task, and so the file, that each row goes to.
+
+        Nothing is written if any file of these dates has a column that the schema lacks.
         """
-        stored = self.spark.read.parquet(self.folder(keys[0])).columns
+        folders = map(self.folder, keys)
+        stored = self.spark.read.parquet(*folders, basePath=self.path, mergeSchema=True).columns
         if undeclared := [name for name in stored if name not in self.schema.names]:
             raise ValueError(f"Rewriting {self.path} would drop its columns {undeclared}")
         workspace, entry = Workspace(self.spark, "rewrite"), files.unique_name("rewrite")
@@ -132,7 +135,7 @@ class DatedTable:
         schema = T.StructType([*self.schema, T.StructField(FILE_SLOT, T.LongType())])
         rows = self.spark.read.schema(schema).parquet(copy)
         if tasks:
-            rows = rows.repartition(tasks, "fetch_date", FILE_SLOT)
+            rows = rows.repartitionById(tasks, F.col(FILE_SLOT).cast("int"))
         self._overwrite_dates(rows, keys)
         self._rewrites.finish(entry)
 

@@ -49,6 +49,7 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
         shuffle_partitions=args.shuffle_partitions,
         repartition=args.repartition,
         input_format=args.format,
+        extra_fields=args.extra_fields,
         summary_path=args.summaries,
     )
     return [asdict(summary)]
@@ -142,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("curate", _curate, "input", "output")
     add_format(options)
     options.add_argument("--invalid_output", help="quarantine folder; without it none is written")
+    options.add_argument("--extra_fields", help="more JSON keys to read, as in 'site_id bigint'")
     options.add_argument("--summaries", help="folder of run summaries; default: <output>_runs")
     options.add_argument("--mode", choices=MODES, default=MODES[0])
     options.add_argument("--shuffle_partitions", type=int)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlprep.operators.columns import standard_columns
 from crawlprep.operators.screening import RowCounts, screen
 from crawlprep.operators.validate import Rule
-from crawlprep.reports.layout import folder_layout
 from crawlprep.settings import shuffle_width
 from crawlprep.sources.fetches import read_fetches
 from crawlprep.storage import files
@@ -31,6 +30,7 @@ def curate(
     repartition: int | None = None,
     rules: Sequence[Rule] | None = None,
     input_format: str | None = None,
+    extra_fields: str | None = None,
     summary_path: str | None = None,
     after_write: Callable[[str], None] | None = None,
 ) -> RunSummary:
@@ -38,7 +38,8 @@ def curate(
 
     Both modes publish the same documents. ``baseline`` never shuffles, and its quarantine keeps
     all input columns. ``tuned`` keeps the seven standard ones and, given ``repartition``, brings
-    each date's documents together so that they land in few files.
+    each date's documents together so that they land in few files. Keys of JSON lines beyond the
+    standard ones are columns if ``extra_fields`` declares them, as in ``"site_id bigint"``.
 
     Nothing is written if the input is refused (``InputRefused``) or the counts break an
     invariant (``GateFailed``). A run that stopped later is simply started again; only a run that
@@ -53,7 +54,7 @@ def curate(
 
     started = time.perf_counter()
     with shuffle_width(spark, shuffle_partitions):
-        fetches = read_fetches(spark, input_path, input_format)
+        fetches = read_fetches(spark, input_path, input_format, extra_fields)
         counts = publish(
             standard_columns(fetches) if mode == "tuned" else fetches,
             output_path,
@@ -64,7 +65,8 @@ def curate(
         )
     runtime = time.perf_counter() - started
 
-    layout = folder_layout(spark, output_path).select("part_files", "size_bytes").first()
+    all_files, size_bytes = files.usage(spark, output_path)
+    markers = files.count_matches(spark, files.join(files.escaped(output_path), "_*"))
     summary = RunSummary(
         mode=mode,
         spark_version=spark.version,
@@ -77,8 +79,8 @@ def curate(
         runtime_seconds=round(runtime, 2),
         shuffle_partitions=shuffle_partitions,
         repartition=repartition,
-        output_files_count=layout.part_files,
-        output_size_bytes=layout.size_bytes,
+        output_files_count=all_files - markers,
+        output_size_bytes=size_bytes,
         timestamp_utc=f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}",
     )
     store_summary(spark, summary_path, summary)

@@ -25,6 +25,7 @@ from crawlprep.operators.columns import (
 from crawlprep.operators.enrich import successful
 from crawlprep.operators.ordered import scan_groups, total
 from crawlprep.schema import CONTENT_COLUMNS, STANDARD_COLUMNS, conform, literal_frame, struct_of
+from crawlprep.sources.jsonl import NO_PARSER_LIMITS
 
 _VERDICT_SCHEMA = struct_of(
     source=T.StringType(),
@@ -94,10 +95,11 @@ def field_types(lines: DataFrame) -> DataFrame:
     The job reads the standard keys whatever their type and passes over all others, so this is
     where a crawler's renamed key or changed type shows. Broken lines have no keys.
     """
-    record = F.try_variant_get(F.try_parse_json("line"), "$", "map<string, variant>")
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    record = F.from_json("line", "map<string, variant>", {**strictly, **NO_PARSER_LIMITS})
     kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
     json_type = (
-        F.when(kind == "VOID", "null")
+        F.when(F.coalesce(kind == "VOID", F.lit(True)), "null")
         .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
         .otherwise("number")
     )

@@ -13,14 +13,22 @@ def format_of(path: str) -> str:
     return "parquet" if path.rstrip("/").lower().endswith(".parquet") else "jsonl"
 
 
-def read_fetches(spark: SparkSession, path: str, input_format: str | None = None) -> DataFrame:
-    """Read a file or folder of fetches, in the format that its name suggests unless told."""
+def read_fetches(
+    spark: SparkSession,
+    path: str,
+    input_format: str | None = None,
+    extra_fields: str | None = None,
+) -> DataFrame:
+    """Read a file or folder of fetches, in the format that its name suggests unless told.
+
+    Parquet brings all its columns; JSON lines bring the standard ones and ``extra_fields``.
+    """
     input_format = input_format or format_of(path)
     if input_format not in FORMATS:
         raise ValueError(f"Unknown input format {input_format!r}; choose from {FORMATS}")
     if input_format == "parquet":
         return spark.read.parquet(path)
-    return read_jsonl_fetches(spark, path)
+    return read_jsonl_fetches(spark, path, extra_fields)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlprep.functions import ColumnOrName, as_column
+from crawlprep.functions import ColumnOrName, as_column, named
 from crawlprep.operators.columns import (
     has_content,
     missing_columns,
@@ -14,10 +14,11 @@ from crawlprep.operators.columns import (
 from crawlprep.schema import FETCH_SCHEMA, STANDARD_COLUMNS, struct_of
 
 _UNPARSED = "_crawlprep_unparsed"
-# Every field is read as text, which takes numbers and quoted numbers alike.
-_AS_TEXT = struct_of(**{name: T.StringType() for name in (*STANDARD_COLUMNS, _UNPARSED)})
 _FIRST_LINES = 1_000
 
+# By default the parser calls a line broken if a string, a number or the nesting is very large.
+NO_PARSER_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The physical lines of a file, or of all files below a folder, as ``line``."""
@@ -29,18 +30,26 @@ def is_blank_line(line: ColumnOrName = "line") -> Column:
     return F.ltrim(as_column(line), F.lit(" \t\r\n")) == ""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the seven standard fields of each ``line``, and ``is_broken``.
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return F.from_json(text, kind, NO_PARSER_LIMITS)
+    return text.try_cast(kind)
+
+
+def parse_lines(lines: DataFrame, schema: T.StructType = FETCH_SCHEMA) -> DataFrame:
+    """Add the fields of each ``line``, by default the seven standard ones, and ``is_broken``.
 
     A line that is neither blank nor a JSON object is broken, and all its fields are null. Like
-    Spark's JSON reader, this tolerates single quotes and ``NaN``.
+    Spark's JSON reader, this tolerates single quotes and ``NaN``. Every field is read as text
+    first, so numbers may be quoted and a value of the wrong type is null on its own.
     """
-    record = F.from_json("line", _AS_TEXT, {"columnNameOfCorruptRecord": _UNPARSED})
-    parsed = lines.withColumn("_record", record)
+    as_text = struct_of(**{name: T.StringType() for name in (*schema.names, _UNPARSED)})
+    options = {"columnNameOfCorruptRecord": _UNPARSED, **NO_PARSER_LIMITS}
+    parsed = lines.withColumn("_record", F.from_json("line", as_text, options))
     is_object = F.col("_record").isNotNull() & F.col(f"_record.{_UNPARSED}").isNull()
     fields = [
-        F.when(is_object, F.col(f"_record.{field.name}")).try_cast(field.dataType).alias(field.name)
-        for field in FETCH_SCHEMA
+        _typed(F.when(is_object, F.col("_record")[field.name]), field.dataType).alias(field.name)
+        for field in schema
     ]
     is_broken = ~is_object & ~is_blank_line()
     return parsed.select(*lines.columns, *fields, is_broken.alias("is_broken"))
@@ -58,21 +67,28 @@ def standard_keys(lines: DataFrame) -> set[str]:
     are all lines looked at, which is what inferring a schema would cost on every run.
     """
     wanted = F.array([F.lit(name) for name in STANDARD_COLUMNS])
-    keys = lines.select(F.array_intersect(F.json_object_keys("line"), wanted).alias("keys"))
+    present = F.map_keys(F.from_json("line", "map<string, string>", NO_PARSER_LIMITS))
+    keys = lines.select(F.array_intersect(present, wanted).alias("keys"))
     found = {key for row in keys.take(_FIRST_LINES) for key in row.keys or ()}
     if missing_columns(found) or not has_content(found):
         found = {row[0] for row in keys.select(F.explode("keys")).distinct().collect()}
     return found
 
 
-def read_jsonl_fetches(spark: SparkSession, path: str) -> DataFrame:
+def read_jsonl_fetches(
+    spark: SparkSession, path: str, extra_fields: str | None = None
+) -> DataFrame:
     """JSON lines as job input, refused if a needed key occurs on no line.
 
     Broken lines stay as rows of nulls, so they count as input. ``source_line`` holds each line
-    as it came, with whatever keys it has beyond the standard ones.
+    as it came, with whatever keys it has beyond the standard ones. Those declared in
+    ``extra_fields``, such as ``"site_id bigint, tags array<string>"``, also become columns.
     """
+    extras = T.StructType.fromDDL(extra_fields) if extra_fields else T.StructType()
     lines = read_lines(spark, path).where(~is_blank_line())
     keys = standard_keys(lines)
     require_columns(keys)
     require_content(keys)
-    return parse_lines(lines).select(*STANDARD_COLUMNS, F.col("line").alias("source_line"))
+    parsed = parse_lines(lines, T.StructType([*FETCH_SCHEMA, *extras]))
+    fields = map(named, [*STANDARD_COLUMNS, *extras.names])
+    return parsed.select(*fields, F.col("line").alias("source_line"))

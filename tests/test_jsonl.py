@@ -2,10 +2,14 @@ import gzip
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from crawlprep import InputRefused, read_fetches
+from crawlprep import DatedTable, InputRefused, Rule, curate, read_fetches
+from crawlprep.reports.inputs import field_types
 from crawlprep.sources import jsonl
 from crawlprep.sources.fetches import format_of
+from crawlprep.streaming.curation import intake_jsonl
+from crawlprep.streaming.sources import stream_lines
 from tests.helpers import bag, fetch, records
 
 # Made up for the test: cut-off records and log noise.
@@ -75,3 +79,34 @@ def test_compressed_drops_keep_their_extra_keys_in_the_source_line(spark, tmp_pa
 )
 def test_format_follows_the_name(path, wanted):
     assert format_of(path) == wanted
+
+
+def test_very_large_values_do_not_break_a_line(spark, tmp_path):
+    page = json.dumps(fetch("long", text="x" * 21_000_000))
+    number, nest = "7" * 2_000, "[" * 1_100 + "]" * 1_100
+    odd = json.dumps(fetch("odd"))[:-1] + f', "n": {number}, "deep": {nest}}}'
+    (tmp_path / "in").mkdir()
+    write_lines(tmp_path / "in" / "a.jsonl", [page])
+    assert curate(spark, f"{tmp_path}/in", f"{tmp_path}/out").output_rows == 1
+    lines = jsonl.read_lines(spark, f"{tmp_path}/in").selectExpr("line", "'a' AS file_name")
+    assert bag(field_types(lines), "field", "json_type")["raw_html", "string"] == 1
+
+    write_lines(tmp_path / "in" / "b.jsonl", [odd])
+    table = DatedTable(spark, f"{tmp_path}/streamed")
+    folders = (f"{tmp_path}/{name}" for name in ("quarantine", "broken", "accounts", "checkpoint"))
+    intake_jsonl(stream_lines(spark, f"{tmp_path}/in"), table, *folders).awaitTermination()
+    assert bag(table.read(), "doc_id", "content_length") == {("long", 21_000_000): 1, ("odd", 5): 1}
+
+
+def test_declared_extra_keys_become_columns_that_rules_can_read(spark, tmp_path):
+    rows = [fetch("a", site_id=7, tags=["x"]), fetch("b", site_id="8"), fetch("c", site_id="?")]
+    curate(
+        spark,
+        write_lines(tmp_path / "a.jsonl", map(json.dumps, rows)),
+        f"{tmp_path}/out",
+        f"{tmp_path}/quarantine",
+        rules=[Rule("blocked_site", F.col("site_id").isin(7, 8))],
+        extra_fields="site_id bigint, tags array<string>",
+    )
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert bag(rejected, "doc_id", "site_id", "tags") == {("a", 7, ("x",)): 1, ("b", 8, None): 1}

@@ -11,7 +11,7 @@ from crawlprep.functions.paths import (
     self_and_ancestors,
     without_trailing_slashes,
 )
-from crawlprep.sources.listing import list_files
+from crawlprep.sources.listing import list_entries, list_files
 from crawlprep.storage.dated import DatedTable
 
 SMALL_FILE_BYTES = 16 * 2**20
@@ -26,17 +26,14 @@ def target_files(size_bytes: ColumnOrName, file_bytes: int = TARGET_FILE_BYTES)
 def folder_layout(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the ``partition_dirs``, ``part_files`` and ``size_bytes`` below a folder.
 
-    Folders are seen through the files in them. A missing or empty folder gives zeros.
+    The folder is measured as it is, with empty folders, empty files and what dead jobs left
+    behind. A missing or empty folder gives zeros.
     """
-    levels = list_files(spark, folder).select(
-        "path", "size_bytes", F.posexplode(self_and_ancestors(parent("path"))).alias("level", "dir")
-    )
-    once = F.col("level") == 0
-    partition = F.when(base_name("dir").contains("="), F.col("dir"))
-    return levels.agg(
-        F.count_distinct(partition).alias("partition_dirs"),
-        F.count_if(once & is_data_file("path")).alias("part_files"),
-        F.zeroifnull(F.sum(F.when(once, F.col("size_bytes")))).alias("size_bytes"),
+    is_dir = F.col("is_dir")
+    return list_entries(spark, folder).agg(
+        F.count_if(is_dir & F.col("name").contains("=")).alias("partition_dirs"),
+        F.count_if(~is_dir & is_data_file("name")).alias("part_files"),
+        F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
     )
 
 

@@ -1,5 +1,10 @@
-"""The files below a folder as a DataFrame."""
+"""The files and folders below a folder as a DataFrame."""
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -8,6 +13,42 @@ from crawlprep.schema import literal_frame, struct_of
 from crawlprep.storage import files
 
 FILES_SCHEMA = struct_of(path=T.StringType(), size_bytes=T.LongType())
+ENTRIES_SCHEMA = struct_of(name=T.StringType(), is_dir=T.BooleanType(), size_bytes=T.LongType())
+
+
+def list_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``name``, ``is_dir`` and ``size_bytes`` of all that lies below a folder, at any depth.
+
+    Unlike :func:`list_files` this shows empty folders, empty files, markers and leftovers; only
+    Hadoop's hidden checksums are left out. One task lists the top level, and the folders found
+    there are shared among the executors, which reach the store through Arrow's file systems.
+    """
+    if not files.exists(spark, folder):
+        return literal_frame(spark, ENTRIES_SCHEMA)
+    _, location = files.resolve(spark, files.qualified(spark, folder))
+    root = re.sub(r"^s3[an]:", "s3:", location.toUri().toASCIIString())
+
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = fs.FileSystem.from_uri(root)
+        found = [entry.path for entry in store.get_file_info(fs.FileSelector(path))]
+        yield pa.record_batch({"path": pa.array(found, pa.string())})
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for top in store.get_file_info(batch["path"].to_pylist()):
+                below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
+                entries = [top] if top.is_file else [top, *store.get_file_info(below)]
+                columns = {
+                    "name": [entry.base_name for entry in entries],
+                    "is_dir": [not entry.is_file for entry in entries],
+                    "size_bytes": [entry.size if entry.is_file else 0 for entry in entries],
+                }
+                yield pa.record_batch(columns)
+
+    children = spark.range(1, numPartitions=1).mapInArrow(top_level, "path string")
+    spread = children.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(descend, ENTRIES_SCHEMA).where(~F.col("name").like(".%.crc"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

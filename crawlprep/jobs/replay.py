@@ -4,29 +4,53 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlprep.functions import named
 from crawlprep.functions.text import is_blank
 from crawlprep.operators.enrich import enrich
-from crawlprep.operators.joins import lookup_join
+from crawlprep.operators.joins import lookup_join, restricted_to
 from crawlprep.operators.validate import Rule, validate
-from crawlprep.schema import DOCUMENT_SCHEMA
+from crawlprep.schema import DOCUMENT_SCHEMA, literal_frame
 from crawlprep.storage import files
-from crawlprep.storage.appends import tag_of_row
+from crawlprep.storage.appends import append_once
 from crawlprep.storage.dated import DatedTable, cluster_by_date
 from crawlprep.storage.journal import REPLAYS, Journal
 from crawlprep.storage.workspace import Workspace
 
 _REPLAY = "replay"
+_IDENTITY = ("url", "doc_id", "fetch_date", "content_hash")
 
 
-def unambiguous_ids(documents: DataFrame, urls: DataFrame) -> DataFrame:
-    """``known_id`` for each of ``urls`` whose documents all have the same id."""
-    spans = documents.groupBy("url").agg(
-        F.min("doc_id").alias("known_id"), F.max("doc_id").alias("last_id")
+def _ledger_path(table: DatedTable) -> str:
+    return files.join(table.path, "_replayed", "rows")
+
+
+def replayed_rows(table: DatedTable) -> DataFrame:
+    """What identifies each row that a replay published. Rewriting the table leaves this alone."""
+    schema = T.StructType([DOCUMENT_SCHEMA[name] for name in _IDENTITY])
+    if not files.exists(table.spark, _ledger_path(table)):
+        return literal_frame(table.spark, schema)
+    return table.spark.read.schema(schema).parquet(_ledger_path(table))
+
+
+def unambiguous_ids(documents: DataFrame, replayed: DataFrame, urls: DataFrame) -> DataFrame:
+    """``known_id`` for each of ``urls`` whose documents all have the same id.
+
+    Documents that an earlier replay published are no evidence for further repairs.
+    """
+    counted = documents.select(*_IDENTITY, F.lit(1).alias("copies")).union(
+        replayed.select(*_IDENTITY, F.lit(-1))
+    )
+    spans = (
+        restricted_to(counted, urls)
+        .groupBy(*_IDENTITY)
+        .agg(F.sum("copies").alias("copies"))
+        .where(F.col("copies") > 0)
+        .groupBy("url")
+        .agg(F.min("doc_id").alias("known_id"), F.max("doc_id").alias("last_id"))
     )
-    agreed = spans.where(F.col("known_id") == F.col("last_id")).drop("last_id")
-    return agreed.join(urls.distinct(), "url", "left_semi")
+    return spans.where(F.col("known_id") == F.col("last_id")).drop("last_id")
 
 
 def repair(
@@ -69,11 +93,10 @@ def replay_quarantine(
         workspace = Workspace(spark, _REPLAY)
         # Deliveries may have brought different extra columns, none of which must be lost.
         rejected = spark.read.parquet(quarantine_path, mergeSchema=True)
-        # Ids that an earlier replay published are no evidence for further repairs.
-        evidence = table.read(tag=tag_of_row()).where(~F.col("tag").startswith(f"{_REPLAY}-"))
         wanted = rejected.where(is_blank("doc_id")).select("url")
-        known_ids = workspace.save(unambiguous_ids(evidence, wanted))
+        known_ids = workspace.save(unambiguous_ids(table.read(), replayed_rows(table), wanted))
         workspace.save(repair(rejected, known_ids, rules), "outcome")
+        workspace.discard(known_ids)
         entry = files.unique_name(_REPLAY)
         details = {"outcome": workspace.path("outcome"), "quarantine": quarantine_path}
         journal.begin(entry, **details)
@@ -81,6 +104,7 @@ def replay_quarantine(
     outcome = spark.read.parquet(details["outcome"])
     repaired = outcome.drop("original")
     table.append(cluster_by_date(repaired.where("is_valid")), entry)
+    append_once(repaired.where("is_valid").select(*_IDENTITY), _ledger_path(table), entry)
     unrecovered = outcome.where("NOT is_valid").select("original.*")
     unrecovered.write.mode("overwrite").parquet(details["quarantine"])
     journal.finish(entry)

@@ -10,6 +10,8 @@ BROADCAST_BYTES = 16 * 2**20
 # At most this many keys are spread. Any other key has under a thousandth of the rows.
 HEAVY_KEYS = 1_000
 ROWS_PER_SALT = 50_000
+# A Bloom filter has at most this many 64-bit words, which serves some ten million keys well.
+FILTER_WORDS = 2**21
 
 
 def byte_size(rows: DataFrame) -> Column:
@@ -39,6 +41,30 @@ def lookup_join(
     return _salted_join(rows, lookup, key, how)
 
 
+def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of ``keys``, a stored or cheap frame of one of their columns.
+
+    Rows with other keys are dropped before any shuffle: by the keys themselves if they fit a
+    broadcast, and otherwise by a Bloom filter of them, after which the join is exact.
+    """
+    (key,) = keys.columns
+    keys = keys.select(named(key).cast(rows.schema[key].dataType).alias(key))
+    size = keys.agg(byte_size(keys)).first()[0]
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+
+    digest = F.xxhash64(named(key))
+    word = F.pmod(F.shiftright(digest, 18), F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    likely = rows.join(F.broadcast(bloom), passes, "left_semi")
+    return _salted_join(likely, keys.distinct(), key, "left_semi")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     heavy = F.broadcast(
         rows.groupBy(F.col(key).alias("_heavy"))

@@ -152,3 +152,12 @@ def test_copies_are_drawn_like_separate_rows(spark):
     # Two of six without replacement, three of them copies: none, one or both are copies.
     for count, chance in ((0, 0.2), (1, 0.6), (2, 0.2)):
         assert copies[count] / groups == pytest.approx(chance, abs=0.04)
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**21])
+def test_a_restriction_is_exact_with_any_filter(spark, either_size, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    values = [*range(200), *[6] * 50, None]
+    rows = frame(spark, [(value,) for value in values], "k long")
+    keys = frame(spark, [(key,) for key in [*range(0, 300, 3), 6, None]], "k int")
+    assert bag(joins.restricted_to(rows, keys)) == Counter(k for k in values[:-1] if k % 3 == 0)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlprep.operators.enrich import valid_rows
-from crawlprep.schema import struct_of
+from crawlprep.operators.joins import lookup_join, restricted_to
+from crawlprep.schema import conform, struct_of
 from crawlprep.storage.keyed import KeyedTable
+from crawlprep.storage.workspace import Workspace
 
 LATEST_SCHEMA = struct_of(
     doc_id=T.StringType(),
@@ -33,10 +35,26 @@ def newest_per_id(versions: DataFrame) -> DataFrame:
 
 
 def latest_documents(spark: SparkSession, path: str) -> KeyedTable:
-    """The table at ``path``. A crawl touches ids all over it, so every merge rewrites it."""
-    return KeyedTable(spark, path, LATEST_SCHEMA, newest_per_id, max_updates=0)
+    """The table at ``path``."""
+    return KeyedTable(spark, path, LATEST_SCHEMA, newest_per_id, key="doc_id")
 
 
 def merge_crawl(table: KeyedTable, fetches: DataFrame) -> None:
-    """Insert new ids and update outdated ones. Neither order nor repeats of merges matter."""
-    table.upsert(valid_rows(fetches))
+    """Insert new ids and update outdated ones. Neither order nor repeats of merges matter.
+
+    The winners are found on the four short columns that decide, and only they are written. Stored
+    texts are not read, and a crawl that brings nothing new writes nothing.
+    """
+    rank = F.struct("fetched_at", "content_hash", "url")
+    stored = table.read_unmerged().select("doc_id", rank.alias("_rank"))
+    if not stored.inputFiles():
+        table.upsert(valid_rows(fetches))
+        return
+    with Workspace(table.spark, "merge") as workspace:
+        crawl = workspace.save(conform(valid_rows(fetches), LATEST_SCHEMA))
+        rivals = restricted_to(stored, crawl.select("doc_id"))
+        best = workspace.save(rivals.groupBy("doc_id").agg(F.max("_rank").alias("_best")))
+        is_newer = F.col("_best").isNull() | (rank > F.col("_best"))
+        winners = lookup_join(crawl, best, "doc_id").where(is_newer)
+        if not winners.isEmpty():
+            table.upsert(winners)

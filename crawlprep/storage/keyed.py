@@ -1,33 +1,40 @@
-"""A table of current state per key that takes upserts in time proportional to their size."""
+"""A table of current state per key, kept as a few runs that shrink from oldest to newest."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crawlprep.operators.joins import lookup_join
 from crawlprep.schema import conform, literal_frame
 from crawlprep.storage import files
 
 
 @dataclass(frozen=True)
 class _Version:
+    """``runs`` has the folder number and the bytes of each run, oldest first."""
+
     number: int = 0
-    side: int = 1
-    updates: int = 0
+    runs: Sequence[Sequence[int]] = ()
     load_id: str | None = None
 
 
 class KeyedTable:
-    """State stored as a merged base and the few updates that came after it.
+    """State stored as a base and the updates that came after it.
 
     ``merge`` reduces any rows of ``schema`` to the state they stand for, and must give the same
-    result however they were grouped before. After ``max_updates`` updates the next upsert folds
-    everything into a new base; with 0, every upsert does.
+    result however they were grouped before. An upsert writes its own rows as a new run. A run is
+    folded with the newer ones only when they have grown as large as it is, so a row is rewritten
+    a logarithmic number of times. At most ``max_updates`` runs follow the base.
+
+    If only rows with equal values in one column ever merge, name it as ``key``: the rows of the
+    oldest run that no newer one touches then pass through reads and folds without a shuffle.
 
-    A write never touches a folder of the current version: the table alternates between two
-    sides, and a version counts once its small record is complete. Old folders are overwritten
-    in turn, so the table needs no clean-up.
+    A write never touches a folder of the last two versions, and a version counts once its small
+    record is complete. Older folders are overwritten in turn, so the table needs no clean-up.
     """
 
     def __init__(
@@ -37,44 +44,65 @@ class KeyedTable:
         schema: T.StructType,
         merge: Callable[[DataFrame], DataFrame],
         max_updates: int = 15,
+        key: str | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.merge, self.max_updates = merge, max_updates
+        self.merge, self.max_updates, self.key = merge, max_updates, key
 
     def read(self) -> DataFrame:
-        """The current state. The frame stays readable until the second fold from now."""
-        version = self._version()
-        stored = self._stored(version)
-        return conform(self.merge(stored), self.schema) if version.updates else stored
+        """The current state. The frame stays readable during the next two upserts."""
+        return self._merged(self._versions()[-1].runs)
+
+    def read_unmerged(self) -> DataFrame:
+        """All stored rows, outdated ones included. Merging those of a key gives its state."""
+        return self._rows(self._versions()[-1].runs)
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Merge ``rows`` into the state, unless ``load_id`` is that of the last upsert."""
-        current = self._version()
+        *_, current = versions = self._versions()
         if load_id is not None and load_id == current.load_id:
             return
-        rows = conform(rows, self.schema)
-        if current.number and current.updates < self.max_updates:
-            following = _Version(current.number + 1, current.side, current.updates + 1, load_id)
-        else:
-            following = _Version(current.number + 1, 1 - current.side, 0, load_id)
-            rows = rows.union(self._stored(current))
-        folder = self._folder(following.side, following.updates)
-        conform(self.merge(rows), self.schema).write.mode("overwrite").parquet(folder)
+        taken = {folder for version in versions for folder, _ in version.runs}
+        free = (folder for folder in count() if folder not in taken)
+        update = conform(self.merge(conform(rows, self.schema)), self.schema)
+        runs = [*current.runs, self._write(update, next(free))]
+
+        sizes = [size for _, size in runs]
+        outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        first = min([*outgrown, self.max_updates])
+        if len(runs[first:]) > 1:
+            runs[first:] = [self._write(self._merged(runs[first:]), next(free))]
+        following = _Version(current.number + 1, runs, load_id)
         files.write_record(self.spark, self._record(following.number), asdict(following))
 
-    def _folder(self, side: int, update: int) -> str:
-        return files.join(self.path, f"side-{side}", f"update-{update}" if update else "base")
+    def _merged(self, runs: Sequence[Sequence[int]]) -> DataFrame:
+        if len(runs) < 2:
+            return self._rows(runs)
+        if self.key is None:
+            return conform(self.merge(self._rows(runs)), self.schema)
+        newer = self._rows(runs[1:])
+        keys = newer.select(self.key, F.lit(True).alias("_touched")).distinct()
+        oldest = lookup_join(self._rows(runs[:1]), keys, self.key)
+        touched = F.col("_touched").isNotNull() | F.col(self.key).isNull()
+        changed = self.merge(conform(oldest.where(touched), self.schema).union(newer))
+        return conform(changed, self.schema).union(conform(oldest.where(~touched), self.schema))
+
+    def _folder(self, number: int) -> str:
+        return files.join(self.path, f"run-{number}")
+
+    def _write(self, rows: DataFrame, number: int) -> tuple[int, int]:
+        rows.write.mode("overwrite").parquet(self._folder(number))
+        return number, files.usage(self.spark, self._folder(number))[1]
 
     def _record(self, number: int) -> str:
         return files.join(self.path, f"_version-{number % 2}")
 
-    def _version(self) -> _Version:
+    def _versions(self) -> list[_Version]:
         records = (files.read_record(self.spark, self._record(number)) for number in (0, 1))
-        versions = (_Version(**record) for record in records if record)
-        return max(versions, key=lambda version: version.number, default=_Version())
+        versions = [_Version(), *(_Version(**record) for record in records if record)]
+        return sorted(versions, key=lambda version: version.number)
 
-    def _stored(self, version: _Version) -> DataFrame:
-        if not version.number:
+    def _rows(self, runs: Sequence[Sequence[int]]) -> DataFrame:
+        if not runs:
             return literal_frame(self.spark, self.schema)
-        folders = [self._folder(version.side, update) for update in range(version.updates + 1)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*[self._folder(n) for n, _ in runs])

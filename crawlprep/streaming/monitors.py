@@ -100,7 +100,7 @@ def merge_url_states(states: DataFrame) -> DataFrame:
 
 def url_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per URL: its attempts, its latest status and its latest usable content."""
-    return KeyedTable(spark, path, _URL_SCHEMA, merge_url_states)
+    return KeyedTable(spark, path, _URL_SCHEMA, merge_url_states, key="url")
 
 
 def track_url_status(

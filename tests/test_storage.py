@@ -1,5 +1,6 @@
 import shutil
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlprep import DatedTable, documents
+from crawlprep.reports.history import version_history
+from crawlprep.reports.links import identity_groups
 from crawlprep.schema import DOCUMENT_SCHEMA
 from crawlprep.storage.appends import append_once
 from crawlprep.storage.dated import cluster_by_date
@@ -67,8 +70,11 @@ def test_a_load_id_cannot_name_another_path(rows, tmp_path):
 def test_a_journal_entry_that_was_cut_short_counts_as_not_begun(spark, tmp_path):
     journal = Journal(spark, str(tmp_path), "kind")
     journal.begin("whole", size=1)
-    (tmp_path / "_kind" / "torn.begun").write_text('{"si')
+    (tmp_path / "_kind" / "open" / "torn.begun").write_text('{"si')
     assert journal.unfinished() == {"whole": {"size": 1}}
+    journal.finish("whole")
+    assert (journal.unfinished(), journal.details("whole")) == ({}, {"size": 1})
+    assert [path.name for path in (tmp_path / "_kind" / "open").glob("*.begun")] == ["torn.begun"]
 
 
 def test_a_range_is_read_without_the_files_of_other_dates(spark, tmp_path):
@@ -92,11 +98,12 @@ def test_a_large_date_is_shared_among_writers(spark, configure, tmp_path):
     assert len(data_files(tmp_path)) >= 4
 
 
-def sums(spark, path, max_updates):
+def sums(spark, path, max_updates, key=None):
     def merge(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    return KeyedTable(spark, str(path), T.StructType.fromDDL("k int, n bigint"), merge, max_updates)
+    schema = T.StructType.fromDDL("k int, n bigint")
+    return KeyedTable(spark, str(path), schema, merge, max_updates, key)
 
 
 @pytest.mark.parametrize("max_updates", [0, 2])
@@ -108,7 +115,7 @@ def test_keyed_table_merges_across_folds_and_skips_a_repeated_batch(spark, tmp_p
         table.upsert(update, f"batch-{batch}")
         table.upsert(update, f"batch-{batch}")
     assert bag(table.read()) == dict.fromkeys([(0, 14), *[(k, 5) for k in range(1, 8)]], 1)
-    assert len(list(tmp_path.glob("side-*/*"))) <= 2 * (max_updates + 1)
+    assert 0 < len(list(tmp_path.glob("run-*"))) <= 2 * (max_updates + 2)
 
 
 @pytest.mark.parametrize("max_updates", [0, 2])
@@ -124,6 +131,28 @@ def test_keyed_table_is_unchanged_by_an_upsert_that_stopped(spark, tmp_path, max
     assert bag(table.read()) == {(0, 2): 1}
 
 
+def test_keyed_table_folds_only_runs_of_like_size(spark, tmp_path):
+    table = sums(spark, tmp_path, 15, key="k")
+    table.upsert(spark.range(20_000).select(F.col("id").alias("k"), F.lit(1).alias("n")))
+    base = data_files(tmp_path)
+    for _ in range(6):
+        table.upsert(frame(spark, [(7, 1), (None, 1)], table.schema))
+    assert base.items() <= data_files(tmp_path).items()
+    assert len({name.split("/")[-2] for name in table.read_unmerged().inputFiles()}) <= 4
+    assert bag(table.read().where("n > 1")) == {(7, 7): 1, (None, 6): 1}
+    assert table.read().count() == 20_001
+
+
+@pytest.mark.parametrize("report", [version_history, identity_groups])
+def test_a_report_leaves_only_its_result(spark, report):
+    shared = Path(shared_folder(spark).removeprefix("file:")) / "crawlprep"
+    before = set(shared.glob("*"))
+    chain = [fetch(f"d{n // 2}", url=f"u{(n + 1) // 2}") for n in range(9)]
+    result = report(fetches(spark, *chain))
+    (left,) = set(shared.glob("*")) - before
+    assert len(data_files(left)) == len(result.inputFiles()) > 0
+
+
 def test_a_workspace_removes_only_its_own_files(spark, workspace, tmp_path):
     assert workspace.root.startswith(shared_folder(spark))
     for foreign in (str(tmp_path), workspace.path(".."), workspace.root + "-other"):
@@ -132,6 +161,12 @@ def test_a_workspace_removes_only_its_own_files(spark, workspace, tmp_path):
     assert tmp_path.exists()
 
 
+def test_a_local_session_gets_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder.removeprefix("file:")).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlprep.functions.text import fingerprint
-from crawlprep.functions.times import utc_date
 from crawlprep.jobs.loads import load_delivery, load_screened
-from crawlprep.operators.columns import accept, fetch_time
+from crawlprep.operators.columns import accept
 from crawlprep.operators.enrich import valid_rows
+from crawlprep.operators.joins import restricted_to
 from crawlprep.operators.screening import screen
 from crawlprep.operators.validate import Rule
 from crawlprep.schema import DOCUMENT_SCHEMA, STANDARD_COLUMNS, conform, literal_frame, struct_of
@@ -19,6 +19,7 @@ from crawlprep.sources.jsonl import is_blank_line, parse_lines
 from crawlprep.storage import files
 from crawlprep.storage.appends import append_once
 from crawlprep.storage.dated import DatedTable, cluster_by_date, partition_keys
+from crawlprep.storage.workspace import Workspace
 from crawlprep.streaming.batches import for_each_batch
 
 _LINE_COUNTS = (
@@ -113,17 +114,19 @@ def publish_each_record_once(
 
     Records are equal if all seven standard columns are. Copies share their fetch time, so the
     table is its own memory: a batch looks only at the keys of the dates it touches, however
-    long ago the first copy came.
+    long ago the first copy came. Of those only the ones that the batch has too are shuffled,
+    and which rows are new is decided on keys, before any text moves.
     """
 
     def publish_new(batch: DataFrame, load_id: str) -> None:
-        dates = partition_keys(batch.select(utc_date(fetch_time(batch)).alias("fetch_date")))
-        records = valid_rows(batch).withColumn("record_key", fingerprint(*STANDARD_COLUMNS))
-        unseen = (
-            conform(records, RECORD_SCHEMA)
-            .dropDuplicates(["record_key"])
-            .join(table.read(dates).select("record_key"), "record_key", "left_anti")
-        )
-        table.append(cluster_by_date(unseen), load_id)
+        keyed = valid_rows(batch).withColumn("record_key", fingerprint(*STANDARD_COLUMNS))
+        numbered = conform(keyed, RECORD_SCHEMA).withColumn("_row", F.monotonically_increasing_id())
+        with Workspace(table.spark, "redeliveries") as workspace:
+            records = workspace.save(numbered)
+            stored = table.read(partition_keys(records)).select("record_key")
+            seen = restricted_to(stored, records.select("record_key"))
+            firsts = records.groupBy("record_key").agg(F.min("_row").alias("_row"))
+            unseen = workspace.save(firsts.join(seen, "record_key", "left_anti").select("_row"))
+            table.append(cluster_by_date(restricted_to(records, unseen)), load_id)
 
     return for_each_batch(accept(fetches), checkpoint, publish_new, every)

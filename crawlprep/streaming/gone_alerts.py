@@ -1,8 +1,9 @@
 """Alerts for pages that disappear soon after they were published, from two streams.
 
 A stream-to-stream join would pair every check of a URL with every fetch of it, and without a
-watermark keep both sides in executor state for ever. Here both streams feed one stored timeline,
-and each batch revisits only its own URLs, in the weeks around its own dates.
+watermark keep both sides in executor state for ever. Here documents and failed checks are stored
+apart. A new document meets only the few failed checks of its URL in the next two weeks, and a new
+failed check only its URL's documents of the two weeks before.
 """
 
 from datetime import timedelta
@@ -17,9 +18,10 @@ from crawlprep.functions.times import micros_between, utc_date
 from crawlprep.jobs.maintenance import GONE_STATUSES
 from crawlprep.operators.columns import fetch_time, status_code
 from crawlprep.operators.enrich import valid_rows
-from crawlprep.operators.joins import lookup_join
+from crawlprep.operators.joins import restricted_to
 from crawlprep.operators.ordered import highest, scan_groups
 from crawlprep.schema import struct_of
+from crawlprep.storage import files
 from crawlprep.storage.dated import DatedTable, cluster_by_date, partition_keys
 from crawlprep.storage.keyed import KeyedTable
 from crawlprep.storage.workspace import Workspace
@@ -80,18 +82,26 @@ def watch_gone_pages(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep an :func:`alert_table` current, whichever of a fetch and its check arrives first."""
-    timeline = DatedTable(fetches.sparkSession, timeline_path, _TIMELINE_SCHEMA)
-    days = ALERT_WINDOW.days
-    window = F.sequence(F.date_sub("fetch_date", days), F.date_add("fetch_date", days))
-    around = F.explode(window).alias("fetch_date")
+    spark, days = fetches.sparkSession, ALERT_WINDOW.days
+    published, gone = (
+        DatedTable(spark, files.join(timeline_path, name), _TIMELINE_SCHEMA)
+        for name in ("published", "gone")
+    )
+
+    def counterparts(news: DataFrame, stored: DatedTable, reach: int) -> DataFrame:
+        dates = F.explode(F.sequence("fetch_date", F.date_add("fetch_date", reach)))
+        nearby = news.select("fetch_date").distinct().select(dates.alias("fetch_date"))
+        return restricted_to(stored.read(partition_keys(nearby)), news.select("url"))
 
     def match(batch: DataFrame, load_id: str) -> None:
-        with Workspace(timeline.spark, "gone-alerts") as workspace:
+        with Workspace(spark, "gone-alerts") as workspace:
             news = workspace.save(batch.distinct())
-            timeline.append(cluster_by_date(news), load_id)
-            nearby = news.select("fetch_date").distinct().select(around)
-            stored = timeline.read(partition_keys(nearby))
-            touched = lookup_join(stored, news.select("url").distinct(), "url", "inner")
-            alerts.upsert(alerts_on(touched, workspace), load_id)
+            new_documents, new_checks = news.where("NOT is_gone"), news.where("is_gone")
+            timeline = news.unionByName(counterparts(new_documents, gone, days)).unionByName(
+                counterparts(new_checks, published, -days)
+            )
+            alerts.upsert(alerts_on(timeline, workspace), load_id)
+            published.append(cluster_by_date(new_documents), load_id)
+            gone.append(cluster_by_date(new_checks), load_id)
 
     return for_each_batch(sightings(fetches, checks), checkpoint, match, every)

@@ -14,11 +14,9 @@ from crawlprep.functions.urls import domain, section
 from crawlprep.operators.enrich import with_outcome
 from crawlprep.storage.workspace import Workspace
 
-# Traits are hashed into this many weights, so the model's size does not grow with the crawl.
-_WEIGHTS = 2**18
 # A trait needs about this much evidence before it moves a forecast much.
 _PRIOR_STRENGTH = 2.0
-_ITERATIONS = 12
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def _traits() -> dict[str, Column]:
@@ -31,8 +29,8 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _hasher() -> FeatureHasher:
-    return FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=_WEIGHTS)
+def _hasher(weights: int) -> FeatureHasher:
+    return FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=weights)
 
 
 @dataclass(frozen=True)
@@ -43,18 +41,23 @@ class FetchRiskModel:
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def fit(cls, fetches: DataFrame) -> "FetchRiskModel":
-        """Train on fetches that have ``wasted``.
+    def fit(
+        cls, fetches: DataFrame, weights: int | None = None, tolerance: float = 1e-5
+    ) -> "FetchRiskModel":
+        """Train on fetches that have ``wasted``, until the loss changes by less than ``tolerance``.
 
         Fetches with the same traits and outcome become one weighted example, so the optimiser's
-        passes read a table that grows with the number of hosts rather than of fetches.
+        passes read a table that grows with the number of hosts rather than of fetches. Traits are
+        hashed into so many ``weights``; by default enough for the examples to collide seldom.
         """
         traits = [trait.alias(name) for name, trait in _traits().items()]
         label = F.col("wasted").cast("double").alias("label")
         with Workspace(fetches.sparkSession, "fetch-risk") as workspace:
             examples = workspace.save(fetches.groupBy(*traits, label).count())
-            rows, wasted = examples.agg(
-                F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(F.col("count") * F.col("label")))
+            kinds, rows, wasted = examples.agg(
+                F.count("*"),
+                F.zeroifnull(F.sum("count")),
+                F.zeroifnull(F.sum(F.col("count") * F.col("label"))),
             ).first()
             base_rate = (wasted + 1) / (rows + 2)
             if not 0 < wasted < rows:
@@ -63,9 +66,11 @@ class FetchRiskModel:
                 weightCol="count",
                 regParam=_PRIOR_STRENGTH / rows,
                 standardization=False,
-                maxIter=_ITERATIONS,
+                maxIter=_NO_ITERATION_LIMIT,
+                tol=tolerance,
             )
-            return cls(base_rate, learner.fit(_hasher().transform(examples)))
+            hasher = _hasher(weights or max(2**14, 2 ** (8 * kinds).bit_length()))
+            return cls(base_rate, learner.fit(hasher.transform(examples)))
 
     def score(self, fetches: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1. Only ``url`` and ``site_id`` are read."""
@@ -74,7 +79,7 @@ class FetchRiskModel:
         rows = fetches.select(
             F.struct("*").alias("fetch"), *[trait.alias(name) for name, trait in _traits().items()]
         )
-        scored = self.regression.transform(_hasher().transform(rows))
+        scored = self.regression.transform(_hasher(self.regression.numFeatures).transform(rows))
         return scored.select("fetch.*", F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 

@@ -118,8 +118,21 @@ def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date of the stored table, the documents that break one of its guarantees."""
-    return audit_documents(_published(Workspace(spark, "audit"), data_dir).read())
+    """Per date, the documents that break a guarantee after a table's usual life.
+
+    That is two loads, a backfill from the later crawl, a replay of the quarantine and a compaction.
+    """
+    workspace = Workspace(spark, "audit")
+    table, quarantine_path = _new_table(workspace), workspace.path("quarantine")
+    fetches = read_table(spark, data_dir, "fetches")
+    is_late = (utc_date("delivered_at") >= RETENTION_CUTOFF).eqNullSafe(True)
+    load_delivery(fetches.where(~is_late), table, quarantine_path, "early")
+    load_delivery(fetches.where(is_late), table, quarantine_path, "late")
+    newer = documents(read_table(spark, data_dir, "refetches"))
+    maintenance.backfill(table, newer, *BACKFILL_RANGE)
+    replay.replay_quarantine(table, quarantine_path)
+    maintenance.compact(table)
+    return audit_documents(table.read())
 
 
 def read_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,12 +57,6 @@ DATES_AFTER_RETENTION = statement("""
            CASE WHEN expired THEN 0 ELSE count(*) END AS documents_after
     FROM checked_fetches WHERE is_valid GROUP BY fetch_date""")
 
-CLEAN_AUDIT = statement("""
-    SELECT fetch_date, count(*) AS documents, 0::BIGINT AS blank_values, 0::BIGINT AS untidy_texts,
-           0::BIGINT AS wrong_domains, 0::BIGINT AS wrong_lengths, 0::BIGINT AS wrong_hashes,
-           0::BIGINT AS marked_invalid, true AS is_sound
-    FROM checked_fetches WHERE is_valid GROUP BY fetch_date""")
-
 SERVED_WEEK = statement(f"""
     SELECT {DOCUMENT_COLUMNS} FROM checked_fetches
     WHERE is_valid AND fetch_date BETWEEN '2025-03-10' AND '2025-03-16'""")

@@ -191,26 +191,6 @@ SITE_FRESHNESS = statement("""
         WHERE is_valid AND fetched_at < TIMESTAMP '2025-03-29' GROUP BY ALL) USING (site_id)
     GROUP BY site_id, sites.host, revisit_days""")
 
-REVISIT_ADVICE = statement("""
-    WITH gaps AS (
-        SELECT site_id, hash <> lag(hash) OVER page AS changed,
-               (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER page)) / 864e8 AS days
-        FROM (SELECT site_id, url, fetched_at, max(content_hash) AS hash FROM checked_fetches
-              WHERE is_valid AND fetched_at IS NOT NULL GROUP BY ALL)
-        WINDOW page AS (PARTITION BY site_id, url ORDER BY fetched_at)),
-    best AS (
-        SELECT site_id, count(*) AS revisits, count(*) FILTER (changed) AS changes, period
-        FROM gaps, unnest([1, 2, 4, 8, 16, 32, 64, 128]) AS periods(period) WHERE days <= 365
-        GROUP BY site_id, period
-        QUALIFY 1 = row_number() OVER (PARTITION BY site_id ORDER BY
-            sum(if(changed, ln(1 - exp(-days / period)), -days / period)) DESC, period DESC))
-    SELECT site_id, host, revisit_days, coalesce(revisits, 0) AS revisits,
-           coalesce(changes, 0) AS changes, if(best.revisits >= 10, period, NULL) AS change_days,
-           CASE WHEN revisit_days > 2 * change_days THEN 'sooner'
-                WHEN 2 * revisit_days < change_days THEN 'later'
-                WHEN revisit_days + change_days IS NOT NULL THEN 'keep' END AS advice
-    FROM sites LEFT JOIN best USING (site_id)""")
-
 CONTENT_VERSIONS = statement(f"""
     WITH changes AS (
         SELECT *, content_hash IS DISTINCT FROM lag(content_hash) OVER (

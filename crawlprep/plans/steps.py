@@ -2,15 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlprep.functions import text, times, urls
+from crawlprep.jobs.curate import publish
 from crawlprep.operators import columns, enrich, validate
-from crawlprep.operators.screening import count_columns
-from crawlprep.schema import DERIVED_COLUMNS
+from crawlprep.operators.screening import count_columns, screen
+from crawlprep.schema import literal_frame, struct_of
 from crawlprep.sources.fetches import read_fetches, read_table, table_path
 from crawlprep.storage.dated import DatedTable, cluster_by_date
 from crawlprep.storage.workspace import Workspace
 
+_INVARIANTS_SCHEMA = struct_of(
+    rule_set=T.StringType(), passes=T.BooleanType(), violations=T.StringType()
+)
+
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetches")
@@ -205,11 +211,15 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a run would pass each of the two checks that come before its writes."""
-    return row_counts(spark, data_dir).select(
-        (F.col("null_doc_ids") == 0).alias("no_null_ids"),
-        (F.col("output_rows") <= F.col("input_rows")).alias("no_rows_added"),
-    )
+    """What the gate before the writes says of the standard rules, and of looser sets of them."""
+    standard = validate.standard_rules()
+    rule_sets = {"standard": standard, "any id": standard[1:], "any content": standard[:2]}
+    report = []
+    for name, rules in rule_sets.items():
+        with screen(_fetches(spark, data_dir), rules) as screening:
+            broken = screening.counts().violations()
+        report.append({"rule_set": name, "passes": not broken, "violations": "; ".join(broken)})
+    return literal_frame(spark, _INVARIANTS_SCHEMA, report)
 
 
 def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +230,13 @@ def sink_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected rows as tuned mode stores them: the standard and the derived columns."""
-    standard = project_input(spark, data_dir)
-    rejected = enrich.invalid_rows(standard).select(*standard.columns, *DERIVED_COLUMNS)
-    return Workspace(spark, "quarantine").save(rejected)
+    """The rejected rows as tuned mode stores them, in place of those of an earlier run."""
+    workspace = Workspace(spark, "quarantine")
+    output_path, quarantine_path = workspace.path("documents"), workspace.path("quarantine")
+    for fetches in (_fetches(spark, data_dir), project_input(spark, data_dir)):
+        publish(fetches, output_path, quarantine_path)
+    workspace.remove(output_path)
+    return spark.read.parquet(quarantine_path)
 
 
 def repartition_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

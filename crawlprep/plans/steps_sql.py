@@ -73,10 +73,6 @@ ROW_COUNTS = statement("""
            count(*) FILTER (is_valid AND doc_id IS NULL) AS null_doc_ids
     FROM checked_fetches""")
 
-INVARIANTS = f"""
-    SELECT null_doc_ids = 0 AS no_null_ids, output_rows <= input_rows AS no_rows_added
-    FROM ({ROW_COUNTS})"""
-
 NARROW_QUARANTINE = statement(f"""
     SELECT {STANDARD_COLUMNS}, {DERIVED_COLUMNS}
     FROM checked_fetches WHERE is_ok AND NOT is_valid""")

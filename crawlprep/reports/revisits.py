@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from crawlprep.functions.times import SECONDS_PER_DAY, micros_between
 from crawlprep.operators.enrich import valid_rows
 from crawlprep.operators.ordered import highest, scan_groups
+from crawlprep.storage.workspace import Workspace, leaves_only_its_result
 
-# The mean days between changes that a site can be found to have.
-CHANGE_PERIODS = (1, 2, 4, 8, 16, 32, 64, 128)
 FEWEST_REVISITS = 10
-# A longer gap between two fetches comes from a wrong clock and says nothing about the page.
-LONGEST_GAP_DAYS = 365
+# A longer gap between two fetches counts like any other, but may come from a wrong clock.
+SUSPECT_GAP_DAYS = 365
 
+_BANDS_PER_DOUBLING = 8
+_HALVINGS = 60
 
-def revisits(fetches: DataFrame) -> DataFrame:
+
+def revisits(fetches: DataFrame, workspace: Workspace) -> DataFrame:
     """Each time a site's page gave a document again: after how many ``days``, if ``changed``."""
     sightings = (
         valid_rows(fetches)
@@ -25,45 +27,87 @@ def revisits(fetches: DataFrame) -> DataFrame:
     previous = {"previous": highest(F.struct("fetched_at", "content_hash"))}
     days = micros_between("previous.fetched_at", "fetched_at") / (SECONDS_PER_DAY * 10**6)
     changed = F.col("content_hash") != F.col("previous.content_hash")
+    page = ["site_id", "url"]
     return (
-        scan_groups(sightings, ["site_id", "url"], ["fetched_at"], earlier=previous)
+        scan_groups(sightings, page, ["fetched_at"], earlier=previous, workspace=workspace)
         .select("site_id", days.alias("days"), changed.alias("changed"))
-        .where(F.col("days") <= LONGEST_GAP_DAYS)
+        .where(F.col("days").isNotNull())
     )
 
 
-def revisit_advice(fetches: DataFrame, sites: DataFrame) -> DataFrame:
+def _likeliest_period(bands: Column, changes: Column, quiet: Column, total: Column) -> Column:
+    """Solve ``sum(days / expm1(days / period)) = quiet`` over the changed gaps, by bisection.
+
+    Each summand lies between ``period - days / 2`` and ``period``, which brackets the solution.
+    """
+
+    def halve(bracket: Column, _: Column) -> Column:
+        middle = F.sqrt(bracket[0] * bracket[1])
+
+        def add(so_far: Column, band: Column) -> Column:
+            return so_far + band["days"] / F.expm1(band["days"] / band["gaps"] / middle)
+
+        is_long = F.aggregate(bands, F.lit(0.0), add) > quiet
+        return F.when(is_long, F.array(bracket[0], middle)).otherwise(F.array(middle, bracket[1]))
+
+    start = F.array(quiet / changes, (quiet + total / 2) / changes)
+    return F.aggregate(F.array_repeat(F.lit(0), _HALVINGS), start, halve)[0]
+
+
+@leaves_only_its_result
+def revisit_advice(fetches: DataFrame, sites: DataFrame, *, workspace: Workspace) -> DataFrame:
     """Per listed site, the likeliest days between changes, and whether to come sooner or later.
 
     A revisit shows only whether a page changed, not how often, so changes per elapsed day would
     underrate busy sites. Changes are taken as a Poisson process instead, as in Cho and
-    Garcia-Molina, "Estimating Frequency of Change" (2003), and the likelihood of every period
-    is summed in one aggregation. A schedule within a factor of two of the period is kept.
-    """
+    Garcia-Molina, "Estimating Frequency of Change" (2003). All revisits count; gaps of nearly
+    the same length are pooled. A schedule within a factor of two of the period is kept.
 
-    def log_likelihood(period: int) -> Column:
-        log_unchanged = -F.col("days") / period
-        log_changed = F.log(-F.expm1(log_unchanged))
-        return F.sum(F.when(F.col("changed"), log_changed).otherwise(log_unchanged))
-
-    fits = [
-        F.struct(log_likelihood(period).alias("fit"), F.lit(period).alias("period"))
-        for period in CHANGE_PERIODS
-    ]
-    observed = (
-        revisits(fetches)
-        .groupBy("site_id")
+    If no revisit saw a change, ``change_days`` is the time watched and ``bound`` says ``at least``;
+    such a site is never told ``sooner``. If all did, it is ``at most``, and never ``later``.
+    """
+    band = F.floor(F.log2("days") * _BANDS_PER_DOUBLING)
+    pooled = (
+        revisits(fetches, workspace)
+        .groupBy("site_id", "changed", band)
         .agg(
-            F.count("*").alias("revisits"),
-            F.count_if("changed").alias("changes"),
-            F.when(F.count("*") >= FEWEST_REVISITS, F.greatest(*fits).period).alias("change_days"),
+            F.count("*").alias("gaps"),
+            F.sum("days").alias("days"),
+            F.count_if(F.col("days") > SUSPECT_GAP_DAYS).alias("suspect"),
         )
     )
+    changed = F.col("changed")
+    observed = pooled.groupBy("site_id").agg(
+        F.sum("gaps").alias("revisits"),
+        F.sum(F.when(changed, F.col("gaps")).otherwise(0)).alias("changes"),
+        F.sum("suspect").alias("suspect_gaps"),
+        F.sum("days").alias("watched"),
+        F.sum(F.when(~changed, F.col("days"))).alias("quiet"),
+        F.collect_list(F.when(changed, F.struct("gaps", "days"))).alias("bands"),
+    )
+    seen, changes, watched = F.col("revisits"), F.col("changes"), F.col("watched")
+    # Without any unchanged gap the likeliest period is zero, so half an average one is assumed.
+    quiet = F.coalesce("quiet", watched / seen / 2)
+    period = F.when(changes == 0, watched).otherwise(
+        _likeliest_period(F.col("bands"), changes, quiet, watched)
+    )
+    bound = F.when(changes == 0, "at least").when(changes == seen, "at most")
+    fitted = observed.withColumns(
+        {
+            "change_days": F.when(seen >= FEWEST_REVISITS, period),
+            "bound": F.when(seen >= FEWEST_REVISITS, bound),
+        }
+    )
     ratio = F.col("revisit_days") / F.col("change_days")
-    advice = F.when(ratio > 2, "sooner").when(ratio < 0.5, "later").when(ratio.isNotNull(), "keep")
+    advice = (
+        F.when((ratio > 2) & (changes > 0), "sooner")
+        .when((ratio < 0.5) & (changes < seen), "later")
+        .when(ratio.isNotNull(), "keep")
+    )
+    counts = ["revisits", "changes", "suspect_gaps"]
     return (
-        sites.join(observed, "site_id", "left")
-        .fillna(0, ["revisits", "changes"])
-        .select("site_id", "host", "revisit_days", "revisits", "changes", "change_days")
+        sites.join(fitted, "site_id", "left")
+        .fillna(0, counts)
+        .select("site_id", "host", "revisit_days", *counts, "change_days", "bound")
         .withColumn("advice", advice)
     )

@@ -194,3 +194,29 @@ def test_clustering_gives_each_small_date_one_file(spark, data_dir, crawl):
     _, dates = crawl
     wanted = {(day, documents, 1): 1 for day, documents in dates.items()}
     assert bag(steps.repartition_by_date(spark, data_dir)) == wanted
+
+
+def test_a_folder_is_measured_as_it_is(spark, tmp_path):
+    root = tmp_path / "a table %"
+    (root / "fetch_date=2025-03-03").mkdir(parents=True)
+    sizes = {
+        "fetch_date=2025-03-01/part-0.parquet": 10,
+        "fetch_date=2025-03-01/.part-0.parquet.crc": 12,
+        "fetch_date=2025-03-02/part-0.parquet": 0,
+        "_temporary/0/part-1.parquet": 100,
+        "_SUCCESS": 0,
+    }
+    for name, size in sizes.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(bytes(size))
+    assert tuples(folder_layout(spark, str(root))) == [(3, 3, 110)]
+    assert tuples(folder_layout(spark, str(root / "fetch_date=2025-03-03"))) == [(0, 0, 0)]
+
+
+def test_the_gate_refuses_only_the_rule_set_that_lets_null_ids_pass(spark, workspace):
+    workspace.save(fetches(spark, fetch(), fetch(None), fetch(raw_html=None)), "fetches.parquet")
+    assert set(tuples(steps.check_invariants(spark, workspace.root))) == {
+        ("standard", True, ""),
+        ("any id", False, "1 documents have a null doc_id"),
+        ("any content", True, ""),
+    }

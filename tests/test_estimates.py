@@ -102,12 +102,36 @@ def test_change_periods_are_recovered_from_irregular_revisits(spark):
         frame(spark, crawl, f"{FETCH_SCHEMA.toDDL()}, site_id bigint"),
         frame(spark, sites, "site_id bigint, host string, revisit_days int"),
     )
-    assert set(tuples(advice.select("site_id", "revisits", "change_days", "advice"))) == {
-        (2, 540, 2, "sooner"),
-        (8, 540, 8, "keep"),
-        (64, 540, 64, "later"),
+    assert sorted(tuples(advice.select("site_id", "revisits", "change_days", "advice"))) == [
+        (2, 540, pytest.approx(2, rel=0.15), "sooner"),
+        (8, 540, pytest.approx(8, rel=0.15), "keep"),
         (9, 0, None, None),
-    }
+        (64, 540, pytest.approx(64, rel=0.3), "later"),
+    ]
+
+
+def test_long_gaps_count_and_one_sided_evidence_gives_bounds(spark):
+    """Made-up sites of 20 pages fetched twice: days apart, pages changed, scheduled days."""
+    cases = (425, 20, 3_000), (1, 0, 300), (1_000, 10, 300), (30, 0, 7), (90, 20, 1)
+    sites = dict(enumerate(cases, 1))
+    crawl, start = [], datetime(2020, 1, 1)
+    for site, (gap, changed, _) in sites.items():
+        for page in range(20):
+            text = "new" if page < changed else "old"
+            crawl.append(fetch(str(page), start.isoformat(), "old", site_id=site))
+            crawl.append(fetch(str(page), (start + timedelta(gap)).isoformat(), text, site_id=site))
+    listed = [(site, "host", schedule) for site, (_, _, schedule) in sites.items()]
+    advice = revisits.revisit_advice(
+        frame(spark, crawl, f"{FETCH_SCHEMA.toDDL()}, site_id bigint"),
+        frame(spark, listed, "site_id bigint, host string, revisit_days int"),
+    )
+    assert sorted(tuples(advice.drop("host", "revisit_days"))) == [
+        (1, 20, 20, 20, pytest.approx(425 / math.log(41)), "at most", "sooner"),
+        (2, 20, 0, 0, 20, "at least", "keep"),
+        (3, 20, 10, 20, pytest.approx(1_000 / math.log(2)), None, "later"),
+        (4, 20, 0, 0, 600, "at least", "later"),
+        (5, 20, 20, 0, pytest.approx(90 / math.log(41)), "at most", "keep"),
+    ]
 
 
 def test_review_sample(spark, folder, rows):

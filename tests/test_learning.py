@@ -109,6 +109,19 @@ def test_fetch_risk_ranks_later_fetches(spark, larger_data_dir):
     assert area_under_roc(rows) > 0.7
 
 
+def test_fetch_risk_is_fitted_until_its_loss_settles(spark, data_dir):
+    crawl = read_table(spark, data_dir, "fetches").selectExpr(
+        "url", "site_id", "NOT http_status <=> 200 AS wasted"
+    )
+    loose, tight = (
+        fetch_risk.FetchRiskModel.fit(crawl, weights=2**12, tolerance=tolerance).regression
+        for tolerance in (1e-2, 1e-7)
+    )
+    losses = tight.summary.objectiveHistory
+    assert loose.summary.totalIterations < tight.summary.totalIterations > 12
+    assert losses[-2] - losses[-1] < 1e-6 and tight.numFeatures == 2**12
+
+
 def test_fetch_risk_ignores_the_outcome_of_scored_rows(spark, awkward_dir):
     crawl, cutoff = read_table(spark, awkward_dir, "fetches"), reports.RISK_TRAINING_END
     is_later = F.col("fetch_timestamp").rlike("^2025-03-2[6-9]")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from crawlprep import DatedTable, Rule, documents, publish, standard_rules
 from crawlprep.jobs import loads, maintenance
 from crawlprep.jobs.latest import latest_documents, merge_crawl
-from crawlprep.jobs.replay import replay_quarantine
+from crawlprep.jobs.replay import replay_quarantine, replayed_rows, unambiguous_ids
 from crawlprep.plans import curation_sql
-from crawlprep.plans.maintenance import compact_partitions
+from crawlprep.plans.maintenance import audit_published_table, compact_partitions
 from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import date_layout
 from crawlprep.storage.journal import Journal
@@ -21,6 +21,8 @@ from tests.helpers import (
     data_files,
     fetch,
     fetches,
+    frame,
+    plan_of,
     records,
     sql_over,
     stop_once,
@@ -120,7 +122,7 @@ def test_compaction_keeps_the_rows_and_meets_its_target(table, scattered, file_b
     for row in records(date_layout(table)):
         former = before.pop(row["fetch_date"])
         target = min(former["data_files"], math.ceil(former["size_bytes"] / file_bytes))
-        assert 1 <= row["data_files"] <= target < 6
+        assert row["data_files"] == target < 6
     assert not before
     assert untouched(stored, table) == {"2025-03-09"}
 
@@ -150,6 +152,22 @@ def test_a_rewrite_never_drops_columns_that_it_was_not_told_of(spark, table):
     assert (bag(wider.read(), "owner"), len(data_files(table.path))) == ({"x": 4}, 1)
 
 
+@pytest.mark.parametrize("day", [1, 2])
+def test_a_column_in_one_file_of_any_date_stops_a_rewrite(spark, table, day):
+    plain = documents(fetches(spark, fetch("a", march(1)), fetch("b", march(2))))
+    licensed = documents(fetches(spark, fetch("c", march(day)))).withColumn("licence", F.lit("x"))
+    for load_id in ("a", "b"):
+        table.append(plain, load_id)
+    DatedTable(spark, table.path, licensed.schema).append(licensed, "z")
+    before = data_files(table.path)
+    checks = fetches(spark, fetch("a", march(9), status=404), fetch("b", march(9), status=404))
+    with pytest.raises(ValueError, match="licence"):
+        maintenance.compact(table)
+    with pytest.raises(ValueError, match="licence"):
+        maintenance.remove_gone_pages(table, checks)
+    assert data_files(table.path) == before
+
+
 def test_compaction_of_the_main_crawl(spark, data_dir):
     sizes = f"""SELECT fetch_date, count(*), sum(content_length)::BIGINT
                 FROM ({curation_sql.PUBLISHED_DOCUMENTS}) GROUP BY 1"""
@@ -215,6 +233,46 @@ def test_latest_versions_do_not_depend_on_order_or_repeats(spark, tmp_path):
         }
 
 
+def test_a_merge_writes_only_what_it_changes(spark, tmp_path):
+    table = latest_documents(spark, str(tmp_path))
+    crawl = fetches(spark, *(fetch(f"d{n}", march(2), f"text {n}") for n in range(500)))
+    merge_crawl(table, crawl)
+    base = data_files(tmp_path)
+    merge_crawl(table, crawl)
+    assert data_files(tmp_path) == base
+    merge_crawl(table, fetches(spark, fetch("d1", march(1), "old"), fetch("d2", march(3), "new")))
+    assert base.items() <= data_files(tmp_path).items()
+    assert table.read_unmerged().count() == 501
+    current = table.read()
+    assert bag(current.where("doc_id IN ('d1', 'd2')"), "text") == {"text 1": 1, "new": 1}
+    assert current.count() == 500
+    assert "Partial" in plan_of(current).split("WindowGroupLimit", 2)[2].splitlines()[0]
+
+
+def test_a_table_is_sound_after_loads_backfill_replay_and_compaction(spark, data_dir):
+    audit = records(audit_published_table(spark, data_dir))
+    assert all(row["is_sound"] for row in audit)
+    assert date(2025, 3, 30) in {row["fetch_date"] for row in audit}
+
+
+def test_replayed_rows_are_no_evidence_even_after_a_compaction(spark, table, quarantine):
+    hidden = fetch("hidden", url="u", raw_html="<br>", raw_text="repaired text")
+    publish(fetches(spark, fetch("other"), hidden, fetch(None, url="u")), table.path, quarantine)
+    replay_quarantine(table, quarantine)
+    maintenance.compact(table)
+    assert len(data_files(table.folder("2025-03-01"))) == 1
+    replay_quarantine(table, quarantine)
+    assert bag(table.read(), "doc_id") == {"other": 1, "hidden": 1}
+
+
+def test_replay_restricts_the_urls_before_it_aggregates(spark, table, as_if_large):
+    table.replace_all(documents(fetches(spark, fetch("a", url="u1"), fetch("b", url="u2"))))
+    ids = unambiguous_ids(table.read(), replayed_rows(table), frame(spark, [("u1",)], "url string"))
+    plan = plan_of(ids)
+    assert plan.index("partial_sum") < plan.index("LeftSemi")
+    assert tuples(ids) == [("u1", "a")]
+
+
 def test_replay_keeps_to_the_rules_of_the_table(spark, table, quarantine):
     rules = [*standard_rules(), Rule("too_short", F.col("content_length") < 9)]
     rows = [fetch(text, raw_html="<br>", raw_text=text) for text in ("short", "long enough")]

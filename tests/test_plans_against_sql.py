@@ -61,7 +61,6 @@ EXPECTED = {
     steps.filter_invalid: steps_sql.INVALID_FETCHES,
     steps.project_output: curation_sql.PUBLISHED_DOCUMENTS,
     steps.row_counts: steps_sql.ROW_COUNTS,
-    steps.check_invariants: steps_sql.INVARIANTS,
     steps.sink_partitioned: curation_sql.PUBLISHED_DOCUMENTS,
     steps.sink_quarantine: steps_sql.NARROW_QUARANTINE,
     maintenance.load_deliveries: maintenance_sql.DOCUMENTS_PER_DELIVERY,
@@ -71,7 +70,6 @@ EXPECTED = {
     maintenance.replay_quarantine: maintenance_sql.REPAIRED_ROWS,
     maintenance.expire_old_dates: maintenance_sql.DATES_AFTER_RETENTION,
     maintenance.read_date_range: maintenance_sql.SERVED_WEEK,
-    maintenance.audit_published_table: maintenance_sql.CLEAN_AUDIT,
     reports.check_input_columns: reports_sql.INPUT_VERDICTS,
     reports.input_column_profile: reports_sql.COLUMN_PROFILE,
     reports.jsonl_field_drift: reports_sql.JSONL_FIELD_TYPES,
@@ -88,7 +86,6 @@ EXPECTED = {
     reports.top_domains_per_day: reports_sql.TOP_DOMAINS,
     reports.domain_outages: reports_sql.DOMAIN_OUTAGES,
     reports.site_freshness: reports_sql.SITE_FRESHNESS,
-    reports.revisit_advice: reports_sql.REVISIT_ADVICE,
     reports.content_version_history: reports_sql.CONTENT_VERSIONS,
     reports.crawl_diff: reports_sql.CRAWL_DIFFERENCES,
     reports.failed_fetch_recovery: reports_sql.FAILURE_RECOVERIES,

@@ -7,6 +7,7 @@ the conversation and the call's id, and move directly behind the calling message
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ _CALL = ["conv_id", "call_id"]
 
 
 def _in_dependency_order(calls: Column) -> Column:
-    """Kahn's algorithm by levels: ``placed`` calls in order, and ``waiting`` ones behind a cycle."""
+    """Kahn's algorithm by levels: ``placed`` calls in order, ``waiting`` ones behind a cycle."""
 
     def advance(state: Column, _: Column) -> Column:
         def is_ready(call: Column) -> Column:
@@ -87,7 +88,8 @@ def _message_json() -> Column:
 def _errors(**conditions: Column) -> Column:
     """``code:call_id`` for each condition that holds."""
     found = [
-        F.when(holds, F.concat_ws(":", F.lit(code), "call_id")) for code, holds in conditions.items()
+        F.when(holds, F.concat_ws(":", F.lit(code), "call_id"))
+        for code, holds in conditions.items()
     ]
     return F.array_compact(F.array(*found)).alias("errors")
 
@@ -114,7 +116,7 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataF
             missing_id=F.col("call_id").isNull(),
             unknown_tool=name.isNull() | ~name.isin(list(tools)),
             malformed_arguments=arguments.isNull(),
-            invalid_arguments=arguments.isNotNull() & reduce(Column.__or__, rejections, F.lit(False)),
+            invalid_arguments=arguments.isNotNull() & reduce(or_, rejections, F.lit(False)),
             dependency_cycle=F.col("rank") >= F.col("placed"),
         ),
     )

@@ -66,8 +66,8 @@ def _conditions(value: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
                 yield from (not_object | F.map_contains_key(fields, name) for name in rule)
             case "properties":
                 for name, part in rule.items():
-                    absent = ~F.map_contains_key(fields, name)
-                    yield not_object | absent | conforms(F.try_element_at(fields, F.lit(name)), part)
+                    field = F.try_element_at(fields, F.lit(name))
+                    yield not_object | ~F.map_contains_key(fields, name) | conforms(field, part)
             case "additionalProperties":
                 named = list(schema.get("properties", ()))
                 others = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(named)))

@@ -51,7 +51,8 @@ def formatted(spark, rows, **settings):
 
 def test_calls_and_results_come_in_dependency_order_as_canonical_json(spark):
     first = call("a", arguments='{ "days":2.0,\n"city":"\\u00c5s" }')
-    rows = [says(1, 0, 'Say "hi"\n', " User"), asks(1, 1, call("c", "b", "a"), call("b", "a"), first)]
+    question = says(1, 0, 'Say "hi"\n', " User")
+    rows = [question, asks(1, 1, call("c", "b", "a"), call("b", "a"), first)]
     rows += [answers(1, 2, "c"), says(1, 3, "Well?"), answers(1, 4, "a"), answers(1, 5, "b")]
     (record,) = formatted(spark, rows + rows)
     oslo = {"name": "lookup", "arguments": {"city": "Oslo"}}
@@ -82,7 +83,10 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
         (answered(0, call("a", name="other")), ["unknown_tool:a"]),
         (answered(1, call("a", arguments='{"city": "x"} }')), ["malformed_arguments:a"]),
         (answered(2, call("a", arguments="{}")), ["invalid_arguments:a"]),
-        (answered(3, call("a", "b"), call("b", "a"), call("c")), ["dependency_cycle:a", "dependency_cycle:b"]),
+        (
+            answered(3, call("a", "b"), call("b", "a"), call("c")),
+            ["dependency_cycle:a", "dependency_cycle:b"],
+        ),
         (answered(4, call("a", "z")), ["unknown_dependency:z"]),
         ([*answered(5, call("a")), asks(5, 3, call("b", "a"))], ["missing_result:b"]),
         ([*answered(6, call("a")), answers(6, 3, "a")], ["duplicate_result:a"]),
@@ -119,7 +123,7 @@ def test_schemas_are_checked_to_any_depth(spark):
     good = ['{"city":"x"}', '{"city":"x","days":null}', '{"city":"x","days":7.0,"units":[]}']
     good += ['{"city":"x","units":["C",1,{"a":2,"b":1}]}']
     bad = ["[]", '"x"', "null", '{"city":1}', '{"city":""}', '{"city":"123456789"}', '{"City":"x"}']
-    bad += [f'{{"city":"x",{more}}}' for more in ('"days":0', '"days":8', '"days":1.5', '"days":"2"')]
+    bad += [f'{{"city":"x","days":{days}}}' for days in ("0", "8", "1.5", '"2"')]
     bad += [f'{{"city":"x",{more}}}' for more in ('"units":["1"]', '"units":"C"', '"other":1')]
     texts = frame(spark, [(text,) for text in good + bad], "text string")
     accepted = texts.where(conforms(parse_strictly(F.col("text")), LOOKUP))

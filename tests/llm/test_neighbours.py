@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ def test_recall_against_brute_force_with_exact_distances(spark):
     index, queries = build_index(table, shard_values=50_000), table.where("vec_id % 100 = 0")
     assert index.count() == 3
     found = sorted(tuples(search(index, queries, block_values=500)))
-    assert [row[:2] for row in found] == [(q, r) for q in range(0, 6_000, 100) for r in range(1, 11)]
+    assert [row[:2] for row in found] == list(product(range(0, 6_000, 100), range(1, 11)))
     hits = 0
     for query, _, other, score in found:
         distances = np.linalg.norm(points - points[query], axis=1)

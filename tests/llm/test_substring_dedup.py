@@ -68,7 +68,9 @@ def test_removal_matches_brute_force_on_awkward_rows(spark):
     assert set(bag(result, "note")) == {"extra"}
 
 
-@pytest.mark.parametrize("length, spread", [(50, Spread(4, 20)), (50, Spread(1, 1)), (17, Spread())])
+@pytest.mark.parametrize(
+    "length, spread", [(50, Spread(4, 20)), (50, Spread(1, 1)), (17, Spread())]
+)
 def test_the_division_of_work_changes_nothing(spark, length, spread):
     rows = overlapping_texts()
     result = remove_repeats(documents(spark, rows), length, block_bytes=9_000, spread=spread)

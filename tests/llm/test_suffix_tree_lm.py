@@ -13,8 +13,8 @@ START, END = " start", " end"
 
 def patterned(seed: int) -> str:
     """Made-up text in which the word after ``b`` depends on the word before it."""
-    phrases = random.Random(seed).choices(["a b c", "d b e", "F", "g h i j", prose(seed, 1, 40)], k=9)
-    return " ".join(phrases)
+    phrases = ["a b c", "d b e", "F", "g h i j", prose(seed, 1, 40)]
+    return " ".join(random.Random(seed).choices(phrases, k=9))
 
 
 class PlainModel:
@@ -34,7 +34,8 @@ class PlainModel:
         successors = {}
         for gram, count in grams.items():
             if len(gram) > 1 and count >= least:
-                successors.setdefault(gram[:-1], {})[gram[-1]] = (count - discount) / grams[gram[:-1]]
+                share = (count - discount) / grams[gram[:-1]]
+                successors.setdefault(gram[:-1], {})[gram[-1]] = share
         for context, own in sorted(successors.items(), key=lambda item: len(item[0])):
             inherited = {token: self.chance(context[1:], token) for token in own}
             rest = 1 - sum(own.values())

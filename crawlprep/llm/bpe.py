@@ -8,7 +8,7 @@ is that of merging each word on its own, lowest rank first and leftmost among eq
 
 import base64
 import heapq
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import chain
 
@@ -26,7 +26,7 @@ from crawlprep.llm.batches import binary_column, binary_parts, chunks, text_byte
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # So much text shares one replay. It is split and expanded in smaller chunks.
-REPLAY_BYTES = 16 * 2**20
+REPLAY_BYTES = 8 * 2**20
 _SPLIT_BYTES = 2**20
 
 _ID = np.dtype("<u4")
@@ -198,26 +198,31 @@ def decode_ids(vocabulary: Vocabulary, packed: pa.Array) -> pa.Array:
     return _concatenated(vocabulary.tokens, ids, offsets // _ID.itemsize)
 
 
-def _with_vocabulary(
-    rows: DataFrame, vocabulary: Vocabulary, function: Callable[[Vocabulary, pa.Array], pa.Array]
-) -> Callable[[], Callable]:
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    return lambda: lambda values: [function(shared.value, values)]
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, and_decode: bool = False) -> DataFrame:
     """Add ``token_ids``, packed as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     Each match of the split pattern is encoded on its own, and no token is special. Null and
     empty texts give no ids. Bytes that are not UTF-8 are read as U+FFFD. A row's ids depend on
-    its text alone, and nothing is shuffled.
+    its text alone, and nothing is shuffled. ``and_decode`` adds what :func:`decode` would, in
+    the same Python process.
     """
-    start = _with_vocabulary(docs, vocabulary, encode_texts)
-    encoded = with_computed(docs, [text_bytes()], start, "token_ids binary", REPLAY_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def columns(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_texts(shared.value, texts)
+        return [ids, decode_ids(shared.value, ids)] if and_decode else [ids]
+
+    schema = "token_ids binary, decoded binary" if and_decode else "token_ids binary"
+    encoded = with_computed(docs, [text_bytes()], lambda: columns, schema, REPLAY_BYTES)
     return encoded.withColumn("n_tokens", (F.length("token_ids") / _ID.itemsize).cast("long"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. Null gives none; an unknown id is an error."""
-    start = _with_vocabulary(rows, vocabulary, decode_ids)
-    return with_computed(rows, [F.coalesce("token_ids", F.lit(b""))], start, "decoded binary")
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def columns(ids: pa.Array) -> list[pa.Array]:
+        return [decode_ids(shared.value, ids)]
+
+    ids = F.coalesce("token_ids", F.lit(b""))
+    return with_computed(rows, [ids], lambda: columns, "decoded binary")

@@ -94,9 +94,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents, decode the ids again, and give the digests of both."""
-    vocabulary = standard_vocabulary(spark)
-    encoded = bpe.encode(_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = _documents(spark, data_dir)
+    return bpe.encode(docs, standard_vocabulary(spark), and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

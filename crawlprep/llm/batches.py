@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crawlprep.llm.columns import unused_names
 from crawlprep.storage import files
 from crawlprep.storage.workspace import Workspace
 
@@ -43,11 +44,6 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(system.makeQualified(location).toString())
 
 
-def text_bytes(column: str = "text") -> Column:
-    """A text as UTF-8 bytes; null gives none."""
-    return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
-
-
 def flat(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
@@ -121,6 +117,7 @@ def with_computed(
                 arrays = [pa.array(value, field.type) for value, field in zip(values, fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    computed = rows.withColumn("_computed", F.arrow_udf(compute, result)(packed))
-    added = {name: F.col("_computed")[name] for name in result.names}
-    return computed.withColumns(added).drop("_computed")
+    (computed,) = unused_names(rows, "computed")
+    added = {name: F.col(computed)[name] for name in result.names}
+    rows = rows.withColumn(computed, F.arrow_udf(compute, result)(packed))
+    return rows.withColumns(added).drop(computed)

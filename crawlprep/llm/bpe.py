@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlprep.llm.arrays import offsets_of, owners, run_starts
-from crawlprep.llm.batches import binary_column, binary_parts, chunks, text_bytes, with_computed
+from crawlprep.llm.batches import binary_column, binary_parts, chunks, with_computed
+from crawlprep.llm.columns import text_bytes
 
 # The split pattern that the public 50k rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

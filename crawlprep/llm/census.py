@@ -14,11 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlprep.llm.arrays import mix, owners, run_starts
-from crawlprep.llm.batches import CHUNK_BYTES, map_groups, text_bytes
+from crawlprep.llm.batches import CHUNK_BYTES, map_groups
+from crawlprep.llm.columns import row_digest, text_bytes
 from crawlprep.llm.packing import element_counts, gather, parts_for, positions_in, scatter
 from crawlprep.storage.workspace import Workspace
 
@@ -140,8 +141,3 @@ class Census:
 
         paired = self._rows.groupBy("block").cogroup(self._answers.groupBy("to"))
         return paired.applyInArrow(apply, schema)
-
-
-def row_digest() -> Column:
-    """A 64-bit hash of ``doc_id`` and ``text``, which tells apart rows that share an id."""
-    return F.xxhash64(F.col("doc_id").cast("long"), text_bytes())

@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlprep.llm.columns import row_digest, unused_names
 from crawlprep.operators.joins import lookup_join
 from crawlprep.storage.workspace import Workspace
 
@@ -62,10 +63,10 @@ def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     probes = F.array(*[_shingle(F.col("words"), F.col("position"), size) for size in sizes])
     positions = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))
     probed = (
-        docs.select("_document", words_of(F.col("text")).alias("words"))
-        .select("_document", "words", F.explode(positions).alias("position"))
+        docs.select(row_digest().alias("digest"), words_of(F.col("text")).alias("words"))
+        .select("digest", "words", F.explode(positions).alias("position"))
         .select(
-            "_document",
+            "digest",
             F.size("words").alias("n_words"),
             "position",
             (F.explode(probes) if len(sizes) > 1 else probes[0]).alias("shingle"),
@@ -93,10 +94,10 @@ def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
     candidate = F.struct(start.alias("start"), "length", "window", "item_id")
     return (
         lookup_join(occurrences, prefixes, "shingle")
-        .groupBy("_document")
+        .groupBy("digest")
         .agg(
-            F.max("n_words").alias("_n_words"),
-            F.collect_set(F.when(fits, candidate)).alias("_candidates"),
+            F.max("n_words").alias("n_words"),
+            F.collect_set(F.when(fits, candidate)).alias("candidates"),
         )
     )
 
@@ -120,38 +121,38 @@ def find_contamination(
     Null and empty texts have no words, in documents and items alike. An item with a null id hits
     words but is not listed. Every row of ``docs`` is judged by its own text, whatever its id.
     """
-    docs = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
     spark = docs.sparkSession
     with Workspace(spark, "decontamination") as scratch:
         shingles = scratch.save(_window_shingles(benchmark, window_words, shingle_words))
         occurrences = scratch.save(_occurrences(docs, shingles))
         prefixes = scratch.save(_prefixes(shingles, occurrences))
-        candidates = Workspace(spark, "candidates").save(_candidates(occurrences, prefixes))
+        found = Workspace(spark, "candidates").save(_candidates(occurrences, prefixes))
+
+    helpers = unused_names(docs, "digest", "length", "candidates", "words", "hits")
+    digest, length, candidates, words, hits = helpers
 
     def is_there(candidate: Column) -> Column:
-        there = F.slice("_words", candidate["start"] + 1, candidate["length"])
+        there = F.slice(words, candidate["start"] + 1, candidate["length"])
         return F.array_join(there, " ") == candidate["window"]
 
     def covered(span: Column) -> Column:
         return F.sequence(span["start"], span["start"] + span["length"] - 1)
 
-    spans = F.transform("_hits", lambda hit: hit.dropFields("window", "item_id"))
-    n_hit = F.col("n_hit")
+    spans = F.transform(hits, lambda hit: hit.dropFields("window", "item_id"))
+    hit_words = F.array_distinct(F.flatten(F.transform("hit_spans", covered)))
+    items = F.array_distinct(F.array_compact(F.col(hits)["item_id"]))
+    is_enough = 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words")
     return (
-        docs.join(candidates, "_document")
-        .withColumn("_words", F.when(F.size("_candidates") > 0, words_of(F.col("text"))))
-        .withColumn("_hits", F.filter("_candidates", is_there))
+        docs.withColumn(digest, row_digest())
+        .join(found.toDF(digest, length, candidates), digest)
+        .withColumn(words, F.when(F.size(candidates) > 0, words_of(F.col("text"))))
+        .withColumn(hits, F.filter(candidates, is_there))
         .withColumn("hit_spans", F.array_sort(F.array_distinct(spans)))
-        .withColumn("n_words", F.col("_n_words").cast("long"))
-        .withColumn(
-            "n_hit",
-            F.size(F.array_distinct(F.flatten(F.transform("hit_spans", covered)))).cast("long"),
-        )
-        .withColumn("items", F.array_sort(F.array_distinct(F.array_compact("_hits.item_id"))))
-        .withColumn(
-            "contaminated", (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
-        )
-        .drop("_document", "_n_words", "_candidates", "_words", "_hits")
+        .withColumn("n_words", F.col(length).cast("long"))
+        .withColumn("n_hit", F.size(hit_words).cast("long"))
+        .withColumn("items", F.array_sort(items))
+        .withColumn("contaminated", (F.col("n_hit") > 0) & is_enough)
+        .drop(*helpers)
     )
 
 

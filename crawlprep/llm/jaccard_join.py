@@ -23,7 +23,8 @@ from crawlprep.functions import named
 from crawlprep.llm import voronoi
 from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, run_starts, value_counts
 from crawlprep.llm.batches import CHUNK_BYTES, binary_parts, map_groups
-from crawlprep.llm.census import Census, Holdings, SharedKeys, row_digest
+from crawlprep.llm.census import Census, Holdings, SharedKeys
+from crawlprep.llm.columns import row_digest, unused_names
 from crawlprep.llm.words import split_words
 from crawlprep.operators.graphs import connected_components
 from crawlprep.operators.joins import lookup_join
@@ -289,5 +290,6 @@ def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     groups = near_duplicate_groups(docs, **settings)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     kept = docs.join(later, "doc_id", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id", row_digest()).orderBy("doc_id"))
-    return kept.withColumn("_copy", copy).where("_copy = 1").select(*map(named, docs.columns))
+    (copy,) = unused_names(docs, "copy")
+    number = F.row_number().over(Window.partitionBy("doc_id", row_digest()).orderBy("doc_id"))
+    return kept.withColumn(copy, number).where(F.col(copy) == 1).select(*map(named, docs.columns))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlprep.llm.arrays import offsets_of, owners, run_starts
-from crawlprep.llm.batches import flat, map_batches, text_bytes, with_computed
+from crawlprep.llm.batches import flat, map_batches, with_computed
+from crawlprep.llm.columns import text_bytes
 from crawlprep.llm.labels import MAX_EXAMPLES
 from crawlprep.llm.toxicity import Lexicon, Matcher, folded_texts
 from crawlprep.storage.workspace import Workspace

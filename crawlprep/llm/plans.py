@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlprep.llm import bpe, lexicon_fit, neighbours, quality, sharding, toxicity
-from crawlprep.llm.batches import text_bytes
+from crawlprep.llm.columns import text_bytes
 from crawlprep.llm.decontamination import find_contamination
 from crawlprep.llm.jaccard_join import near_duplicate_groups
 from crawlprep.llm.labels import in_fold, labelled_examples

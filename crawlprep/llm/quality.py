@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.llm.batches import binary_column, binary_parts, text_bytes, with_computed
+from crawlprep.llm.batches import binary_column, binary_parts, with_computed
+from crawlprep.llm.columns import text_bytes
 from crawlprep.llm.labels import MAX_EXAMPLES
 from crawlprep.llm.text_features import FEATURES, measure
 

@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlprep.llm.columns import unused_names
+
 LEVELS = ("region", "rack", "shard")
 
 
@@ -86,18 +88,18 @@ def place(
     Only the key and the tree decide. Rows with equal keys go together, as do those with none.
     A row draws only among the children of the node it has reached.
     """
-    key_text = F.col("_shard_key")
-    rows = rows.withColumn("_shard_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
+    (key_text,) = unused_names(rows, "key")
+    rows = rows.withColumn(key_text, F.coalesce(F.col(key).cast("string"), F.lit("")))
     for level, name in enumerate(names):
         choice = None
         for parent, weights in tree.children(level).items():
             reached = F.lit(True)
             for above, node in zip(names, parent):
                 reached &= F.col(above) == node
-            winner = _winner(key_text, parent, weights.items())
+            winner = _winner(F.col(key_text), parent, weights.items())
             choice = F.when(reached, winner) if choice is None else choice.when(reached, winner)
         rows = rows.withColumn(name, choice)
-    return rows.drop("_shard_key")
+    return rows.drop(key_text)
 
 
 def with_slots(
@@ -109,20 +111,17 @@ def with_slots(
     partitioning. Rows that agree in them get consecutive slots. Each shard is numbered in
     ``slices`` parts at once; the broadcast has one row for each part.
     """
+    part, first, number = unused_names(placed, "slice", "first", "number")
     order = F.xxhash64(*identity)
-    sliced = placed.withColumn("_slice", F.pmod(order, F.lit(slices)))
-    earlier = Window.partitionBy("shard").orderBy("_slice")
-    firsts = (
-        sliced.groupBy("shard", "_slice")
-        .count()
-        .select("shard", "_slice", (F.sum("count").over(earlier) - F.col("count")).alias("_first"))
-    )
-    within = Window.partitionBy("shard", "_slice").orderBy(order, *identity)
-    numbered = sliced.withColumn("_number", F.row_number().over(within))
+    sliced = placed.withColumn(part, F.pmod(order, F.lit(slices)))
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy(part)) - F.col("count")
+    firsts = sliced.groupBy("shard", part).count().select("shard", part, before.alias(first))
+    within = Window.partitionBy("shard", part).orderBy(order, *identity)
     return (
-        numbered.join(F.broadcast(firsts), ["shard", "_slice"])
-        .withColumn("slot", F.col("_first") + F.col("_number") - 1)
-        .drop("_slice", "_first", "_number")
+        sliced.withColumn(number, F.row_number().over(within))
+        .join(F.broadcast(firsts), ["shard", part])
+        .withColumn("slot", F.col(first) + F.col(number) - 1)
+        .drop(part, first, number)
     )
 
 

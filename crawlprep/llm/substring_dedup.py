@@ -28,10 +28,10 @@ from crawlprep.llm.batches import (
     binary_column,
     binary_parts,
     map_groups,
-    text_bytes,
     with_computed,
 )
-from crawlprep.llm.census import Census, Holdings, SharedKeys, row_digest
+from crawlprep.llm.census import Census, Holdings, SharedKeys
+from crawlprep.llm.columns import row_digest, text_bytes, unused_names
 from crawlprep.llm.packing import gather, scatter
 from crawlprep.llm.suffix_sort import adjacent_common_prefixes, sort_suffixes
 from crawlprep.storage.workspace import Workspace
@@ -220,7 +220,7 @@ def _spans_by_row(block: pa.Table) -> pa.Table:
         [spans["start"].copy(), spans["end"].copy()], ["start", "end"]
     )
     lists = pa.ListArray.from_arrays(np.append(firsts, len(spans)).astype(np.int32), bounds)
-    return pa.table({"_digest": spans["digest"][firsts], "_found": lists})
+    return pa.table({"digest": spans["digest"][firsts], "spans": lists})
 
 
 def with_repeated_spans(
@@ -250,14 +250,14 @@ def with_repeated_spans(
         pieces = census.map_blocks(cut, "to int, pieces binary, content binary")
         spans = map_groups(pieces, "to", compare, "to int, pieces binary")
         kind = "array<struct<start: int, end: int>>"
-        by_row = map_groups(spans, "to", _spans_by_row, f"_digest long, _found {kind}")
+        by_row = map_groups(spans, "to", _spans_by_row, f"digest long, spans {kind}")
         found = Workspace(spark, "repeated-spans").save(by_row)
+    digest, listed = unused_names(docs, "digest", "found")
     return (
-        docs.drop("_found")
-        .withColumn("_digest", row_digest())
-        .join(found, "_digest", "left")
-        .withColumn(into, F.coalesce("_found", F.array().cast(kind)))
-        .drop("_digest", "_found")
+        docs.withColumn(digest, row_digest())
+        .join(found.toDF(digest, listed), digest, "left")
+        .withColumn(into, F.coalesce(listed, F.array().cast(kind)))
+        .drop(digest, listed)
     )
 
 
@@ -289,7 +289,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, **division) -> DataFra
         parts = _kept_parts(texts, spans)
         return [["".join(part.decode(errors="ignore") for part in kept) for kept in parts]]
 
-    marked = with_repeated_spans(docs, min_bytes, into="_spans", **division)
-    cut = with_computed(marked, [text_bytes(), F.col("_spans")], lambda: keep, "_kept string")
-    text = F.when(F.size("_spans") > 0, F.col("_kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).drop("_spans", "_kept")
+    removed, rest = unused_names(docs, "removed", "rest")
+    marked = with_repeated_spans(docs, min_bytes, into=removed, **division)
+    cut = with_computed(marked, [text_bytes(), F.col(removed)], lambda: keep, f"{rest} string")
+    text = F.when(F.size(removed) > 0, F.col(rest)).otherwise(F.col("text"))
+    return cut.withColumn("text", text).drop(removed, rest)

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, sum_by_key, value_counts
-from crawlprep.llm.batches import chunks, map_batches, map_groups, text_bytes, with_computed
+from crawlprep.llm.batches import chunks, map_batches, map_groups, with_computed
+from crawlprep.llm.columns import text_bytes, unused_names
 from crawlprep.llm.packing import gather, parts_for, positions_in, scatter
 from crawlprep.llm.words import split_words
 from crawlprep.settings import prompt_shuffle_cleanup
@@ -251,24 +252,25 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model.tree)
-    schema = "n_tokens long, n_known long, _log_counts double, _lift double, _rare array<long>"
+    helpers = unused_names(docs, "row", "common_logs", "lift", "rare", "known", "rare_logs")
+    row, common_logs, lift, rare, known, rare_logs = helpers
+    schema = f"n_tokens long, n_known long, {common_logs} double, {lift} double, {rare} array<long>"
     rows = with_computed(docs, [text_bytes()], lambda: partial(_score_texts, shared.value), schema)
     with Workspace(spark, "scores") as scratch:
-        rows = scratch.save(rows.drop("text").withColumn("_row", F.monotonically_increasing_id()))
-        rare = (
-            rows.select("_row", F.explode("_rare").alias("key"))
+        rows = scratch.save(rows.drop("text").withColumn(row, F.monotonically_increasing_id()))
+        looked_up = (
+            rows.select(row, F.explode(rare).alias("key"))
             .join(model.vocabulary, "key")
-            .groupBy("_row")
-            .agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("count") + 1)).alias("_logs"))
+            .groupBy(row)
+            .agg(F.count("*").alias(known), F.sum(F.log10(F.col("count") + 1)).alias(rare_logs))
         )
         scale = math.log10(model.train_tokens + model.distinct_tokens + 1)
-        base = F.col("_log_counts") + F.zeroifnull("_logs") - F.col("n_tokens") * scale
-        scored = rows.join(rare, "_row", "left").withColumns(
+        base = F.col(common_logs) + F.zeroifnull(rare_logs) - F.col("n_tokens") * scale
+        scored = rows.join(looked_up, row, "left").withColumns(
             {
-                "n_known": F.col("n_known") + F.zeroifnull("_known"),
+                "n_known": F.col("n_known") + F.zeroifnull(known),
                 "base_score": base,
-                "score": base + F.col("_lift"),
+                "score": base + F.col(lift),
             }
         )
-        helpers = "_row", "_log_counts", "_lift", "_rare", "_known", "_logs"
         return Workspace(spark, "lm-scores").save(scored.drop(*helpers))

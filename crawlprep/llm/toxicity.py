@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.llm.batches import text_bytes, with_computed
+from crawlprep.llm.batches import with_computed
+from crawlprep.llm.columns import text_bytes
 
 # Common English insults, weighted by how seldom they are meant harmlessly. * matches any ending.
 INSULTS = {

@@ -20,7 +20,7 @@ def documents(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns named like results and helper columns, and one that must come through."""
-    helpers = "_computed", "_digest", "_found", "_row", "_slice", "_document", "row", "key", "count"
+    helpers = "_computed", "_digest", "_found", "_row", "_slice", "_COPY", "row", "key", "count"
     return docs.withColumns({name: F.lit("extra") for name in (*names, *helpers, "note")})
 
 

@@ -45,6 +45,7 @@ def test_slots_are_gapless_whatever_the_partitioning(spark, workspace):
     rows = [(n, "same") for n in range(3_000)] + awkward_rows()
     assigned = assign_shards(with_clashes(documents(spark, rows), "shard", "slot", "region"), TREE)
     assert bag(assigned, "doc_id", "text") == Counter(rows)
+    assert set(bag(assigned, "_slice")) == {"extra"}
     assert "Python" not in plan_of(assigned)
     slots = bag(assigned, "shard", "slot")
     sizes = Counter(shard for shard, _ in slots.elements())

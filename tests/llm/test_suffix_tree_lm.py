@@ -82,7 +82,7 @@ def test_scores_match_a_plain_model_on_awkward_rows(spark, training, model):
     assert Counter((row["doc_id"], row["original"]) for row in scored) == Counter(rows)
     for row in scored:
         tokens = [*words(row["original"]), END]
-        assert row["n_tokens"] == len(tokens)
+        assert (row["n_tokens"], row["_row"]) == (len(tokens), "extra")
         assert row["n_known"] == sum(token in plain.tokens for token in tokens)
         assert row["base_score"] == pytest.approx(plain.score(row["original"], 0), rel=1e-9)
         assert row["score"] == pytest.approx(plain.score(row["original"], 3), rel=1e-9)

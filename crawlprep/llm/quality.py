@@ -131,8 +131,13 @@ def fit_additive_model(
     pairs: int = 8,
     learning_rate: float = 0.05,
     tolerance: float = 5e-5,
+    balanced: bool = True,
 ) -> AdditiveModel:
-    """Fit a table per column of ``values``, and one for each of the best ``pairs`` of columns."""
+    """Fit a table per column of ``values``, and one for each of the best ``pairs`` of columns.
+
+    A ``balanced`` model predicts as if both labels were equally common, so that a threshold
+    means the same whatever their mix among the examples.
+    """
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     if not len(labels):
         return AdditiveModel(intercept, ())
@@ -146,7 +151,8 @@ def fit_additive_model(
     all_pairs = (Term.blank(values, pair, pair_bins) for pair in combinations(columns, 2))
     doubles = sorted(all_pairs, key=promise, reverse=True)[:pairs]
     _boost(doubles, values, labels, log_odds, learning_rate, tolerance)
-    return AdditiveModel(intercept, (*singles, *doubles))
+    has_both = 0 < labels.sum() < len(labels)
+    return AdditiveModel(0.0 if balanced and has_both else intercept, (*singles, *doubles))
 
 
 def fit_quality_model(

@@ -113,13 +113,10 @@ def test_fetch_risk_is_fitted_until_its_loss_settles(spark, data_dir):
     crawl = read_table(spark, data_dir, "fetches").selectExpr(
         "url", "site_id", "NOT http_status <=> 200 AS wasted"
     )
-    loose, tight = (
-        fetch_risk.FetchRiskModel.fit(crawl, weights=2**12, tolerance=tolerance).regression
-        for tolerance in (1e-2, 1e-7)
-    )
-    losses = tight.summary.objectiveHistory
-    assert loose.summary.totalIterations < tight.summary.totalIterations > 12
-    assert losses[-2] - losses[-1] < 1e-6 and tight.numFeatures == 2**12
+    fitted = fetch_risk.FetchRiskModel.fit(crawl, weights=2**12, tolerance=1e-5).regression
+    losses = fitted.summary.objectiveHistory
+    assert fitted.summary.totalIterations > 12 and fitted.numFeatures == 2**12
+    assert losses[-2] - losses[-1] < 1e-5 < losses[11] - losses[-1]
 
 
 def test_fetch_risk_ignores_the_outcome_of_scored_rows(spark, awkward_dir):

@@ -104,7 +104,8 @@ def replay_quarantine(
     outcome = spark.read.parquet(details["outcome"])
     repaired = outcome.drop("original")
     table.append(cluster_by_date(repaired.where("is_valid")), entry)
-    append_once(repaired.where("is_valid").select(*_IDENTITY), _ledger_path(table), entry)
+    published = repaired.where("is_valid").select(*_IDENTITY)
+    append_once(published, _ledger_path(table), entry, stem="ledger")
     unrecovered = outcome.where("NOT is_valid").select("original.*")
     unrecovered.write.mode("overwrite").parquet(details["quarantine"])
     journal.finish(entry)

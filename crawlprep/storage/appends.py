@@ -17,19 +17,19 @@ _EXACT_TIMES = {
 _COPIES_PER_BLOCK = 10_000
 
 
-def tagged_writer(rows: DataFrame, tag: str) -> DataFrameWriter:
-    """A writer whose data files are named ``part-<tag>.-...``, so they can be found again."""
+def tagged_writer(rows: DataFrame, tag: str, stem: str = "part") -> DataFrameWriter:
+    """A writer whose data files are named ``<stem>-<tag>.-...``, so they can be found again."""
     return (
-        rows.write.option("mapreduce.output.basename", f"part-{tag}.")
+        rows.write.option("mapreduce.output.basename", f"{stem}-{tag}.")
         # A job that died leaves task output in _temporary/<attempt id>, and the next job with
         # the same id would publish it along with its own.
         .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
     )
 
 
-def tag_pattern(tag: str) -> str:
+def tag_pattern(tag: str, stem: str = "part") -> str:
     """A glob for the names of the files that :func:`tagged_writer` wrote with this tag."""
-    return f"part-{tag}.-*"
+    return f"{stem}-{tag}.-*"
 
 
 def tag_of_row() -> Column:
@@ -37,11 +37,14 @@ def tag_of_row() -> Column:
     return F.regexp_extract("_metadata.file_name", r"^part-([\w-]+)\.-", 1)
 
 
-def append_once(rows: DataFrame, path: str, load_id: str, partition_by: Sequence[str] = ()) -> bool:
+def append_once(
+    rows: DataFrame, path: str, load_id: str, partition_by: Sequence[str] = (), stem: str = "part"
+) -> bool:
     """Add ``rows`` to the folder under ``load_id``; returns False if they were there already.
 
     The same id must always come with the same rows. If an earlier try stopped after publishing
-    some of its files, only the rows that those files lack are written.
+    some of its files, only the rows that those files lack are written. File names begin with
+    ``stem``, and only those that begin with ``part`` count as a table's data files.
     """
     spark = rows.sparkSession
     journal = Journal(spark, path, APPENDS)
@@ -52,12 +55,12 @@ def append_once(rows: DataFrame, path: str, load_id: str, partition_by: Sequence
     else:
         stored = (
             spark.read.schema(rows.schema)
-            .option("pathGlobFilter", tag_pattern(load_id))
+            .option("pathGlobFilter", tag_pattern(load_id, stem))
             .parquet(path)
         )
         if stored.inputFiles():
             rows = _not_yet_stored(rows, stored)
-    tagged_writer(rows, load_id).partitionBy(*partition_by).mode("append").parquet(path)
+    tagged_writer(rows, load_id, stem).partitionBy(*partition_by).mode("append").parquet(path)
     journal.finish(load_id)
     return True
 

@@ -144,12 +144,11 @@ def test_keyed_table_folds_only_runs_of_like_size(spark, tmp_path):
 
 
 @pytest.mark.parametrize("report", [version_history, identity_groups])
-def test_a_report_leaves_only_its_result(spark, report):
-    shared = Path(shared_folder(spark).removeprefix("file:")) / "crawlprep"
-    before = set(shared.glob("*"))
+def test_a_report_leaves_only_its_result(spark, report, tmp_path, monkeypatch):
+    monkeypatch.setattr("crawlprep.storage.workspace.shared_folder", lambda _: f"file:{tmp_path}")
     chain = [fetch(f"d{n // 2}", url=f"u{(n + 1) // 2}") for n in range(9)]
     result = report(fetches(spark, *chain))
-    (left,) = set(shared.glob("*")) - before
+    (left,) = (tmp_path / "crawlprep").iterdir()
     assert len(data_files(left)) == len(result.inputFiles()) > 0
 
 

@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlprep.functions import named
 from crawlprep.llm.columns import row_digest, unused_names
 from crawlprep.operators.joins import lookup_join
 from crawlprep.storage.workspace import Workspace
@@ -158,5 +159,7 @@ def find_contamination(
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows that :func:`find_contamination` clears, with their columns as they were."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return find_contamination(rows, benchmark, **settings).where("NOT contaminated").select("row.*")
+    others = F.struct(*[named(name) for name in docs.columns if name.lower() != "text"])
+    rows = docs.select("doc_id", "text", others.alias("others"))
+    clean = find_contamination(rows, benchmark, **settings).where("NOT contaminated")
+    return clean.select("text", "others.*").select(*map(named, docs.columns))

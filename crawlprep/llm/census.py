@@ -15,12 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crawlprep.llm.arrays import mix, owners, run_starts
-from crawlprep.llm.batches import CHUNK_BYTES, map_groups
-from crawlprep.llm.columns import row_digest, text_bytes
-from crawlprep.llm.packing import element_counts, gather, parts_for, positions_in, scatter
+from crawlprep.llm.batches import map_groups
+from crawlprep.llm.blocks import Blocks
+from crawlprep.llm.packing import element_counts, gather, positions_in, scatter
 from crawlprep.storage.workspace import Workspace
 
 MAX_COUNT = 2**16 - 1
@@ -105,25 +104,17 @@ def _in_order(block: pa.Table) -> pa.Table:
 class Census:
     """Counts the keys that ``find`` gets from the texts of each block, and stores the answers.
 
-    A block has the columns ``doc_id``, ``text`` (bytes) and ``digest``, a hash of both that
-    also decides the block, and is in the order of ``doc_id``.
+    A block has the columns of :class:`Blocks` and is in the order of ``doc_id``.
     """
 
     def __init__(
-        self,
-        docs: DataFrame,
-        find: Callable[[pa.ChunkedArray], Holdings],
-        workspace: Workspace,
-        block_bytes: int = CHUNK_BYTES,
+        self, blocks: Blocks, find: Callable[[pa.ChunkedArray], Holdings], workspace: Workspace
     ):
-        rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        self.blocks = blocks = parts_for(rows, block_bytes)
-        self._rows = rows.withColumn("digest", row_digest()).withColumn(
-            "block", F.pmod("digest", F.lit(blocks)).cast("int")
-        )
+        self._rows = blocks.rows
+        self._buckets = buckets = blocks.count
 
         def report(block: pa.Table) -> pa.Table:
-            return _report(find(_in_order(block)["text"]), block["block"][0].as_py(), blocks)
+            return _report(find(_in_order(block)["text"]), block["block"][0].as_py(), buckets)
 
         packed = "to int, keys binary, counts binary"
         reports = map_groups(self._rows, "block", report, f"{packed}, places binary, block int")
@@ -134,10 +125,10 @@ class Census:
         self, function: Callable[[pa.Table, SharedKeys], pa.Table], schema: str
     ) -> DataFrame:
         """Apply a function to each block together with what is known about its keys."""
-        blocks = self.blocks
+        buckets = self._buckets
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return function(_in_order(block), SharedKeys(answers, blocks))
+            return function(_in_order(block), SharedKeys(answers, buckets))
 
         paired = self._rows.groupBy("block").cogroup(self._answers.groupBy("to"))
         return paired.applyInArrow(apply, schema)

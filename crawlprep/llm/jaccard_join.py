@@ -23,6 +23,7 @@ from crawlprep.functions import named
 from crawlprep.llm import voronoi
 from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, run_starts, value_counts
 from crawlprep.llm.batches import CHUNK_BYTES, binary_parts, map_groups
+from crawlprep.llm.blocks import Blocks
 from crawlprep.llm.census import Census, Holdings, SharedKeys
 from crawlprep.llm.columns import row_digest, unused_names
 from crawlprep.llm.words import split_words
@@ -30,7 +31,10 @@ from crawlprep.operators.graphs import connected_components
 from crawlprep.operators.joins import lookup_join
 from crawlprep.storage.workspace import Workspace
 
-_PROFILE = "doc_id long, n_shingles long, fingerprint binary, regions array<long>, shingles binary"
+_PROFILE = (
+    "doc_id long, digest long, n_shingles long, "
+    "fingerprint binary, regions array<long>, shingles binary"
+)
 _MEMBER = ("region", "node", "label", "shingles")
 _IN_CELL = "region long, node long, label long, shingles binary, sets long, new long, cell long"
 
@@ -88,6 +92,7 @@ def _profiles(block: pa.Table, shared: SharedKeys, size: int, percent: int) -> p
     return pa.table(
         {
             "doc_id": block["doc_id"],
+            "digest": block["digest"],
             "n_shingles": sizes,
             "fingerprint": pa.array(fingerprints, pa.binary()),
             "regions": pa.array(regions, pa.list_(pa.int64())),
@@ -248,11 +253,11 @@ def near_duplicate_groups(
         raise ValueError("percent must be above 0 and at most 100")
     spark = docs.sparkSession
     with Workspace(spark, "jaccard") as scratch:
+        blocks = Blocks(docs, scratch, block_bytes)
         with Workspace(spark, "census") as counts:
             find = partial(_shingle_holdings, size=shingle_words)
             profile = partial(_profiles, size=shingle_words, percent=percent)
-            census = Census(docs, find, counts, block_bytes)
-            profiles = scratch.save(census.map_blocks(profile, _PROFILE))
+            profiles = scratch.save(Census(blocks, find, counts).map_blocks(profile, _PROFILE))
 
         candidates = profiles.where(F.col("fingerprint").isNotNull())
         distinct = scratch.save(
@@ -276,10 +281,11 @@ def near_duplicate_groups(
         )
         edges = _connections(members, percent, limit, scratch).union(copies.drop("fingerprint"))
         components = connected_components(edges, scratch).toDF("doc_id", "component_id")
+        component = F.coalesce("component_id", "doc_id").alias("component_id")
         groups = profiles.join(components, "doc_id", "left").select(
-            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+            "digest", "doc_id", "n_shingles", component
         )
-        return Workspace(spark, "near-duplicates").save(groups)
+        return Workspace(spark, "near-duplicates").save(blocks.for_every_copy(groups))
 
 
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -289,7 +295,11 @@ def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """
     groups = near_duplicate_groups(docs, **settings)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(later, "doc_id", "left_anti")
-    (copy,) = unused_names(docs, "copy")
-    number = F.row_number().over(Window.partitionBy("doc_id", row_digest()).orderBy("doc_id"))
-    return kept.withColumn(copy, number).where(F.col(copy) == 1).select(*map(named, docs.columns))
+    kept = docs.join(later.distinct(), "doc_id", "left_anti")
+    if not groups.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        # With the id as a key of its own, Spark would reuse the join's shuffle for the window
+        # and could no longer split a hot id.
+        equal_rows = Window.partitionBy(F.struct("doc_id", row_digest())).orderBy("doc_id")
+        (copy,) = unused_names(docs, "copy")
+        kept = kept.withColumn(copy, F.row_number().over(equal_rows)).where(F.col(copy) == 1)
+    return kept.select(*map(named, docs.columns))

@@ -30,6 +30,7 @@ from crawlprep.llm.batches import (
     map_groups,
     with_computed,
 )
+from crawlprep.llm.blocks import Blocks
 from crawlprep.llm.census import Census, Holdings, SharedKeys
 from crawlprep.llm.columns import row_digest, text_bytes, unused_names
 from crawlprep.llm.packing import gather, scatter
@@ -243,10 +244,10 @@ def with_repeated_spans(
         raise ValueError("min_bytes must be at least 8")
     spark = docs.sparkSession
     with Workspace(spark, "repeats") as scratch:
-        find = partial(_anchor_holdings, length=min_bytes)
-        census = Census(docs.where(F.col("doc_id").isNotNull()), find, scratch, block_bytes)
-        cut = partial(_cut_pieces, length=min_bytes, buckets=census.blocks, spread=spread)
-        compare = partial(_find_repeats, length=min_bytes, blocks=census.blocks)
+        blocks = Blocks(docs.where(F.col("doc_id").isNotNull()), scratch, block_bytes)
+        census = Census(blocks, partial(_anchor_holdings, length=min_bytes), scratch)
+        cut = partial(_cut_pieces, length=min_bytes, buckets=blocks.count, spread=spread)
+        compare = partial(_find_repeats, length=min_bytes, blocks=blocks.count)
         pieces = census.map_blocks(cut, "to int, pieces binary, content binary")
         spans = map_groups(pieces, "to", compare, "to int, pieces binary")
         kind = "array<struct<start: int, end: int>>"

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from crawlprep.llm import voronoi
 from crawlprep.llm.jaccard_join import RegionLimit, near_duplicate_groups, without_near_duplicates
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import awkward_rows, documents, edited, prose, with_clashes, words
 
 
@@ -85,6 +86,22 @@ def test_one_document_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "note") == Counter([(3, "extra"), (5, "extra"), (None, "extra")])
 
 
+def test_a_row_that_is_a_third_of_the_table_comes_back_as_often(spark):
+    text = prose(1, 200)
+    rows = [(n, prose(n, 30)) for n in range(10, 70)] + [(2, edited(text, 1, 1))]
+    rows += [(5, text)] * 60 + [(None, text)] * 30 + [(None, None)] * 30
+    groups = near_duplicate_groups(documents(spark, rows), block_bytes=9_000)
+    assert bag(groups) == brute_force(rows)
+
+
+def test_repeated_rows_are_combined_before_their_shuffle_and_others_need_none(spark, as_if_large):
+    once = without_near_duplicates(documents(spark, [(1, "a"), (2, "b")]))
+    often = without_near_duplicates(documents(spark, [(1, "a")] * 9 + [(2, "b")]))
+    assert bag(once) == bag(often) == Counter([(1, "a"), (2, "b")])
+    assert "Window" not in plan_of(once)
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(often))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

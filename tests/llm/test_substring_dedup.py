@@ -77,6 +77,12 @@ def test_the_division_of_work_changes_nothing(spark, length, spread):
     assert found(result) == brute_force(rows, length)
 
 
+def test_a_row_that_is_a_third_of_the_table_gives_and_takes_like_one(spark):
+    rows = overlapping_texts() + [(40, f"{prose(1, 60)} {prose(9, 60)}")] * 60
+    rows.append((500, prose(9, 60)))
+    assert found(remove_repeats(documents(spark, rows), block_bytes=9_000)) == brute_force(rows, 50)
+
+
 def test_cut_texts_stay_valid(spark):
     shared = "0123456789" * 5
     rows = [(1, f"{shared}é"), (2, f"x{shared}è!"), (3, shared), (4, None)]

@@ -35,13 +35,6 @@ def value_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
-def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of the amounts of each."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(amounts[order].astype(np.int64), starts)
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit integers that spreads every bit: the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

@@ -6,15 +6,16 @@ next-token distribution diverges enough from that of its longest kept suffix. A
 the counts of its frequent successors and leaves the rest to that suffix, so every distribution
 sums to one and no token is impossible.
 
-A word sequence takes part only if it makes up a minimum share of the tokens. That bounds each
-level by the inverse of the share, so the tree can be broadcast. The vocabulary has no bound: it
-stays a table, and the words too rare for the tree are joined with it.
+Neither the vocabulary nor a level has a bound, so all of them stay tables. What a state changes
+against its suffix is stored as the lift of a word sequence, and a text's score is that of the
+root plus the lifts of all its sequences. The commonest sequences are broadcast and the others
+joined. Bloom filters spare the shuffles most of the sequences that the tree cannot have.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,56 +24,69 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, sum_by_key, value_counts
+from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, run_starts
 from crawlprep.llm.batches import chunks, map_batches, map_groups, with_computed
 from crawlprep.llm.columns import text_bytes, unused_names
 from crawlprep.llm.packing import gather, parts_for, positions_in, scatter
 from crawlprep.llm.words import split_words
+from crawlprep.operators.joins import FILTER_WORDS, lookup_join
 from crawlprep.settings import prompt_shuffle_cleanup
 from crawlprep.storage.workspace import Workspace
 
 # The hashes that stand for the end of a text, which is a token, and for its start, which is not.
 END, START = 0, 1
+# So many entries are broadcast. This decides how an entry is found, and never a score.
+BROADCAST_ENTRIES = 2**17
 
 _BUCKET_BYTES = 8 * 2**20
 _BUFFERED_KEYS = 2**20
+_SCORED_BYTES = 2**20
+_KEYS_PER_FILTER_WORD = 8
+_FILTER_SHIFTS = (0, 6, 12)
 
 
-class Level(NamedTuple):
-    """The frequent sequences of one length, sorted by key.
+@dataclass(frozen=True)
+class SuffixTreeModel:
+    """``entries`` is a stored table of all training tokens and all sequences that have a lift.
 
-    On the first level the key is a word's hash; above, it is made of the number of the sequence
-    without its last word and the number of that word. ``probability`` is that of the last word
-    after the others, ``suffix`` the number of the sequence without its first word.
+    It has their ``key`` (hash), ``count``, ``is_token`` and ``lift``: the log10 of the factor
+    by which each occurrence changes the probability of a text. ``depth`` is the longest context.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    probability: np.ndarray
-    suffix: np.ndarray | None
+    entries: DataFrame
+    train_tokens: int
+    distinct_tokens: int
+    depth: int
 
 
-class Tree(NamedTuple):
-    """What scoring needs. Lifts are log10 ratios to the root's probability of the same token.
+class _Common(NamedTuple):
+    """The columns of the commonest entries, and a Bloom filter of the other sequences."""
 
-    ``lifts[d]`` is by sequence of ``d + 2`` words. ``back_offs[d]`` is by context of ``d + 1``
-    words, for a token that it has no count of, and is 0 for a context that is no state.
-    """
+    keys: np.ndarray
+    counts: np.ndarray
+    is_token: np.ndarray
+    lifts: np.ndarray
+    others: np.ndarray
 
-    keys: list[np.ndarray]
-    word_counts: np.ndarray
-    lifts: list[np.ndarray]
-    back_offs: list[np.ndarray]
 
+def _filter_of(table: DataFrame, n_keys: int) -> np.ndarray:
+    """A Bloom filter of the column ``key``. An overfull one lets more pass, but loses no key."""
+    bits = np.zeros(min(FILTER_WORDS, 1 + n_keys // _KEYS_PER_FILTER_WORD), np.int64)
+    one = F.lit(1).cast("long")
+    places = (F.shiftright("key", shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    word = F.pmod(F.shiftright("key", 18), F.lit(len(bits))).cast("int").alias("word")
+    words = table.groupBy(word).agg(F.bit_or(first.bitwiseOR(second).bitwiseOR(third)))
+    with prompt_shuffle_cleanup(table.sparkSession):
+        numbers, masks = words.toArrow().columns
+    bits[numbers.to_numpy()] = masks.to_numpy()
+    return bits
 
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """``vocabulary`` is a stored table of each training token's ``key`` (hash) and ``count``."""
 
-    vocabulary: DataFrame
-    train_tokens: int
-    distinct_tokens: int
-    tree: Tree
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    word = bits[(keys >> 18) % len(bits)]
+    first, second, third = (word >> (keys >> shift & 63) for shift in _FILTER_SHIFTS)
+    return (first & second & third & 1).astype(bool)
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,95 +100,119 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(np.array([END, START], np.uint64), words.hashes).view(np.int64), codes, offsets
 
 
-def _extensions(
-    shorter: np.ndarray, words: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent sequences overlap in all but a word, and the keys of their unions."""
-    both = np.append(False, (shorter[:-1] >= 0) & (shorter[1:] >= 0))
-    both[offsets[:-1]] = False
-    ends = np.flatnonzero(both)
-    return ends, shorter[ends - 1].astype(np.int64) << 32 | words[ends]
+def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of a sequence, from those of it without its last and without its first word."""
+    return mix(context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.view(np.uint64))
 
 
-def _sequences(keys: list[np.ndarray], words: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """For each level, the number of the frequent sequence that ends at each symbol, or -1."""
-    found = [words]
-    for level in keys[1:]:
-        ends, wanted = _extensions(found[-1], words, offsets)
-        found.append(np.full(len(words), -1, np.int32))
-        found[-1][ends] = positions_in(level, wanted)
-    return found
+def _sequences(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1, the keys of all sequences in order, and the text of each."""
+    hashes, codes, offsets = _symbols(texts)
+    keys, text = hashes[codes], owners(np.diff(offsets))
+    yield keys, text
+    for _ in range(longest - 1):
+        within = text[:-1] == text[1:]
+        keys, text = _key(keys[:-1], keys[1:]).view(np.int64)[within], text[1:][within]
+        yield keys, text
 
 
-def _token_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _token_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, codes, _ = _symbols(texts)
-    return np.delete(hashes, START), np.delete(np.bincount(codes), START)
+    return np.zeros_like(hashes), hashes, np.bincount(codes)
 
 
-def _extension_counts(texts: pa.Array, shared_keys: Broadcast) -> tuple[np.ndarray, np.ndarray]:
-    hashes, codes, offsets = _symbols(texts)
-    words = positions_in(shared_keys.value[0], hashes)[codes]
-    longest = _sequences(shared_keys.value, words, offsets)[-1]
-    return value_counts(_extensions(longest, words, offsets)[1])
+def _extension_counts(
+    texts: pa.Array, depth: int, frequent: Broadcast
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequences of ``depth + 1`` words whose context and suffix may both be frequent."""
+    *_, (keys, text) = _sequences(texts, depth)
+    passes = _may_hold(frequent.value, keys)
+    both = passes[:-1] & passes[1:] & (text[:-1] == text[1:])
+    return keys[:-1][both], keys[1:][both], np.ones(both.sum(), np.int64)
+
+
+def _summed(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> tuple:
+    """The key, context, suffix and total count of each distinct sequence."""
+    keys = _key(context, suffix)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    first = order[starts]
+    totals = np.add.reduceat(counts[order].astype(np.int64), starts)
+    return keys[first], context[first], suffix[first], totals
 
 
 def _counted(texts: DataFrame, count: Callable, buckets: int, least: int = 1) -> DataFrame:
-    """Sum the keys and counts that ``count`` gets from chunks of texts, first within each task."""
+    """Sum the contexts, suffixes and counts that ``count`` gets from chunks, first in each task."""
 
-    def packed(buffer: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
-        keys, counts = sum_by_key(*map(np.concatenate, zip(*buffer)))
+    def packed(buffer: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
+        keys, context, suffix, counts = _summed(*map(np.concatenate, zip(*buffer)))
         buffer.clear()
-        bucket = mix(keys) % np.uint64(buckets)
-        return scatter(bucket, keys=keys, counts=counts.astype(np.uint32)).to_batches()
+        columns = {"context": context, "suffix": suffix, "counts": counts.astype(np.uint32)}
+        return scatter(keys % np.uint64(buckets), **columns).to_batches()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer = []
         for batch in batches:
             for part in chunks(batch["text"]):
                 buffer.append(count(batch["text"][part]))
-                if sum(len(keys) for keys, _ in buffer) > _BUFFERED_KEYS:
+                if sum(len(counts) for *_, counts in buffer) > _BUFFERED_KEYS:
                     yield from packed(buffer)
         if buffer:
             yield from packed(buffer)
 
     def total(bucket: pa.Table) -> pa.Table:
-        reported = gather(bucket, "keys", np.int64), gather(bucket, "counts", np.uint32)
-        keys, counts = sum_by_key(*reported)
-        return pa.table({"key": keys[counts >= least], "count": counts[counts >= least]})
-
-    reports = map_batches(texts, report, "to int, keys binary, counts binary")
-    return map_groups(reports, "to", total, "key long, count long")
-
+        parts = (gather(bucket, name, np.int64) for name in ("context", "suffix"))
+        keys, context, suffix, counts = _summed(*parts, gather(bucket, "counts", np.uint32))
+        columns = {"key": keys.view(np.int64), "context": context, "suffix": suffix}
+        return pa.table({**columns, "count": counts}).filter(counts >= least)
 
-def _collected(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    with prompt_shuffle_cleanup(counted.sparkSession):
-        table = counted.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+    reports = map_batches(texts, report, "to int, context binary, suffix binary, counts binary")
+    return map_groups(reports, "to", total, "key long, context long, suffix long, count long")
 
 
 def _next_level(
-    contexts: Level, keys: np.ndarray, counts: np.ndarray, discount: float, min_gain: float
-) -> tuple[Level, np.ndarray]:
-    """Test each context against its suffix: the longer sequences, and the contexts' back-offs.
-
-    The test statistic is the context's count times the Kullback-Leibler divergence.
+    shorter: DataFrame,
+    n_shorter: int,
+    counted: DataFrame,
+    discount: float,
+    min_gain: float,
+    scratch: Workspace,
+) -> tuple[DataFrame, DataFrame]:
+    """Test each context against its suffix: the longer sequences, and the states.
+
+    The test statistic is the context's count times the Kullback-Leibler divergence. A level has
+    the ``probability`` of each sequence's last word after the others. The lift of a state is its
+    back-off, and that of a successor, null below other contexts, is what it gets beyond that.
     """
-    context, word = keys >> 32, keys & 0xFFFFFFFF
-    if contexts.suffix is None:
-        suffix = word
-    else:
-        suffix = contexts.keys.searchsorted(contexts.suffix[context] << 32 | word)
-
-    def per_context(amounts: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, amounts, len(contexts.keys))
-
-    own, inherited = (counts - discount) / contexts.counts[context], contexts.probability[suffix]
-    rest = 1 - per_context(own)
-    back_off = rest / (1 - per_context(inherited))
-    divergence = per_context(own * np.log(own / inherited)) + rest * np.log(back_off)
-    is_state = contexts.counts * divergence > min_gain * per_context(None)
-    level = Level(keys, counts, np.where(is_state[context], own, inherited), suffix)
-    return level, np.where(is_state, np.log10(back_off), 0)
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("inherited"))
+    longer = lookup_join(counted, suffixes, "suffix", "inner", 32 * n_shorter)
+    longer = scratch.save(longer.drop("suffix"))
+
+    kept, inherited, seen = F.col("count") - discount, F.col("inherited"), F.col("seen")
+    contexts = longer.groupBy("context").agg(
+        F.count("*").alias("successors"),
+        F.sum(kept).alias("kept"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(kept * F.log(kept / inherited)).alias("logs"),
+    )
+    rest = 1 - F.col("kept") / seen
+    back_off = rest / (1 - inherited)
+    gain = F.col("logs") - F.col("kept") * F.log(seen) + seen * rest * F.log(back_off)
+    counts = shorter.select(F.col("key").alias("context"), F.col("count").alias("seen"))
+    states = scratch.save(
+        contexts.join(counts, "context")
+        .where(gain > min_gain * F.col("successors"))
+        .select("context", "seen", back_off.alias("back_off"))
+    )
+    level = lookup_join(longer, states, "context", lookup_bytes=48 * states.count()).select(
+        "key",
+        "count",
+        F.coalesce(kept / seen, inherited).alias("probability"),
+        F.log10(kept / seen / inherited / F.col("back_off")).alias("lift"),
+    )
+    return scratch.save(level), states.select(
+        F.col("context").alias("key"), seen.alias("count"), F.log10("back_off").alias("lift")
+    )
 
 
 def fit_suffix_tree(
@@ -182,7 +220,6 @@ def fit_suffix_tree(
     *,
     max_context: int = 3,
     min_count: int = 5,
-    min_share: float = 5e-7,
     min_gain: float = 3.0,
     discount: float = 0.75,
 ) -> SuffixTreeModel:
@@ -190,56 +227,72 @@ def fit_suffix_tree(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end for
     each text, also a null or empty one. A sequence enters the tree if it occurs ``min_count``
-    times and makes up ``min_share`` of the tokens. A context of up to ``max_context`` words is
-    a state if it gains ``min_gain`` nats for each successor that it adds to the model.
+    times, however large the corpus. A context of up to ``max_context`` words is a state if it
+    gains ``min_gain`` nats for each successor that it adds to the model.
     """
     spark = docs.sparkSession
     texts = docs.select(text_bytes().alias("text"))
     buckets = parts_for(texts, _BUCKET_BYTES)
-    vocabulary = Workspace(spark, "vocabulary").save(_counted(texts, _token_counts, buckets))
-    tokens, distinct, n_texts = vocabulary.agg(
-        F.zeroifnull(F.sum("count")),
-        F.count("*"),
-        F.zeroifnull(F.sum(F.when(F.col("key") == END, F.col("count")))),
-    ).first()
-    least = max(min_count, math.ceil(min_share * tokens))
-
-    keys, counts = _collected(vocabulary.where(F.col("count") >= least))
-    keys, counts = np.append(keys, START), np.append(counts, n_texts)
-    root = (counts + 1) / (tokens + distinct + 1)
-    level, tree = Level(keys, counts, root, None), Tree([keys], counts, [], [])
-    while len(tree.lifts) < max_context and len(level.keys):
-        shared = spark.sparkContext.broadcast(tree.keys)
-        count = partial(_extension_counts, shared_keys=shared)
-        longer = _collected(_counted(texts, count, buckets, least))
-        shared.destroy()
-        level, back_off = _next_level(level, *longer, discount, min_gain)
-        tree.keys.append(level.keys)
-        tree.lifts.append(np.log10(level.probability / root[level.keys & 0xFFFFFFFF]))
-        tree.back_offs.append(back_off)
-    return SuffixTreeModel(vocabulary, tokens, distinct, tree)
-
-
-def _score_texts(tree: Tree, texts: pa.Array) -> tuple:
-    """Per text: tokens, tokens in the tree, their sum of log10(count + 1), lift, other tokens."""
-    hashes, codes, offsets = _symbols(texts)
-    words = positions_in(tree.keys[0], hashes)[codes]
-    found = _sequences(tree.keys, words, offsets)
-    lift = np.zeros(len(words))
-    for contexts, longer, lifts, back_offs in zip(found, found[1:], tree.lifts, tree.back_offs):
-        lift[1:] += np.append(back_offs, 0)[contexts[:-1]]
-        lift[longer >= 0] = lifts[longer[longer >= 0]]
-
-    text, is_token = owners(np.diff(offsets)), codes != START
-    known, rare = is_token & (words >= 0), words < 0
-    log_counts = np.log10(tree.word_counts + 1)[words[known]]
-    rare_offsets = offsets_of(rare)[offsets].astype(np.int32)
+    with Workspace(spark, "levels") as scratch:
+        symbols = _counted(texts, _token_counts, buckets)
+        symbols = scratch.save(symbols.select(F.col("suffix").alias("key"), "count"))
+        vocabulary = symbols.where(F.col("key") != START)
+        tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+        root = (F.col("count") + 1) / (tokens + distinct + 1)
+        level = symbols.where(F.col("count") >= min_count).withColumn("probability", root)
+        entries, depth = [vocabulary.withColumns({"lift": F.lit(0.0), "is_token": F.lit(True)})], 0
+        while depth < max_context and (size := level.count()):
+            depth += 1
+            frequent = spark.sparkContext.broadcast(_filter_of(level, size))
+            count = partial(_extension_counts, depth=depth, frequent=frequent)
+            counted = scratch.save(_counted(texts, count, buckets, min_count))
+            frequent.destroy()
+            level, states = _next_level(level, size, counted, discount, min_gain, scratch)
+            scratch.discard(counted)
+            lifted = level.where(F.col("lift").isNotNull()).drop("probability")
+            entries.append(lifted.unionByName(states).withColumn("is_token", F.lit(False)))
+
+        merged = reduce(DataFrame.unionByName, entries).groupBy("key")
+        merged = merged.agg(
+            F.max("count").alias("count"),
+            F.bool_or("is_token").alias("is_token"),
+            F.sum("lift").alias("lift"),
+        )
+        return SuffixTreeModel(Workspace(spark, "tree").save(merged), tokens, distinct, depth)
+
+
+def _split_entries(entries: DataFrame) -> tuple[_Common, DataFrame]:
+    """At most :data:`BROADCAST_ENTRIES` of the commonest entries, and a table of all others."""
+    ranked = entries.select("count").orderBy(F.desc("count")).limit(BROADCAST_ENTRIES + 1)
+    n_ranked, lowest = ranked.agg(F.count("*"), F.min("count")).first()
+    is_common = F.col("count") > (lowest if n_ranked > BROADCAST_ENTRIES else 0)
+    common = entries.where(is_common).select("key", "count", "is_token", "lift").toArrow()
+    rare = entries.where(~is_common)
+    sequences = rare.where(~F.col("is_token"))
+    others = _filter_of(sequences, sequences.count())
+    return _Common(*(column.to_numpy() for column in common.columns), others), rare
+
+
+def _score_texts(common: _Common, depth: int, texts: pa.Array) -> tuple:
+    """Per text: tokens, common tokens, their sum of log10(count + 1), lift, keys to be joined."""
+    levels = list(_sequences(texts, depth + 1))
+    keys, text = map(np.concatenate, zip(*levels))
+    n_symbols = len(levels[0][0])
+    entry = positions_in(common.keys, keys)
+    is_rare = entry < 0
+    found, holder = entry[~is_rare], text[~is_rare]
+    is_token = common.is_token[found]
+
+    is_rare[n_symbols:] &= _may_hold(common.others, keys[n_symbols:])
+    rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(texts))).astype(np.int32)
+    rare = keys[is_rare][np.argsort(text[is_rare], kind="stable")]
     return (
-        np.diff(offsets) - 1,
-        np.bincount(text[known], minlength=len(texts)),
-        np.bincount(text[known], log_counts, len(texts)),
-        np.bincount(text[is_token], lift[is_token], len(texts)),
-        pa.ListArray.from_arrays(rare_offsets, hashes[codes[rare]]),
+        np.bincount(text[:n_symbols]) - 1,
+        np.bincount(holder[is_token], minlength=len(texts)),
+        np.bincount(holder[is_token], np.log10(common.counts[found[is_token]] + 1), len(texts)),
+        np.bincount(holder, common.lifts[found], len(texts)),
+        pa.ListArray.from_arrays(rare_offsets, rare),
     )
 
 
@@ -251,18 +304,28 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
     each token. A null or empty text is one end token. A model of no texts scores 0.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model.tree)
-    helpers = unused_names(docs, "row", "common_logs", "lift", "rare", "known", "rare_logs")
-    row, common_logs, lift, rare, known, rare_logs = helpers
+    common, rare_entries = _split_entries(model.entries)
+    shared, depth = spark.sparkContext.broadcast(common), model.depth
+    names = "row", "common_logs", "lift", "rare", "known", "rare_logs", "rare_lift"
+    row, common_logs, lift, rare, known, rare_logs, rare_lift = helpers = unused_names(docs, *names)
     schema = f"n_tokens long, n_known long, {common_logs} double, {lift} double, {rare} array<long>"
-    rows = with_computed(docs, [text_bytes()], lambda: partial(_score_texts, shared.value), schema)
+
+    def start():
+        return partial(_score_texts, shared.value, depth)
+
+    rows = with_computed(docs, [text_bytes()], start, schema, _SCORED_BYTES)
     with Workspace(spark, "scores") as scratch:
         rows = scratch.save(rows.drop("text").withColumn(row, F.monotonically_increasing_id()))
+        wanted = rows.select(row, F.explode(rare).alias("key"))
+        log_count = F.when(F.col("is_token"), F.log10(F.col("count") + 1))
         looked_up = (
-            rows.select(row, F.explode(rare).alias("key"))
-            .join(model.vocabulary, "key")
+            lookup_join(wanted, rare_entries, "key", "inner")
             .groupBy(row)
-            .agg(F.count("*").alias(known), F.sum(F.log10(F.col("count") + 1)).alias(rare_logs))
+            .agg(
+                F.count_if("is_token").alias(known),
+                F.sum(log_count).alias(rare_logs),
+                F.sum("lift").alias(rare_lift),
+            )
         )
         scale = math.log10(model.train_tokens + model.distinct_tokens + 1)
         base = F.col(common_logs) + F.zeroifnull(rare_logs) - F.col("n_tokens") * scale
@@ -270,7 +333,7 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
             {
                 "n_known": F.col("n_known") + F.zeroifnull(known),
                 "base_score": base,
-                "score": base + F.col(lift),
+                "score": base + F.col(lift) + F.zeroifnull(rare_lift),
             }
         )
         return Workspace(spark, "lm-scores").save(scored.drop(*helpers))

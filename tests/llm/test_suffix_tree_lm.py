@@ -3,7 +3,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from crawlprep.llm import suffix_tree_lm
 from crawlprep.llm.suffix_tree_lm import fit_suffix_tree, score_with_suffix_tree
 from tests.helpers import records
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashes, words
@@ -96,6 +98,31 @@ def test_contexts_help_on_held_out_text_and_not_on_reversed_text(spark, model):
     assert gain[1] > 100 and gain[2] < 0
 
 
+def test_a_phrase_seen_five_times_counts_among_twelve_million_tokens(spark):
+    filler = spark.range(120, numPartitions=1).withColumn("text", F.repeat(F.lit("x "), 100_000))
+    phrase = documents(spark, [(1, "lantern harbour")])
+    model = fit_suffix_tree(documents(spark, [(1, "lantern harbour")] * 5).union(filler))
+    (row,) = records(score_with_suffix_tree(phrase, model))
+    assert row["score"] == pytest.approx(math.log10(4.25 / 125 * (4.25 / 5) ** 2), rel=1e-9)
+
+
+def test_joined_entries_and_overfull_filters_change_no_score(
+    spark, training, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(suffix_tree_lm, "BROADCAST_ENTRIES", 10)
+    monkeypatch.setattr(suffix_tree_lm, "FILTER_WORDS", 2)
+    plain = PlainModel([text for _, text in training])
+    texts = [patterned(n) + " unseen" for n in range(290, 320)] + [None, "g"]
+    model = fit_suffix_tree(documents(spark, training))
+    scored = records(score_with_suffix_tree(documents(spark, list(enumerate(texts))), model))
+    assert len(scored) == len(texts)
+    for row in scored:
+        text = texts[row["doc_id"]]
+        assert row["n_known"] == sum(token in plain.tokens for token in [*words(text), END])
+        assert row["base_score"] == pytest.approx(plain.score(text, 0), rel=1e-9)
+        assert row["score"] == pytest.approx(plain.score(text, 3), rel=1e-9)
+
+
 def test_empty_tables(spark, model):
     assert score_with_suffix_tree(documents(spark, []), model).count() == 0
     untrained = fit_suffix_tree(documents(spark, []))

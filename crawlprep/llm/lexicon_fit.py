@@ -1,6 +1,6 @@
 """Learning the terms and weights of a toxicity lexicon from labelled texts.
 
-Spark counts words and their stems by label, and matches the most telling ones against the
+Spark counts words and their stems by label, and matches all the telling ones against the
 examples. Terms then enter the lexicon greedily, each with the weight that lowers the squared
 error of the scores most. That leaves out the ordinary words that a toxic text shares with its
 copies, and gives a low weight to a word that clean texts use now and then.
@@ -49,8 +49,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_terms(counts: DataFrame, limit: int) -> list[str]:
-    """The commonest of the words and stems that toxic examples use far more than clean ones."""
+def _candidate_terms(counts: DataFrame) -> list[str]:
+    """All words and stems that toxic examples use far more than clean ones, commonest first."""
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
@@ -65,7 +65,8 @@ def _candidate_terms(counts: DataFrame, limit: int) -> list[str]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") / all_toxic > MIN_RATE_RATIO * (F.col("clean") + 1) / all_clean)
     )
-    return [row.term for row in terms.orderBy(F.desc("toxic"), "term").limit(limit).collect()]
+    ordered = terms.toArrow().sort_by([("toxic", "descending"), ("term", "ascending")])
+    return ordered["term"].to_pylist()
 
 
 def _matches(examples: DataFrame, base: Lexicon, terms: list[str], limit: int) -> pa.Table:
@@ -144,20 +145,20 @@ def fit_lexicon(
     base: Lexicon | None = None,
     *,
     max_examples: int = MAX_EXAMPLES,
-    max_candidates: int = 5_000,
     min_gain: float = 1.2,
 ) -> Lexicon:
     """Extend and reweight a lexicon from examples (``text``, and ``label`` 0 or 1).
 
-    Repeated examples count once, and the fit uses the matches of at most ``max_examples``. A new
-    term must lower the error by ``min_gain``, which a single example cannot do. The terms of
-    ``base`` all stay, and without examples so do their weights.
+    Repeated examples count once, and the fit uses the matches of at most ``max_examples``. Every
+    word and stem that passes the rate test is a candidate. A new term must lower the error by
+    ``min_gain``, which a single example cannot do. The terms of ``base`` all stay, and without
+    examples so do their weights.
     """
     base = base or Lexicon()
     with Workspace(examples.sparkSession, "lexicon") as scratch:
         rows = examples.select(text_bytes().alias("text"), F.col("label").cast("int"))
         rows = scratch.save(rows.distinct())
-        candidates = _candidate_terms(scratch.save(_word_counts(rows)), max_candidates)
+        candidates = _candidate_terms(scratch.save(_word_counts(rows)))
         terms = list(dict.fromkeys([*base.terms, *candidates]))
         fit = _Fit(_matches(rows, base, terms, max_examples), base, len(terms))
 
@@ -165,7 +166,8 @@ def fit_lexicon(
     for number, (term, prior) in enumerate(base.terms.items()):
         weights[term] = fit.precision(number, prior)
         fit.add(number, weights[term])
-    promising = range(len(terms))
+    # An example's error is at most 1, so a term cannot gain more than it has matches.
+    promising = [n for n, spots in enumerate(fit.spots_of) if len(spots) >= min_gain]
     while gains := {n: best for n in promising if (best := fit.best_weight(n))[0] >= min_gain}:
         chosen = max(gains, key=lambda n: (round(gains[n][0], 6), -len(terms[n])))
         weights[terms[chosen]] = gains.pop(chosen)[1]

@@ -61,6 +61,15 @@ def test_a_lexicon_learns_stems_and_ignores_the_words_of_a_copied_text(spark):
     assert set(bag(without_toxic(docs, lexicon, 0.3), "doc_id")) == {2}
 
 
+def test_a_rare_insult_is_learned_behind_thousands_of_commoner_candidates(spark):
+    numbers = (f"{n:04}".translate(str.maketrans("0123456789", "bcdfghjkmn")) for n in range(3_000))
+    rant = " ".join(numbers)
+    examples = [(f"{rant} {'idiot ' * (40 + n)}", 1) for n in range(5)]
+    examples += [(f"zuv {prose(n, 5)}", 1) for n in range(4)]
+    examples += [(prose(n, 500), 0) for n in range(10, 150)]
+    assert "zuv" in fit_lexicon(frame(spark, examples, EXAMPLES)).terms
+
+
 def test_only_a_pair_table_can_learn_an_interaction():
     values = np.random.default_rng(0).random((6_000, 4))
     labels = ((values[:, 1] > 0.5) ^ (values[:, 3] > 0.5)).astype(float)

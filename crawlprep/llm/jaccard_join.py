@@ -8,6 +8,9 @@ shrink a region, it is cut into tiles in which all sets that are not yet connect
 Unrelated texts are all at distance 1 from each other and from any pivot, so pivots cannot make
 the first cut. It is made exactly by rarity instead: two sets that link share one of their rarest
 shingles, and each set enters the regions that are the homes of those. Equal sets enter once.
+
+Groups need no comparison of sets that are already connected. The links themselves come from the
+same regions and tiles, with no two sets taken as connected.
 """
 
 from functools import partial, reduce
@@ -49,6 +52,13 @@ class RegionLimit(NamedTuple):
         return F.greatest(sets / self.sets, size / self.size)
 
 
+class Links(NamedTuple):
+    """The stored tables that :func:`near_duplicate_links` returns."""
+
+    documents: DataFrame
+    pairs: DataFrame
+
+
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct 64-bit shingle hashes of all texts, end to end, and their offsets."""
     words = split_words(texts)
@@ -197,10 +207,29 @@ def _join_regions(members: pa.Table, percent: int) -> pa.Table:
     return pa.table({"one": one, "other": other})
 
 
+def _link_regions(members: pa.Table, percent: int) -> pa.Table:
+    members = members.sort_by([("region", "ascending"), ("node", "ascending")])
+    sets, nodes = _sets_of(members), members["node"].to_numpy()
+    borders = [*run_starts(members["region"].to_numpy()), len(members)]
+    pairs = []
+    for start, end in zip(borders, borders[1:]):
+        _, linked = voronoi.compare(sets[start:end], sets[start:end], percent)
+        pairs.append(nodes[start + np.argwhere(np.triu(linked, 1))])
+    one, other = np.concatenate(pairs).T.copy()
+    return pa.table({"one": one, "other": other})
+
+
 def _connections(
-    members: DataFrame, percent: int, limit: RegionLimit, scratch: Workspace
+    members: DataFrame,
+    percent: int,
+    limit: RegionLimit,
+    scratch: Workspace,
+    every_link: bool = False,
 ) -> DataFrame:
-    """Pairs of nodes that connect just what the links within the regions connect."""
+    """Pairs of nodes that connect just what the links within the regions connect.
+
+    With ``every_link`` they are the links themselves, each at least once, lower node first.
+    """
     load = limit.load(F.col("sets"), F.col("size"))
     fits = (load <= 1) | (F.col("sets") <= 2)
     divisible, stuck = ~fits & F.col("shrunk"), ~fits & ~F.col("shrunk")
@@ -222,14 +251,34 @@ def _connections(
         if not to_divide:
             break
         members = scratch.save(_divided(sized.where(divisible), percent, limit))
-        pairs.append(members.select("old_label", "label"))
+        if every_link:
+            members = members.withColumn("label", F.col("node"))
+        else:
+            pairs.append(members.select("old_label", "label"))
 
     task = F.pmod(F.xxhash64("region"), F.lit(tasks))
     batched = reduce(DataFrame.union, ready).withColumn("task", task)
-    join = partial(_join_regions, percent=percent)
+    join = partial(_link_regions if every_link else _join_regions, percent=percent)
     return reduce(DataFrame.union, pairs, map_groups(batched, "task", join, "one long, other long"))
 
 
+def _profiled(blocks: Blocks, shingle_words: int, percent: int, scratch: Workspace) -> DataFrame:
+    with Workspace(scratch.spark, "census") as counts:
+        find = partial(_shingle_holdings, size=shingle_words)
+        profile = partial(_profiles, size=shingle_words, percent=percent)
+        return scratch.save(Census(blocks, find, counts).map_blocks(profile, _PROFILE))
+
+
+def _first_members(distinct: DataFrame) -> DataFrame:
+    return distinct.select(
+        F.explode("regions").alias("region"),
+        "node",
+        F.col("node").alias("label"),
+        "shingles",
+        F.lit(None).cast("long").alias("parent_sets"),
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     *,
@@ -254,10 +303,7 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     with Workspace(spark, "jaccard") as scratch:
         blocks = Blocks(docs, scratch, block_bytes)
-        with Workspace(spark, "census") as counts:
-            find = partial(_shingle_holdings, size=shingle_words)
-            profile = partial(_profiles, size=shingle_words, percent=percent)
-            profiles = scratch.save(Census(blocks, find, counts).map_blocks(profile, _PROFILE))
+        profiles = _profiled(blocks, shingle_words, percent, scratch)
 
         candidates = profiles.where(F.col("fingerprint").isNotNull())
         distinct = scratch.save(
@@ -267,13 +313,7 @@ def near_duplicate_groups(
                 F.first("shingles").alias("shingles"),
             )
         )
-        members = distinct.select(
-            F.explode("regions").alias("region"),
-            "node",
-            F.col("node").alias("label"),
-            "shingles",
-            F.lit(None).cast("long").alias("parent_sets"),
-        )
+        members = _first_members(distinct)
         copies = lookup_join(
             candidates.select("doc_id", "fingerprint"),
             distinct.select("fingerprint", "node"),
@@ -288,6 +328,67 @@ def near_duplicate_groups(
         return Workspace(spark, "near-duplicates").save(blocks.for_every_copy(groups))
 
 
+def near_duplicate_links(
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    percent: int = 80,
+    block_bytes: int = CHUNK_BYTES,
+    limit: RegionLimit = RegionLimit(),
+) -> Links:
+    """All links behind :func:`near_duplicate_groups`, counted by document and listed by set.
+
+    ``documents`` has one row for each of ``docs``: ``doc_id``, ``n_shingles``, ``n_links``, the
+    number of other documents that it links to, and ``representative``, the smallest id with the
+    same set. Rows that agree in id and text are one document. ``pairs`` has the representatives,
+    ``one`` and ``other`` in ascending order, of every two different sets that link.
+
+    Equal sets are compared once and weighted by their number. The pairs, and so the work, grow
+    with the square of the number of different sets that link to each other.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    spark = docs.sparkSession
+    with Workspace(spark, "jaccard") as scratch:
+        blocks = Blocks(docs, scratch, block_bytes)
+        profiles = _profiled(blocks, shingle_words, percent, scratch)
+        candidates = profiles.where(F.col("fingerprint").isNotNull()).dropDuplicates(["digest"])
+        distinct = scratch.save(
+            candidates.groupBy("fingerprint")
+            .agg(
+                F.min("doc_id").alias("representative"),
+                F.count("*").alias("copies"),
+                F.first("regions").alias("regions"),
+                F.first("shingles").alias("shingles"),
+            )
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        links = _connections(_first_members(distinct), percent, limit, scratch, every_link=True)
+        links, size = scratch.save(links.distinct()), 48 * distinct.count()
+        for end in ("one", "other"):
+            sets = distinct.select("node", "representative", "copies")
+            sets = sets.toDF(end, f"{end}_id", f"{end}_copies")
+            links = scratch.save(lookup_join(links, sets, end, "inner", size))
+
+        weights = distinct.select("node", (F.col("copies") - 1).alias("n_links"))
+        weights = weights.union(links.select("one", "other_copies"))
+        weights = weights.union(links.select("other", "one_copies"))
+        totals = weights.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        totals = distinct.join(totals, "node").select("fingerprint", "representative", "n_links")
+        rows = profiles.drop("regions", "shingles")
+        counted = lookup_join(rows, scratch.save(totals), "fingerprint").select(
+            "digest",
+            "doc_id",
+            "n_shingles",
+            F.zeroifnull("n_links").alias("n_links"),
+            F.coalesce("representative", "doc_id").alias("representative"),
+        )
+        ids = "one_id", "other_id"
+        pairs = links.select(F.least(*ids).alias("one"), F.greatest(*ids).alias("other"))
+        result = Workspace(spark, "near-duplicate-links")
+        return Links(result.save(blocks.for_every_copy(counted)), result.save(pairs))
+
+
 def without_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their group, and those without an id.
 

@@ -9,7 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from crawlprep.llm import voronoi
-from crawlprep.llm.jaccard_join import RegionLimit, near_duplicate_groups, without_near_duplicates
+from crawlprep.llm.jaccard_join import (
+    RegionLimit,
+    near_duplicate_groups,
+    near_duplicate_links,
+    without_near_duplicates,
+)
 from tests.helpers import bag, plan_of
 from tests.llm.corpora import awkward_rows, documents, edited, prose, with_clashes, words
 
@@ -32,11 +37,12 @@ def links(one: set, other: set, percent: int) -> bool:
     return bool(one) and 100 * len(one & other) >= percent * len(one | other)
 
 
-def brute_force(rows, percent=80) -> Counter:
-    def shingles(text):
-        found = words(text)
-        return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, bool(found)))}
+def shingles(text) -> frozenset:
+    found = words(text)
+    return frozenset(tuple(found[i : i + 5]) for i in range(max(len(found) - 4, bool(found))))
+
 
+def brute_force(rows, percent=80) -> Counter:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     named = [(doc_id, found) for doc_id, found in sets if doc_id is not None]
     pairs = [(a, b) for (a, x), (b, y) in combinations(named, 2) if links(x, y, percent)]
@@ -71,6 +77,23 @@ def test_regions_divided_and_tiled_by_spark_lose_no_link(spark, as_if_large, per
     assert bag(groups) == brute_force(rows, percent)
 
 
+def test_every_link_is_counted_and_listed_across_cells_and_tiles(spark):
+    rows = families() + awkward_rows() + [(700, prose(700, 200))] * 40
+    sets = {row: shingles(row[1]) for row in rows if row[0] is not None and shingles(row[1])}
+    first = {found: row[0] for row, found in sorted(sets.items(), reverse=True)}
+
+    def expected(row):
+        own = sets.get(row, frozenset())
+        n_links = sum(links(own, found, 80) for other, found in sets.items() if other != row)
+        return row[0], len(shingles(row[1])), n_links, first.get(own, row[0])
+
+    docs = documents(spark, rows)
+    result = near_duplicate_links(docs, block_bytes=40_000, limit=RegionLimit(sets=24))
+    assert bag(result.documents) == Counter(map(expected, rows))
+    linked = [pair for pair in combinations(first, 2) if links(*pair, 80)]
+    assert bag(result.pairs) == Counter(tuple(sorted(map(first.get, pair))) for pair in linked)
+
+
 def test_the_threshold_itself_links(spark):
     text = [f"w{n}" for n in range(14)]
     rows = [(1, " ".join(text)), (2, " ".join(text[:12])), (3, " ".join(text[3:]))]

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from crawlprep.llm.arrays import offsets_of
-from crawlprep.llm.batches import flat
+from crawlprep.llm.batches import binary_column, binary_parts
 
 
 class Words(NamedTuple):
@@ -21,13 +21,14 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split a binary column without nulls. Each distinct word is hashed once."""
-    lowered = pc.ascii_lower(flat(texts).cast(pa.large_binary()).view(pa.large_string()))
+    # Arrow lowers the wrong bytes of a slice that was cast, so the offsets are made to start at 0.
+    lowered = pc.ascii_lower(binary_column(*binary_parts(texts)).view(pa.string()))
     trimmed = pc.ascii_trim_whitespace(lowered)
     has_words = pc.greater(pc.binary_length(trimmed), 0)
     lists = pc.ascii_split_whitespace(trimmed.filter(has_words))
     lengths = np.zeros(len(texts), np.int64)
     lengths[has_words.to_numpy(zero_copy_only=False)] = pc.list_value_length(lists).to_numpy()
-    encoded = lists.flatten().view(pa.large_binary()).dictionary_encode()
+    encoded = lists.flatten().view(pa.binary()).dictionary_encode()
     distinct = encoded.dictionary.to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return Words(hashes, encoded.indices.to_numpy(), offsets_of(lengths))

@@ -7,12 +7,15 @@ from crawlprep.operators.screening import GateFailed, RowCounts
 from crawlprep.operators.validate import Rule, standard_rules
 from crawlprep.sources.fetches import read_fetches
 from crawlprep.storage.dated import DatedTable
+from crawlprep.storage.quarantine import read_quarantine
+from crawlprep.storage.releases import Releases
 from crawlprep.storage.summaries import RunSummary
 
 __all__ = [
     "DatedTable",
     "GateFailed",
     "InputRefused",
+    "Releases",
     "RowCounts",
     "Rule",
     "RunSummary",
@@ -20,5 +23,6 @@ __all__ = [
     "documents",
     "publish",
     "read_fetches",
+    "read_quarantine",
     "standard_rules",
 ]

@@ -4,7 +4,7 @@ import argparse
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,26 @@ from pyspark.sql import functions as F
 from crawlprep.jobs import maintenance
 from crawlprep.jobs.compare import compare_modes
 from crawlprep.jobs.curate import MODES, curate
+from crawlprep.jobs.export import Export
 from crawlprep.jobs.loads import load_delivery
+from crawlprep.jobs.redate import MAX_DAYS_OFF, redate
+from crawlprep.jobs.repair import repair_table
 from crawlprep.jobs.replay import replay_quarantine
+from crawlprep.jobs.sweep import MIN_AGE, find_leftovers
 from crawlprep.operators.columns import InputRefused
-from crawlprep.operators.enrich import documents
+from crawlprep.operators.enrich import documents, valid_rows
 from crawlprep.operators.screening import GateFailed
 from crawlprep.reports.audit import audit_documents
+from crawlprep.reports.inputs import inferred_schema
 from crawlprep.reports.layout import folder_layout
+from crawlprep.reports.reconcile import findings_per_date, reconcile
 from crawlprep.sources import synthetic
 from crawlprep.sources.fetches import FORMATS, read_fetches
+from crawlprep.sources.jsonl import read_lines
 from crawlprep.storage import files
 from crawlprep.storage.dated import DatedTable
+from crawlprep.storage.quarantine import read_quarantine
+from crawlprep.storage.releases import Releases
 
 Outcome = Iterable[dict]
 
@@ -38,6 +47,11 @@ def _existing_table(spark: SparkSession, args: argparse.Namespace) -> DatedTable
     return DatedTable(spark, args.table)
 
 
+def _standard_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """For a command that has no use for a JSON feed's extra keys, and so need not look for them."""
+    return read_fetches(spark, args.input, args.format, infer=False)
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace a document table and its quarantine with the result of one input."""
     summary = curate(
@@ -55,6 +69,23 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return [asdict(summary)]
 
 
+def _schema(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """List the fields of JSON lines, with the types that all lines together give them."""
+    return _few_rows(inferred_schema(read_lines(spark, args.input)))
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """List a table's runs, the published one last, and the folders that its owner may delete."""
+    releases = Releases(spark, args.table)
+    return [{"retired_folders": releases.retired_folders(args.keep), "runs": releases.runs()}]
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Undo the published run: bring back the table and the quarantine that it replaced."""
+    releases = Releases(spark, args.table)
+    return [{"undone": releases.roll_back(args.run_id), "runs": releases.runs()}]
+
+
 def _compare(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Run both modes on one input and compare their documents, files and times."""
     return _few_rows(
@@ -85,8 +116,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace a range of dates from a newer crawl."""
-    fetches, table = read_fetches(spark, args.input, args.format), _existing_table(spark, args)
-    maintenance.backfill(table, documents(fetches), args.first, args.last)
+    table = _existing_table(spark, args)
+    maintenance.backfill(table, documents(_standard_input(spark, args)), args.first, args.last)
     return [{"replaced_dates": table.keys_between(args.first, args.last)}]
 
 
@@ -121,6 +152,40 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     return _few_rows(dates.where("NOT is_sound"))
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Mend damaged documents in place, and move those beyond repair to a folder of their own."""
+    return [asdict(repair_table(_existing_table(spark, args), args.set_aside))]
+
+
+def _redate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Move documents of an unknown or far-off date to the date of their input's delivered_at."""
+    fetches = read_fetches(spark, args.input, args.format, "delivered_at string", infer=False)
+    return [asdict(redate(_existing_table(spark, args), valid_rows(fetches), args.max_days_off))]
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Count per date the lost, doubled and foreign rows of a table and its quarantine."""
+    stored = _existing_table(spark, args).read(), read_quarantine(spark, args.invalid_output)
+    differences = reconcile(_standard_input(spark, args), *stored)
+    if args.output:
+        differences.write.parquet(args.output)
+        differences = spark.read.parquet(args.output)
+    return _few_rows(findings_per_date(differences))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Bring a JSON-lines export up to date, and list the folders that its owner may delete."""
+    export = Export(spark, args.output)
+    actions = export.update(_existing_table(spark, args))
+    return [{"dates": actions, "outdated_folders": export.outdated_folders()}]
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """List what dead jobs left in a table's folder, for the table's owner to delete."""
+    found = find_leftovers(_existing_table(spark, args), timedelta(hours=args.min_age_hours))
+    return (row.asDict() for row in found.toLocalIterator())
+
+
 def _layout(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Count the partition folders, data files and bytes of a table."""
     return _few_rows(folder_layout(spark, args.table))
@@ -143,12 +208,17 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("curate", _curate, "input", "output")
     add_format(options)
     options.add_argument("--invalid_output", help="quarantine folder; without it none is written")
-    options.add_argument("--extra_fields", help="more JSON keys to read, as in 'site_id bigint'")
+    options.add_argument("--extra_fields", help="fixed types of JSON keys: 'site_id bigint'")
     options.add_argument("--summaries", help="folder of run summaries; default: <output>_runs")
     options.add_argument("--mode", choices=MODES, default=MODES[0])
     options.add_argument("--shuffle_partitions", type=int)
     options.add_argument("--repartition", type=int, help="tuned mode: cluster rows by date")
 
+    command("schema", _schema, "input")
+    options = command("versions", _versions, "table")
+    options.add_argument("--keep", type=int, default=1, help="runs that must stay undoable")
+    command("roll-back", _roll_back, "table", "run_id")
+
     options = command("compare", _compare, "input", "output")
     options.add_argument("--baseline_shuffle_partitions", type=int, default=200)
     options.add_argument("--shuffle_partitions", type=int, default=48)
@@ -177,6 +247,19 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("expired", _expired, "table")
     options.add_argument("--before", type=date.fromisoformat, required=True)
     command("audit", _audit, "table")
+    command("repair", _repair, "table", "set_aside")
+
+    options = command("redate", _redate, "input", "table")
+    add_format(options)
+    options.add_argument("--max_days_off", type=int, default=MAX_DAYS_OFF)
+
+    options = command("reconcile", _reconcile, "input", "table", "invalid_output")
+    add_format(options)
+    options.add_argument("--output", help="new folder for the differing rows")
+
+    command("export", _export, "table", "output")
+    options = command("leftovers", _leftovers, "table")
+    options.add_argument("--min_age_hours", type=float, default=MIN_AGE / timedelta(hours=1))
     command("layout", _layout, "table")
     return parser
 

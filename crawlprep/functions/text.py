@@ -104,3 +104,14 @@ def fingerprint(*values: ColumnOrName) -> Column:
         for text in texts
     ]
     return F.unhex(F.sha2(F.concat(*framed), 256))
+
+
+def bag_checksum(value: ColumnOrName) -> Column:
+    """An aggregate that is equal for equal values in any order, counting repeats.
+
+    It has their number and two sums of 60 bits of each value's SHA-256. Unlike an exclusive or,
+    a sum does not let two copies cancel out.
+    """
+    digest = content_hash(value)
+    parts = (F.conv(F.substring(digest, at, 15), 16, 10).cast("decimal(28,0)") for at in (1, 16))
+    return F.concat_ws(":", F.count("*"), *map(F.sum, parts))

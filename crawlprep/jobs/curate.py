@@ -5,15 +5,23 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from crawlprep.operators.columns import standard_columns
-from crawlprep.operators.screening import RowCounts, screen
-from crawlprep.operators.validate import Rule
+from crawlprep.operators.columns import accept, standard_columns
+from crawlprep.operators.enrich import successful
+from crawlprep.operators.screening import (
+    RowCounts,
+    Screening,
+    count_columns,
+    outcomes_of,
+    rejected_rows,
+)
+from crawlprep.operators.validate import ID_RULE, Rule, columns_read
 from crawlprep.settings import shuffle_width
-from crawlprep.sources.fetches import read_fetches
+from crawlprep.sources.fetches import format_of, read_fetches
 from crawlprep.storage import files
 from crawlprep.storage.dated import DatedTable, cluster_by_date
+from crawlprep.storage.releases import Releases, versions_path
 from crawlprep.storage.summaries import RunSummary, default_summary_path, store_summary
 
 MODES = ("baseline", "tuned")
@@ -36,15 +44,15 @@ def curate(
 ) -> RunSummary:
     """Replace the table and the quarantine with the result of one input, and log the run.
 
-    Both modes publish the same documents. ``baseline`` never shuffles, and its quarantine keeps
-    all input columns. ``tuned`` keeps the seven standard ones and, given ``repartition``, brings
-    each date's documents together so that they land in few files. Keys of JSON lines beyond the
-    standard ones are columns if ``extra_fields`` declares them, as in ``"site_id bigint"``.
+    Both modes publish the same documents. ``baseline`` shuffles no document, and its rules and
+    quarantine have all input columns. For JSON lines those are the keys of all lines, in the
+    types of ``extra_fields`` where it names them, as in ``"site_id bigint"``; a key that a rule
+    reads and no line has is null. ``tuned`` keeps the seven standard columns and, given
+    ``repartition``, brings each date's documents together so that they land in few files.
 
-    Nothing is written if the input is refused (``InputRefused``) or the counts break an
-    invariant (``GateFailed``). A run that stopped later is simply started again; only a run that
+    The published folders stay as they are if the input is refused (``InputRefused``), the counts
+    break an invariant (``GateFailed``) or a write fails; see :func:`publish`. Only a run that
     finished leaves a summary in ``summary_path``, by default ``<output_path>_runs``.
-    ``after_write`` is told each time ``"documents"`` or ``"quarantine"`` is complete.
     """
     if mode not in MODES:
         raise ValueError(f"Unknown mode {mode!r}; choose from {MODES}")
@@ -54,13 +62,18 @@ def curate(
 
     started = time.perf_counter()
     with shuffle_width(spark, shuffle_partitions):
-        fetches = read_fetches(spark, input_path, input_format, extra_fields)
+        if mode == "tuned":
+            fetches = standard_columns(read_fetches(spark, input_path, input_format, infer=False))
+        else:
+            expected = columns_read(spark, rules or ())
+            fetches = read_fetches(spark, input_path, input_format, extra_fields, expected=expected)
         counts = publish(
-            standard_columns(fetches) if mode == "tuned" else fetches,
+            fetches,
             output_path,
             quarantine_path,
             rules=rules,
             repartition=repartition,
+            is_columnar=(input_format or format_of(input_path)) == "parquet",
             after_write=after_write,
         )
     runtime = time.perf_counter() - started
@@ -94,28 +107,69 @@ def publish(
     *,
     rules: Sequence[Rule] | None = None,
     repartition: int | None = None,
+    is_columnar: bool = True,
     after_write: Callable[[str], None] | None = None,
 ) -> RowCounts:
-    """The core of :func:`curate` for any frame of fetches: screen, check the counts, write."""
+    """The core of :func:`curate` for any frame of fetches: write aside, check, then swap in.
+
+    Nothing is cached. The documents are counted as they are written, and the input is read a
+    second time only if there are rejected rows to write. If it ``is_columnar``, the status
+    filter goes into the scan, and the input is counted apart from its footers. Other input is
+    counted on the way, which saves reading it again.
+
+    What the run replaces is kept, and :class:`~crawlprep.storage.releases.Releases` can bring it
+    back. ``after_write`` is told each time ``"documents"`` or ``"quarantine"`` is written aside.
+    """
+    spark, fetches = fetches.sparkSession, accept(fetches)
     after_write = after_write or (lambda _: None)
-    with screen(fetches, rules) as screening:
-        counts = screening.counts().enforce()
-        documents = screening.documents()
-        if repartition:
-            documents = cluster_by_date(documents, repartition)
-        DatedTable(fetches.sparkSession, output_path).replace_all(documents)
+    if rules is not None and ID_RULE not in [rule.code for rule in rules]:
+        # Such rules are likely to fail the gate, which is worth knowing before any write.
+        Screening(outcomes_of(fetches, rules)).counts().enforce()
+    counted_apart = {"input_rows": fetches.count()} if is_columnar else {}
+    fetches = successful(fetches) if is_columnar else fetches
+
+    with Releases(spark, output_path).staged([quarantine_path] if quarantine_path else []) as aside:
+        observed = _write_documents(fetches, aside[output_path], rules, repartition)
+        counts = RowCounts(**observed | counted_apart).enforce()
         after_write("documents")
         if quarantine_path:
-            screening.rejected().write.mode("overwrite").parquet(quarantine_path)
+            _write_rejected(fetches, aside[quarantine_path], rules, counts.invalid_rows)
             after_write("quarantine")
     return counts
 
 
+def _write_documents(
+    fetches: DataFrame, path: str, rules: Sequence[Rule] | None, repartition: int | None
+) -> dict[str, int]:
+    rows, seen = outcomes_of(fetches, rules).select("is_ok", "is_valid", "document"), Observation()
+    rows = rows.withColumns({name: rows["document"][name] for name in ("doc_id", "fetch_date")})
+    if repartition:
+        rows = cluster_by_date(rows, repartition)
+    # Spark counts a writing task once, but a task before a shuffle each time it is run again.
+    # So the other rows, by now two flags each, are dropped only here.
+    counted = rows.observe(seen, *count_columns())
+    DatedTable(rows.sparkSession, path).replace_all(Screening(counted).documents())
+    return seen.get
+
+
+def _write_rejected(
+    fetches: DataFrame, path: str, rules: Sequence[Rule] | None, invalid_rows: int
+) -> None:
+    seen = Observation()
+    rejected_rows(fetches if invalid_rows else fetches.limit(0), rules, seen).write.parquet(path)
+    if invalid_rows and (written := seen.get["invalid_rows"]) != invalid_rows:
+        raise RuntimeError(
+            f"The input or the rules changed during the run: {invalid_rows} rows were rejected "
+            f"at first, and then {written}"
+        )
+
+
 def require_separate(
     spark: SparkSession, replaced: Sequence[str | None], kept: Sequence[str]
 ) -> None:
     """Refuse paths where replacing one folder would destroy another that the run needs."""
     replaced = [path for path in replaced if path]
+    kept = [*kept, *map(versions_path, replaced)]
     for folder, other in [*itertools.permutations(replaced, 2), *itertools.product(replaced, kept)]:
         if files.is_within(spark, other, folder):
             raise ValueError(f"Replacing {folder} would destroy {other}")

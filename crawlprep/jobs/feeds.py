@@ -17,7 +17,8 @@ def combine_feeds(spark: SparkSession, feeds: Mapping[str, str]) -> DataFrame:
     frames = []
     for name, path in feeds.items():
         try:
-            frames.append(standard_types(read_fetches(spark, path)).withColumn("feed", F.lit(name)))
+            fetches = standard_types(read_fetches(spark, path, infer=False))
+            frames.append(fetches.withColumn("feed", F.lit(name)))
         except InputRefused as refusal:
             raise InputRefused(f"{refusal} (feed {name})") from None
     return reduce(DataFrame.union, frames)

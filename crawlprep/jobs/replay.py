@@ -16,6 +16,7 @@ from crawlprep.storage import files
 from crawlprep.storage.appends import append_once
 from crawlprep.storage.dated import DatedTable, cluster_by_date
 from crawlprep.storage.journal import REPLAYS, Journal
+from crawlprep.storage.quarantine import read_quarantine
 from crawlprep.storage.workspace import Workspace
 
 _REPLAY = "replay"
@@ -91,8 +92,7 @@ def replay_quarantine(
     else:
         table.settle()
         workspace = Workspace(spark, _REPLAY)
-        # Deliveries may have brought different extra columns, none of which must be lost.
-        rejected = spark.read.parquet(quarantine_path, mergeSchema=True)
+        rejected = read_quarantine(spark, quarantine_path)
         wanted = rejected.where(is_blank("doc_id")).select("url")
         known_ids = workspace.save(unambiguous_ids(table.read(), replayed_rows(table), wanted))
         workspace.save(repair(rejected, known_ids, rules), "outcome")

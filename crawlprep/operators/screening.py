@@ -1,17 +1,17 @@
-"""One pass over fetches that yields the documents, the rejected rows and the counts of both."""
+"""Splitting fetches into documents and rejected rows, and counting both."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from crawlprep.functions import named
+from crawlprep.functions import named, unused_names
 from crawlprep.operators.columns import accept, is_ok
 from crawlprep.operators.enrich import enrich
-from crawlprep.operators.validate import Rule, validate
+from crawlprep.operators.validate import Rule, error_codes, standard_rules_on_raw, validate
 from crawlprep.schema import DERIVED_COLUMNS, DOCUMENT_SCHEMA
 
 
@@ -41,7 +41,7 @@ class RowCounts:
 
 
 class GateFailed(ValueError):
-    """A run broke an invariant and was stopped before it wrote anything."""
+    """A run broke an invariant and was stopped before it published anything."""
 
     def __init__(self, counts: RowCounts):
         super().__init__("Validation failed: " + "; ".join(counts.violations()))
@@ -76,39 +76,68 @@ class Screening:
         return self.outcomes.where("is_ok AND NOT is_valid").select("rejected.*")
 
 
-@contextmanager
-def screen(
+def _input_columns(fetches: DataFrame) -> list[Column]:
+    """Those that the quarantine keeps: all that no derived column replaces."""
+    return [named(name) for name in fetches.columns if name.lower() not in DERIVED_COLUMNS]
+
+
+def outcomes_of(
     fetches: DataFrame,
     rules: Sequence[Rule] | None = None,
     notes: Mapping[str, Column] | None = None,
-) -> Iterator[Screening]:
-    """Enrich and validate ``fetches`` once, however many counts and writes follow.
+) -> DataFrame:
+    """The rows of a :class:`Screening`, not yet computed.
 
-    What is kept meanwhile is about as large as the output: a valid row sheds its raw content,
-    and a row of another status than 200 keeps nothing but its ``notes``, which are expressions
-    over the input. Blocks lost with an executor are rebuilt from the input.
+    They are about as large as the output: a valid row sheds its raw content, and a row of
+    another status than 200 keeps nothing but its ``notes``, which are expressions over the input.
     """
     fetches, notes = accept(fetches), notes or {}
-    inputs = [name for name in fetches.columns if name.lower() not in DERIVED_COLUMNS]
+    (facts,) = unused_names(fetches, "facts")
     ok = is_ok(fetches).eqNullSafe(True)
     masked = fetches.select(
         *[F.when(ok, named(name)).alias(name) for name in fetches.columns],
-        ok.alias("_ok"),
-        *[note.alias(f"_note_{name}") for name, note in notes.items()],
+        F.struct(ok.alias("is_ok"), *[n.alias(name) for name, n in notes.items()]).alias(facts),
     )
-    passed, failed = F.col("_ok") & F.col("is_valid"), F.col("_ok") & ~F.col("is_valid")
+    ok = F.col(facts)["is_ok"]
+    passed, failed = ok & F.col("is_valid"), ok & ~F.col("is_valid")
     document = F.struct([F.col(f.name).cast(f.dataType).alias(f.name) for f in DOCUMENT_SCHEMA])
-    rejected = F.struct([named(name) for name in (*inputs, *DERIVED_COLUMNS)])
-    outcomes = validate(enrich(masked), rules).select(
-        F.col("_ok").alias("is_ok"),
+    rejected = F.struct(*_input_columns(fetches), *DERIVED_COLUMNS)
+    return validate(enrich(masked), rules).select(
+        f"{facts}.*",
         passed.alias("is_valid"),
         "doc_id",
-        *[F.col(f"_note_{name}").alias(name) for name in notes],
         F.when(passed, document).alias("document"),
         F.when(failed, rejected).alias("rejected"),
     )
-    outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@contextmanager
+def screen(
+    fetches: DataFrame,
+    rules: Sequence[Rule] | None = None,
+    notes: Mapping[str, Column] | None = None,
+) -> Iterator[Screening]:
+    """Enrich and validate a delivery or micro-batch once, however many counts and writes follow.
+
+    The outcomes are cached meanwhile. Blocks lost with an executor are rebuilt from the input.
+    """
+    outcomes = outcomes_of(fetches, rules, notes).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield Screening(outcomes)
     finally:
         outcomes.unpersist()
+
+
+def rejected_rows(fetches: DataFrame, rules: Sequence[Rule] | None, seen: Observation) -> DataFrame:
+    """The rows of the quarantine from a pass of their own; ``seen`` gets their ``invalid_rows``.
+
+    For the rows that pass, only what the rules read is derived, and the standard rules need no
+    text. The observation also keeps Catalyst from copying that work into the filter.
+    """
+    fetches = accept(fetches)
+    codes = error_codes(standard_rules_on_raw() if rules is None else rules)
+    inputs, fails = _input_columns(fetches), F.size("validation_errors") > 0
+    errors = F.when(is_ok(fetches), codes).alias("validation_errors")
+    judged = enrich(fetches).select(*inputs, errors)
+    rejected = judged.observe(seen, F.count_if(fails).alias("invalid_rows")).where(fails)
+    return enrich(rejected).withColumn("is_valid", F.lit(False)).select(*inputs, *DERIVED_COLUMNS)

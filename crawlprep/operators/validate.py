@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlprep.functions.text import is_blank, yields_text
 from crawlprep.functions.urls import lacks_host
 
+ID_RULE = "doc_id_missing"
+
 
 class Rule(NamedTuple):
     """A row gets ``code`` where ``broken_if`` is true. A null condition does not count."""
@@ -20,7 +22,7 @@ class Rule(NamedTuple):
 def _five_rules(zero_length: Column, no_text: Column) -> list[Rule]:
     # The error codes as they are stored in the quarantine, in the order a row lists them.
     return [
-        Rule("doc_id_missing", is_blank("doc_id")),
+        Rule(ID_RULE, is_blank("doc_id")),
         Rule("url_missing", is_blank("url")),
         Rule("raw_content_missing", is_blank("raw_html") & is_blank("raw_text")),
         Rule("content_length_non_positive", zero_length),
@@ -58,6 +60,16 @@ def fetch_date_missing() -> Rule:
     return Rule("fetch_date_missing", F.col("fetch_date").isNull())
 
 
+def columns_read(spark: SparkSession, rules: Sequence[Rule]) -> list[tuple[str, ...]]:
+    """What the rules refer to, as sorted paths: ``headers.etag`` gives ``("headers", "etag")``."""
+    paths = set()
+    for rule in rules:
+        names = spark._jsparkSession.expression(rule.broken_if._jc).references().iterator()
+        while names.hasNext():
+            paths.add(tuple(names.next().nameParts().mkString("\0").split("\0")))
+    return sorted(paths)
+
+
 def error_codes(rules: Sequence[Rule]) -> Column:
     """The codes of all broken rules in rule order; empty, never null, for a clean row."""
     none = F.array().cast("array<string>")

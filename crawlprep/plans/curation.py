@@ -17,18 +17,22 @@ from crawlprep.jobs.feeds import curate_feeds
 from crawlprep.operators.columns import fetch_time
 from crawlprep.operators.enrich import documents
 from crawlprep.operators.screening import GateFailed
-from crawlprep.operators.validate import standard_rules
+from crawlprep.operators.validate import Rule, standard_rules
+from crawlprep.reports.inputs import inferred_schema
 from crawlprep.reports.layout import folder_layout
 from crawlprep.schema import FETCH_SCHEMA, literal_frame, struct_of
 from crawlprep.sources import jsonl
 from crawlprep.sources.fetches import read_table, table_path
 from crawlprep.sources.synthetic import corpus_rows, write_corpus
 from crawlprep.storage.dated import DatedTable
+from crawlprep.storage.quarantine import read_quarantine
+from crawlprep.storage.releases import Releases
 from crawlprep.storage.summaries import RunSummary, read_summaries
 from crawlprep.storage.workspace import Workspace
 
 CORPUS_START = datetime(2025, 3, 1)
 CORPUS_HOSTS = 5
+MAX_ATTEMPTS = 2
 
 _GATE_SCHEMA = struct_of(
     rule_set=T.StringType(),
@@ -78,6 +82,19 @@ def _totals_per_date(*parts: DataFrame) -> DataFrame:
     return rows.groupBy("fetch_date").agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in names])
 
 
+def _stop(written: str) -> None:
+    raise RunStopped(f"after the {written}")
+
+
+def _both_outputs_per_date(workspace: Workspace) -> DataFrame:
+    return _totals_per_date(
+        _published(workspace).select(
+            "fetch_date", F.lit(1).alias("documents"), F.col("content_length").alias("total_length")
+        ),
+        _quarantined(workspace).select("fetch_date", F.lit(1).alias("quarantined")),
+    )
+
+
 def curate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the main job publishes from the main crawl."""
     return _published(_curated(spark, data_dir, "fetches"))
@@ -116,6 +133,33 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _quarantined(_curated(spark, data_dir, "fetches"))
 
 
+def infer_jsonl_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the JSON-lines drops, nested ones too, with its type over all lines."""
+    return inferred_schema(read_table(spark, data_dir, "fetch_lines"))
+
+
+def quarantine_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines of the drops under a rule on the crawler's own key ``attempt``.
+
+    That key and two members of ``headers`` come back from the quarantine. None is declared to
+    the job, and each is null if no line has it.
+    """
+    workspace = Workspace(spark, "jsonl")
+    rules = [*standard_rules(), Rule("too_many_attempts", F.col("attempt") > MAX_ATTEMPTS)]
+    _run(workspace, _lines_as_files(workspace, data_dir), rules=rules)
+    fields = """doc_id string, url string, attempt bigint,
+        headers struct<etag string, vary array<string>>, validation_errors array<string>"""
+    rejected = read_quarantine(spark, workspace.path("quarantine"), fields)
+    return rejected.select("doc_id", "url", "attempt", "headers.*", "validation_errors")
+
+
+def curate_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, what one run makes of three feeds' files, whose columns and types differ."""
+    workspace = Workspace(spark, "mixed")
+    _run(workspace, table_path(data_dir, "{fetches,refetches,text_fetches}"))
+    return _both_outputs_per_date(workspace)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of a baseline run, which takes no notice of ``repartition``."""
     workspace = _curated(spark, data_dir, "fetches", shuffle_partitions=200, repartition=48)
@@ -133,20 +177,34 @@ def rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The run over the later crawl is stopped between its two writes and then started again.
     """
+    workspace = _curated(spark, data_dir, "fetches")
+    with suppress(RunStopped):
+        _run(workspace, table_path(data_dir, "refetches"), after_write=_stop)
+    _run(workspace, table_path(data_dir, "refetches"))
+    return _both_outputs_per_date(workspace)
 
-    def stop(written: str) -> None:
-        raise RunStopped(f"after the {written}")
 
+def roll_back_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a failure and an undo: per stage and date, what both outputs hold.
+
+    After the ``first`` run, one over the later crawl has ``failed`` between its writes. It is
+    repeated as the ``second``, which is then undone, so that the first is ``restored``.
+    """
     workspace = _curated(spark, data_dir, "fetches")
+    releases = Releases(spark, workspace.path("documents"))
+
+    def snapshot(stage: str) -> DataFrame:
+        totals = _both_outputs_per_date(workspace)
+        return workspace.save(totals.select(F.lit(stage).alias("stage"), "*"))
+
+    stages = [snapshot("first")]
     with suppress(RunStopped):
-        _run(workspace, table_path(data_dir, "refetches"), after_write=stop)
+        _run(workspace, table_path(data_dir, "refetches"), after_write=_stop)
+    stages.append(snapshot("failed"))
     _run(workspace, table_path(data_dir, "refetches"))
-    return _totals_per_date(
-        _published(workspace).select(
-            "fetch_date", F.lit(1).alias("documents"), F.col("content_length").alias("total_length")
-        ),
-        _quarantined(workspace).select("fetch_date", F.lit(1).alias("quarantined")),
-    )
+    stages.append(snapshot("second"))
+    releases.roll_back(releases.runs()[-1])
+    return reduce(DataFrame.union, [*stages, snapshot("restored")])
 
 
 def count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +212,8 @@ def count_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both write to the same table, which a run that fails the gate leaves as it was.
     """
-    fetches, output_path = read_table(spark, data_dir, "fetches"), Workspace(spark, "gate").root
+    fetches = read_table(spark, data_dir, "fetches")
+    output_path = Workspace(spark, "gate").path("documents")
     rule_sets = {
         "default": standard_rules(),
         "no_id_rule": [rule for rule in standard_rules() if rule.code != "doc_id_missing"],

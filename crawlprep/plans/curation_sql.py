@@ -27,11 +27,45 @@ QUARANTINED_ROWS = statement(f"""
            make_timestamp(epoch_us(delivered_at)) AS delivered_at, {DERIVED_COLUMNS}
     FROM checked_fetches WHERE is_ok AND NOT is_valid""")
 
-DATES_AFTER_RERUN = statement("""
+REJECTED_LINES = statement("""
+    SELECT * FROM (
+        SELECT doc_id, url, (record ->> 'attempt')::BIGINT AS attempt,
+               record ->> '$.headers.etag' AS etag,
+               (record -> '$.headers.vary')::VARCHAR[] AS vary,
+               validation_errors || if(attempt > 2, ['too_many_attempts'], []) AS validation_errors
+        FROM checked_lines WHERE is_ok)
+    WHERE len(validation_errors) > 0""")
+
+
+def _both_outputs_per_date(*feeds: str) -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT fetch_date, is_valid, content_length FROM checked_{feed} WHERE is_ok"
+        for feed in feeds
+    )
+    return f"""
     SELECT fetch_date, count(*) FILTER (is_valid) AS documents,
            coalesce(sum(content_length) FILTER (is_valid), 0)::BIGINT AS total_length,
            count(*) FILTER (NOT is_valid) AS quarantined
-    FROM checked_refetches WHERE is_ok GROUP BY fetch_date""")
+    FROM ({rows}) GROUP BY fetch_date"""
+
+
+DATES_AFTER_RERUN = statement(_both_outputs_per_date("refetches"))
+
+DATES_OF_MIXED_FILES = statement(_both_outputs_per_date("fetches", "refetches", "text_fetches"))
+
+_PUBLISHED_FEEDS = {
+    "first": "fetches",
+    "failed": "fetches",
+    "second": "refetches",
+    "restored": "fetches",
+}
+
+DATES_AROUND_ROLLBACK = statement(
+    " UNION ALL ".join(
+        f"SELECT '{stage}' AS stage, * FROM ({_both_outputs_per_date(feed)})"
+        for stage, feed in _PUBLISHED_FEEDS.items()
+    )
+)
 
 _PASSES = {
     "default": "is_valid",

@@ -1,22 +1,28 @@
-"""Each run publishes the main crawl, changes the stored table and reports on it afterwards."""
+"""Each run stores a document table, changes it and reports on it afterwards."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from crawlprep.functions.text import content_hash
 from crawlprep.functions.times import utc_date, week_start
 from crawlprep.jobs import maintenance, replay
 from crawlprep.jobs.curate import publish
+from crawlprep.jobs.export import Export
 from crawlprep.jobs.latest import latest_documents, merge_crawl
 from crawlprep.jobs.loads import load_delivery
-from crawlprep.operators.enrich import documents
+from crawlprep.jobs.redate import redate
+from crawlprep.jobs.repair import read_set_aside, repair_table
+from crawlprep.operators.enrich import documents, valid_rows
 from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import date_layout
+from crawlprep.schema import local_frame, struct_of
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage import files
 from crawlprep.storage.appends import tag_of_row
-from crawlprep.storage.dated import DatedTable, cluster_by_date
+from crawlprep.storage.dated import DatedTable, cluster_by_date, partition_key
 from crawlprep.storage.workspace import Workspace
 
 BACKFILL_RANGE = (date(2025, 3, 26), date(2025, 3, 31))
@@ -24,6 +30,7 @@ SERVED_WEEK = (date(2025, 3, 10), date(2025, 3, 16))
 RETENTION_CUTOFF = date(2025, 3, 15)
 
 _IDENTIFYING = ("doc_id", "url", "fetch_date", "content_hash")
+_ACTIONS_SCHEMA = struct_of(key=T.StringType(), action=T.StringType())
 
 
 def _new_table(workspace: Workspace) -> DatedTable:
@@ -118,6 +125,63 @@ def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the documents that break a guarantee in a table that faulty tools have handled."""
+    return audit_documents(read_table(spark, data_dir, "stored_documents"))
+
+
+def _repaired(workspace: Workspace, data_dir: str) -> DatedTable:
+    table = _new_table(workspace)
+    table.replace_all(read_table(workspace.spark, data_dir, "stored_documents"))
+    repair_table(table, workspace.path("quarantine"))
+    return table
+
+
+def repair_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That table after it is mended in place, without the rows that cannot be trusted."""
+    return _repaired(Workspace(spark, "repair"), data_dir).read()
+
+
+def rows_beyond_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the repair sets aside, with their stored values and the reasons."""
+    workspace = Workspace(spark, "repair")
+    return read_set_aside(_repaired(workspace, data_dir), workspace.path("quarantine"))
+
+
+def redate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after documents of an unknown or far-off date have moved to their delivery's."""
+    table = _published(Workspace(spark, "redate"), data_dir)
+    redate(table, valid_rows(read_table(spark, data_dir, "fetches")))
+    return table.read()
+
+
+def export_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, what a second export does after a backfill and retention, and then holds."""
+    workspace = Workspace(spark, "export")
+    table, export = _published(workspace, data_dir), Export(spark, workspace.path("export"))
+    export.update(table, workspace.remove)
+    newer = documents(read_table(spark, data_dir, "refetches"))
+    maintenance.backfill(table, newer, *BACKFILL_RANGE)
+    for key in maintenance.expired_keys(table, RETENTION_CUTOFF):
+        workspace.remove(table.folder(key))
+    done = export.update(table, workspace.remove)
+
+    records = [{"key": key, "action": action} for key, action in done.items()]
+    actions = local_frame(spark, _ACTIONS_SCHEMA, records)
+    figures = {
+        "documents": F.count("*"),
+        "total_length": F.sum(F.length("text")),
+        "intact_rows": F.count_if(F.col("content_hash") == content_hash()),
+    }
+    exported = export.read().groupBy(partition_key().alias("key"))
+    exported = exported.agg(*[figure.alias(name) for name, figure in figures.items()])
+    return actions.join(exported, "key", "full").select(
+        F.col("key").try_cast("date").alias("fetch_date"),
+        "action",
+        *[F.zeroifnull(name).alias(name) for name in figures],
+    )
+
+
+def audit_after_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the documents that break a guarantee after a table's usual life.
 
     That is two loads, a backfill from the later crawl, a replay of the quarantine and a compaction.

@@ -1,6 +1,6 @@
 """What the runs of :mod:`crawlprep.plans.maintenance` must return, in DuckDB's SQL."""
 
-from crawlprep.plans.shared_sql import DOCUMENT_COLUMNS, blank, statement, tidied
+from crawlprep.plans.shared_sql import DOCUMENT_COLUMNS, blank, domain_of, statement, tidied
 
 DOCUMENTS_PER_DELIVERY = statement("""
     SELECT date_trunc('week', make_timestamp(epoch_us(delivered_at)))::DATE AS delivery_week,
@@ -60,3 +60,66 @@ DATES_AFTER_RETENTION = statement("""
 SERVED_WEEK = statement(f"""
     SELECT {DOCUMENT_COLUMNS} FROM checked_fetches
     WHERE is_valid AND fetch_date BETWEEN '2025-03-10' AND '2025-03-16'""")
+
+DAMAGE_PER_DATE = f"""
+    SELECT *, blank_values + untidy_texts + wrong_domains + wrong_lengths + wrong_hashes
+                  + marked_invalid = 0 AS is_sound
+    FROM (
+        SELECT fetch_date, count(*) AS documents,
+               count(*) FILTER ({blank("doc_id")} OR {blank("url")} OR {blank("text")})
+                   AS blank_values,
+               count(*) FILTER (text <> {tidied("text")}) AS untidy_texts,
+               count(*) FILTER (domain IS DISTINCT FROM {domain_of("url")}) AS wrong_domains,
+               count(*) FILTER (content_length IS DISTINCT FROM length(text)) AS wrong_lengths,
+               count(*) FILTER (content_hash IS DISTINCT FROM sha256(text)) AS wrong_hashes,
+               count(*) FILTER ((is_valid AND len(validation_errors) = 0) IS NOT TRUE)
+                   AS marked_invalid
+        FROM stored_documents GROUP BY fetch_date)"""
+
+_JUDGED_DOCUMENTS = f"""
+    SELECT *, list_filter([
+        CASE WHEN {blank("doc_id")} THEN 'doc_id_missing' END,
+        CASE WHEN {blank("url")} THEN 'url_missing' END,
+        CASE WHEN {blank(tidied("text"))} THEN 'text_empty' END,
+        CASE WHEN (content_length = length(text) OR content_hash = sha256(text)) IS NOT TRUE
+             THEN 'text_unverified' END
+    ], lambda code: code IS NOT NULL) AS repair_errors
+    FROM stored_documents"""
+
+MENDED_DOCUMENTS = f"""
+    SELECT doc_id, url, {domain_of("url")} AS domain, fetch_date, tidy AS text,
+           length(tidy)::INT AS content_length, sha256(tidy) AS content_hash, language_guess,
+           true AS is_valid, repair_errors AS validation_errors
+    FROM (SELECT *, {tidied("text")} AS tidy FROM ({_JUDGED_DOCUMENTS}))
+    WHERE len(repair_errors) = 0"""
+
+ROWS_BEYOND_REPAIR = f"""
+    SELECT {DOCUMENT_COLUMNS}, repair_errors FROM ({_JUDGED_DOCUMENTS})
+    WHERE len(repair_errors) > 0"""
+
+REDATED_DOCUMENTS = statement(f"""
+    SELECT {DOCUMENT_COLUMNS} FROM (
+        SELECT * REPLACE (
+            CASE WHEN fetch_date IS NULL OR abs(fetch_date - delivered_on) > 31
+                 THEN delivered_on ELSE fetch_date END AS fetch_date)
+        FROM (SELECT *, make_timestamp(epoch_us(delivered_at))::DATE AS delivered_on
+              FROM checked_fetches WHERE is_valid))""")
+
+EXPORT_ACTIONS = statement("""
+    WITH earlier AS (SELECT fetch_date, doc_id, url, text FROM checked_fetches WHERE is_valid),
+    later AS (
+        SELECT * FROM earlier
+        WHERE fetch_date IS NULL OR fetch_date BETWEEN '2025-03-15' AND '2025-03-25'
+           OR fetch_date > '2025-03-31'
+        UNION ALL
+        SELECT fetch_date, doc_id, url, text FROM checked_refetches
+        WHERE is_valid AND fetch_date BETWEEN '2025-03-26' AND '2025-03-31'),
+    copies AS (
+        SELECT fetch_date, doc_id, url, text, sum(was) AS had, sum(1 - was) AS has
+        FROM (SELECT *, 1 AS was FROM earlier UNION ALL SELECT *, 0 FROM later) GROUP BY ALL)
+    SELECT fetch_date,
+           CASE WHEN sum(had) = 0 THEN 'added' WHEN sum(has) = 0 THEN 'removed'
+                WHEN bool_and(had = has) THEN 'kept' ELSE 'rewritten' END AS action,
+           sum(has)::BIGINT AS documents, sum(has * length(text))::BIGINT AS total_length,
+           sum(has)::BIGINT AS intact_rows
+    FROM copies GROUP BY fetch_date""")

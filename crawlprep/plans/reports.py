@@ -16,6 +16,7 @@ from crawlprep.reports import (
     runs,
     sketches,
 )
+from crawlprep.reports.leftovers import leftovers
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage.workspace import Workspace
 
@@ -171,6 +172,17 @@ def output_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.output_health(*_tables(spark, data_dir, "run_log", "output_files"))
 
 
+def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the earlier listing, when most folders were still as they were written."""
+    return layout.output_health(*_tables(spark, data_dir, "run_log", "output_snapshot"))
+
+
+def listing_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a sweep would remove from all past outputs, found from one storage listing."""
+    listing = read_table(spark, data_dir, "output_files").distinct()
+    return leftovers(listing)
+
+
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which partition folders of past outputs need compaction."""
     return layout.small_files(read_table(spark, data_dir, "output_files"))

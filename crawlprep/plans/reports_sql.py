@@ -293,6 +293,37 @@ OUTPUT_HEALTH = """
     FROM last_runs LEFT JOIN stored ON starts_with(path, root || '/')
     GROUP BY root, last_run_id, recorded_files, recorded_bytes"""
 
+SNAPSHOT_HEALTH = OUTPUT_HEALTH.replace("FROM output_files", "FROM output_snapshot")
+
+LEFTOVERS = """
+    WITH split AS (
+        SELECT DISTINCT *, string_split(path, '/') AS names,
+               if(is_dir, names, names[:-2]) AS folders,
+               list_position([n = '_temporary' OR n LIKE '.spark-staging-%' FOR n IN folders], true)
+                   AS scratch_depth,
+               list_position([starts_with(n, 'fetch_date=') FOR n IN folders], true) AS date_depth
+        FROM output_files),
+    placed AS (
+        SELECT *, array_to_string(names[:scratch_depth], '/') AS scratch,
+               CASE WHEN date_depth < coalesce(scratch_depth, date_depth + 1)
+                    THEN array_to_string(names[:date_depth], '/') END AS day,
+               NOT is_dir AND size_bytes = 0 AND starts_with(names[-1], 'part-') AS is_empty
+        FROM split),
+    judged AS (
+        SELECT *, CASE WHEN day IS NOT NULL AND 0 = count(*) FILTER (
+                               NOT is_dir AND NOT is_empty AND scratch IS NULL
+                               AND names[-1] <> '_SUCCESS') OVER (PARTITION BY day)
+                       THEN 'empty_date'
+                       WHEN scratch IS NOT NULL THEN 'scratch_folder'
+                       WHEN is_empty THEN 'empty_file' END AS kind
+        FROM placed)
+    SELECT CASE kind WHEN 'empty_date' THEN day WHEN 'scratch_folder' THEN scratch ELSE path END
+               AS path,
+           kind, count(*) FILTER (NOT is_dir) AS files,
+           sum(if(is_dir, 0, size_bytes))::BIGINT AS size_bytes,
+           make_timestamp(epoch_us(max(modified_at))) AS modified_at
+    FROM judged WHERE kind IS NOT NULL GROUP BY 1, 2"""
+
 SMALL_FILES = """
     SELECT *, data_files > target_files AS needs_compaction
     FROM (

@@ -38,6 +38,12 @@ def untagged(value: str) -> str:
     return f"regexp_replace({value}, '<[^>]+>', ' ', 'g')"
 
 
+def domain_of(url: str) -> str:
+    full_url = f"CASE WHEN contains({url}, '://') THEN {url} ELSE 'http://' || {url} END"
+    host = f"nullif(regexp_extract({full_url}, '{_URI}', 1), '')"
+    return f"lower(trim(coalesce({host}, regexp_extract({url}, '^(?:https?://)?([^/]+)', 1)), ' '))"
+
+
 def _timed(source: str) -> str:
     return f"""
     SELECT * EXCLUDE (t, hour, zone_minutes),
@@ -64,8 +70,7 @@ def _checked(timed_source: str) -> str:
     FROM (
         SELECT *, fetched_at::DATE AS fetch_date,
                coalesce(http_status = 200, false) AS is_ok,
-               lower(trim(coalesce(host, regexp_extract(url, '^(?:https?://)?([^/]+)', 1)), ' '))
-                   AS domain,
+               {domain_of("url")} AS domain,
                length(text)::INT AS content_length, sha256(text) AS content_hash,
                NULL::VARCHAR AS language_guess,
                list_filter([
@@ -107,7 +112,7 @@ _PARSED_LINES = rf"""
            record ->> 'fetch_timestamp' AS fetch_timestamp,
            {_whole_number("record ->> 'http_status'")} AS http_status,
            record ->> 'content_type' AS content_type,
-           record ->> 'raw_html' AS raw_html, record ->> 'raw_text' AS raw_text
+           record ->> 'raw_html' AS raw_html, record ->> 'raw_text' AS raw_text, record
     FROM (
         SELECT file_name, regexp_matches(line, '^[ \t\r\n]*$') AS is_blank,
                CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{{') THEN line

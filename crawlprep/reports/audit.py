@@ -1,20 +1,16 @@
 """Checking a stored document table against what the job guarantees about it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlprep.functions.text import content_hash, is_blank, normalize_whitespace
 from crawlprep.functions.urls import domain
 
 
-def audit_documents(documents: DataFrame) -> DataFrame:
-    """Per date, how many documents break each guarantee; ``is_sound`` if none does.
-
-    Loads, backfills and replays all write to one table, as may other programs. The audit derives
-    again whatever follows from a stored row itself, in one scan that shuffles only counts.
-    """
+def document_faults() -> dict[str, Column]:
+    """For each guarantee, the condition under which a stored row breaks it."""
     marked_valid = F.col("is_valid") & (F.size("validation_errors") == 0)
-    faults = {
+    return {
         "blank_values": is_blank("doc_id") | is_blank("url") | is_blank("text"),
         "untidy_texts": F.col("text") != normalize_whitespace("text"),
         "wrong_domains": ~F.col("domain").eqNullSafe(domain()),
@@ -22,6 +18,15 @@ def audit_documents(documents: DataFrame) -> DataFrame:
         "wrong_hashes": ~F.col("content_hash").eqNullSafe(content_hash()),
         "marked_invalid": ~marked_valid.eqNullSafe(True),
     }
+
+
+def audit_documents(documents: DataFrame) -> DataFrame:
+    """Per date, how many documents break each guarantee; ``is_sound`` if none does.
+
+    Loads, backfills and replays all write to one table, as may other programs. The audit derives
+    again whatever follows from a stored row itself, in one scan that shuffles only counts.
+    """
+    faults = document_faults()
     counts = documents.groupBy("fetch_date").agg(
         F.count("*").alias("documents"),
         *[F.count_if(fault).alias(name) for name, fault in faults.items()],

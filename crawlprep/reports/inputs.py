@@ -24,8 +24,15 @@ from crawlprep.operators.columns import (
 )
 from crawlprep.operators.enrich import successful
 from crawlprep.operators.ordered import scan_groups, total
-from crawlprep.schema import CONTENT_COLUMNS, STANDARD_COLUMNS, conform, literal_frame, struct_of
-from crawlprep.sources.jsonl import NO_PARSER_LIMITS
+from crawlprep.schema import (
+    CONTENT_COLUMNS,
+    STANDARD_COLUMNS,
+    conform,
+    literal_frame,
+    local_frame,
+    struct_of,
+)
+from crawlprep.sources.inference import NO_PARSER_LIMITS, infer_fields
 
 _VERDICT_SCHEMA = struct_of(
     source=T.StringType(),
@@ -35,6 +42,12 @@ _VERDICT_SCHEMA = struct_of(
     html_rows=T.LongType(),
     text_rows=T.LongType(),
 )
+_FIELDS_SCHEMA = struct_of(
+    path=T.StringType(),
+    data_type=T.StringType(),
+    json_kinds=T.StringType(),
+    occurrences=T.LongType(),
+)
 _DIGEST_BYTES = 32
 
 
@@ -117,6 +130,26 @@ def field_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def inferred_schema(lines: DataFrame) -> DataFrame:
+    """Each ``path`` in the JSON objects of ``line``, with its ``data_type`` over all lines.
+
+    ``json_kinds`` are the kinds of its values other than null, which explain why a field became
+    text. ``occurrences`` counts a top-level key's lines, and is null for nested fields.
+    """
+    root = infer_fields(lines, STANDARD_COLUMNS)
+    top_level = {id(member) for member in root.members.values()}
+    records = [
+        {
+            "path": path,
+            "data_type": found.data_type().simpleString(),
+            "json_kinds": ",".join(sorted(found.kinds)),
+            "occurrences": found.occurrences if id(found) in top_level else None,
+        }
+        for path, found in root.descendants()
+    ]
+    return local_frame(lines.sparkSession, _FIELDS_SCHEMA, records)
+
+
 def content_sources(fetches: DataFrame) -> DataFrame:
     """Per media type and content column: how much survives cleaning, and lost fallback text.
 

@@ -31,8 +31,8 @@ def folder_layout(spark: SparkSession, folder: str) -> DataFrame:
     """
     is_dir = F.col("is_dir")
     return list_entries(spark, folder).agg(
-        F.count_if(is_dir & F.col("name").contains("=")).alias("partition_dirs"),
-        F.count_if(~is_dir & is_data_file("name")).alias("part_files"),
+        F.count_if(is_dir & base_name("path").contains("=")).alias("partition_dirs"),
+        F.count_if(~is_dir & is_data_file("path")).alias("part_files"),
         F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
     )
 

@@ -3,13 +3,16 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 REQUIRED_COLUMNS = ("doc_id", "url", "fetch_timestamp", "http_status", "content_type")
 CONTENT_COLUMNS = ("raw_html", "raw_text")
 STANDARD_COLUMNS = REQUIRED_COLUMNS + CONTENT_COLUMNS
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 # What a quarantined row holds after its input columns, in stored order.
 DERIVED_COLUMNS = (
@@ -75,6 +78,18 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(schema.names).to(schema.toNullable())
 
 
+def overlaid(base: T.DataType, top: T.DataType) -> T.DataType:
+    """The fields of both types, at any depth. Where they disagree, ``top`` counts."""
+    if isinstance(base, T.ArrayType) and isinstance(top, T.ArrayType):
+        return T.ArrayType(overlaid(base.elementType, top.elementType))
+    if not (isinstance(base, T.StructType) and isinstance(top, T.StructType)):
+        return top
+    kinds = {field.name: field.dataType for field in base}
+    for field in top:
+        kinds[field.name] = overlaid(kinds.get(field.name), field.dataType)
+    return struct_of(**kinds)
+
+
 def literal_frame(
     spark: SparkSession, schema: T.StructType, records: Sequence[Mapping[str, Any]] = ()
 ) -> DataFrame:
@@ -85,3 +100,10 @@ def literal_frame(
     ]
     values = F.array(structs).cast(T.ArrayType(schema.toNullable()))
     return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
+def local_frame(
+    spark: SparkSession, schema: T.StructType, records: Sequence[Mapping[str, Any]]
+) -> DataFrame:
+    """Like :func:`literal_frame` for up to some thousand records, which go over in one call."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,8 +1,11 @@
 """Opening a crawl delivery, or one of the tables of a data folder."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlprep.sources.jsonl import read_jsonl_fetches
+from crawlprep.sources.parquet import read_merged
 from crawlprep.storage import files
 
 FORMATS = ("parquet", "jsonl")
@@ -18,17 +21,21 @@ def read_fetches(
     path: str,
     input_format: str | None = None,
     extra_fields: str | None = None,
+    *,
+    infer: bool = True,
+    expected: Iterable[Sequence[str]] = (),
 ) -> DataFrame:
     """Read a file or folder of fetches, in the format that its name suggests unless told.
 
-    Parquet brings all its columns; JSON lines bring the standard ones and ``extra_fields``.
+    Parquet brings the columns of all its files, and JSON lines the keys of all their lines. The
+    other arguments concern only those; see :func:`~crawlprep.sources.jsonl.read_jsonl_fetches`.
     """
     input_format = input_format or format_of(path)
     if input_format not in FORMATS:
         raise ValueError(f"Unknown input format {input_format!r}; choose from {FORMATS}")
     if input_format == "parquet":
-        return spark.read.parquet(path)
-    return read_jsonl_fetches(spark, path, extra_fields)
+        return read_merged(spark, path)
+    return read_jsonl_fetches(spark, path, extra_fields, infer=infer, expected=expected)
 
 
 def table_path(data_dir: str, name: str) -> str:

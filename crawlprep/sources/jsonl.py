@@ -1,23 +1,36 @@
 """JSON-lines drops, read line by line so that no broken line or odd type affects another row."""
 
+import itertools
+import warnings
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlprep.functions import ColumnOrName, as_column, named
+from crawlprep.functions import ColumnOrName, as_column
 from crawlprep.operators.columns import (
     has_content,
     missing_columns,
     require_columns,
     require_content,
 )
-from crawlprep.schema import FETCH_SCHEMA, STANDARD_COLUMNS, struct_of
+from crawlprep.schema import (
+    DERIVED_COLUMNS,
+    FETCH_SCHEMA,
+    NESTED_TYPES,
+    STANDARD_COLUMNS,
+    overlaid,
+    struct_of,
+)
+from crawlprep.sources.inference import NO_PARSER_LIMITS, JsonField, infer_fields
 
 _UNPARSED = "_crawlprep_unparsed"
+_OPTIONS = {"columnNameOfCorruptRecord": _UNPARSED, **NO_PARSER_LIMITS}
 _FIRST_LINES = 1_000
-
-# By default the parser calls a line broken if a string, a number or the nesting is very large.
-NO_PARSER_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_OWN_COLUMNS = (*STANDARD_COLUMNS, *DERIVED_COLUMNS, "source_line")
+# SQL functions that need no brackets, and so look like columns until a plan is resolved.
+_BARE_FUNCTIONS = ("current_date", "current_time", "current_timestamp", "current_user")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,25 +44,24 @@ def is_blank_line(line: ColumnOrName = "line") -> Column:
 
 
 def _typed(text: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+    if isinstance(kind, NESTED_TYPES):
         return F.from_json(text, kind, NO_PARSER_LIMITS)
     return text.try_cast(kind)
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType = FETCH_SCHEMA) -> DataFrame:
-    """Add the fields of each ``line``, by default the seven standard ones, and ``is_broken``.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the seven standard fields of each ``line``, and ``is_broken``.
 
     A line that is neither blank nor a JSON object is broken, and all its fields are null. Like
     Spark's JSON reader, this tolerates single quotes and ``NaN``. Every field is read as text
     first, so numbers may be quoted and a value of the wrong type is null on its own.
     """
-    as_text = struct_of(**{name: T.StringType() for name in (*schema.names, _UNPARSED)})
-    options = {"columnNameOfCorruptRecord": _UNPARSED, **NO_PARSER_LIMITS}
-    parsed = lines.withColumn("_record", F.from_json("line", as_text, options))
+    as_text = struct_of(**dict.fromkeys((*STANDARD_COLUMNS, _UNPARSED), T.StringType()))
+    parsed = lines.withColumn("_record", F.from_json("line", as_text, _OPTIONS))
     is_object = F.col("_record").isNotNull() & F.col(f"_record.{_UNPARSED}").isNull()
     fields = [
         _typed(F.when(is_object, F.col("_record")[field.name]), field.dataType).alias(field.name)
-        for field in schema
+        for field in FETCH_SCHEMA
     ]
     is_broken = ~is_object & ~is_blank_line()
     return parsed.select(*lines.columns, *fields, is_broken.alias("is_broken"))
@@ -75,20 +87,80 @@ def standard_keys(lines: DataFrame) -> set[str]:
     return found
 
 
+def column_names(keys: Sequence[str]) -> list[str]:
+    """The columns of extra keys. A name that is empty or taken, in any case, gets a number."""
+    taken, names = {"", *_OWN_COLUMNS}, []
+    spoken_for = {key.lower() for key in keys}
+    for key in keys:
+        numbered = (f"{key}_{number}" for number in itertools.count(2))
+        choices = itertools.chain([key], (n for n in numbered if n.lower() not in spoken_for))
+        names.append(next(name for name in choices if name.lower() not in taken))
+        taken.add(names[-1].lower())
+    return names
+
+
+def _expect(found: JsonField, path: Sequence[str]) -> None:
+    """Make a key that no line has, at any depth, look like one whose values are all null."""
+    for key in path:
+        if found.kinds == {"array"}:
+            found = found.members.setdefault(None, JsonField(frozenset()))
+        if found.is_wide or found.kinds - {"object"}:
+            return
+        key = {name.lower(): name for name in found.members}.get(key.lower(), key)
+        found = found.members.setdefault(key, JsonField(frozenset()))
+    if not found.occurrences:
+        warnings.warn(f"No line has {'.'.join(path)}, so it is read as null", stacklevel=3)
+
+
 def read_jsonl_fetches(
-    spark: SparkSession, path: str, extra_fields: str | None = None
+    spark: SparkSession,
+    path: str,
+    extra_fields: str | None = None,
+    *,
+    infer: bool = True,
+    expected: Iterable[Sequence[str]] = (),
 ) -> DataFrame:
     """JSON lines as job input, refused if a needed key occurs on no line.
 
+    The standard keys have their standard types. Every further key of any line follows them as
+    a column of its own type, unless ``infer`` is false, which saves a pass over the lines.
+    ``extra_fields``, such as ``"site_id bigint, tags array<string>"``, fixes the types of some.
+    ``expected`` are paths like ``("headers", "etag")`` that must be readable even if no line
+    has them; they are then null, with a warning.
+
     Broken lines stay as rows of nulls, so they count as input. ``source_line`` holds each line
-    as it came, with whatever keys it has beyond the standard ones. Those declared in
-    ``extra_fields``, such as ``"site_id bigint, tags array<string>"``, also become columns.
+    as it came. It alone has the rarest keys of a feed with a thousand top-level keys or more,
+    and the extra values of a line that is nested a thousand levels deep.
     """
-    extras = T.StructType.fromDDL(extra_fields) if extra_fields else T.StructType()
+    declared = T.StructType.fromDDL(extra_fields) if extra_fields else T.StructType()
     lines = read_lines(spark, path).where(~is_blank_line())
-    keys = standard_keys(lines)
+    found = infer_fields(lines, STANDARD_COLUMNS) if infer else JsonField()
+    keys = set(found.members) if infer else standard_keys(lines)
     require_columns(keys)
     require_content(keys)
-    parsed = parse_lines(lines, T.StructType([*FETCH_SCHEMA, *extras]))
-    fields = map(named, [*STANDARD_COLUMNS, *extras.names])
-    return parsed.select(*fields, F.col("line").alias("source_line"))
+
+    def extras() -> list[T.StructField]:
+        return [f for f in overlaid(found.struct(), declared) if f.name not in STANDARD_COLUMNS]
+
+    renamed = set(column_names([field.name for field in extras()])) - keys
+    settled = {name.lower() for name in (*_OWN_COLUMNS, *declared.names, *renamed)}
+    for wanted in expected:
+        if wanted[0].lower() not in (*settled, *_BARE_FUNCTIONS):
+            _expect(found, wanted)
+
+    return _with_extras(parse_lines(lines), T.StructType(extras()))
+
+
+def _with_extras(parsed: DataFrame, extras: T.StructType) -> DataFrame:
+    """Extra keys get a parse of their own, which breaks no line and is pruned if it is unused."""
+    as_text = struct_of(**dict.fromkeys(extras.names, T.StringType()))
+    # Keys may differ only in case, which column names may not.
+    renamed = struct_of(**dict.fromkeys(column_names(extras.names), T.StringType()))
+    if extras:
+        record = F.from_json("line", as_text, _OPTIONS).cast(renamed)
+        parsed = parsed.withColumn("extras", F.when(~F.col("is_broken"), record))
+    fields = [
+        _typed(F.col("extras")[name], field.dataType).alias(name)
+        for name, field in zip(renamed.names, extras)
+    ]
+    return parsed.select(*STANDARD_COLUMNS, *fields, F.col("line").alias("source_line"))

@@ -1,58 +1,90 @@
 """The files and folders below a folder as a DataFrame."""
 
-import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from crawlprep.functions.paths import base_name
 from crawlprep.schema import literal_frame, struct_of
 from crawlprep.storage import files
+from crawlprep.storage.workspace import Workspace
 
-FILES_SCHEMA = struct_of(path=T.StringType(), size_bytes=T.LongType())
-ENTRIES_SCHEMA = struct_of(name=T.StringType(), is_dir=T.BooleanType(), size_bytes=T.LongType())
+FILES_SCHEMA = struct_of(
+    path=T.StringType(), size_bytes=T.LongType(), modified_at=T.TimestampType()
+)
+ENTRIES_SCHEMA = struct_of(
+    path=T.StringType(),
+    is_dir=T.BooleanType(),
+    size_bytes=T.LongType(),
+    modified_at=T.TimestampType(),
+)
 
+# A task follows the folders that it finds until it has done the work of listing so many entries.
+ENTRIES_PER_TASK = 20_000
+_ENTRIES_PER_REQUEST = 100
 
-def list_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name``, ``is_dir`` and ``size_bytes`` of all that lies below a folder, at any depth.
+
+def list_entries(
+    spark: SparkSession, folder: str, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
+    """The ``path`` below a folder, ``is_dir``, ``size_bytes`` and ``modified_at`` of all in it.
 
     Unlike :func:`list_files` this shows empty folders, empty files, markers and leftovers; only
-    Hadoop's hidden checksums are left out. One task lists the top level, and the folders found
-    there are shared among the executors, which reach the store through Arrow's file systems.
+    Hadoop's hidden checksums are left out. The listing is taken at once and stored.
+
+    Executors list level by level, through Arrow's file systems. The folders that a task finds
+    beyond its share of work are dealt out to all tasks of the next pass. So a small tree takes
+    one pass, and a large subtree is spread however deep it begins.
     """
     if not files.exists(spark, folder):
         return literal_frame(spark, ENTRIES_SCHEMA)
-    _, location = files.resolve(spark, files.qualified(spark, folder))
-    root = re.sub(r"^s3[an]:", "s3:", location.toUri().toASCIIString())
-
-    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(root)
-        found = [entry.path for entry in store.get_file_info(fs.FileSelector(path))]
-        yield pa.record_batch({"path": pa.array(found, pa.string())})
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(root)
-        for batch in batches:
-            for top in store.get_file_info(batch["path"].to_pylist()):
-                below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
-                entries = [top] if top.is_file else [top, *store.get_file_info(below)]
-                columns = {
-                    "name": [entry.base_name for entry in entries],
-                    "is_dir": [not entry.is_file for entry in entries],
-                    "size_bytes": [entry.size if entry.is_file else 0 for entry in entries],
-                }
-                yield pa.record_batch(columns)
-
-    children = spark.range(1, numPartitions=1).mapInArrow(top_level, "path string")
-    spread = children.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(descend, ENTRIES_SCHEMA).where(~F.col("name").like(".%.crc"))
+    walk = _walker(files.arrow_uri(spark, folder), entries_per_task)
+    workspace, passes = Workspace(spark, "listing"), []
+    waiting = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    is_waiting = F.col("is_dir").isNull()
+    while True:
+        seen = Observation()
+        listed = waiting.mapInArrow(walk, ENTRIES_SCHEMA)
+        passes.append(workspace.save(listed.observe(seen, F.count_if(is_waiting).alias("folders"))))
+        if not (folders := seen.get["folders"]):
+            break
+        tasks = min(folders, 4 * spark.sparkContext.defaultParallelism)
+        waiting = passes[-1].where(is_waiting).select("path").repartition(tasks)
+    return reduce(DataFrame.union, passes).where(~is_waiting & ~base_name("path").like(".%.crc"))
+
+
+def _walker(root: str, entries_per_task: int) -> Callable:
+    """A task's work: the entries of its folders, and a bare path for each folder it leaves."""
+    schema = to_arrow_schema(ENTRIES_SCHEMA)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(root)
+        waiting = deque(path for batch in batches for path in batch["path"].to_pylist())
+        assigned, work = len(waiting), 0
+        while waiting and (assigned > 0 or work < entries_per_task):
+            parent = waiting.popleft()
+            entries = store.get_file_info(fs.FileSelector(f"{base}/{parent}", allow_not_found=True))
+            assigned, work = assigned - 1, work + _ENTRIES_PER_REQUEST + len(entries)
+            paths = [parent + entry.base_name for entry in entries]
+            is_dir = [entry.type == fs.FileType.Directory for entry in entries]
+            sizes = [entry.size or 0 for entry in entries]
+            times = [entry.mtime_ns and entry.mtime_ns // 1_000 for entry in entries]
+            waiting.extend(f"{path}/" for path, descend in zip(paths, is_dir) if descend)
+            yield pa.record_batch([paths, is_dir, sizes, times], schema)
+        yield pa.RecordBatch.from_pylist([{"path": path} for path in waiting], schema)
+
+    return walk
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` below ``folder`` and ``size_bytes`` of each file that a reader would see.
+    """The ``path`` below ``folder``, ``size_bytes`` and ``modified_at`` of what a reader sees.
 
     Spark lists large folders on the cluster and opens no file for this. Markers, checksums and
     empty files are not shown, and a folder that does not exist has no files.
@@ -61,6 +93,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         return literal_frame(spark, FILES_SCHEMA)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     below = F.substr("path", F.lit(len(files.join(files.qualified(spark, folder), "")) + 1))
-    listed = found.select(below.alias("path"), F.col("length").alias("size_bytes"))
+    listed = found.select(below, "length", "modificationTime").toDF(*FILES_SCHEMA.names)
     # Spark plans tasks as if it had to read the files, which would be one per large file.
     return listed.coalesce(spark.sparkContext.defaultParallelism)

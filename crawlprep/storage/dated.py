@@ -10,12 +10,14 @@ from pyspark.sql import types as T
 from crawlprep.schema import DOCUMENT_SCHEMA, conform, literal_frame
 from crawlprep.storage import files
 from crawlprep.storage.appends import append_once, tag_pattern, tagged_writer
-from crawlprep.storage.journal import APPENDS, LOADS, REWRITES, Journal
+from crawlprep.storage.journal import APPENDS, LOADS, REWRITES, SPLITS, Journal
+from crawlprep.storage.releases import Releases
 from crawlprep.storage.workspace import Workspace
 
-_PREFIX = "fetch_date="
+FOLDER_PREFIX = "fetch_date="
 NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 FILE_SLOT = "_file_slot"
+_LEAVES = "_leaves"
 
 
 def partition_key() -> Column:
@@ -47,15 +49,15 @@ class DatedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType = DOCUMENT_SCHEMA):
         self.spark, self.path, self.schema = spark, path, schema
-        self._rewrites = Journal(spark, path, REWRITES)
+        self._rewrites, self._splits = Journal(spark, path, REWRITES), Journal(spark, path, SPLITS)
 
     def folder(self, key: str) -> str:
-        return files.join(self.path, _PREFIX + key)
+        return files.join(self.path, FOLDER_PREFIX + key)
 
     def keys(self) -> list[str]:
         """The keys of all date folders, from one listing of the table's top level."""
         names = files.child_names(self.spark, self.path)
-        return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
+        return [n.removeprefix(FOLDER_PREFIX) for n in names if n.startswith(FOLDER_PREFIX)]
 
     def keys_between(self, first: date | None, last: date) -> list[str]:
         """The stored dates from ``first``, if given, to ``last`` inclusive; never the null date."""
@@ -87,7 +89,7 @@ class DatedTable:
 
     def append(self, rows: DataFrame, load_id: str) -> bool:
         """Add rows to their dates exactly once; returns False if this load was there already."""
-        self.finish_stopped_rewrites()
+        self.finish_stopped_changes()
         return append_once(conform(rows, self.schema), self.path, load_id, ["fetch_date"])
 
     def replace_dates(self, rows: DataFrame, keys: Iterable[str]) -> None:
@@ -107,10 +109,7 @@ class DatedTable:
 
         Nothing is written if any file of these dates has a column that the schema lacks.
         """
-        folders = map(self.folder, keys)
-        stored = self.spark.read.parquet(*folders, basePath=self.path, mergeSchema=True).columns
-        if undeclared := [name for name in stored if name not in self.schema.names]:
-            raise ValueError(f"Rewriting {self.path} would drop its columns {undeclared}")
+        self._require_declared_columns(keys)
         workspace, entry = Workspace(self.spark, "rewrite"), files.unique_name("rewrite")
         details = {"copy": workspace.path("rows"), "keys": keys, "tasks": tasks}
         workspace.save(rows, "rows")
@@ -118,18 +117,63 @@ class DatedTable:
         self._finish_rewrite(entry, **details)
         workspace.remove(workspace.root)
 
-    def finish_stopped_rewrites(self) -> None:
+    def split_dates(
+        self, rows: DataFrame, keys: list[str], leaves: Column, destination: str | None = None
+    ) -> None:
+        """Like :meth:`rewrite_dates`, but the rows for which ``leaves`` is true are moved out.
+
+        They are appended to the folder ``destination`` with all their columns. Without one they
+        are appended to this table, and must fall on other dates than ``keys``. Both writes are
+        one entry of the journal, so a stop between them loses and doubles no row.
+        """
+        self._require_declared_columns(keys)
+        workspace, entry = Workspace(self.spark, "split"), files.unique_name("split")
+        marked = rows.withColumn(_LEAVES, leaves.eqNullSafe(True))
+        marked.write.partitionBy(_LEAVES).parquet(workspace.root)
+        details = {
+            "copy": workspace.root,
+            "keys": keys,
+            "schema": marked.schema.jsonValue(),
+            "destination": destination and files.qualified(self.spark, destination),
+        }
+        self._splits.begin(entry, **details)
+        self._finish_split(entry, **details)
+        workspace.remove(workspace.root)
+
+    def finish_stopped_changes(self) -> None:
+        """Finish the stopped changes that need no input: swaps, rewrites and splits."""
+        Releases(self.spark, self.path).settle()
         for entry, details in self._rewrites.unfinished().items():
             self._finish_rewrite(entry, **details)
+        for entry, details in self._splits.unfinished().items():
+            self._finish_split(entry, **details)
 
     def settle(self) -> None:
         """Make the table safe to rewrite: finish a stopped rewrite and refuse a stopped load.
 
         A load recognises its rows by the names of their files, which a rewrite would change.
         """
+        self.finish_stopped_changes()
         for kind in (LOADS, APPENDS):
             Journal(self.spark, self.path, kind).require_finished()
-        self.finish_stopped_rewrites()
+
+    def _require_declared_columns(self, keys: list[str]) -> None:
+        folders = map(self.folder, keys)
+        stored = self.spark.read.parquet(*folders, basePath=self.path, mergeSchema=True).columns
+        if undeclared := [name for name in stored if name not in self.schema.names]:
+            raise ValueError(f"Rewriting {self.path} would drop its columns {undeclared}")
+
+    def _finish_split(
+        self, entry: str, copy: str, keys: list[str], schema: dict, destination: str | None
+    ) -> None:
+        rows = self.spark.read.schema(T.StructType.fromJson(schema)).parquet(copy)
+        leaving = rows.where(_LEAVES).drop(_LEAVES)
+        if destination:
+            append_once(leaving, destination, entry)
+        else:
+            append_once(conform(leaving, self.schema), self.path, entry, ["fetch_date"])
+        self._overwrite_dates(rows.where(~F.col(_LEAVES)), keys)
+        self._splits.finish(entry)
 
     def _finish_rewrite(self, entry: str, copy: str, keys: list[str], tasks: int | None) -> None:
         schema = T.StructType([*self.schema, T.StructField(FILE_SLOT, T.LongType())])

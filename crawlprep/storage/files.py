@@ -2,8 +2,10 @@
 
 import json
 import re
+import string
 import uuid
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def for_arrow(uri: str) -> str:
+    """One of Hadoop's URIs as Arrow's file systems, which executors use, would spell it."""
+    return quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation)
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as a URI for ``pyarrow.fs.FileSystem.from_uri``."""
+    system, location = resolve(spark, path)
+    return for_arrow(system.makeQualified(location).toUri().toString())
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it."""
     return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
@@ -55,6 +68,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename to a path that must not exist; Hadoop would move into a folder that does."""
+    system, location = resolve(spark, target)
+    if system.exists(location):
+        raise FileExistsError(f"Could not move {source} to {target}, which exists")
+    system.mkdirs(location.getParent())
+    move(spark, source, target)
+
+
 def escaped(path: str) -> str:
     """A glob that matches just this path."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -66,26 +88,33 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
-def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write one line of JSON. A stop can leave it incomplete; see :func:`read_record`."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(json.dumps(record) + "\n", "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """What :func:`write_record` wrote, or None if the file is absent or was left incomplete."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """All of a small file."""
     system, location = resolve(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        content = bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write one line of JSON. A stop can leave it incomplete; see :func:`read_record`."""
+    write_bytes(spark, path, f"{json.dumps(record)}\n".encode())
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What :func:`write_record` wrote, or None if the file is absent or was left incomplete."""
+    content = read_bytes(spark, path) if exists(spark, path) else b""
     return json.loads(content) if content.endswith(b"\n") else None
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from crawlprep.storage import files
 
 # The kinds of change that take more than one step.
-APPENDS, LOADS, REPLAYS, REWRITES = "appends", "loads", "replays", "rewrites"
+APPENDS, LOADS, REPLAYS, REWRITES, SPLITS = "appends", "loads", "replays", "rewrites", "splits"
 
 _OPEN = "open"
 _ENTRY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
@@ -55,6 +55,11 @@ class Journal:
     def is_finished(self, entry: str) -> bool:
         return files.exists(self.spark, self._path(entry, "done"))
 
+    def finished(self) -> list[str]:
+        """The ids of all finished changes, sorted."""
+        names = files.child_names(self.spark, self.folder)
+        return [name.removesuffix(".done") for name in names if name.endswith(".done")]
+
     def unfinished(self) -> dict[str, dict[str, Any]]:
         """The details of every change that was begun and then stopped."""
         names = files.child_names(self.spark, files.join(self.folder, _OPEN))

@@ -28,15 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new folder below the shared folder, owned by the run that made this object.
+    """A new folder below the shared folder or ``parent``, owned by the run that made this object.
 
     Used as a context manager it is removed at the end. Otherwise it stays, since results that
     are read lazily still point into it.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.spark = spark
-        self.root = files.join(shared_folder(spark), "crawlprep", files.unique_name(label))
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        self.spark, self.name = spark, files.unique_name(label)
+        self.root = files.join(parent or files.join(shared_folder(spark), "crawlprep"), self.name)
         self._saved: dict[DataFrame, str] = {}
 
     def path(self, *names: str) -> str:

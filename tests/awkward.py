@@ -4,6 +4,7 @@ Values are drawn from short lists, so ties, exact copies and hits on a limit are
 has a third of the fetches.
 """
 
+import hashlib
 import json
 import random
 from datetime import datetime, timedelta
@@ -37,11 +38,19 @@ OFFSETS += [MICROSECOND, -MICROSECOND, timedelta(minutes=120) + MICROSECOND]
 LAGS = [timedelta(0), -MICROSECOND, timedelta(days=1), timedelta(days=9)]
 LAGS += [timedelta(days=1) + MICROSECOND, timedelta(days=1, seconds=1)]
 UNUSUAL_TIMES = [None, "", "soon", "2025-02-30", "2025-03", "1970-01-01", "2035-01-01T00:00:00Z"]
+EXTRA_KEYS = [
+    {"headers": {"url": 1}},
+    {"headers": {"etag": "007", "vary": ["b", None, "a"]}, "attempt": 3},
+    {"headers": {"vary": []}, "attempt": 2},
+    {"headers": None, "attempt": None},
+    {"attempt": 2**40},
+]
 
 INSTANT = pa.timestamp("us", "UTC")
 TYPES = {
     "delivered_at": INSTANT,
     "modified_at": INSTANT,
+    "content_length": pa.int32(),
     "revisit_days": pa.int32(),
     "shuffle_partitions": pa.int32(),
     "repartition": pa.int32(),
@@ -104,7 +113,7 @@ def _lines(draw: random.Random) -> list[dict]:
     lines = ["", " \t", "{}", " { } ", "noise", "17", '{"doc_id": 5, "http_status": "200"}'] * 2
     for row in _crawl(draw, 150, STANDARD_COLUMNS):
         record = {name: row[name] for name in draw.sample(list(row), draw.choice([7, 7, 6]))}
-        line = json.dumps({**record, "headers": {"url": 1}}, ensure_ascii=draw.random() < 0.5)
+        line = json.dumps(record | EXTRA_KEYS[len(lines) % 5], ensure_ascii=draw.random() < 0.5)
         lines.append(line if draw.random() < 0.9 else line[: draw.randrange(1, len(line))])
     names = ["a.jsonl", "A.jsonl", "", "_hidden", "x=1/y %41+é.jsonl", "007"]
     return [
@@ -154,6 +163,56 @@ def _listing(draw: random.Random) -> list[dict]:
     return entries + entries[::5]
 
 
+def _littered_listing() -> list[dict]:
+    dates = ["/a/out/fetch_date=1", "/a/out/fetch_date=2", "/b/fetch_date=3", "/b/fetch_date=4"]
+    sizes = {
+        f"{dates[0]}/part-0": 0,
+        f"{dates[0]}/part-1": 9,
+        f"{dates[1]}/part-0": 0,
+        f"{dates[1]}/_temporary/0/part-1": 9,
+        f"{dates[2]}/notes": 0,
+        "/b/.spark-staging-1/fetch_date=3/part-0": 9,
+        "/b/not_temporary/part-0": 9,
+        "/b/_temporary": 9,
+    }
+    entries = [(path, True, 0) for path in dates] + [(p, False, size) for p, size in sizes.items()]
+    names = "path", "is_dir", "size_bytes", "modified_at"
+    return [dict(zip(names, (*entry, DAYS[n]))) for n, entry in enumerate(entries)]
+
+
+def _stored_documents(draw: random.Random) -> list[dict]:
+    """Documents that are sound but for the columns drawn for damage. The first day has none."""
+    damage = {
+        "doc_id": IDS[:4],
+        "url": URLS[:7],
+        "domain": [None, "HOT.example"],
+        "text": [None, "", "\n", "other text"],
+        "content_length": [None, 0, 10],
+        "content_hash": [None, "0" * 64],
+        "is_valid": [None, False],
+        "validation_errors": [None, [None], ["text_empty"]],
+    }
+    rows = []
+    for _ in range(400):
+        day = draw.choice([None, *DAYS[:4]])
+        text = draw.choice(["plain text", "<b>é😀"] + [" a\tb ", "\n", " "] * (day != DAYS[0]))
+        row = {
+            "doc_id": draw.choice(IDS[3:12]),
+            "url": HOT_URL,
+            "domain": "hot.example",
+            "fetch_date": day and day.date(),
+            "text": text,
+            "content_length": len(text),
+            "content_hash": hashlib.sha256(text.encode()).hexdigest(),
+            "language_guess": draw.choice([None, "en"]),
+            "is_valid": True,
+            "validation_errors": [],
+        }
+        damaged = draw.sample(list(damage), 0 if day == DAYS[0] else draw.randrange(4))
+        rows.append(row | {name: draw.choice(damage[name]) for name in damaged})
+    return rows + rows[::7]
+
+
 def write_awkward_folder(folder: Path, seed: int = 1) -> str:
     draw = random.Random(seed)
     sites = [(1, "A.example ", "news", 3), (2, None, None, None), (3, "c", "unknown", 0)]
@@ -166,7 +225,9 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         "fetch_lines": _lines(draw),
         "sites": [dict(zip(("site_id", "host", "category", "revisit_days"), s)) for s in sites],
         "run_log": _runs(draw),
-        "output_files": _listing(draw),
+        "output_files": _listing(draw) + _littered_listing(),
+        "output_snapshot": _listing(draw),
+        "stored_documents": _stored_documents(draw),
         "pages": [{"page_id": 1, "url": "u", "html": "h"}],
         "documents": [{"doc_id": 1, "text": "t"}],
     }

@@ -56,3 +56,23 @@ def test_a_refused_input_ends_with_its_reason(cli, tmp_path):
 def test_a_mistyped_table_is_not_taken_for_an_empty_one(cli):
     with pytest.raises(SystemExit, match="There is no table"):
         cli("audit --table @missing")
+
+
+def test_a_run_is_checked_exported_redated_and_undone(cli, tmp_path):
+    for name, time in (("old", "2025-03-01"), ("new", "soon")):
+        line = fetch(name, time, delivered_at="2025-03-05T23:30:00")
+        (tmp_path / f"{name}.jsonl").write_text(json.dumps(line))
+        cli(f"curate --input @{name}.jsonl --output @t --invalid_output @q")
+    assert "$.delivered_at" in [field["path"] for field in cli("schema --input @new.jsonl")]
+    assert cli("reconcile --input @new.jsonl --table @t --invalid_output @q") == []
+    found = cli("reconcile --input @old.jsonl --table @t --invalid_output @q --output @rows")
+    assert sorted((row["lost_rows"], row["foreign_rows"]) for row in found) == [(0, 1), (1, 0)]
+
+    assert cli("redate --input @new.jsonl --table @t")[0]["moved_rows"] == 1
+    assert cli("repair --table @t --set_aside @lost")[0]["rewritten_dates"] == []
+    assert cli("export --table @t --output @e")[0]["dates"] == {"2025-03-05": "added"}
+    assert [row["kind"] for row in cli("leftovers --table @t --min_age_hours 0")] == ["empty_date"]
+
+    first, second = cli("versions --table @t")[0]["runs"]
+    assert cli(f"roll-back --table @t --run_id {second}") == [{"undone": True, "runs": [first]}]
+    assert cli("reconcile --input @old.jsonl --table @t --invalid_output @q") == []

@@ -11,7 +11,7 @@ from crawlprep.jobs import loads, maintenance
 from crawlprep.jobs.latest import latest_documents, merge_crawl
 from crawlprep.jobs.replay import replay_quarantine, replayed_rows, unambiguous_ids
 from crawlprep.plans import curation_sql
-from crawlprep.plans.maintenance import audit_published_table, compact_partitions
+from crawlprep.plans.maintenance import audit_after_maintenance, compact_partitions
 from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.layout import date_layout
 from crawlprep.storage.journal import Journal
@@ -250,7 +250,7 @@ def test_a_merge_writes_only_what_it_changes(spark, tmp_path):
 
 
 def test_a_table_is_sound_after_loads_backfill_replay_and_compaction(spark, data_dir):
-    audit = records(audit_published_table(spark, data_dir))
+    audit = records(audit_after_maintenance(spark, data_dir))
     assert all(row["is_sound"] for row in audit)
     assert date(2025, 3, 30) in {row["fetch_date"] for row in audit}
 

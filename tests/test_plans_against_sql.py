@@ -30,6 +30,9 @@ EXPECTED = {
     curation.quarantine_invalid_rows: curation_sql.QUARANTINED_ROWS,
     curation.rerun_after_stop: curation_sql.DATES_AFTER_RERUN,
     curation.count_gate: curation_sql.GATE_COUNTS,
+    curation.quarantine_extra_fields: curation_sql.REJECTED_LINES,
+    curation.curate_mixed_files: curation_sql.DATES_OF_MIXED_FILES,
+    curation.roll_back_run: curation_sql.DATES_AROUND_ROLLBACK,
     steps.extract_domain: steps_sql.DOMAINS,
     steps.extract_text: steps_sql.TEXTS,
     steps.parse_fetch_time: steps_sql.FETCH_TIMES,
@@ -70,6 +73,11 @@ EXPECTED = {
     maintenance.replay_quarantine: maintenance_sql.REPAIRED_ROWS,
     maintenance.expire_old_dates: maintenance_sql.DATES_AFTER_RETENTION,
     maintenance.read_date_range: maintenance_sql.SERVED_WEEK,
+    maintenance.audit_published_table: maintenance_sql.DAMAGE_PER_DATE,
+    maintenance.repair_published_table: maintenance_sql.MENDED_DOCUMENTS,
+    maintenance.rows_beyond_repair: maintenance_sql.ROWS_BEYOND_REPAIR,
+    maintenance.redate_documents: maintenance_sql.REDATED_DOCUMENTS,
+    maintenance.export_changed_dates: maintenance_sql.EXPORT_ACTIONS,
     reports.check_input_columns: reports_sql.INPUT_VERDICTS,
     reports.input_column_profile: reports_sql.COLUMN_PROFILE,
     reports.jsonl_field_drift: reports_sql.JSONL_FIELD_TYPES,
@@ -93,6 +101,8 @@ EXPECTED = {
     reports.document_identity_groups: reports_sql.IDENTITY_GROUPS,
     reports.listing_layout_stats: reports_sql.LAYOUT_PER_ROOT,
     reports.output_health: reports_sql.OUTPUT_HEALTH,
+    reports.snapshot_health: reports_sql.SNAPSHOT_HEALTH,
+    reports.listing_leftovers: reports_sql.LEFTOVERS,
     reports.small_file_report: reports_sql.SMALL_FILES,
     reports.tuning_improvement: reports_sql.TUNING_IMPROVEMENTS,
     reports.run_regressions: reports_sql.RUN_REGRESSIONS,
@@ -108,7 +118,12 @@ EXPECTED = {
 WITHOUT_ROWS = [
     curation.curate_baseline,
     curation.count_gate,
+    curation.roll_back_run,
     maintenance.load_deliveries,
+    maintenance.repair_published_table,
+    maintenance.rows_beyond_repair,
+    maintenance.redate_documents,
+    maintenance.export_changed_dates,
     reports.input_column_profile,
     reports.status_rollup,
     reports.resolve_redirects,
@@ -165,7 +180,8 @@ def test_plan_matches_sql_on_awkward_rows(on_awkward_rows, awkward_dir, plan):
 
 @for_each(WITHOUT_ROWS)
 def test_plan_matches_sql_on_a_crawl_without_rows(spark, data_dir, tmp_path, plan):
-    for name in ("fetches.parquet", "sites.parquet"):
+    for table in ("fetches", "refetches", "sites", "stored_documents"):
+        name = f"{table}.parquet"
         pq.write_table(pq.read_schema(f"{data_dir}/{name}").empty_table(), tmp_path / name)
     result = plan(spark, str(tmp_path)).toArrow()
     assert_same_result(result, sql_over(str(tmp_path), EXPECTED[plan]))

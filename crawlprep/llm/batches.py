@@ -67,15 +67,19 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into runs of about ``limit`` bytes. A longer text is never cut."""
-    _, offsets = binary_parts(texts)
-    borders = [0, *(np.flatnonzero(np.diff(offsets[:-1] // limit)) + 1), len(texts)]
+    return runs_of_size(binary_parts(texts)[1], limit)
+
+
+def runs_of_size(offsets: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut the pieces between ``offsets`` into runs of about ``limit`` elements."""
+    borders = [0, *(np.flatnonzero(np.diff(offsets[:-1] // limit)) + 1), len(offsets) - 1]
     return (slice(start, end) for start, end in zip(borders, borders[1:]) if end > start)
 
 
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
 ) -> DataFrame:
     """``mapInArrow`` with a function of this library."""
     ship_package(rows.sparkSession)
@@ -83,7 +87,10 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str | list[str], function: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame,
+    key: str | list[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: str | StructType,
 ) -> DataFrame:
     """``applyInArrow`` with a function of this library. Callers bound the size of the groups."""
     ship_package(rows.sparkSession)

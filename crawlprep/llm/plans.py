@@ -1,8 +1,8 @@
 """Ready-made runs of the training-data operators over a folder of tables.
 
 Every public function here takes ``(spark, data_dir)`` and reads ``<data_dir>/<table>.parquet``:
-``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``embeddings`` (vec_id, embedding). Large results are reported by their digests.
+``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
+text) and ``embeddings`` (vec_id, embedding). Large results are reported by their digests.
 """
 
 import os
@@ -11,17 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlprep.llm import bpe, lexicon_fit, neighbours, quality, sharding, toxicity
+from crawlprep.llm.collocations import mine_collocations
 from crawlprep.llm.columns import text_bytes
 from crawlprep.llm.decontamination import find_contamination
 from crawlprep.llm.jaccard_join import near_duplicate_groups
 from crawlprep.llm.labels import in_fold, labelled_examples
 from crawlprep.llm.substring_dedup import remove_repeats
 from crawlprep.llm.suffix_tree_lm import fit_suffix_tree, score_with_suffix_tree
+from crawlprep.llm.token_shards import write_token_shards
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage import files
+from crawlprep.storage.workspace import Workspace
 
 DECISION_THRESHOLD = 0.3
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +141,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards, and give the place and digest of each as read back."""
+    tokenizer = files.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    folder = Workspace(spark, "tokens").root
+    shards = write_token_shards(_documents(spark, data_dir), folder, tokenizer, END_OF_DOCUMENT)
+    return shards.documents().select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two to four words that occur 30 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

@@ -32,3 +32,11 @@ def split_words(texts: pa.Array) -> Words:
     distinct = encoded.dictionary.to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return Words(hashes, encoded.indices.to_numpy(), offsets_of(lengths))
+
+
+def word_spans(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of bytes ``in_word``, which also end where a text does."""
+    is_joined = np.zeros(len(in_word) + 1, bool)
+    np.logical_and(in_word[:-1], in_word[1:], out=is_joined[1:-1])
+    is_joined[offsets] = False
+    return np.flatnonzero(in_word > is_joined[:-1]), np.flatnonzero(in_word > is_joined[1:]) + 1

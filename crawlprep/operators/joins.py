@@ -28,7 +28,7 @@ def lookup_join(
     how: str = "left",
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` (``left`` or ``inner``) to a ``lookup`` that has one row per ``key``.
+    """Join ``rows`` (``left`` or ``inner``) to a ``lookup`` with one or a few rows per ``key``.
 
     A lookup of at most :data:`BROADCAST_BYTES` is broadcast. It is measured by one small job
     unless ``lookup_bytes`` gives an upper bound, so it should be stored or cheap to compute.
@@ -41,18 +41,38 @@ def lookup_join(
     return _salted_join(rows, lookup, key, how)
 
 
-def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def restricted_to(rows: DataFrame, keys: DataFrame, exact: bool = True) -> DataFrame:
     """The rows that have one of ``keys``, a stored or cheap frame of one of their columns.
 
     Rows with other keys are dropped before any shuffle: by the keys themselves if they fit a
-    broadcast, and otherwise by a Bloom filter of them, after which the join is exact.
+    broadcast, and otherwise by a Bloom filter of them, after which the join is exact. Unless
+    ``exact`` is set that join is left out, so no row is shuffled and some others may remain.
     """
+    key, keys, fits = _measured(rows, keys)
+    if fits:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    likely = rows.join(*_bloom_filter(keys, key), "left_semi")
+    return _salted_join(likely, keys.distinct(), key, "left_semi") if exact else likely
+
+
+def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`restricted_to` drops. Only those that may have a key are shuffled."""
+    key, keys, fits = _measured(rows, keys)
+    if fits:
+        return rows.join(F.broadcast(keys), key, "left_anti")
+    cleared, likely = (rows.join(*_bloom_filter(keys, key), how) for how in ("anti", "semi"))
+    return cleared.unionByName(_salted_join(likely, keys.distinct(), key, "left_anti"))
+
+
+def _measured(rows: DataFrame, keys: DataFrame) -> tuple[str, DataFrame, bool]:
+    """The name of the key, the keys in the type of the rows, and whether they fit a broadcast."""
     (key,) = keys.columns
     keys = keys.select(named(key).cast(rows.schema[key].dataType).alias(key))
-    size = keys.agg(byte_size(keys)).first()[0]
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys), key, "left_semi")
+    return key, keys, keys.agg(byte_size(keys)).first()[0] <= BROADCAST_BYTES
+
 
+def _bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A broadcast of at most :data:`FILTER_WORDS` rows, and the join condition for passing it."""
     digest = F.xxhash64(named(key))
     word = F.pmod(F.shiftright(digest, 18), F.lit(FILTER_WORDS))
     one = F.lit(1).cast("long")
@@ -60,9 +80,7 @@ def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     first, second, third = (F.call_function("shiftleft", one, place) for place in places)
     mask = first.bitwiseOR(second).bitwiseOR(third)
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    likely = rows.join(F.broadcast(bloom), passes, "left_semi")
-    return _salted_join(likely, keys.distinct(), key, "left_semi")
+    return F.broadcast(bloom), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # By default the parser calls a line broken if a string, a number or the nesting is very large.
-_NO_LENGTH_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
-NO_PARSER_LIMITS = {**_NO_LENGTH_LIMITS, "maxNestingDepth": str(2**31 - 1)}
+NO_LENGTH_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+NO_PARSER_LIMITS = {**NO_LENGTH_LIMITS, "maxNestingDepth": str(2**31 - 1)}
 
 # Spark applies a limit per group before the shuffle only up to 1,000 rows.
 MAX_MEMBERS = 999
@@ -117,7 +117,7 @@ def infer_fields(
 
 def _top_level(lines: DataFrame) -> DataFrame:
     """Each key of each line. One that no variant can hold shows its keys, but no types."""
-    typed = F.from_json("line", "map<string, variant>", _NO_LENGTH_LIMITS)
+    typed = F.from_json("line", "map<string, variant>", NO_LENGTH_LIMITS)
     texts = F.from_json("line", "map<string, string>", NO_PARSER_LIMITS)
     untyped = F.transform_values(texts, lambda key, _: F.lit(None).cast("variant"))
     members = F.explode(F.coalesce(typed, untyped)).alias("key", "value")

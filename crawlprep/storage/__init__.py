@@ -1,5 +1,6 @@
 """Plain Parquet folders that can be written again after a stop without losing or doubling rows.
 
 Each table expects one writer at a time. Old rows only ever leave a caller's folder through
-Spark's own overwrite; nothing here deletes a path that it was given.
+Spark's own overwrite, or by a rename that keeps them. Nothing here deletes a path that it was
+given.
 """

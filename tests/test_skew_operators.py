@@ -161,3 +161,5 @@ def test_a_restriction_is_exact_with_any_filter(spark, either_size, monkeypatch,
     rows = frame(spark, [(value,) for value in values], "k long")
     keys = frame(spark, [(key,) for key in [*range(0, 300, 3), 6, None]], "k int")
     assert bag(joins.restricted_to(rows, keys)) == Counter(k for k in values[:-1] if k % 3 == 0)
+    assert bag(joins.excluding(rows, keys)) == Counter(k for k in values if k is None or k % 3)
+    assert bag(joins.restricted_to(rows, keys, exact=False)) >= bag(joins.restricted_to(rows, keys))

@@ -19,30 +19,30 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, run_starts
+from crawlprep.functions import unused_names
+from crawlprep.llm.arrays import mix, offsets_of, owners, run_starts, value_counts
 from crawlprep.llm.batches import chunks, map_batches, map_groups, with_computed
-from crawlprep.llm.columns import text_bytes, unused_names
-from crawlprep.llm.packing import gather, parts_for, positions_in, scatter
-from crawlprep.llm.words import split_words
-from crawlprep.operators.joins import FILTER_WORDS, lookup_join
-from crawlprep.settings import prompt_shuffle_cleanup
+from crawlprep.llm.bloom import filter_of, may_hold
+from crawlprep.llm.columns import text_bytes
+from crawlprep.llm.packing import gather, parts_for, scatter
+from crawlprep.llm.words import hash_words
+from crawlprep.operators.joins import lookup_join
 from crawlprep.storage.workspace import Workspace
 
 # The hashes that stand for the end of a text, which is a token, and for its start, which is not.
 END, START = 0, 1
-# So many entries are broadcast. This decides how an entry is found, and never a score.
-BROADCAST_ENTRIES = 2**17
+# So many entries, 13 MB, are broadcast. This decides how an entry is found, and never a score.
+BROADCAST_ENTRIES = 2**19
 
 _BUCKET_BYTES = 8 * 2**20
 _BUFFERED_KEYS = 2**20
 _SCORED_BYTES = 2**20
-_KEYS_PER_FILTER_WORD = 8
-_FILTER_SHIFTS = (0, 6, 12)
 
 
 @dataclass(frozen=True)
@@ -60,44 +60,20 @@ class SuffixTreeModel:
 
 
 class _Common(NamedTuple):
-    """The columns of the commonest entries, and a Bloom filter of the other sequences."""
+    """The columns of the commonest entries, and a Bloom filter of all entries but the tokens."""
 
     keys: np.ndarray
     counts: np.ndarray
     is_token: np.ndarray
     lifts: np.ndarray
-    others: np.ndarray
+    sequences: np.ndarray
 
 
-def _filter_of(table: DataFrame, n_keys: int) -> np.ndarray:
-    """A Bloom filter of the column ``key``. An overfull one lets more pass, but loses no key."""
-    bits = np.zeros(min(FILTER_WORDS, 1 + n_keys // _KEYS_PER_FILTER_WORD), np.int64)
-    one = F.lit(1).cast("long")
-    places = (F.shiftright("key", shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS)
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    word = F.pmod(F.shiftright("key", 18), F.lit(len(bits))).cast("int").alias("word")
-    words = table.groupBy(word).agg(F.bit_or(first.bitwiseOR(second).bitwiseOR(third)))
-    with prompt_shuffle_cleanup(table.sparkSession):
-        numbers, masks = words.toArrow().columns
-    bits[numbers.to_numpy()] = masks.to_numpy()
-    return bits
-
-
-def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    word = bits[(keys >> 18) % len(bits)]
-    first, second, third = (word >> (keys >> shift & 63) for shift in _FILTER_SHIFTS)
-    return (first & second & third & 1).astype(bool)
-
-
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes, each text's start, words and end as numbers of those, and the offsets."""
-    words = split_words(texts)
-    n_words = np.diff(words.offsets)
-    offsets = offsets_of(n_words + 2)
-    codes = np.full(offsets[-1], END, np.int32)
-    codes[offsets[:-1]] = START
-    codes[ranges(offsets[:-1] + 1, n_words)] = words.codes + 2
-    return np.append(np.array([END, START], np.uint64), words.hashes).view(np.int64), codes, offsets
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's start, words and end, and how many each text has."""
+    hashes, offsets = hash_words(texts)
+    borders, marks = np.repeat(offsets, 2)[1:-1], np.tile([START, END], len(texts))
+    return np.insert(hashes.view(np.int64), borders, marks), np.diff(offsets) + 2
 
 
 def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -107,8 +83,8 @@ def _key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
 
 def _sequences(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length from 1, the keys of all sequences in order, and the text of each."""
-    hashes, codes, offsets = _symbols(texts)
-    keys, text = hashes[codes], owners(np.diff(offsets))
+    keys, lengths = _symbols(texts)
+    text = owners(lengths)
     yield keys, text
     for _ in range(longest - 1):
         within = text[:-1] == text[1:]
@@ -117,8 +93,8 @@ def _sequences(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.n
 
 
 def _token_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashes, codes, _ = _symbols(texts)
-    return np.zeros_like(hashes), hashes, np.bincount(codes)
+    hashes, counts = value_counts(_symbols(texts)[0])
+    return np.zeros_like(hashes), hashes, counts
 
 
 def _extension_counts(
@@ -126,7 +102,7 @@ def _extension_counts(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sequences of ``depth + 1`` words whose context and suffix may both be frequent."""
     *_, (keys, text) = _sequences(texts, depth)
-    passes = _may_hold(frequent.value, keys)
+    passes = may_hold(frequent.value, keys)
     both = passes[:-1] & passes[1:] & (text[:-1] == text[1:])
     return keys[:-1][both], keys[1:][both], np.ones(both.sum(), np.int64)
 
@@ -218,7 +194,7 @@ def _next_level(
 def fit_suffix_tree(
     docs: DataFrame,
     *,
-    max_context: int = 3,
+    max_context: int | None = 3,
     min_count: int = 5,
     min_gain: float = 3.0,
     discount: float = 0.75,
@@ -228,7 +204,9 @@ def fit_suffix_tree(
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end for
     each text, also a null or empty one. A sequence enters the tree if it occurs ``min_count``
     times, however large the corpus. A context of up to ``max_context`` words is a state if it
-    gains ``min_gain`` nats for each successor that it adds to the model.
+    gains ``min_gain`` nats for each successor that it adds to the model. With None the tree grows
+    until a level keeps no state; each level reads the corpus once more. A text of any length
+    counts whole, and an empty table gives a model without entries.
     """
     spark = docs.sparkSession
     texts = docs.select(text_bytes().alias("text"))
@@ -242,9 +220,9 @@ def fit_suffix_tree(
         root = (F.col("count") + 1) / (tokens + distinct + 1)
         level = symbols.where(F.col("count") >= min_count).withColumn("probability", root)
         entries, depth = [vocabulary.withColumns({"lift": F.lit(0.0), "is_token": F.lit(True)})], 0
-        while depth < max_context and (size := level.count()):
+        while depth != max_context and (size := level.count()):
             depth += 1
-            frequent = spark.sparkContext.broadcast(_filter_of(level, size))
+            frequent = spark.sparkContext.broadcast(filter_of(level, size))
             count = partial(_extension_counts, depth=depth, frequent=frequent)
             counted = scratch.save(_counted(texts, count, buckets, min_count))
             frequent.destroy()
@@ -252,6 +230,8 @@ def fit_suffix_tree(
             scratch.discard(counted)
             lifted = level.where(F.col("lift").isNotNull()).drop("probability")
             entries.append(lifted.unionByName(states).withColumn("is_token", F.lit(False)))
+            if max_context is None and states.isEmpty():
+                break
 
         merged = reduce(DataFrame.unionByName, entries).groupBy("key")
         merged = merged.agg(
@@ -268,23 +248,26 @@ def _split_entries(entries: DataFrame) -> tuple[_Common, DataFrame]:
     n_ranked, lowest = ranked.agg(F.count("*"), F.min("count")).first()
     is_common = F.col("count") > (lowest if n_ranked > BROADCAST_ENTRIES else 0)
     common = entries.where(is_common).select("key", "count", "is_token", "lift").toArrow()
-    rare = entries.where(~is_common)
-    sequences = rare.where(~F.col("is_token"))
-    others = _filter_of(sequences, sequences.count())
-    return _Common(*(column.to_numpy() for column in common.columns), others), rare
+    sequences = entries.where(~F.col("is_token"))
+    bits = filter_of(sequences, sequences.count())
+    rare = entries.where(~is_common) if n_ranked > BROADCAST_ENTRIES else entries.limit(0)
+    return _Common(*(column.to_numpy() for column in common.columns), bits), rare
 
 
-def _score_texts(common: _Common, depth: int, texts: pa.Array) -> tuple:
+def _score_texts(common: _Common, index: pd.Index, depth: int, texts: pa.Array) -> tuple:
     """Per text: tokens, common tokens, their sum of log10(count + 1), lift, keys to be joined."""
-    levels = list(_sequences(texts, depth + 1))
+    sequences = _sequences(texts, depth + 1)
+    levels = [next(sequences)]
+    for keys, text in sequences:
+        passing = np.flatnonzero(may_hold(common.sequences, keys))
+        levels.append((keys[passing], text[passing]))
     keys, text = map(np.concatenate, zip(*levels))
     n_symbols = len(levels[0][0])
-    entry = positions_in(common.keys, keys)
+    entry = index.get_indexer(keys)
     is_rare = entry < 0
     found, holder = entry[~is_rare], text[~is_rare]
     is_token = common.is_token[found]
 
-    is_rare[n_symbols:] &= _may_hold(common.others, keys[n_symbols:])
     rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(texts))).astype(np.int32)
     rare = keys[is_rare][np.argsort(text[is_rare], kind="stable")]
     return (
@@ -301,7 +284,8 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
 
     The new columns are ``n_tokens``; ``n_known``, the tokens seen in training; ``base_score``,
     the log10 probability under the root alone; and ``score``, that under the longest state at
-    each token. A null or empty text is one end token. A model of no texts scores 0.
+    each token. A null or empty text is one end token, and a text of any length is scored whole.
+    A model of no texts scores 0, and an empty table gives no row.
     """
     spark = docs.sparkSession
     common, rare_entries = _split_entries(model.entries)
@@ -311,15 +295,17 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
     schema = f"n_tokens long, n_known long, {common_logs} double, {lift} double, {rare} array<long>"
 
     def start():
-        return partial(_score_texts, shared.value, depth)
+        return partial(_score_texts, shared.value, pd.Index(shared.value.keys), depth)
 
     rows = with_computed(docs, [text_bytes()], start, schema, _SCORED_BYTES)
     with Workspace(spark, "scores") as scratch:
         rows = scratch.save(rows.drop("text").withColumn(row, F.monotonically_increasing_id()))
         wanted = rows.select(row, F.explode(rare).alias("key"))
         log_count = F.when(F.col("is_token"), F.log10(F.col("count") + 1))
+        # The frequent keys were broadcast. One that is hot only in these texts is left to Spark's
+        # adaptive skew handling, since counting the keys first would shuffle them all twice.
         looked_up = (
-            lookup_join(wanted, rare_entries, "key", "inner")
+            wanted.join(rare_entries, "key")
             .groupBy(row)
             .agg(
                 F.count_if("is_token").alias(known),

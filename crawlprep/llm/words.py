@@ -7,9 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from crawlprep.llm.arrays import offsets_of
+from crawlprep.llm.arrays import mix, offsets_of, ranges, unaligned_words
 from crawlprep.llm.batches import binary_column, binary_parts
 
+_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of text ``i`` have the hashes ``hashes[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -40,3 +43,26 @@ def word_spans(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     np.logical_and(in_word[:-1], in_word[1:], out=is_joined[1:-1])
     is_joined[offsets] = False
     return np.flatnonzero(in_word > is_joined[:-1]), np.flatnonzero(in_word > is_joined[1:]) + 1
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word in order, and the offsets of the texts among them.
+
+    This is several times faster than :func:`split_words`, since it finds no distinct words. All
+    words are hashed at once, eight bytes at a time.
+    """
+    data, offsets = binary_parts(texts)
+    lowered = data.tobytes().lower()
+    starts, ends = word_spans(np.frombuffer(lowered.translate(_IS_IN_WORD), bool), offsets)
+    eight_bytes = unaligned_words(np.frombuffer(lowered + bytes(8), np.uint8))
+    lengths = ends - starts
+
+    def stirred(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        own = eight_bytes[places] & _FIRST_BYTES.take(bytes_left, mode="clip")
+        return mix(mix(own) + bytes_left.view(np.uint64))
+
+    hashes, long = stirred(starts, lengths), np.flatnonzero(lengths > 8)
+    more = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+    np.add.at(hashes, word, stirred(starts[word] + skipped, lengths[word] - skipped))
+    return hashes, starts.searchsorted(offsets)

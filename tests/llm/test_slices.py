@@ -1,6 +1,6 @@
 """Whatever works on chunks of a batch gives the same for a slice as for a copy of the slice."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +10,11 @@ import xxhash
 from crawlprep.llm.batches import binary_parts, chunks
 from crawlprep.llm.text_features import measure
 from crawlprep.llm.toxicity import folded_texts
-from crawlprep.llm.words import split_words
+from crawlprep.llm.words import hash_words, split_words
 from tests.llm.corpora import prose, words
 
 TEXTS = ["a b c", "D e", "", " \t", "f G\nh  i", prose(1, 50), "É\x1cx\vY", "j k "]
+TEXTS += [" ".join(map("".join, product(["x" * 8, "Y" * 8, "y", "\0", ""], repeat=3)))]
 BATCH = pa.array([text.encode() for text in TEXTS])
 SLICES = [slice(*ends) for ends in combinations(range(len(TEXTS) + 1), 2)]
 
@@ -29,6 +30,15 @@ def test_the_words_of_every_slice_are_those_of_a_regular_expression(kind):
         ]
 
 
+def test_words_and_their_hashes_match_one_to_one_on_every_slice():
+    pairs = set()
+    for part in SLICES:
+        hashes, offsets = hash_words(BATCH[part])
+        for text, own in zip(TEXTS[part], np.split(hashes, offsets[1:-1]), strict=True):
+            pairs.update(zip(words(text), own.tolist(), strict=True))
+    assert len(pairs) == len(dict(pairs)) == len({digest for _, digest in pairs})
+
+
 @pytest.mark.parametrize(
     "work",
     [binary_parts, measure, lambda texts: list(folded_texts(texts)), lambda t: list(chunks(t, 8))],

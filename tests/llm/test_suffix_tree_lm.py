@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crawlprep.llm import suffix_tree_lm
+from crawlprep.llm import bloom, suffix_tree_lm
 from crawlprep.llm.suffix_tree_lm import fit_suffix_tree, score_with_suffix_tree
 from tests.helpers import records
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashes, words
@@ -110,7 +110,7 @@ def test_joined_entries_and_overfull_filters_change_no_score(
     spark, training, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(suffix_tree_lm, "BROADCAST_ENTRIES", 10)
-    monkeypatch.setattr(suffix_tree_lm, "FILTER_WORDS", 2)
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 2)
     plain = PlainModel([text for _, text in training])
     texts = [patterned(n) + " unseen" for n in range(290, 320)] + [None, "g"]
     model = fit_suffix_tree(documents(spark, training))
@@ -128,3 +128,13 @@ def test_empty_tables(spark, model):
     untrained = fit_suffix_tree(documents(spark, []))
     (row,) = records(score_with_suffix_tree(documents(spark, [(1, "a b")]), untrained))
     assert (row["n_tokens"], row["n_known"], row["base_score"], row["score"]) == (3, 0, 0, 0)
+
+
+def test_without_a_bound_the_tree_grows_until_a_level_keeps_no_state(spark):
+    endings = ["p a b c x", "q a b c y", "d b c z", "e c w"]
+    texts = [" ".join(random.Random(n).choices(endings, k=6)) for n in range(200)]
+    model = fit_suffix_tree(documents(spark, list(enumerate(texts))), max_context=None)
+    plain = PlainModel(texts, depth=model.depth)
+    assert max(map(len, plain.states)) == model.depth - 1 >= 4
+    (row,) = records(score_with_suffix_tree(documents(spark, [(1, texts[0])]), model))
+    assert row["score"] == pytest.approx(plain.score(texts[0], model.depth), rel=1e-9)

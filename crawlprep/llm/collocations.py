@@ -5,12 +5,12 @@ scores Dice's coefficient ``2a / (l + r)`` in millionths, and a phrase scores as
 The counts come from :mod:`crawlprep.llm.phrase_counts`; all that follows is joins on word ids.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlprep.llm.phrase_counts import ID_BYTES, PhraseCounts, Sizing, count_phrases
 from crawlprep.operators.joins import lookup_join
-from crawlprep.settings import session_setting
+from crawlprep.operators.ordered import scan_groups, total
 from crawlprep.storage.workspace import Workspace
 
 SCORE_SCALE = 1_000_000
@@ -41,17 +41,21 @@ def mine_collocations(
     with Workspace(spark, "phrases") as scratch:
         counts = count_phrases(docs, min_count, max_words, scratch, sizing)
         candidates = scratch.save(_standing_alone(counts.phrases, max_words, absorbed_percent))
-        by_merit = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-        scored = _scored(candidates, counts, max_words)
-        ranked = scored.withColumn("rank", F.row_number().over(by_merit))
-        best = lookup_join(ranked.where(F.col("rank") <= top), counts.languages, "lang").select(
+        scored = scratch.save(_scored(candidates, counts, max_words))
+        # One language may have most of the phrases, so they are ranked in slices.
+        ranked = scan_groups(
+            scored.withColumns({"by_score": -F.col("score"), "by_count": -F.col("a")}),
+            ["lang"],
+            ["by_score", "by_count", "phrase"],
+            earlier={"better": total(F.lit(1))},
+            workspace=scratch,
+        )
+        best = lookup_join(ranked.where(F.col("better") < top), counts.languages, "lang").select(
             F.col("lang").cast("string"),
-            F.col("rank").cast("long"),
+            (F.col("better") + 1).alias("rank"),
             *["phrase", "a", "l", "r", "n", "score"],
         )
-        # Below this threshold each task keeps only its own best before a language is gathered.
-        with session_setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", top):
-            return Workspace(spark, "collocations").save(best)
+        return Workspace(spark, "collocations").save(best)
 
 
 def _exact(count: Column) -> Column:

@@ -1,29 +1,34 @@
 """Exact counts of all frequent phrases of each language, through counting quotient filters.
 
-The texts are read once, and stored as shards of a few megabytes: each shard's distinct words,
+The texts are read once, and stored as blocks of a few megabytes: each block's distinct words,
 and its texts as numbers of those. A word that is frequent in its language gets an id, which a
-join hands to the shards; a phrase with any other word cannot be frequent. Each shard then counts
-its n-grams of ids in filters, and cuts them by the first bits of their keys. Filters with the same
-bits are merged, and cut again if need be, until a task has all counts of its own keys.
+join hands to the blocks; a phrase with any other word cannot be frequent.
+
+Phrases are then counted one length after another. Each shard of the ids counts its n-grams in a
+filter, and cuts that by the first bits of the keys. Filters with the same bits are merged, and
+cut again if need be, until a task has all counts of its own keys. A Bloom filter of the frequent
+shorter phrases spares the shards most n-grams that cannot be frequent.
 
 However frequent a phrase is, it is one entry in each shard, and the permuted keys are spread
 evenly. So no step has a hot key, and neither words nor phrases pass through the driver.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from crawlprep.llm.arrays import offsets_of, owners
+from crawlprep.llm.arrays import mix, offsets_of, owners
 from crawlprep.llm.batches import (
     CHUNK_BYTES,
     binary_column,
@@ -32,6 +37,7 @@ from crawlprep.llm.batches import (
     map_batches,
     map_groups,
 )
+from crawlprep.llm.bloom import filter_of, may_hold
 from crawlprep.llm.columns import text_bytes
 from crawlprep.llm.packing import gather
 from crawlprep.llm.quotient_filter import Entries, KeyLayout, QuotientFilter, cut, merged
@@ -50,11 +56,11 @@ _WORD_ENDS = b" \t"
 _IS_PIECE_END = bytes(byte in _PIECE_ENDS for byte in range(256))
 _IS_IN_WORD = bytes(byte not in _PIECE_ENDS + _WORD_ENDS for byte in range(256))
 
-_CODES_PER_ROW = 2**12
+_CODES_PER_ROW, _IDS_PER_ROW = 2**12, 2**8
 _MIN_ID_BITS = 16
-_SHARD_ROWS = pa.schema(
+_BLOCK_ROWS = pa.schema(
     {
-        "shard": pa.int64(),
+        "block": pa.int64(),
         "number": pa.int32(),
         "lang": pa.binary(),
         "word": pa.binary(),
@@ -62,21 +68,19 @@ _SHARD_ROWS = pa.schema(
         "codes": pa.binary(),
     }
 )
-_FILTER_ROWS = pa.schema(
-    {"source": pa.int64(), "prefix": pa.int64(), "length": pa.int32(), "filter": pa.binary()}
-)
+_FILTER_ROWS = pa.schema({"source": pa.int64(), "prefix": pa.int64(), "filter": pa.binary()})
 
 
 class Sizing(NamedTuple):
     """How the work is divided, which changes no count.
 
-    A shard has about ``shard_bytes`` of text. A merge takes the n-grams of at most about
-    ``merged_words`` words, and a filter is cut by at most ``cut_bits`` at a time, so that its
-    parts stay much larger than the rows that carry them.
+    A block has about ``block_bytes`` of text. A shard, and a merge of filters, has the n-grams of
+    at most about ``shard_words`` words. A filter is cut by at most ``cut_bits`` at a time, so
+    that its parts stay much larger than the rows that carry them.
     """
 
-    shard_bytes: int = CHUNK_BYTES
-    merged_words: int = 2**21
+    block_bytes: int = CHUNK_BYTES
+    shard_words: int = 2**21
     cut_bits: int = 9
 
 
@@ -95,69 +99,100 @@ class PhraseCounts(NamedTuple):
 def count_phrases(
     docs: DataFrame, min_count: int, max_words: int, workspace: Workspace, sizing: Sizing = Sizing()
 ) -> PhraseCounts:
-    """Count the phrases of up to ``max_words`` that occur ``min_count`` times in a ``lang``."""
+    """Count the phrases of 2 to ``max_words`` that occur ``min_count`` times in a ``lang``."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).cast("binary")
     texts = docs.select(lang.alias("lang"), text_bytes().alias("text"))
-    split = partial(_shard_rows, shard_bytes=sizing.shard_bytes)
-    shards = workspace.save(map_batches(texts, split, from_arrow_schema(_SHARD_ROWS)))
-    local_words = shards.where(F.col("word").isNotNull())
+    split = partial(_block_rows, block_bytes=sizing.block_bytes)
+    blocks = workspace.save(map_batches(texts, split, from_arrow_schema(_BLOCK_ROWS)))
 
     # The rare words of a language are summed into one row without a word.
-    counted = local_words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+    summed = F.sum("count").alias("count")
+    counted = blocks.dropna(subset="word").groupBy("lang", "word").agg(summed)
     frequent = F.when(F.col("count") >= min_count, F.col("word")).alias("word")
-    counted = workspace.save(counted.groupBy("lang", frequent).agg(F.sum("count").alias("count")))
-    languages = counted.groupBy("lang").agg(F.sum("count").alias("n"))
+    counted = workspace.save(counted.groupBy("lang", frequent).agg(summed))
     n_ids, n_words = counted.agg(F.count("word"), F.zeroifnull(F.sum("count"))).first()
-    if n_ids > 256**ID_BYTES:
+    if n_ids >= 256**ID_BYTES:
         raise ValueError(f"{n_ids} frequent words are more than ids can number; raise min_count")
     words = _with_ids(counted.dropna(subset="word"), workspace)
+    id_rows = workspace.save(_as_ids(blocks, words, max_words))
+    workspace.discard(blocks)
+
+    levels, id_bits = [], max(_MIN_ID_BITS, n_ids.bit_length())
+    for length in range(2, max_words + 1):
+        shorter = filter_of(levels[-1], levels[-1].count()) if levels else None
+        shorter = docs.sparkSession.sparkContext.broadcast(shorter)
+        layout = KeyLayout(length, id_bits)
+        levels.append(workspace.save(_level(id_rows, layout, shorter, min_count, n_words, sizing)))
+        shorter.destroy()
+    workspace.discard(id_rows)
+
+    phrase = F.unhex(F.lpad(F.hex("word_id"), 2 * ID_BYTES, "0")).alias("phrase")
+    return PhraseCounts(
+        words.select(phrase, "count", "lang", "word"),
+        reduce(DataFrame.union, levels).drop("key"),
+        counted.groupBy("lang").agg(F.sum("count").alias("n")),
+    )
+
+
+def _with_ids(words: DataFrame, workspace: Workspace) -> DataFrame:
+    """Add ``word_id``, from 1."""
+    ordinal, as_one = {"before": total(F.lit(1))}, words.withColumn("all", F.lit(0))
+    numbered = scan_groups(as_one, ["all"], ["lang", "word"], earlier=ordinal, workspace=workspace)
+    return workspace.save(numbered.select(*words.columns, (F.col("before") + 1).alias("word_id")))
+
 
-    id_bits = max(_MIN_ID_BITS, (n_ids - 1).bit_length())
-    layouts = {length: KeyLayout(length, id_bits) for length in range(2, max_words + 1)}
+def _as_ids(blocks: DataFrame, words: DataFrame, max_words: int) -> DataFrame:
     key = F.concat("word", F.lit(b" "), "lang").alias("key")
-    numbered = local_words.select("shard", "number", key)
+    numbered = blocks.dropna(subset="word").select("block", "number", key)
     ids = lookup_join(numbered, words.select(key, "word_id"), "key", "inner").drop("key")
-    codes = shards.where(F.col("codes").isNotNull()).select("shard", "number", "codes")
+    codes = blocks.dropna(subset="codes").select("block", "number", "codes")
+    both = ids.unionByName(codes, allowMissingColumns=True)
+    return map_groups(both, "block", partial(_id_rows, overlap=max_words - 1), "ids binary")
+
+
+def _level(
+    id_rows: DataFrame,
+    layout: KeyLayout,
+    shorter: Broadcast,
+    min_count: int,
+    n_words: int,
+    sizing: Sizing,
+) -> DataFrame:
+    """The ``phrase``, hash ``key`` and ``count`` of the frequent n-grams of one length."""
+    bits = (n_words // sizing.shard_words).bit_length()
+    shuffles = max(1, math.ceil(bits / sizing.cut_bits))
+    cuts = [(bits + shuffle) // shuffles for shuffle in range(shuffles)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = (layout.permute(_ngrams(batch, layout.length, shorter.value)) for batch in batches)
+        for number, shard in enumerate(_shards(keys, sizing.shard_words), _first_of_task()):
+            parts = cut(shard, layout.head_bits, layout.tail_bits, cuts[0])
+            yield from _filter_rows(number, parts).to_batches()
 
-    cuts = _cuts(n_words, sizing)
-    count = partial(_count_shard, layouts=layouts, prefix_bits=cuts[0])
     schema = from_arrow_schema(_FILTER_ROWS)
-    filters = map_groups(ids.unionByName(codes, allowMissingColumns=True), "shard", count, schema)
+    filters = map_batches(id_rows, count, schema)
     for done, prefix_bits in enumerate(cuts[1:], 1):
         # Each prefix is shared among as many merges as it will still be cut into.
         source = F.pmod(F.xxhash64("source"), F.lit(2 ** sum(cuts[done:])))
         merge = partial(_merge_and_cut, prefix_bits=prefix_bits)
         shared = filters.withColumn("source", source)
         filters = map_groups(shared, ["prefix", "source"], merge, schema)
-    finish = partial(_frequent_phrases, layouts=layouts, min_count=min_count)
-    phrases = workspace.save(map_groups(filters, "prefix", finish, "phrase binary, count long"))
-    workspace.discard(shards)
+    finish = partial(_frequent_phrases, layout=layout, min_count=min_count)
+    return map_groups(filters, "prefix", finish, "phrase binary, key long, count long")
 
-    phrase = F.unhex(F.lpad(F.hex("word_id"), 2 * ID_BYTES, "0")).alias("phrase")
-    return PhraseCounts(words.select(phrase, "count", "lang", "word"), phrases, languages)
 
+def _first_of_task() -> int:
+    """Where a task starts to number its blocks or shards."""
+    return TaskContext.get().partitionId() << 32
 
-def _with_ids(words: DataFrame, workspace: Workspace) -> DataFrame:
-    ordinal = {"word_id": total(F.lit(1))}
-    as_one = words.withColumn("all", F.lit(0))
-    numbered = scan_groups(as_one, ["all"], ["lang", "word"], earlier=ordinal, workspace=workspace)
-    return workspace.save(numbered.drop("all"))
 
-
-def _cuts(n_words: int, sizing: Sizing) -> list[int]:
-    """By how many bits the filters are cut before each of their shuffles."""
-    bits = (n_words // sizing.merged_words).bit_length()
-    shuffles = max(1, math.ceil(bits / sizing.cut_bits))
-    return [(bits + shuffle) // shuffles for shuffle in range(shuffles)]
-
-
-def _shard_rows(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """For each shard a row for each distinct word, and rows with its ``codes``.
+def _block_rows(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """For each block a row for each distinct word, and rows with its ``codes``.
 
     A code is twice the number of a word, plus one if the word is the first of its piece.
     """
-    parts = (batch[part] for batch in batches for part in chunks(batch["text"], shard_bytes))
-    for shard, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+    parts = (batch[part] for batch in batches for part in chunks(batch["text"], block_bytes))
+    for block, part in enumerate(parts, _first_of_task()):
         data, offsets = binary_parts(part["text"])
         lowered = data.tobytes().lower()
         in_word = np.frombuffer(lowered.translate(_IS_IN_WORD), bool)
@@ -174,71 +209,94 @@ def _shard_rows(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator
         words = pa.array(language << 32 | spellings.indices.to_numpy()).dictionary_encode()
         distinct, numbers = words.dictionary.to_numpy(), words.indices.to_numpy()
         yield _numbered_rows(
-            shard,
+            block,
             lang=languages.dictionary.take(distinct >> 32),
             word=spellings.dictionary.take(distinct & 0xFFFFFFFF),
             count=pa.array(np.bincount(numbers)),
         )
         codes = 2 * numbers.astype(np.uint32) + opens_piece[:-1]
         borders = np.append(np.arange(0, len(codes), _CODES_PER_ROW), len(codes))
-        yield _numbered_rows(shard, codes=binary_column(codes, borders))
+        yield _numbered_rows(block, codes=binary_column(codes, borders))
 
 
-def _numbered_rows(shard: int, **columns: pa.Array) -> pa.RecordBatch:
+def _numbered_rows(block: int, **columns: pa.Array) -> pa.RecordBatch:
     size = len(next(iter(columns.values())))
-    columns |= {"shard": np.full(size, shard), "number": np.arange(size, dtype=np.int32)}
-    filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in _SHARD_ROWS]
-    return pa.record_batch(filled, _SHARD_ROWS)
+    columns |= {"block": np.full(size, block), "number": np.arange(size, dtype=np.int32)}
+    filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in _BLOCK_ROWS]
+    return pa.record_batch(filled, _BLOCK_ROWS)
 
 
-def _count_shard(rows: pa.Table, layouts: dict[int, KeyLayout], prefix_bits: int) -> pa.Table:
-    known, coded = (rows.filter(pc.is_valid(rows[name])) for name in ("word_id", "codes"))
+def _id_rows(block: pa.Table, overlap: int) -> pa.Table:
+    """A block's texts as ids, with 0 for rare words and between pieces, in rows of equal length.
+
+    Each row also has the first ``overlap`` ids of the next, so that rows can be counted apart.
+    """
+    known, coded = (block.filter(pc.is_valid(block[name])) for name in ("word_id", "codes"))
     codes = gather(coded.sort_by("number"), "codes", np.uint32)
-    id_of = np.full(codes.max() // 2 + 1, -1)
+    id_of = np.zeros(codes.max() // 2 + 1, np.uint32)
     id_of[known["number"].to_numpy()] = known["word_id"].to_numpy()
-    ids = id_of[codes // 2]
-    continues = np.append((ids >= 0) & (codes % 2 == 0), False)
+    ids = np.insert(id_of[codes // 2], np.flatnonzero(codes % 2), 0)
+    padded = np.pad(ids, (0, -len(ids) % _IDS_PER_ROW + overlap))
+    rows = sliding_window_view(padded, _IDS_PER_ROW + overlap)[::_IDS_PER_ROW]
+    return pa.table({"ids": binary_column(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])})
+
+
+def _hash_of(ids: Sequence[np.ndarray]) -> np.ndarray:
+    return reduce(lambda before, word: mix(before + word), ids[1:], mix(ids[0])).view(np.int64)
+
+
+def _ngrams(batch: pa.RecordBatch, length: int, shorter: np.ndarray | None) -> list[np.ndarray]:
+    """One array for each word of the n-grams that may be frequent without their first and last."""
+    rows = gather(batch, "ids", np.uint32).reshape(len(batch), -1)
+    is_whole = np.zeros(rows.shape, bool)
+    is_word = (rows[:, place : place + _IDS_PER_ROW] > 0 for place in range(length))
+    is_whole[:, :_IDS_PER_ROW] = reduce(np.logical_and, is_word)
+    starts = np.flatnonzero(is_whole)
+    for first in (0, 1) if shorter is not None else ():
+        part = [rows.take(starts + place) for place in range(first, first + length - 1)]
+        starts = starts[may_hold(shorter, _hash_of(part))]
+    return [rows.take(starts + place) for place in range(length)]
+
+
+def _shards(keys: Iterator[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[Entries]:
+    """Count heads and tails, whenever half of ``size`` or more have come together."""
+
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> Entries:
+        heads, tails = map(np.concatenate, zip(*parts))
+        parts.clear()
+        return Entries.summed(heads, tails, np.ones(len(heads), np.int64))
 
-    starts, filters = np.flatnonzero(ids >= 0), []
-    for length, layout in layouts.items():
-        starts = starts[continues[starts + length - 1]]
-        keys = layout.permute([ids[starts + place] for place in range(length)])
-        entries = Entries.summed(*keys, np.ones(len(starts), np.int64))
-        parts = cut(entries, layout.head_bits, layout.tail_bits, prefix_bits)
-        filters += [(prefix, length, part.to_bytes()) for prefix, part in parts]
-    return _filter_rows(rows["shard"][0].as_py(), filters)
+    waiting = []
+    for part in keys:
+        waiting.append(part)
+        if sum(len(heads) for heads, _ in waiting) >= size // 2:
+            yield counted(waiting)
+    if waiting:
+        yield counted(waiting)
 
 
-def _filter_rows(source: int, filters: list[tuple[int, int, bytes]]) -> pa.Table:
-    records = [dict(zip(_FILTER_ROWS.names, (source, *one))) for one in filters]
-    return pa.Table.from_pylist(records, _FILTER_ROWS)
+def _filter_rows(source: int, parts: Iterator[tuple[int, QuotientFilter]]) -> pa.Table:
+    rows = [{"source": source, "prefix": at, "filter": part.to_bytes()} for at, part in parts]
+    return pa.Table.from_pylist(rows, _FILTER_ROWS)
 
 
-def _merged_by_length(rows: pa.Table) -> Iterator[tuple[int, Entries, QuotientFilter]]:
-    """For each length the merged entries, and one of the filters, which tells the keys' bits."""
-    for length in rows["length"].unique().to_pylist():
-        stored = rows["filter"].filter(pc.equal(rows["length"], length)).to_pylist()
-        entries = merged(map(QuotientFilter.from_bytes, stored))
-        yield length, entries, QuotientFilter.from_bytes(stored[0])
+def _merged(rows: pa.Table) -> tuple[Entries, QuotientFilter]:
+    """The entries of all filters, and one of the filters, which tells the bits of their keys."""
+    filters = (QuotientFilter.from_bytes(stored.as_py()) for stored in rows["filter"])
+    first = next(filters)
+    return merged(chain([first], filters)), first
 
 
 def _merge_and_cut(rows: pa.Table, prefix_bits: int) -> pa.Table:
-    known_bits = rows["prefix"][0].as_py() << prefix_bits
-    filters = [
-        (known_bits | prefix, length, part.to_bytes())
-        for length, entries, like in _merged_by_length(rows)
-        for prefix, part in cut(entries, like.head_bits, like.tail_bits, prefix_bits)
-    ]
-    return _filter_rows(rows["source"][0].as_py(), filters)
-
-
-def _frequent_phrases(rows: pa.Table, layouts: dict[int, KeyLayout], min_count: int) -> pa.Table:
-    tables = []
-    for length, entries, like in _merged_by_length(rows):
-        heads, tails, counts = (column[entries.counts >= min_count] for column in entries)
-        prefix = np.uint64(rows["prefix"][0].as_py() << like.head_bits)
-        ids = np.column_stack(layouts[length].restore(prefix | heads, tails))
-        offsets = np.arange(len(ids) + 1) * length
-        phrases = binary_column(ids.astype(f">u{ID_BYTES}").ravel(), offsets)
-        tables.append(pa.table({"phrase": phrases, "count": counts}))
-    return pa.concat_tables(tables)
+    (entries, like), known_bits = _merged(rows), rows["prefix"][0].as_py() << prefix_bits
+    parts = cut(entries, like.head_bits, like.tail_bits, prefix_bits)
+    return _filter_rows(rows["source"][0].as_py(), ((known_bits | at, part) for at, part in parts))
+
+
+def _frequent_phrases(rows: pa.Table, layout: KeyLayout, min_count: int) -> pa.Table:
+    entries, like = _merged(rows)
+    heads, tails, counts = (column[entries.counts >= min_count] for column in entries)
+    ids = layout.restore(np.uint64(rows["prefix"][0].as_py() << like.head_bits) | heads, tails)
+    packed = np.column_stack(ids).astype(f">u{ID_BYTES}").ravel()
+    phrases = binary_column(packed, np.arange(len(counts) + 1) * layout.length)
+    return pa.table({"phrase": phrases, "key": _hash_of(ids), "count": counts})

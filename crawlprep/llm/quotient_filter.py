@@ -34,7 +34,7 @@ class KeyLayout:
     """
 
     def __init__(self, length: int, id_bits: int):
-        self._id_bits, self._head_ids = id_bits, min(length, 64 // id_bits)
+        self.length, self._id_bits, self._head_ids = length, id_bits, min(length, 64 // id_bits)
         self.head_bits = self._head_ids * id_bits
         self.tail_bits = length * id_bits - self.head_bits
         if self.tail_bits > 64:

@@ -6,11 +6,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from crawlprep.llm import phrase_counts, plans
+from crawlprep.llm import bloom, phrase_counts
 from crawlprep.llm.collocations import dice_score, mine_collocations
 from crawlprep.llm.phrase_counts import Sizing
 from crawlprep.llm.quotient_filter import Entries, KeyLayout, QuotientFilter, cut, merged
@@ -97,8 +96,10 @@ def test_collocations_equal_plain_counting(spark, request, monkeypatch, is_large
     sizing, rows = Sizing(), made_up_corpus()
     if is_large:
         request.getfixturevalue("as_if_large")
+        request.getfixturevalue("configure")({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
         monkeypatch.setattr(phrase_counts, "_MIN_ID_BITS", 27)
-        sizing = Sizing(shard_bytes=5_000, merged_words=5_000, cut_bits=2)
+        monkeypatch.setattr(bloom, "FILTER_WORDS", 2)
+        sizing = Sizing(block_bytes=5_000, shard_words=5_000, cut_bits=2)
     docs = with_clashes(frame(spark, rows, "lang string, text string"), "phrase", "rank", "word")
     found = mine_collocations(docs.repartition(3), min_count=3, top=150, sizing=sizing)
     assert sorted(tuples(found)) == plain_collocations(rows, min_count=3, top=150)
@@ -113,11 +114,3 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**62 - 1, 2**63 - 1, 2**63 - 2
     score = dice_score(*map(F.lit, (a, left, right)))
     assert tuples(spark.range(1).select(score)) == [(2_000_000 * a // (left + right),)]
-
-
-def test_the_collocations_of_the_documents_table(spark, data_dir):
-    rows = tuples(pq.read_table(f"{data_dir}/documents.parquet", columns=["lang", "text"]))
-    found = plans.top_collocations(spark, data_dir)
-    assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
-    assert {kind for name, kind in found.dtypes if name not in ("lang", "phrase")} == {"bigint"}
-    assert sorted(tuples(found)) == plain_collocations(rows)

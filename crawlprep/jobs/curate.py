@@ -121,6 +121,7 @@ def publish(
     back. ``after_write`` is told each time ``"documents"`` or ``"quarantine"`` is written aside.
     """
     spark, fetches = fetches.sparkSession, accept(fetches)
+    require_separate(spark, [output_path, quarantine_path], kept=[])
     after_write = after_write or (lambda _: None)
     if rules is not None and ID_RULE not in [rule.code for rule in rules]:
         # Such rules are likely to fail the gate, which is worth knowing before any write.
@@ -168,8 +169,8 @@ def require_separate(
     spark: SparkSession, replaced: Sequence[str | None], kept: Sequence[str]
 ) -> None:
     """Refuse paths where replacing one folder would destroy another that the run needs."""
-    replaced = [path for path in replaced if path]
-    kept = [*kept, *map(versions_path, replaced)]
+    replaced = [files.qualified(spark, path) for path in replaced if path]
+    kept = [*(files.qualified(spark, path) for path in kept), *map(versions_path, replaced)]
     for folder, other in [*itertools.permutations(replaced, 2), *itertools.product(replaced, kept)]:
-        if files.is_within(spark, other, folder):
+        if files.join(other, "").startswith(files.join(folder, "")):
             raise ValueError(f"Replacing {folder} would destroy {other}")

@@ -88,7 +88,9 @@ def infer_fields(
     """
     root = JsonField()
     parents, n_fields = {"": root}, 0
-    examples = level = _shapes(_top_level(lines)).persist()
+    # Spark does not join the small partitions of a frame that is cached.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    examples = level = _shapes(_top_level(lines)).coalesce(tasks).persist()
     try:
         for depth in range(max_depth):
             found = _commonest_members(level, () if depth else wanted, max_members + 1).collect()

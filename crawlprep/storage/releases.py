@@ -45,8 +45,9 @@ class Releases:
 
     def __init__(self, spark: SparkSession, table_path: str):
         self.spark, self.table_path = spark, table_path
-        self._published = Journal(spark, versions_path(table_path), "published")
-        self._undone = Journal(spark, versions_path(table_path), "undone")
+        self._folder = self._versions_of(table_path)
+        self._published = Journal(spark, self._folder, "published")
+        self._undone = Journal(spark, self._folder, "undone")
 
     def runs(self) -> list[str]:
         """The ids of the runs that are not undone, oldest first. The last is the published one."""
@@ -61,9 +62,10 @@ class Releases:
         """
         self.settle()
         number = f"{len(self._published.finished()) + 1:06d}"
-        stages = {self.table_path: Workspace(self.spark, number, versions_path(self.table_path))}
+        stages = {self.table_path: Workspace(self.spark, number, self._folder)}
         run_id = stages[self.table_path].name
-        stages |= {path: Workspace(self.spark, run_id, versions_path(path)) for path in companions}
+        for path in companions:
+            stages[path] = Workspace(self.spark, run_id, self._versions_of(path))
         try:
             yield {path: stage.path("new") for path, stage in stages.items()}
         except Exception:
@@ -71,11 +73,7 @@ class Releases:
                 stage.remove(stage.root)
             raise
         swaps = [
-            _Swap(
-                files.qualified(self.spark, path),
-                files.qualified(self.spark, stage.root),
-                files.exists(self.spark, path),
-            )
+            _Swap(files.qualified(self.spark, path), stage.root, files.exists(self.spark, path))
             for path, stage in stages.items()
         ]
         self._published.begin(run_id, swaps=swaps)
@@ -114,8 +112,7 @@ class Releases:
         """
         self.settle()
         needed = self.runs()[::-1][:keep]
-        top = versions_path(files.qualified(self.spark, self.table_path))
-        published = self._published.finished()
+        top, published = self._folder, self._published.finished()
         written = [name for name in files.child_names(self.spark, top) if name[:6].isdigit()]
         retired = tuple({*published, *written}.difference(needed))
         places = {top} | {versions_path(s.path) for run in published for s in self._swaps(run)}
@@ -126,6 +123,9 @@ class Releases:
             if name.startswith(retired)
         )
 
+    def _versions_of(self, path: str) -> str:
+        return versions_path(files.qualified(self.spark, path))
+
     def _swaps(self, run_id: str) -> list[_Swap]:
         return [_Swap(*swap) for swap in self._published.details(run_id)["swaps"]]
 

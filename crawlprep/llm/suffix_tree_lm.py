@@ -10,6 +10,9 @@ Neither the vocabulary nor a level has a bound, so all of them stay tables. What
 against its suffix is stored as the lift of a word sequence, and a text's score is that of the
 root plus the lifts of all its sequences. The commonest sequences are broadcast and the others
 joined. Bloom filters spare the shuffles most of the sequences that the tree cannot have.
+
+The larger the corpus, the more sequences are frequent, and the less the filters spare. So a step
+that could take more scratch space than the texts themselves is done in waves, one after another.
 """
 
 import math
@@ -42,7 +45,10 @@ BROADCAST_ENTRIES = 2**19
 
 _BUCKET_BYTES = 8 * 2**20
 _BUFFERED_KEYS = 2**20
-_SCORED_BYTES = 2**20
+_CHUNK_BYTES = 2**20
+# The scratch bytes of a sequence that is counted and of one that is looked up, the bytes of text
+# for each token, and the scratch space that is not worth dividing into waves.
+_COUNTED_BYTES, _LOOKED_UP_BYTES, _TOKEN_BYTES, _SMALLEST_WAVE = 20, 60, 6, 2**27
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,10 @@ class _Common(NamedTuple):
     sequences: np.ndarray
 
 
+def _waves(scratch_bytes: int, tokens: int) -> int:
+    return max(1, math.ceil(scratch_bytes / max(_TOKEN_BYTES * tokens, _SMALLEST_WAVE)))
+
+
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's start, words and end, and how many each text has."""
     hashes, offsets = hash_words(texts)
@@ -98,13 +108,14 @@ def _token_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _extension_counts(
-    texts: pa.Array, depth: int, frequent: Broadcast
+    texts: pa.Array, depth: int, frequent: Broadcast, wave: int, waves: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sequences of ``depth + 1`` words whose context and suffix may both be frequent."""
+    """A wave's sequences of ``depth + 1`` words whose context and suffix may both be frequent."""
     *_, (keys, text) = _sequences(texts, depth)
     passes = may_hold(frequent.value, keys)
-    both = passes[:-1] & passes[1:] & (text[:-1] == text[1:])
-    return keys[:-1][both], keys[1:][both], np.ones(both.sum(), np.int64)
+    starts = np.flatnonzero(passes[:-1] & passes[1:] & (text[:-1] == text[1:]))
+    starts = starts[(keys[starts] ^ keys[starts + 1]) % waves == wave]
+    return keys[starts], keys[starts + 1], np.ones(len(starts), np.int64)
 
 
 def _summed(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> tuple:
@@ -129,7 +140,7 @@ def _counted(texts: DataFrame, count: Callable, buckets: int, least: int = 1) ->
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer = []
         for batch in batches:
-            for part in chunks(batch["text"]):
+            for part in chunks(batch["text"], _CHUNK_BYTES):
                 buffer.append(count(batch["text"][part]))
                 if sum(len(counts) for *_, counts in buffer) > _BUFFERED_KEYS:
                     yield from packed(buffer)
@@ -186,7 +197,9 @@ def _next_level(
         F.coalesce(kept / seen, inherited).alias("probability"),
         F.log10(kept / seen / inherited / F.col("back_off")).alias("lift"),
     )
-    return scratch.save(level), states.select(
+    level = scratch.save(level)
+    scratch.discard(longer)
+    return level, states.select(
         F.col("context").alias("key"), seen.alias("count"), F.log10("back_off").alias("lift")
     )
 
@@ -223,11 +236,17 @@ def fit_suffix_tree(
         while depth != max_context and (size := level.count()):
             depth += 1
             frequent = spark.sparkContext.broadcast(filter_of(level, size))
-            count = partial(_extension_counts, depth=depth, frequent=frequent)
-            counted = scratch.save(_counted(texts, count, buckets, min_count))
+            waves = _waves(_COUNTED_BYTES * level.agg(F.sum("count")).first()[0], tokens)
+            count = partial(_extension_counts, depth=depth, frequent=frequent, waves=waves)
+            parts = [
+                scratch.save(_counted(texts, partial(count, wave=wave), buckets, min_count))
+                for wave in range(waves)
+            ]
             frequent.destroy()
+            counted = reduce(DataFrame.union, parts)
             level, states = _next_level(level, size, counted, discount, min_gain, scratch)
-            scratch.discard(counted)
+            for part in parts:
+                scratch.discard(part)
             lifted = level.where(F.col("lift").isNotNull()).drop("probability")
             entries.append(lifted.unionByName(states).withColumn("is_token", F.lit(False)))
             if max_context is None and states.isEmpty():
@@ -289,7 +308,22 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
     """
     spark = docs.sparkSession
     common, rare_entries = _split_entries(model.entries)
-    shared, depth = spark.sparkContext.broadcast(common), model.depth
+    shared, results = spark.sparkContext.broadcast(common), Workspace(spark, "lm-scores")
+    looked_up = rare_entries.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    waves = _waves(_LOOKED_UP_BYTES * looked_up, model.train_tokens)
+    parts = (docs.where(F.pmod(F.xxhash64(text_bytes()), F.lit(waves)) == n) for n in range(waves))
+    scored = (_score_wave(part, model, shared, rare_entries, results) for part in parts)
+    return reduce(DataFrame.union, scored)
+
+
+def _score_wave(
+    docs: DataFrame,
+    model: SuffixTreeModel,
+    shared: Broadcast,
+    rare_entries: DataFrame,
+    results: Workspace,
+) -> DataFrame:
+    spark, depth = docs.sparkSession, model.depth
     names = "row", "common_logs", "lift", "rare", "known", "rare_logs", "rare_lift"
     row, common_logs, lift, rare, known, rare_logs, rare_lift = helpers = unused_names(docs, *names)
     schema = f"n_tokens long, n_known long, {common_logs} double, {lift} double, {rare} array<long>"
@@ -297,7 +331,7 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
     def start():
         return partial(_score_texts, shared.value, pd.Index(shared.value.keys), depth)
 
-    rows = with_computed(docs, [text_bytes()], start, schema, _SCORED_BYTES)
+    rows = with_computed(docs, [text_bytes()], start, schema, _CHUNK_BYTES)
     with Workspace(spark, "scores") as scratch:
         rows = scratch.save(rows.drop("text").withColumn(row, F.monotonically_increasing_id()))
         wanted = rows.select(row, F.explode(rare).alias("key"))
@@ -322,4 +356,4 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
                 "score": base + F.col(lift) + F.zeroifnull(rare_lift),
             }
         )
-        return Workspace(spark, "lm-scores").save(scored.drop(*helpers))
+        return results.save(scored.drop(*helpers))

@@ -106,10 +106,11 @@ def test_a_phrase_seen_five_times_counts_among_twelve_million_tokens(spark):
     assert row["score"] == pytest.approx(math.log10(4.25 / 125 * (4.25 / 5) ** 2), rel=1e-9)
 
 
-def test_joined_entries_and_overfull_filters_change_no_score(
+def test_joined_entries_waves_and_overfull_filters_change_no_score(
     spark, training, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(suffix_tree_lm, "BROADCAST_ENTRIES", 10)
+    monkeypatch.setattr(suffix_tree_lm, "_waves", lambda *_: 2)
     monkeypatch.setattr(bloom, "FILTER_WORDS", 2)
     plain = PlainModel([text for _, text in training])
     texts = [patterned(n) + " unseen" for n in range(290, 320)] + [None, "g"]

@@ -182,8 +182,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``quality``, the chance that a text is good, and ``weakest_term``, its lowest term.
 
-    Both depend on the whole text and nothing else. Null and empty texts get the score of a text
-    whose features are all zero. Nothing is shuffled.
+    Both depend on the whole text, however long, and nothing else. Null and empty texts get the
+    score of a text whose features are all zero. Of equally low terms the model's first is named.
+    Every row stays, so an empty table gives none. Nothing is shuffled.
     """
     names = [" x ".join(FEATURES[feature] for feature in term.features) for term in model.terms]
 

@@ -1,6 +1,6 @@
 """Toxicity from a weighted lexicon, matched by Aho-Corasick on folded text.
 
-Folding undoes the usual disguises: letter case, styled and look-alike letters, invisible
+Folding undoes the usual disguises: letter case, accents, styled and look-alike letters, invisible
 characters, and digits or signs that stand for letters. One automaton then finds all terms and
 all exception phrases in a single pass. A term inside an exception does not count. The weights of
 the rest are summed, normalised by the text's length and mapped to a score between 0 and 1.
@@ -59,16 +59,14 @@ EXCEPTIONS = (
     "trash can",
 )
 
-# Cyrillic, Greek and other letters with the Latin letters that they look like, then invisible
-# characters, then punctuation beyond ASCII.
+# Cyrillic, Greek and other letters with the Latin letters that they look like.
 _HOMOGLYPHS = {
     **str.maketrans("авсԁеһніјкморԛѕтԝху", "abcdehhijkmopqstwxy"),
     **str.maketrans("αβεικνορτυχ", "abeikvoptux"),
     **str.maketrans("ɑɡıȷ", "agij"),
-    **dict.fromkeys(map(ord, "\u00ad\u200b\u200c\u200d\u2060\ufeff")),
-    **dict.fromkeys(map(ord, "¡«»¿‐–—‘’‚“”„、。"), " "),
 }
-_HAS_HOMOGLYPH = re.compile(f"[{''.join(map(chr, _HOMOGLYPHS))}]")
+# Unicode's categories of accents, enclosing marks and invisible characters.
+_DROPPED_CATEGORIES = ("Mn", "Me", "Cf")
 
 # Digits stand for letters anywhere, signs only in front of a letter or digit.
 _DIGITS = dict(zip(b"0134578", b"oieastb"))
@@ -82,14 +80,25 @@ _ASCII_FOLD = bytes(
 )
 
 
+class _PlainCharacters(dict):
+    """A table for ``str.translate`` that works out each character when it first meets it."""
+
+    def __missing__(self, code: int) -> str:
+        parts = unicodedata.normalize("NFKD", chr(code)).lower().translate(_HOMOGLYPHS)
+        self[code] = "".join(
+            part if part.isascii() or category[0] in "LMN" else " "
+            for part in parts
+            if (category := unicodedata.category(part)) not in _DROPPED_CATEGORIES
+        )
+        return self[code]
+
+
+_PLAIN_CHARACTERS = _PlainCharacters()
+
+
 def fold(text: str) -> list[str]:
-    """The words of a text, with their disguises removed."""
-    if not text.isascii():
-        text = unicodedata.normalize("NFKC", text)
-    text = text.lower()
-    if not text.isascii() and _HAS_HOMOGLYPH.search(text):
-        text = text.translate(_HOMOGLYPHS)
-    raw = text.encode()
+    """The words of a text, with their disguises removed. Any symbol or emoji ends a word."""
+    raw = (text.lower() if text.isascii() else text.translate(_PLAIN_CHARACTERS)).encode()
     for pattern, letter in _SIGN_IN_WORD:
         raw = pattern.sub(letter, raw)
     return raw.translate(_ASCII_FOLD).decode().split()
@@ -159,8 +168,9 @@ def folded_texts(texts: pa.Array) -> Iterator[list[str]]:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and ``toxic_terms``, the sorted terms that counted.
 
-    The score depends on the text alone, which is read to its end. Null and empty texts and
-    those without a term score 0. Nothing is shuffled.
+    The score depends on the text alone, which is read to its end however long it is. Null and
+    empty texts and those without a term score 0. Every row stays, so an empty table gives none.
+    Nothing is shuffled.
     """
     lexicon = lexicon or Lexicon()
 

@@ -10,7 +10,13 @@ import pytest
 from crawlprep.llm import plans
 from crawlprep.llm.labels import in_fold, labelled_examples
 from crawlprep.llm.lexicon_fit import fit_lexicon
-from crawlprep.llm.quality import fit_additive_model, fit_quality_model, score_quality
+from crawlprep.llm.quality import (
+    AdditiveModel,
+    Term,
+    fit_additive_model,
+    fit_quality_model,
+    score_quality,
+)
 from crawlprep.llm.toxicity import Lexicon, Matcher, fold, score_toxicity, without_toxic
 from crawlprep.sources.fetches import read_table
 from tests.helpers import bag, frame, records
@@ -26,6 +32,7 @@ EXAMPLES = "text string, label int"
         ("1d10t and 5tup1d c1own", {"idiot*": 1, "stupid": 1, "clown": 1}),
         ("ѕсum, ｍｏｒｏｎ, lo\u200bser", {"scum": 1, "moron*": 1, "loser": 1}),
         ("$cum$$$ p@thetic “trash”", {"scum": 1, "pathetic": 1, "trash": 1}),
+        ("stupid😀 😀idiot ❤️ídíót m\u0336oron→", {"stupid": 1, "idiot*": 2, "moron*": 1}),
         ("piece   of\nshit", {"piece of shit": 1}),
         ("closer oxymoron scumble", {}),
         ("an idiot-proof Trash  can full of trash", {"trash": 1}),
@@ -98,6 +105,12 @@ def test_quality_is_learned_and_scores_awkward_rows(spark):
     assert score[1] > 0.9 and score[2] < 0.1 and score[9001] == score[9002]
 
 
+def test_of_equally_weak_terms_the_first_is_named(spark):
+    terms = (Term((n,), (np.zeros(0),), np.array([low])) for n, low in enumerate([0.0, -1.0, -1.0]))
+    scored = score_quality(documents(spark, [(1, "text")]), AdditiveModel(0.0, tuple(terms)))
+    assert bag(scored, "weakest_term") == {"upper_case_share": 1}
+
+
 def test_empty_tables(spark):
     none, one = frame(spark, [], EXAMPLES), documents(spark, [(1, "text")])
     assert fit_lexicon(none) == Lexicon()

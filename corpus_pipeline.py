@@ -20,7 +20,10 @@ from crawlprep.storage.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a lexicon learned from the labels rejects. Null and empty texts stay."""
+    """Drop what a lexicon learned from the labels rejects. Null and empty texts stay.
+
+    A very long text is read to its end, and repeated rows share their fate.
+    """
     lexicon = plans.learned_lexicon(docs, read_table(spark, sf_dir, "labels"))
     return without_toxic(docs, lexicon, plans.DECISION_THRESHOLD)
 
@@ -28,7 +31,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of rows that are repeated.
 
-    Texts without words and rows without an id belong to no group and stay.
+    Texts without words and rows without an id belong to no group and stay. A very long text is
+    compared whole.
     """
     return without_near_duplicates(docs)
 
@@ -36,7 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what repeats 50 bytes of a document with a smaller id, and recount ``n_chars``.
 
-    Every row stays, also one of which nothing is left. A null text stays null.
+    Every row stays, also one of which nothing is left. A null text stays null, and a very long
+    one is searched whole.
     """
     cut = without_repeats(docs)
     if "n_chars" not in docs.columns:
@@ -46,12 +51,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth is benchmark text. Those without words stay."""
+    """Drop documents of which a twentieth is benchmark text. Those without words stay.
+
+    A very long text is searched whole, and repeated rows share their fate.
+    """
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``. Null and empty texts have no ids."""
+    """Replace ``text`` by ``token_ids`` and ``n_tokens``. Null and empty texts have no ids.
+
+    Every row stays, and a very long text is encoded whole.
+    """
     return bpe.encode(docs, plans.standard_vocabulary(spark)).drop("text")
 
 

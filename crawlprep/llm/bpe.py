@@ -205,7 +205,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, and_decode: bool = False)
     Each match of the split pattern is encoded on its own, and no token is special. Null and
     empty texts give no ids. Bytes that are not UTF-8 are read as U+FFFD. A row's ids depend on
     its text alone, and nothing is shuffled. ``and_decode`` adds what :func:`decode` would, in
-    the same Python process.
+    the same Python process. A text of any length is encoded whole, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

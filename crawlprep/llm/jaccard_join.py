@@ -22,13 +22,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlprep.functions import named
+from crawlprep.functions import named, unused_names
 from crawlprep.llm import voronoi
 from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, run_starts, value_counts
 from crawlprep.llm.batches import CHUNK_BYTES, binary_parts, map_groups
 from crawlprep.llm.blocks import Blocks
 from crawlprep.llm.census import Census, Holdings, SharedKeys
-from crawlprep.llm.columns import row_digest, unused_names
+from crawlprep.llm.columns import row_digest
 from crawlprep.llm.words import split_words
 from crawlprep.operators.graphs import connected_components
 from crawlprep.operators.joins import lookup_join
@@ -296,6 +296,7 @@ def near_duplicate_groups(
 
     A text that is null or has no words links to nothing. Rows that share an id keep their own
     sizes but are in one component. A row without an id links to nothing and has no component.
+    A text of any length is shingled whole, and an empty table gives no row.
     ``block_bytes`` and ``limit`` decide only how the work is divided.
     """
     if not 0 < percent <= 100:

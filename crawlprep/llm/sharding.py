@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlprep.llm.columns import unused_names
+from crawlprep.functions import unused_names
 
 LEVELS = ("region", "rack", "shard")
 
@@ -128,7 +128,11 @@ def with_slots(
 def assign_shards(
     docs: DataFrame, tree: ShardTree, identity: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
-    """Add ``region``, ``rack``, ``shard`` and ``slot``. Every row stays, repeated ones too."""
+    """Add ``region``, ``rack``, ``shard`` and ``slot``. Every row stays, repeated ones too.
+
+    Null, empty and very long texts are placed like any other, by their id alone. An empty table
+    gives no row.
+    """
     return with_slots(place(docs, tree), identity)
 
 

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlprep.functions import unused_names
 from crawlprep.llm.arrays import mix, offsets_of, owners, ranges, run_starts, unaligned_words
 from crawlprep.llm.batches import (
     CHUNK_BYTES,
@@ -32,7 +33,7 @@ from crawlprep.llm.batches import (
 )
 from crawlprep.llm.blocks import Blocks
 from crawlprep.llm.census import Census, Holdings, SharedKeys
-from crawlprep.llm.columns import row_digest, text_bytes, unused_names
+from crawlprep.llm.columns import row_digest, text_bytes
 from crawlprep.llm.packing import gather, scatter
 from crawlprep.llm.suffix_sort import adjacent_common_prefixes, sort_suffixes
 from crawlprep.storage.workspace import Workspace
@@ -269,7 +270,10 @@ def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, **division) -> DataFrame:
-    """Add ``removed_spans`` as :func:`with_repeated_spans` does, and ``kept``, the other bytes."""
+    """Add ``removed_spans`` as :func:`with_repeated_spans` does, and ``kept``, the other bytes.
+
+    A text of any length is searched whole, and an empty table gives no row.
+    """
 
     def keep(texts: pa.Array, spans: pa.Array) -> list[list[bytes]]:
         return [[b"".join(parts) for parts in _kept_parts(texts, spans)]]

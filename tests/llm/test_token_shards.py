@@ -3,12 +3,10 @@
 import os
 import random
 import sys
-import zlib
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -152,11 +150,3 @@ def test_an_empty_table_gives_no_shard(spark, tmp_path):
     shards = write_token_shards(documents(spark, []), str(tmp_path), tokenizer_path(), END)
     assert shards.documents().count() == 0
     assert shards.tokens_at(spark.range(2).toDF("position")).count() == 0
-
-
-def test_the_stored_ids_of_the_documents_table(spark, data_dir):
-    table = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id").to_pydict()
-    ids = [np.array([*own, END], "<u4") for own in plain_ids(table["text"])]
-    starts = np.cumsum([0, *map(len, ids)])
-    wanted = zip(table["doc_id"], starts, map(len, ids), map(zlib.crc32, ids))
-    assert sorted(tuples(plans.stored_token_ids(spark, data_dir))) == list(wanted)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crawlprep.llm.phrase_counts import ID_BYTES, PhraseCounts, Sizing, count_phrases
 from crawlprep.operators.joins import lookup_join
 from crawlprep.operators.ordered import scan_groups, total
+from crawlprep.settings import session_setting
 from crawlprep.storage.workspace import Workspace
 
 SCORE_SCALE = 1_000_000
@@ -39,7 +40,9 @@ def mine_collocations(
     """
     spark = docs.sparkSession
     with Workspace(spark, "phrases") as scratch:
-        counts = count_phrases(docs, min_count, max_words, scratch, sizing)
+        # Unlike Snappy, Zstandard finds that most of the stored word numbers are small.
+        with session_setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+            counts = count_phrases(docs, min_count, max_words, scratch, sizing)
         candidates = scratch.save(_standing_alone(counts.phrases, max_words, absorbed_percent))
         scored = scratch.save(_scored(candidates, counts, max_words))
         # One language may have most of the phrases, so they are ranked in slices.

@@ -309,11 +309,19 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
     spark = docs.sparkSession
     common, rare_entries = _split_entries(model.entries)
     shared, results = spark.sparkContext.broadcast(common), Workspace(spark, "lm-scores")
-    looked_up = rare_entries.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    waves = _waves(_LOOKED_UP_BYTES * looked_up, model.train_tokens)
-    parts = (docs.where(F.pmod(F.xxhash64(text_bytes()), F.lit(waves)) == n) for n in range(waves))
-    scored = (_score_wave(part, model, shared, rare_entries, results) for part in parts)
-    return reduce(DataFrame.union, scored)
+    # Kept in the order of the join, the entries are shuffled once for all waves.
+    rare_entries = rare_entries.repartition("key").sortWithinPartitions("key").persist()
+    try:
+        looked_up = rare_entries.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        waves = _waves(_LOOKED_UP_BYTES * looked_up, model.train_tokens)
+        wave = F.pmod(F.xxhash64(text_bytes()), F.lit(waves))
+        scored = (
+            _score_wave(docs.where(wave == number), model, shared, rare_entries, results)
+            for number in range(waves)
+        )
+        return reduce(DataFrame.union, scored)
+    finally:
+        rare_entries.unpersist()
 
 
 def _score_wave(

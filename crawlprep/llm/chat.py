@@ -13,9 +13,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.llm.json_schema import conforms, parse_strictly
+from crawlprep.functions.text import fingerprint
+from crawlprep.llm.canonical_json import is_json, parse_strictly
+from crawlprep.llm.json_schema import conforms
+from crawlprep.operators.joins import lookup_join, restricted_to
+from crawlprep.operators.ordered import scan_groups, total
+from crawlprep.storage.workspace import Workspace
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
+PART_BYTES = 4 * 2**20
 
 _CALL = ["conv_id", "call_id"]
 
@@ -69,7 +75,7 @@ def _messages(rows: DataFrame) -> DataFrame:
 
 
 def _message_json() -> Column:
-    """Keys in alphabetical order and no white space; arguments that are not JSON stay a string."""
+    """Keys in alphabetical order and no white space; arguments that do not parse stay a string."""
 
     def canonical(call: Column) -> Column:
         arguments = F.coalesce(parse_strictly(call["arguments"]), call["arguments"].cast("variant"))
@@ -97,33 +103,34 @@ def _errors(**conditions: Column) -> Column:
 def _calls(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """One row for each call, with the errors that its own message shows."""
     calling = messages.where(F.size("calls") > 0).select(
-        "conv_id", "turn", "placed", "calls", F.xxhash64("role", "content").alias("message")
-    )
-    calls = calling.distinct().select(
-        "conv_id", "turn", "placed", F.posexplode("calls").alias("rank", "call"), "calls.id"
+        "conv_id", "turn", "placed", "calls", F.xxhash64("json").alias("message")
     )
+    calls = calling.select("*", F.posexplode("calls").alias("rank", "call"), "calls.id")
+    given = F.col("call.arguments")
     parsed = calls.withColumns(
-        {"call_id": F.col("call.id"), "arguments": parse_strictly(F.col("call.arguments"))}
+        {"call_id": F.col("call.id"), "is_json": is_json(given), "arguments": parse_strictly(given)}
     )
     name, arguments = F.col("call.name"), F.col("arguments")
     rejections = [(name == tool) & ~conforms(arguments, schema) for tool, schema in tools.items()]
     return parsed.select(
         *_CALL,
         "turn",
+        "message",
         "rank",
         F.array_except("call.depends_on", "id").alias("needs"),
         _errors(
             missing_id=F.col("call_id").isNull(),
             unknown_tool=name.isNull() | ~name.isin(list(tools)),
-            malformed_arguments=arguments.isNull(),
+            malformed_arguments=~F.col("is_json"),
+            inexact_arguments=F.col("is_json") & arguments.isNull(),
             invalid_arguments=arguments.isNotNull() & reduce(or_, rejections, F.lit(False)),
             dependency_cycle=F.col("rank") >= F.col("placed"),
         ),
-    )
+    ).distinct()
 
 
 def format_conversations(
-    rows: DataFrame, tools: Mapping[str, Mapping[str, Any]], turns_per_part: int = 1_000
+    rows: DataFrame, tools: Mapping[str, Mapping[str, Any]], part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Turn messages into ``conv_id``, ``part``, ``n_messages``, ``errors``, ``is_valid``, ``json``.
 
@@ -133,19 +140,31 @@ def format_conversations(
     own message and of earlier turns.
 
     No fault drops a message. ``errors`` lists them, sorted, as ``code:call_id``: ``missing_id``,
-    ``duplicate_id``, ``unknown_tool``, ``malformed_arguments``, ``invalid_arguments``,
-    ``dependency_cycle``, ``unknown_dependency``, ``missing_result``, ``duplicate_result``,
-    ``orphan_result``, ``early_result`` and ``incomplete_message`` (no conversation, turn or role).
-
-    A null text is empty. Repeated rows count once, and messages of one turn are ordered by their
-    JSON. A long conversation comes in parts of ``turns_per_part`` turns, with results in the part
-    of their call. A message without a conversation or turn is a record of its own.
+    ``duplicate_id``, ``unknown_tool``, ``malformed_arguments``, ``inexact_arguments``,
+    ``invalid_arguments``, ``dependency_cycle``, ``unknown_dependency``, ``missing_result``,
+    ``duplicate_result``, ``orphan_result``, ``early_result`` and ``incomplete_message`` (no
+    conversation, turn or role). Arguments are inexact if they are JSON but parsing would change
+    them; see :func:`~crawlprep.llm.canonical_json.parse_strictly`. They then stay as they came.
+
+    A null text is empty, and texts and arguments of any length stay whole. Repeated rows count
+    once, and messages of one turn are ordered by the start of their JSON and then by its digest.
+    A long conversation comes in ascending parts of about ``part_bytes``. Each has the errors of
+    its own turns, but ``is_valid`` of the whole. A message without a conversation or turn is a
+    record of its own, and an empty table gives none.
     """
-    messages = _messages(rows)
-    calls = _calls(messages, tools)
+    spark = rows.sparkSession
+    workspace = Workspace(spark, "chats")
+    with Workspace(spark, "messages") as scratch:
+        messages = scratch.save(_messages(rows).withColumn("json", _message_json()).drop("content"))
+        entries = workspace.save(_entries(messages, scratch.save(_calls(messages, tools))))
+    return _records(entries, part_bytes, workspace)
+
+
+def _entries(messages: DataFrame, calls: DataFrame) -> DataFrame:
+    """Messages with their ``json``, and faults without, by the turn (``anchor``) they belong to."""
     is_result = F.col("role").eqNullSafe("tool") | F.col("call_id").isNotNull()
     incomplete = F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("role").isNull()
-    written = messages.select(*_CALL, "turn", "role", _message_json().alias("json"))
+    written = messages.select(*_CALL, "turn", "role", "json")
     results = written.where(is_result).distinct()
 
     by_id = calls.groupBy(_CALL).agg(
@@ -195,27 +214,47 @@ def format_conversations(
         .union(unmet)
         .where((F.size("errors") > 0) & F.col("conv_id").isNotNull() & F.col("anchor").isNotNull())
     )
-    entries = spoken.union(linked).unionByName(faults, allowMissingColumns=True)
-    return _records(entries, turns_per_part)
+    return spoken.union(linked).unionByName(faults, allowMissingColumns=True)
 
 
-def _records(entries: DataFrame, turns_per_part: int) -> DataFrame:
+def _records(entries: DataFrame, part_bytes: int, workspace: Workspace) -> DataFrame:
     is_stray = F.col("conv_id").isNull() | F.col("anchor").isNull()
-    message = F.when(F.col("json").isNotNull(), F.struct("anchor", "rank", "turn", "json"))
-    parts = entries.groupBy(
-        "conv_id",
-        F.floor(F.col("anchor") / turns_per_part).alias("part"),
-        F.when(is_stray, F.xxhash64("turn", "json")).alias("stray"),
-    ).agg(
+    order = ["anchor", "rank", "turn", "opening", "entry"]
+    entries = entries.withColumns(
+        {
+            "opening": F.left("json", F.lit(256)),
+            "entry": F.hex(fingerprint(*entries.columns)),
+            "size": F.octet_length(F.concat_ws("", "json", "errors")),
+        }
+    )
+    placed = entries.where(~is_stray)
+    conversations = workspace.save(
+        placed.groupBy("conv_id").agg(
+            (F.sum("size") > part_bytes).alias("is_long"),
+            F.bool_or(F.size("errors") > 0).alias("is_faulty"),
+        )
+    )
+    long = conversations.where("is_long").select("conv_id")
+    if long.isEmpty():
+        entries = entries.withColumn("part", F.lit(0).cast("long"))
+    else:
+        sizes = restricted_to(placed.select("conv_id", *order, "size"), long).distinct()
+        before = {"before": total("size")}
+        sizes = scan_groups(sizes, ["conv_id"], order, earlier=before, workspace=workspace)
+        numbers = sizes.select("entry", F.floor(F.col("before") / part_bytes).alias("part"))
+        entries = lookup_join(entries, numbers, "entry").fillna({"part": 0})
+
+    message = F.when(F.col("json").isNotNull(), F.struct(*order, "json"))
+    parts = entries.groupBy("conv_id", "part", F.when(is_stray, F.col("entry")).alias("stray")).agg(
         F.sort_array(F.collect_set(message)).alias("messages"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("errors")))).alias("errors"),
     )
     body = F.concat(F.lit('{"messages":['), F.array_join("messages.json", ","), F.lit("]}"))
-    return parts.select(
+    return lookup_join(parts, conversations.where("is_faulty"), "conv_id").select(
         "conv_id",
         "part",
         F.size("messages").alias("n_messages"),
         "errors",
-        (F.size("errors") == 0).alias("is_valid"),
+        ((F.size("errors") == 0) & F.col("is_faulty").isNull()).alias("is_valid"),
         body.alias("json"),
     )

@@ -21,16 +21,6 @@ _TYPE_PATTERNS = {
 _ANNOTATIONS = {"$schema", "default", "description", "examples", "title"}
 
 
-def parse_strictly(text: Column) -> Column:
-    """The variant of a text that is one JSON value without repeated keys; else null.
-
-    Spark's parser ignores what follows a value, so the text is parsed in front of a marker.
-    """
-    marker = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == marker, F.try_parse_json(text))
-
-
 def _as(value: Column, kind: str) -> Column:
     return F.try_variant_get(value, "$", kind)
 

@@ -1,13 +1,16 @@
 """All conversations here are made up for the tests."""
 
 import json
+import random
+from graphlib import TopologicalSorter
 
 import pytest
 from pyspark.sql import functions as F
 
+from crawlprep.llm.canonical_json import is_json, parse_strictly
 from crawlprep.llm.chat import TOOL_CALLS, format_conversations
-from crawlprep.llm.json_schema import conforms, parse_strictly
-from tests.helpers import frame, plan_of, records
+from crawlprep.llm.json_schema import conforms
+from tests.helpers import frame, plan_of, records, tuples
 from tests.llm.corpora import with_clashes
 
 SCHEMA = (
@@ -102,14 +105,71 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
     }
 
 
-def test_long_conversations_come_in_parts_and_strays_alone(spark):
-    rows = [says(1, turn, "x" * 100_000) for turn in range(9)]
-    rows += [asks(1, 9, call("a")), answers(1, 10, "a"), says(1, 11, None), says(1, None, "when?")]
-    rows += [says(None, 0, "one"), says(None, 0, "other")]
-    found = formatted(spark, rows, turns_per_part=5)
+def test_conversations_are_divided_by_size_and_share_their_verdict(spark):
+    rows = [says(1, turn, f"{turn}" + "x" * 100_000) for turn in range(9)]
+    rows += [asks(1, 9, call("a")), says(1, 11, None), says(2, 999, "near"), says(2, 10**9, "far")]
+    rows += [says(3, None, "when?"), says(None, 0, "one"), says(None, 0, "other")]
+    found = sorted(formatted(spark, rows + rows, part_bytes=400_000), key=lambda r: r["part"])
     summary = [(r["conv_id"], r["part"], r["n_messages"], r["is_valid"]) for r in found]
-    expected = [(1, 0, 5, True), (1, 1, 6, True), (1, 2, 1, True), (1, None, 1, False)]
-    assert sorted(summary, key=str) == sorted(expected + [(None, 0, 1, False)] * 2, key=str)
+    expected = [(1, 0, 4, False), (1, 1, 4, False), (1, 2, 3, False), (2, 0, 2, True)]
+    expected += [(3, 0, 1, False), (None, 0, 1, False), (None, 0, 1, False)]
+    assert sorted(summary, key=str) == sorted(expected, key=str)
+    parts = [record for record in found if record["conv_id"] == 1]
+    assert [part["errors"] for part in parts] == [(), (), ("missing_result:a",)]
+    messages = [message for part in parts for message in json.loads(part["json"])["messages"]]
+    assert "".join(message["content"][:1] for message in messages) == "012345678"
+
+
+def test_shuffled_calls_and_results_are_formatted_as_by_a_plain_topological_sort(spark):
+    draw, rows, wanted = random.Random(1), [], {}
+    for conv_id in range(40):
+        ids = draw.sample("abcdef", draw.randint(1, 6))
+        needs = {one: sorted(draw.sample(ids[:n], draw.randint(0, n))) for n, one in enumerate(ids)}
+        listed, answered = draw.sample(ids, len(ids)), draw.sample(ids, len(ids))
+        rows.append(asks(conv_id, 0, *(call(name, *needs[name]) for name in listed)))
+        rows += [answers(conv_id, turn, name) for turn, name in enumerate(answered, 1)]
+
+        sorter, ordered = TopologicalSorter(needs), []
+        sorter.prepare()
+        while ready := sorter.get_ready():
+            ordered += sorted(ready, key=listed.index)
+            sorter.done(*ready)
+        oslo = {"name": "lookup", "arguments": {"city": "Oslo"}}
+        calls = [oslo | {"id": n} | ({"depends_on": needs[n]} if needs[n] else {}) for n in ordered]
+        wanted[conv_id] = [{"role": "assistant", "content": "", "tool_calls": calls}] + [
+            {"role": "tool", "tool_call_id": name, "content": f"result {answered.index(name) + 1}"}
+            for name in ordered
+        ]
+    assert {record["conv_id"]: record["json"] for record in formatted(spark, rows)} == {
+        conv_id: json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"))
+        for conv_id, messages in wanted.items()
+    }
+
+
+def test_equal_numbers_are_spelled_alike_and_no_value_changes(spark):
+    canonical = {
+        "[1e2, 100, 1.00E+2, 0.001e5, -0e7, -12.50e-1, 5e-3]": "[100,100,100,100,0,-1.25,0.005]",
+        f'[1e100, 1{"0" * 100}, {"9" * 38}]': f'[1.0E100,1.0E100,{"9" * 38}]',
+        r'{"b": "1e2 \" 1e2", "a": [true, null]}': r'{"a":[true,null],"b":"1e2 \" 1e2"}',
+        "null": "null",
+    }
+    inexact = ["1e400", "[1e99999999999]", "1234567" * 6, '{"a":1,"a":2}', "[" * 9000 + "]" * 9000]
+    malformed = [None, "", "01e2", "1,2", '1,"b":2', "1]", "{'a':1}", "NaN", '"open', "{} {}"]
+    texts = frame(spark, [(text,) for text in (*canonical, *inexact, *malformed)], "text string")
+    parsed = texts.select("text", is_json(texts.text), F.to_json(parse_strictly(texts.text)))
+    for text, is_valid, spelled in tuples(parsed):
+        assert (is_valid, spelled) == (text not in malformed, canonical.get(text)), text
+
+
+def test_large_arguments_are_valid_and_inexact_ones_stay_as_they_came(spark):
+    large, huge_number = json.dumps({"city": "1e2" + "x" * 21_000_000}), '{"days": 1e400}'
+    rows = [asks(n, 0, call("a", arguments=text)) for n, text in enumerate([large, huge_number])]
+    table = frame(spark, [*rows, answers(0, 1, "a"), answers(1, 1, "a")], SCHEMA)
+    found = format_conversations(table, {"lookup": {"type": "object"}}).where("part = 0")
+    valid, inexact = records(found.orderBy("conv_id"))
+    assert valid["is_valid"] and large.replace(": ", ":") in valid["json"]
+    assert inexact["errors"] == ("inexact_arguments:a",)
+    assert json.dumps(huge_number) in inexact["json"]
 
 
 def test_plain_and_empty_tables(spark):

@@ -1,11 +1,17 @@
 """Approximate nearest neighbours by Euclidean distance, from forests of random-projection trees.
 
-Vectors are dealt by id into shards that fit a task, and each shard gets its own forest. It also
-measures, against brute force, how many leaves a search must visit to reach the wanted recall, so
-the effort follows the data. Queries go to every shard in blocks. The candidates from the leaves
-are ranked by their exact distance, and the best of all shards are merged.
+One tree, grown on a bounded sample, divides the space into cells of about a shard each. A cell
+that turns out larger, such as that of a vector with many copies, is dealt by id into several.
+Each shard gets its own forest, and measures against brute force how many leaves a search must
+visit to reach the wanted recall, so the effort follows the data.
+
+A query first searches its own cell. It then goes only to the cells that may hold something as
+near as what it found there, so the routing costs no recall. The candidates from the leaves are
+ranked by their exact distance, and the best of all shards are merged.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -13,13 +19,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlprep.llm.batches import flat, map_groups, ship_package
-from crawlprep.llm.projection_forest import Forest
+from crawlprep.llm.batches import flat, map_batches, map_groups, ship_package
+from crawlprep.llm.projection_forest import Forest, Split, cells_reached, divide_space
 from crawlprep.operators.joins import lookup_join
 from crawlprep.storage.workspace import Workspace
 
 # About so many vector components make a shard, or a block of queries.
 SHARD_VALUES = 2**20
+# At most so many are sampled to divide the space, with at least so many vectors for each cell.
+SAMPLED_VALUES, _SAMPLES_PER_CELL = 2**22, 16
+
+
+@dataclass(frozen=True)
+class Router:
+    """The ``tree`` for vectors of the commonest ``size``. Those of any other size are one cell."""
+
+    size: int
+    tree: Split | int
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Each row with its ``cell`` or, if the rows have a ``reach``, with each cell within it."""
+        tree, routed = self.tree, rows.withColumn("cell", F.lit(0).cast("long"))
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                reach = batch["reach"].to_numpy() if "reach" in batch.schema.names else None
+                for cell, own in cells_reached(tree, _matrix(batch), reach):
+                    yield batch.take(own).append_column("cell", pa.array(np.full(len(own), cell)))
+
+        if isinstance(tree, Split):
+            has_tree = F.col("size") == self.size
+            descended = map_batches(rows.where(has_tree), descend, routed.schema.toNullable())
+            routed = routed.where(~has_tree).union(descended)
+        return routed.withColumn("cell", F.concat_ws("/", "size", "cell"))
+
+
+@dataclass(frozen=True)
+class Index:
+    """``shards`` is a stored table of each ``cell``, ``shard`` and ``forest``."""
+
+    router: Router
+    shards: DataFrame
 
 
 def _is_finite(value: Column) -> Column:
@@ -35,13 +75,29 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, part: str, values: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with the number of their part, and how many parts each vector size has."""
-    parts = rows.groupBy("size").agg(F.ceil(F.sum("size") / values).alias(f"{part}s"))
+    """The rows with the number of their part, and how many parts each cell has."""
+    needed = F.greatest(F.round(F.sum("size") / values).cast("long"), F.lit(1))
+    parts = rows.groupBy("cell").agg(needed.alias(f"{part}s"))
     number = F.pmod(F.xxhash64("vec_id"), F.col(f"{part}s"))
-    return lookup_join(rows, parts, "size").withColumn(part, number), parts
+    return lookup_join(rows, parts, "cell").withColumn(part, number), parts
+
 
+def _fit_router(rows: DataFrame, shard_values: int) -> Router:
+    commonest = rows.groupBy("size").count().orderBy(F.desc("count"), "size").first()
+    size, count = commonest or (1, 0)
+    sampled = min(count, SAMPLED_VALUES // size)
+    cells = min(round(size * count / shard_values), sampled // _SAMPLES_PER_CELL)
+    if cells < 2:
+        return Router(size, 0)
+    is_drawn = F.pmod(F.xxhash64("vec_id"), F.lit(count)) < sampled
+    sample = rows.where((F.col("size") == size) & is_drawn).limit(2 * sampled).toArrow()
+    if len(sample) < cells:
+        return Router(size, 0)
+    points = _matrix(sample.sort_by("vec_id"))
+    return Router(size, divide_space(points, range(cells), np.random.default_rng(0)))
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return flat(rows["vector"]).flatten().to_numpy().reshape(len(rows), -1)
 
 
@@ -53,23 +109,26 @@ def build_index(
     k: int = 10,
     recall: float = 0.96,
     shard_values: int = SHARD_VALUES,
-) -> DataFrame:
+) -> Index:
     """Index every row of ``vectors`` (``vec_id``, ``embedding``) and store one row per shard.
 
     Each shard tunes its searches to find ``recall`` of the ``k`` nearest, on about a hundred of
     its vectors. A row takes no part if its id is null, or its vector is null, empty or zero or
-    has a null or non-finite component.
+    has a null or non-finite component. An empty table gives an index that finds nothing.
     """
 
     def build(shard: pa.Table) -> pa.Table:
         ids, seed = shard["vec_id"].to_numpy(), shard["shard"][0].as_py()
         forest = Forest.build(ids, _matrix(shard), trees, leaf_size, seed).calibrated(k, recall)
-        place = shard.select(["size", "shard"]).slice(0, 1)
+        place = shard.select(["cell", "shard"]).slice(0, 1)
         return place.append_column("forest", pa.array([forest.to_bytes()]))
 
-    sharded, _ = _dealt(_usable(vectors), "shard", shard_values)
-    index = map_groups(sharded, ["size", "shard"], build, "size int, shard long, forest binary")
-    return Workspace(vectors.sparkSession, "forests").save(index)
+    router = _fit_router(_usable(vectors), shard_values)
+    with Workspace(vectors.sparkSession, "cells") as scratch:
+        sharded, _ = _dealt(scratch.save(router.route(_usable(vectors))), "shard", shard_values)
+        schema = "cell string, shard long, forest binary"
+        shards = map_groups(sharded, ["cell", "shard"], build, schema)
+        return Index(router, Workspace(vectors.sparkSession, "forests").save(shards))
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, exact: bool) -> pa.Table:
@@ -84,7 +143,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, exact: bool) -> pa
 
 
 def search(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     k: int = 10,
     *,
@@ -98,24 +157,46 @@ def search(
     stands on several rows, on either side, is listed once with its smallest distance. ``exact``
     searches by brute force.
     """
-    ship_package(index.sparkSession)
-    blocked, blocks = _dealt(_usable(queries), "block", block_values)
-    shards = index.groupBy("size").agg((F.max("shard") + 1).alias("shards"))
+    workspace = Workspace(queries.sparkSession, "search")
+    search_cells = partial(_search_cells, index.shards, k=k, exact=exact, block_values=block_values)
+    at_home = workspace.save(index.router.route(_usable(queries)))
+    found = search_cells(at_home)
+    if isinstance(index.router.tree, Split):
+        found = workspace.save(_nearest(found, k))
+        kth = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+        reach = F.coalesce(F.when(F.lit(not exact), F.col("score")), F.lit(float("inf")))
+        bounded = lookup_join(at_home, kth, "vec_id").withColumn("reach", reach)
+        reached = index.router.route(bounded.withColumnRenamed("cell", "home"))
+        further = workspace.save(reached.where("cell <> home"))
+        found = found.drop("rank").union(search_cells(further))
+    return _nearest(found, k)
+
+
+def _search_cells(
+    forests: DataFrame, queries: DataFrame, k: int, exact: bool, block_values: int
+) -> DataFrame:
+    """What each query finds in each shard of the ``cell`` that it is sent to."""
+    ship_package(queries.sparkSession)
+    blocked, blocks = _dealt(queries, "block", block_values)
+    shards = forests.groupBy("cell").agg((F.max("shard") + 1).alias("shards"))
 
     def repeated(rows: DataFrame, counts: DataFrame, part: str) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0), F.col(f"{part}s") - 1))
-        return lookup_join(rows, counts, "size", "inner").withColumn(part, numbers)
+        return lookup_join(rows, counts, "cell", "inner").withColumn(part, numbers)
 
     def grouped(rows: DataFrame, *columns: str):
-        task = F.concat_ws("/", "size", "shard", "block").alias("task")
+        task = F.concat_ws("/", "cell", "shard", "block").alias("task")
         return rows.select(task, *columns).groupBy("task")
 
     search_shard = partial(_search_shard, k=k, exact=exact)
-    found = (
+    return (
         grouped(repeated(blocked, shards, "shard"), "vec_id", "vector")
-        .cogroup(grouped(repeated(index, blocks, "block"), "forest"))
+        .cogroup(grouped(repeated(forests, blocks, "block"), "forest"))
         .applyInArrow(lambda a, b: search_shard(a, b), "query_id long, vec_id long, score double")
     )
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (
         found.groupBy("query_id", "vec_id")
@@ -125,7 +206,7 @@ def search(
     )
 
 
-def measure_recall(index: DataFrame, queries: DataFrame, k: int = 10) -> float:
+def measure_recall(index: Index, queries: DataFrame, k: int = 10) -> float:
     """The share of the true ``k`` nearest that the search finds; 1 if there are none."""
     found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("found"))
     truth = search(index, queries, k, exact=True).join(found, ["query_id", "vec_id"], "left")

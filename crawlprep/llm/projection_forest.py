@@ -1,16 +1,60 @@
-"""A forest of random-projection trees over the vectors of one shard."""
+"""Random-projection trees: one that divides the space into cells, and a forest for each shard."""
 
 import heapq
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 
 from crawlprep.llm.arrays import offsets_of, owners
 
 _PROBES = 100
+_TRIED_DIRECTIONS = 16
+_ROUNDING = 1e-9
+
+
+class Split(NamedTuple):
+    """A plane, and what lies on each side of it: further splits, or the number of a cell."""
+
+    normal: np.ndarray
+    cut: float
+    below: "Split | int"
+    above: "Split | int"
+
+
+def divide_space(sample: np.ndarray, cells: range, random: np.random.Generator) -> Split | int:
+    """A tree whose cells get equal shares of the sample, each cut across its widest direction."""
+    if len(cells) == 1:
+        return cells[0]
+    one, other = sample[random.integers(len(sample), size=(2, _TRIED_DIRECTIONS))]
+    lengths = np.linalg.norm(one - other, axis=1, keepdims=True)
+    normals = (one - other) / np.maximum(lengths, np.finfo(float).tiny)
+    normal = normals[(sample @ normals.T).var(axis=0).argmax()]
+    ordered, half = sample[np.argsort(sample @ normal)], len(cells) // 2
+    below, above = np.split(ordered, [len(sample) * half // len(cells)])
+    sides = divide_space(below, cells[:half], random), divide_space(above, cells[half:], random)
+    return Split(normal, float((below[-1] + above[0]) @ normal / 2), *sides)
+
+
+def cells_reached(
+    tree: Split | int, points: np.ndarray, reach: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with the points in it or, given their ``reach``, those that may come so near it."""
+    open_nodes = [(tree, np.arange(len(points)))]
+    if reach is not None:
+        reach = reach + _ROUNDING * (reach + np.linalg.norm(points, axis=1))
+    while open_nodes:
+        node, rows = open_nodes.pop()
+        if not isinstance(node, Split):
+            yield node, rows
+        elif len(rows):
+            margins = points[rows] @ node.normal - node.cut
+            slack = 0 if reach is None else reach[rows]
+            open_nodes.append((node.below, rows[~(margins > slack)]))
+            open_nodes.append((node.above, rows[margins > -slack]))
 
 
 def _borders(size: int, level: int) -> np.ndarray:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from crawlprep.llm.neighbours import build_index, measure_recall, search
-from crawlprep.llm.projection_forest import Forest
+from crawlprep.llm.projection_forest import Forest, cells_reached, divide_space
 from tests.helpers import frame, tuples
 from tests.llm.corpora import with_clashes
 
@@ -18,7 +18,7 @@ def test_recall_against_brute_force_with_exact_distances(spark):
     points = np.random.default_rng(0).normal(size=(6_000, 24))
     table = vectors(spark, list(enumerate(points.tolist())))
     index, queries = build_index(table, shard_values=50_000), table.where("vec_id % 100 = 0")
-    assert index.count() == 3
+    assert index.shards.count() == 3
     found = sorted(tuples(search(index, queries, block_values=500)))
     assert [row[:2] for row in found] == list(product(range(0, 6_000, 100), range(1, 11)))
     hits = 0
@@ -36,6 +36,22 @@ def test_the_search_reads_a_small_part_of_structured_data():
     assert len(forest.candidates(points[0], 10)) < 400
 
 
+def test_on_clustered_vectors_a_query_visits_a_falling_share_of_the_cells_and_misses_none():
+    draw, shares = np.random.default_rng(0), []
+    for n_cells in (4, 32, 256):
+        centres = draw.normal(size=(5 * n_cells, 16))
+        points = centres.repeat(50, axis=0) + draw.normal(scale=0.02, size=(250 * n_cells, 16))
+        tree, queries = divide_space(points[::5], range(n_cells), draw), points[:: 5 * n_cells]
+        distances = np.stack([np.linalg.norm(points - query, axis=1) for query in queries])
+        reach, members = np.sort(distances)[:, 10], dict(cells_reached(tree, points))
+        visits = list(cells_reached(tree, queries, reach))
+        for cell, own in visits:
+            distances[np.ix_(own, members[cell])] = np.inf
+        assert np.all(distances.min(axis=1) > reach)
+        shares.append(sum(len(own) for _, own in visits) / len(queries) / n_cells)
+    assert shares[0] > 4 * shares[1] > 16 * shares[2]
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(n, [1.0, 0.0]) for n in range(100, 400)] + list(enumerate(unusable, 10))

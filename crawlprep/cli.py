@@ -42,7 +42,7 @@ def _few_rows(rows: DataFrame) -> Outcome:
 
 def _existing_table(spark: SparkSession, args: argparse.Namespace) -> DatedTable:
     """A table that was never written reads as empty, which would hide a mistyped path."""
-    if not files.exists(spark, args.table):
+    if not files.exists(spark, args.table) and not Releases(spark, args.table).is_swapping():
         raise SystemExit(f"There is no table at {args.table}")
     return DatedTable(spark, args.table)
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from crawlprep.functions.urls import lacks_host
 
 ID_RULE = "doc_id_missing"
 
+# A column and the members within it. None stands for the elements of an array.
+FieldPath = tuple[str | None, ...]
+
 
 class Rule(NamedTuple):
     """A row gets ``code`` where ``broken_if`` is true. A null condition does not count."""
@@ -60,14 +64,27 @@ def fetch_date_missing() -> Rule:
     return Rule("fetch_date_missing", F.col("fetch_date").isNull())
 
 
-def columns_read(spark: SparkSession, rules: Sequence[Rule]) -> list[tuple[str, ...]]:
-    """What the rules refer to, as sorted paths: ``headers.etag`` gives ``("headers", "etag")``."""
-    paths = set()
-    for rule in rules:
-        names = spark._jsparkSession.expression(rule.broken_if._jc).references().iterator()
-        while names.hasNext():
-            paths.add(tuple(names.next().nameParts().mkString("\0").split("\0")))
-    return sorted(paths)
+def columns_read(spark: SparkSession, rules: Sequence[Rule]) -> list[FieldPath]:
+    """What the rules refer to. ``headers.vary[0]`` gives ``("headers", "vary", None)``."""
+    paths, nodes = set(), [spark._jsparkSession.expression(rule.broken_if._jc) for rule in rules]
+    while nodes:
+        if path := _path_of(node := nodes.pop()):
+            paths.add(path)
+        else:
+            children = node.children()
+            nodes.extend(map(children.apply, range(children.size())))
+    return sorted(paths, key=str)
+
+
+def _path_of(node: JavaObject) -> FieldPath:
+    """The column and members that a node of an unresolved expression names; empty if none."""
+    kind = node.nodeName()
+    if kind == "UnresolvedAttribute":
+        return tuple(node.nameParts().mkString("\0").split("\0"))
+    if kind != "UnresolvedExtractValue" or (key := node.extraction()).nodeName() != "Literal":
+        return ()
+    holder = _path_of(node.child())
+    return holder and (*holder, key.toString() if key.dataType().typeName() == "string" else None)
 
 
 def error_codes(rules: Sequence[Rule]) -> Column:

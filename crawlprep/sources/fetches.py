@@ -1,9 +1,10 @@
 """Opening a crawl delivery, or one of the tables of a data folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlprep.operators.validate import FieldPath
 from crawlprep.sources.jsonl import read_jsonl_fetches
 from crawlprep.sources.parquet import read_merged
 from crawlprep.storage import files
@@ -23,7 +24,7 @@ def read_fetches(
     extra_fields: str | None = None,
     *,
     infer: bool = True,
-    expected: Iterable[Sequence[str]] = (),
+    expected: Iterable[FieldPath] = (),
 ) -> DataFrame:
     """Read a file or folder of fetches, in the format that its name suggests unless told.
 

@@ -15,6 +15,7 @@ from crawlprep.operators.columns import (
     require_columns,
     require_content,
 )
+from crawlprep.operators.validate import FieldPath
 from crawlprep.schema import (
     DERIVED_COLUMNS,
     FETCH_SCHEMA,
@@ -99,17 +100,20 @@ def column_names(keys: Sequence[str]) -> list[str]:
     return names
 
 
-def _expect(found: JsonField, path: Sequence[str]) -> None:
+def _expect(found: JsonField, path: FieldPath) -> None:
     """Make a key that no line has, at any depth, look like one whose values are all null."""
     for key in path:
+        found.kinds = found.kinds or frozenset({"array" if key is None else "object"})
         if found.kinds == {"array"}:
             found = found.members.setdefault(None, JsonField(frozenset()))
-        if found.is_wide or found.kinds - {"object"}:
-            return
-        key = {name.lower(): name for name in found.members}.get(key.lower(), key)
-        found = found.members.setdefault(key, JsonField(frozenset()))
+        if key is not None:
+            if found.is_wide or found.kinds - {"object"}:
+                return
+            key = {name.lower(): name for name in found.members}.get(key.lower(), key)
+            found = found.members.setdefault(key, JsonField(frozenset()))
     if not found.occurrences:
-        warnings.warn(f"No line has {'.'.join(path)}, so it is read as null", stacklevel=3)
+        name = ".".join(key or "[*]" for key in path)
+        warnings.warn(f"No line has {name}, so it is read as null", stacklevel=3)
 
 
 def read_jsonl_fetches(
@@ -118,7 +122,7 @@ def read_jsonl_fetches(
     extra_fields: str | None = None,
     *,
     infer: bool = True,
-    expected: Iterable[Sequence[str]] = (),
+    expected: Iterable[FieldPath] = (),
 ) -> DataFrame:
     """JSON lines as job input, refused if a needed key occurs on no line.
 
@@ -126,7 +130,7 @@ def read_jsonl_fetches(
     a column of its own type, unless ``infer`` is false, which saves a pass over the lines.
     ``extra_fields``, such as ``"site_id bigint, tags array<string>"``, fixes the types of some.
     ``expected`` are paths like ``("headers", "etag")`` that must be readable even if no line
-    has them; they are then null, with a warning.
+    has them; they are then null text, with a warning, unless their type is fixed.
 
     Broken lines stay as rows of nulls, so they count as input. ``source_line`` holds each line
     as it came. It alone has the rarest keys of a feed with a thousand top-level keys or more,

@@ -54,9 +54,17 @@ class DatedTable:
     def folder(self, key: str) -> str:
         return files.join(self.path, FOLDER_PREFIX + key)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written. One that is being swapped must not pass for empty."""
+        if files.exists(self.spark, self.path):
+            return True
+        if Releases(self.spark, self.path).is_swapping():
+            raise RuntimeError(f"{self.path} is being swapped; if that was stopped, settle it")
+        return False
+
     def keys(self) -> list[str]:
         """The keys of all date folders, from one listing of the table's top level."""
-        names = files.child_names(self.spark, self.path)
+        names = files.child_names(self.spark, self.path) if self.exists() else []
         return [n.removeprefix(FOLDER_PREFIX) for n in names if n.startswith(FOLDER_PREFIX)]
 
     def keys_between(self, first: date | None, last: date) -> list[str]:
@@ -71,7 +79,7 @@ class DatedTable:
         from Spark's ``_metadata``.
         """
         if keys is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
+            paths = [self.path] if self.exists() else []
         else:
             paths = [self.folder(key) for key in sorted(set(keys) & set(self.keys()))]
         options = {"basePath": self.path} if paths else {}

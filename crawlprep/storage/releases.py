@@ -97,6 +97,10 @@ class Releases:
         self._swap_back(run_id)
         return True
 
+    def is_swapping(self) -> bool:
+        """Whether a publication or an undo has begun its renames and not finished them."""
+        return bool(self._published.unfinished() or self._undone.unfinished())
+
     def settle(self) -> None:
         """Finish a publication or an undo that was stopped between its renames."""
         for run_id in self._published.unfinished():

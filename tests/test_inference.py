@@ -115,10 +115,11 @@ def test_a_rule_on_a_key_that_no_line_has_passes_with_a_warning(quarantine_of, e
         *standard_rules(),
         Rule("retried", F.col("attempt") > 2),
         Rule("weak", F.expr("headers.etag LIKE 'W/%' OR fetch_date > current_date")),
+        Rule("varies", F.col("headers")["vary"][0] == "cookie"),
     ]
     with pytest.warns(UserWarning, match="No line has") as warned:
         rejected = quarantine_of(fetch(**extras), fetch(None, **extras), rules=rules)
-    assert len([w for w in warned if "No line has" in str(w.message)]) == 2
+    assert len([w for w in warned if "No line has" in str(w.message)]) == 3
     assert tuples(rejected.select("attempt", "headers.etag", "validation_errors")) == [
         (None, None, ("doc_id_missing",))
     ]

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import shutil
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +110,17 @@ def test_a_stopped_repair_loses_and_doubles_no_row(damaged, quarantine, monkeypa
     assert_repaired(damaged, quarantine)
 
 
+def test_a_repair_stopped_inside_its_writes_loses_no_row(damaged, quarantine, monkeypatch):
+    """The append has not published one of its files, and the overwrite has lost a date's folder."""
+    stop_once(monkeypatch, Journal, "finish")
+    with pytest.raises(Stop):
+        repair_table(damaged, quarantine)
+    max(Path(quarantine).glob("part-*"), key=lambda part: part.stat().st_size).unlink()
+    shutil.rmtree(damaged.folder("2025-02-02"))
+    repair_table(damaged, quarantine)
+    assert_repaired(damaged, quarantine)
+
+
 def test_any_other_change_first_finishes_a_stopped_repair(damaged, quarantine, monkeypatch):
     stop_once(monkeypatch, DatedTable, "_overwrite_dates")
     with pytest.raises(Stop):

@@ -176,6 +176,18 @@ def test_a_swap_and_its_undo_can_stop_at_any_step(spark, outputs, monkeypatch, s
     assert outputs.published() == "old"
 
 
+def test_a_table_between_two_renames_does_not_read_as_empty(outputs, monkeypatch):
+    outputs.run("old")
+    stop_once(monkeypatch, files, "move_to_new", 2)
+    with pytest.raises(Stop):
+        outputs.run("newer")
+    for read in (outputs.table.read, outputs.table.keys):
+        with pytest.raises(RuntimeError, match="is being swapped"):
+            read()
+    outputs.run("newest")
+    assert outputs.published() == "newest"
+
+
 def test_runs_are_undone_one_at_a_time_back_to_no_table(outputs):
     for name in ("a", "bb", "ccc"):
         outputs.run(name)

@@ -1,6 +1,6 @@
-"""Column expressions and names that the operators share."""
+"""Column expressions that the operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -12,11 +12,3 @@ def text_bytes(column: str = "text") -> Column:
 def row_digest() -> Column:
     """A 64-bit hash of ``doc_id`` and ``text``, which tells apart rows that share an id."""
     return F.xxhash64(F.col("doc_id").cast("long"), text_bytes())
-
-
-def unused_names(rows: DataFrame, *names: str) -> list[str]:
-    """Names for helper columns, with as many underscores in front as it takes to be new."""
-    taken, prefix = {name.lower() for name in rows.columns}, "_"
-    while any(prefix + name in taken for name in names):
-        prefix += "_"
-    return [prefix + name for name in names]

@@ -5,6 +5,9 @@ the corpus. A document can contain a window only if it has all of them, so the p
 be joined is one shingle long: the rarest. A match on it fixes where the window would start.
 Candidates that would stick out of the document are dropped, and the rest are verified word by
 word. Everything here is built-in Spark expressions.
+
+A window is joined once however many items share it, and an occurrence carries the few words
+around it that its verification needs, so no document's text is shuffled for that.
 """
 
 import string
@@ -12,10 +15,11 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.functions import named
-from crawlprep.llm.columns import row_digest, unused_names
-from crawlprep.operators.joins import lookup_join
-from crawlprep.storage.workspace import Workspace
+from crawlprep.functions import unused_names
+from crawlprep.functions.text import fingerprint
+from crawlprep.llm.columns import row_digest
+from crawlprep.operators.joins import excluding, lookup_join, restricted_to
+from crawlprep.storage.workspace import Workspace, leaves_only_its_result
 
 _SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
@@ -34,73 +38,119 @@ def _shingle(words: Column, start: Column, size: int) -> Column:
     return F.xxhash64(*[F.get(words, start + step) for step in range(size)])
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """Each shingle of each distinct window of each item, with its place in the window."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct ``window``, the ids of its ``items`` as JSON, and their digest ``holders``."""
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("words")
     ).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = (
-        items.select("item_id", "words", F.explode(starts).alias("start"))
-        .select("item_id", F.slice("words", F.col("start"), window_words).alias("words"))
-        .distinct()
+    return (
+        items.withColumn("start", F.explode(starts))
+        .groupBy(F.array_join(F.slice("words", F.col("start"), window_words), " ").alias("window"))
+        .agg(F.to_json(F.sort_array(F.collect_set("item_id"))).alias("items"))
+        .withColumn("holders", fingerprint("items"))
+    )
+
+
+def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """Each shingle of each window, with its place in the window."""
+    split = (
+        windows.withColumn("words", F.split("window", " "))
         .withColumn("length", F.size("words"))
         .withColumn("size", F.least("length", F.lit(shingle_words)))
     )
     offsets = F.sequence(F.lit(0), F.col("length") - F.col("size"))
-    return windows.withColumn("offset", F.explode(offsets)).select(
-        "item_id",
-        F.array_join("words", " ").alias("window"),
-        "length",
-        "size",
-        "offset",
-        _shingle(F.col("words"), F.col("offset"), shingle_words).alias("shingle"),
+    shingle = _shingle(F.col("words"), F.col("offset"), shingle_words).alias("shingle")
+    return split.withColumn("offset", F.explode(offsets)).select(
+        "window", "holders", "length", "size", "offset", shingle
     )
 
 
-def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Where documents have a shingle of the benchmark, and one row at position 0 for each."""
+def _occurrences(docs: DataFrame, shingles: DataFrame, window_words: int) -> DataFrame:
+    """Where documents may have a shingle of the benchmark, and the words from ``first`` around."""
     sizes = [row.size for row in shingles.select("size").distinct().collect()] or [1]
     probes = F.array(*[_shingle(F.col("words"), F.col("position"), size) for size in sizes])
     positions = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))
     probed = (
         docs.select(row_digest().alias("digest"), words_of(F.col("text")).alias("words"))
-        .select("digest", "words", F.explode(positions).alias("position"))
-        .select(
-            "digest",
-            F.size("words").alias("n_words"),
-            "position",
-            (F.explode(probes) if len(sizes) > 1 else probes[0]).alias("shingle"),
-        )
+        .withColumn("position", F.explode(positions))
+        .withColumn("shingle", F.explode(probes) if len(sizes) > 1 else probes[0])
+    )
+    first = F.greatest(F.col("position") - (window_words - max(sizes)), F.lit(0))
+    return restricted_to(probed, shingles.select("shingle").distinct(), exact=False).select(
+        "digest",
+        F.size("words").alias("n_words"),
+        "position",
+        "shingle",
+        first.alias("first"),
+        F.slice("words", first + 1, F.col("position") - first + window_words).alias("around"),
     )
-    wanted = shingles.select("shingle", F.lit(True).alias("wanted")).distinct()
-    found = lookup_join(probed, wanted, "shingle")
-    return found.where(F.col("wanted") | (F.col("position") == 0)).drop("wanted")
 
 
 def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The rarest shingle of each window. Windows with a shingle that never occurs drop out."""
     counted = shingles.join(occurrences.groupBy("shingle").count(), "shingle", "left")
     rarity = F.struct(F.zeroifnull("count").alias("count"), "offset", "shingle")
-    rarest = counted.groupBy("item_id", "window", "length").agg(F.min(rarity).alias("rarest"))
+    rarest = counted.groupBy("window", "holders", "length").agg(F.min(rarity).alias("rarest"))
     return rarest.where("rarest.count > 0").select(
-        "item_id", "window", "length", "rarest.offset", "rarest.shingle"
+        "window", "holders", "length", "rarest.offset", "rarest.shingle"
     )
 
 
-def _candidates(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """For each document its number of words and the windows that may start somewhere in it."""
+def _verified(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """One row for each place where a window really stands in a document."""
     start = F.col("position") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    candidate = F.struct(start.alias("start"), "length", "window", "item_id")
+    there = F.slice("around", start - F.col("first") + 1, F.col("length"))
     return (
-        lookup_join(occurrences, prefixes, "shingle")
+        lookup_join(occurrences, prefixes, "shingle", "inner")
+        .where(F.when(fits, F.array_join(there, " ") == F.col("window")))
+        .select("digest", "n_words", start.alias("start"), "length", "holders")
+    )
+
+
+def _covered_words(spans: Column) -> Column:
+    """How many words lie in spans that are sorted by their starts."""
+
+    def extended(so_far: Column, span: Column) -> Column:
+        end = F.greatest(so_far["end"], span["start"] + span["length"])
+        added = end - F.greatest(so_far["end"], span["start"])
+        return F.struct((so_far["words"] + added).alias("words"), end.alias("end"))
+
+    nothing = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
+    return F.aggregate(spans, nothing, extended)["words"].cast("long")
+
+
+@leaves_only_its_result
+def _findings(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 13,
+    shingle_words: int = 5,
+    min_hit_percent: int = 5,
+    *,
+    workspace: Workspace,
+) -> DataFrame:
+    """``hit_spans``, ``n_hit``, ``items`` and ``contaminated`` for each ``digest`` with a hit."""
+    windows = workspace.save(_windows(benchmark, window_words))
+    shingles = workspace.save(_window_shingles(windows, shingle_words))
+    occurrences = workspace.save(_occurrences(docs, shingles, window_words))
+    hits = workspace.save(_verified(occurrences, workspace.save(_prefixes(shingles, occurrences))))
+
+    # A document's words bound its spans, and the benchmark's ids bound its items.
+    spans = hits.groupBy("digest", "n_words").agg(
+        F.sort_array(F.collect_set(F.struct("start", "length"))).alias("hit_spans")
+    )
+    lists = windows.select("holders", "items").distinct()
+    items = (
+        lookup_join(hits.select("digest", "holders").distinct(), lists, "holders", "inner")
+        .select("digest", F.explode_outer(F.from_json("items", "array<string>")).alias("item"))
         .groupBy("digest")
-        .agg(
-            F.max("n_words").alias("n_words"),
-            F.collect_set(F.when(fits, candidate)).alias("candidates"),
-        )
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
     )
+    counted = spans.withColumn("n_hit", _covered_words(F.col("hit_spans"))).join(items, "digest")
+    is_enough = 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words").cast("long")
+    return counted.withColumn("contaminated", is_enough).drop("n_words")
 
 
 def find_contamination(
@@ -119,47 +169,26 @@ def find_contamination(
     ids of their items, sorted as strings; and ``contaminated``, true if some and at least
     ``min_hit_percent`` of the words are hit. ``shingle_words`` affects only the speed.
 
-    Null and empty texts have no words, in documents and items alike. An item with a null id hits
-    words but is not listed. Every row of ``docs`` is judged by its own text, whatever its id.
+    Null and empty texts have no words, in documents and items alike, and a text of any length is
+    searched whole. An item with a null id hits words but is not listed. Every row of ``docs`` is
+    judged by its own text, whatever its id. Without items nothing is hit, and without documents
+    there is no row.
     """
-    spark = docs.sparkSession
-    with Workspace(spark, "decontamination") as scratch:
-        shingles = scratch.save(_window_shingles(benchmark, window_words, shingle_words))
-        occurrences = scratch.save(_occurrences(docs, shingles))
-        prefixes = scratch.save(_prefixes(shingles, occurrences))
-        found = Workspace(spark, "candidates").save(_candidates(occurrences, prefixes))
-
-    helpers = unused_names(docs, "digest", "length", "candidates", "words", "hits")
-    digest, length, candidates, words, hits = helpers
-
-    def is_there(candidate: Column) -> Column:
-        there = F.slice(words, candidate["start"] + 1, candidate["length"])
-        return F.array_join(there, " ") == candidate["window"]
-
-    def covered(span: Column) -> Column:
-        return F.sequence(span["start"], span["start"] + span["length"] - 1)
-
-    spans = F.transform(hits, lambda hit: hit.dropFields("window", "item_id"))
-    hit_words = F.array_distinct(F.flatten(F.transform("hit_spans", covered)))
-    items = F.array_distinct(F.array_compact(F.col(hits)["item_id"]))
-    is_enough = 100 * F.col("n_hit") >= min_hit_percent * F.col("n_words")
-    return (
-        docs.withColumn(digest, row_digest())
-        .join(found.toDF(digest, length, candidates), digest)
-        .withColumn(words, F.when(F.size(candidates) > 0, words_of(F.col("text"))))
-        .withColumn(hits, F.filter(candidates, is_there))
-        .withColumn("hit_spans", F.array_sort(F.array_distinct(spans)))
-        .withColumn("n_words", F.col(length).cast("long"))
-        .withColumn("n_hit", F.size(hit_words).cast("long"))
-        .withColumn("items", F.array_sort(items))
-        .withColumn("contaminated", (F.col("n_hit") > 0) & is_enough)
-        .drop(*helpers)
+    findings = _findings(docs, benchmark, window_words, shingle_words, min_hit_percent)
+    size = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    digest, found = unused_names(docs, "digest", "found")
+    findings = findings.select("digest", F.struct("*")).toDF(digest, found)
+    measured = docs.withColumns(
+        {digest: row_digest(), "n_words": F.size(words_of(F.col("text"))).cast("long")}
     )
+    if_clean = {"hit_spans": F.array(), "n_hit": 0, "items": F.array(), "contaminated": False}
+    results = {name: F.coalesce(F.col(found)[name], F.lit(it)) for name, it in if_clean.items()}
+    joined = lookup_join(measured, findings, digest, lookup_bytes=size)
+    return joined.withColumns(results).drop(digest, found)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows that :func:`find_contamination` clears, with their columns as they were."""
-    others = F.struct(*[named(name) for name in docs.columns if name.lower() != "text"])
-    rows = docs.select("doc_id", "text", others.alias("others"))
-    clean = find_contamination(rows, benchmark, **settings).where("NOT contaminated")
-    return clean.select("text", "others.*").select(*map(named, docs.columns))
+    contaminated = _findings(docs, benchmark, **settings).where("contaminated").select("digest")
+    rows = docs.select(row_digest().alias("digest"), F.struct("*").alias("row"))
+    return excluding(rows, contaminated).select("row.*")

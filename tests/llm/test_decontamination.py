@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pytest
+
+from crawlprep.llm import decontamination
 from crawlprep.llm.decontamination import find_contamination, without_contaminated
 from tests.helpers import bag, frame, plan_of
 from tests.llm.corpora import awkward_rows, documents, edited, prose, with_clashes, words
@@ -67,7 +70,30 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, as_if_large):
     assert bag(result, *COLUMNS) == brute_force(rows, ITEMS)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_a_template_that_many_items_share_is_joined_once(spark, monkeypatch):
+    template, joined, verify = prose(50, 190), [], decontamination._verified
+
+    def counting(occurrences, prefixes):
+        joined.append(occurrences.join(prefixes, "shingle").count())
+        return verify(occurrences, prefixes)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    items = [(n, f"{template} {prose(100 + n, 15)}") for n in range(1_000)]
+    rows = [(1, f"{prose(51, 250)} {items[7][1]}"), (2, prose(52, 99))]
+    result = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert bag(result, *COLUMNS) == brute_force(rows, items)
+    assert joined == [190 + 15 - 12]
+
+
+def test_dropping_rows_shuffles_no_text(spark, workspace):
+    docs = workspace.save(documents(spark, leaky_rows()[:9]))
+    assert "hashpartitioning" not in plan_of(without_contaminated(docs, benchmark(spark)))
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_only_contaminated_rows_are_dropped(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     docs = with_clashes(documents(spark, [(1, prose(3, 13)), (2, "clean"), (3, None)]), "n_hit")
     kept = without_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns

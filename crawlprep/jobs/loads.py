@@ -1,6 +1,6 @@
 """Adding a delivery to the table and the quarantine, exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame
@@ -56,9 +56,16 @@ def load_delivery(
 
 
 def load_screened(
-    screening: Screening, table: DatedTable, quarantine_path: str, load_id: str
+    screening: Screening,
+    table: DatedTable,
+    quarantine_path: str,
+    load_id: str,
+    widen: Callable[[DataFrame], DataFrame] = lambda rejected: rejected,
 ) -> RowCounts:
-    """Check the counts, then append to both outputs; each skips what it has of this load."""
+    """Check the counts, then append to both outputs; each skips what it has of this load.
+
+    ``widen`` adds the columns that only the quarantine needs to the rejected rows.
+    """
     if counts := _recorded_counts(table, load_id):
         return counts
     counts = screening.counts().enforce()
@@ -67,6 +74,6 @@ def load_screened(
     journal = _journal(table)
     journal.begin(load_id)
     table.append(cluster_by_date(screening.documents()), load_id)
-    append_once(screening.rejected(), quarantine_path, load_id)
+    append_once(widen(screening.rejected()), quarantine_path, load_id)
     journal.finish(load_id, load_id=load_id, **asdict(counts))
     return counts

@@ -138,6 +138,19 @@ def infer_jsonl_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inferred_schema(read_table(spark, data_dir, "fetch_lines"))
 
 
+def rules_with_attempt_limit() -> list[Rule]:
+    """The standard rules, and one on the crawler's own key ``attempt``."""
+    return [*standard_rules(), Rule("too_many_attempts", F.col("attempt") > MAX_ATTEMPTS)]
+
+
+def rejected_attempts(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantined lines with their ``attempt`` and two members of their ``headers``."""
+    fields = """doc_id string, url string, attempt bigint,
+        headers struct<etag string, vary array<string>>, validation_errors array<string>"""
+    rejected = read_quarantine(spark, quarantine_path, fields)
+    return rejected.select("doc_id", "url", "attempt", "headers.*", "validation_errors")
+
+
 def quarantine_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected lines of the drops under a rule on the crawler's own key ``attempt``.
 
@@ -145,12 +158,8 @@ def quarantine_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     the job, and each is null if no line has it.
     """
     workspace = Workspace(spark, "jsonl")
-    rules = [*standard_rules(), Rule("too_many_attempts", F.col("attempt") > MAX_ATTEMPTS)]
-    _run(workspace, _lines_as_files(workspace, data_dir), rules=rules)
-    fields = """doc_id string, url string, attempt bigint,
-        headers struct<etag string, vary array<string>>, validation_errors array<string>"""
-    rejected = read_quarantine(spark, workspace.path("quarantine"), fields)
-    return rejected.select("doc_id", "url", "attempt", "headers.*", "validation_errors")
+    _run(workspace, _lines_as_files(workspace, data_dir), rules=rules_with_attempt_limit())
+    return rejected_attempts(spark, workspace.path("quarantine"))
 
 
 def curate_mixed_files(spark: SparkSession, data_dir: str) -> DataFrame:

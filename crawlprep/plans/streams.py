@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crawlprep.plans.curation import rejected_attempts, rules_with_attempt_limit
 from crawlprep.sources.fetches import read_table
 from crawlprep.storage.dated import DatedTable
 from crawlprep.storage.workspace import Workspace
@@ -37,14 +38,27 @@ def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_jsonl_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each JSON-lines drop, how many of its lines went which way."""
+def _taken_in(spark: SparkSession, data_dir: str, **options) -> Workspace:
     workspace = Workspace(spark, "stream-intake")
     drops = Playback.of_lines(workspace, read_table(spark, data_dir, "fetch_lines"))
     table = DatedTable(spark, workspace.path("documents"))
     paths = [workspace.path(name) for name in ("quarantine", "broken", "accounts", "checkpoint")]
-    play(lambda: curation.intake_jsonl(drops.stream, table, *paths), drops)
-    return curation.file_accounts(spark, workspace.path("accounts"))
+    play(lambda: curation.intake_jsonl(drops.stream, table, *paths, **options), drops)
+    return workspace
+
+
+def stream_jsonl_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each JSON-lines drop, how many of its lines went which way."""
+    return curation.file_accounts(spark, _taken_in(spark, data_dir).path("accounts"))
+
+
+def stream_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines of arriving drops under a rule on the declared key ``attempt``.
+
+    ``headers`` is not declared: each batch finds it in its own rejected lines.
+    """
+    options = {"rules": rules_with_attempt_limit(), "extra_fields": "attempt bigint"}
+    return rejected_attempts(spark, _taken_in(spark, data_dir, **options).path("quarantine"))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import itertools
 import warnings
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ _UNPARSED = "_crawlprep_unparsed"
 _OPTIONS = {"columnNameOfCorruptRecord": _UNPARSED, **NO_PARSER_LIMITS}
 _FIRST_LINES = 1_000
 _OWN_COLUMNS = (*STANDARD_COLUMNS, *DERIVED_COLUMNS, "source_line")
+_LINE_FACTS = ("file_name", "is_broken")
 # SQL functions that need no brackets, and so look like columns until a plan is resolved.
 _BARE_FUNCTIONS = ("current_date", "current_time", "current_timestamp", "current_user")
 
@@ -88,16 +89,32 @@ def standard_keys(lines: DataFrame) -> set[str]:
     return found
 
 
-def column_names(keys: Sequence[str]) -> list[str]:
-    """The columns of extra keys. A name that is empty or taken, in any case, gets a number."""
-    taken, names = {"", *_OWN_COLUMNS}, []
-    spoken_for = {key.lower() for key in keys}
-    for key in keys:
-        numbered = (f"{key}_{number}" for number in itertools.count(2))
-        choices = itertools.chain([key], (n for n in numbered if n.lower() not in spoken_for))
-        names.append(next(name for name in choices if name.lower() not in taken))
-        taken.add(names[-1].lower())
-    return names
+def column_names(
+    keys: Sequence[str], preferred: Collection[str] = (), reserved: Collection[str] = ()
+) -> list[str]:
+    """The columns of extra keys. A name that is empty or taken, in any case, gets a number.
+
+    The ``preferred`` keys choose first, so that no stray key of some line can take their names.
+    """
+    taken, names = {"", *_OWN_COLUMNS, *reserved}, {}
+    for is_first in (True, False):
+        group = [key for key in keys if (key in preferred) == is_first]
+        spoken_for = {key.lower() for key in group}
+        for key in group:
+            numbered = (f"{key}_{number}" for number in itertools.count(2))
+            choices = itertools.chain([key], (n for n in numbered if n.lower() not in spoken_for))
+            names[key] = next(name for name in choices if name.lower() not in taken)
+            taken.add(names[key].lower())
+    return [names[key] for key in keys]
+
+
+def _declared(extra_fields: str | None) -> T.StructType:
+    return T.StructType.fromDDL(extra_fields) if extra_fields else T.StructType()
+
+
+def _extras(found: JsonField, declared: T.StructType) -> T.StructType:
+    fields = overlaid(found.struct(), declared)
+    return T.StructType([field for field in fields if field.name not in STANDARD_COLUMNS])
 
 
 def _expect(found: JsonField, path: FieldPath) -> None:
@@ -136,35 +153,54 @@ def read_jsonl_fetches(
     as it came. It alone has the rarest keys of a feed with a thousand top-level keys or more,
     and the extra values of a line that is nested a thousand levels deep.
     """
-    declared = T.StructType.fromDDL(extra_fields) if extra_fields else T.StructType()
+    declared, expected = _declared(extra_fields), list(expected)
     lines = read_lines(spark, path).where(~is_blank_line())
     found = infer_fields(lines, STANDARD_COLUMNS) if infer else JsonField()
     keys = set(found.members) if infer else standard_keys(lines)
     require_columns(keys)
     require_content(keys)
 
-    def extras() -> list[T.StructField]:
-        return [f for f in overlaid(found.struct(), declared) if f.name not in STANDARD_COLUMNS]
-
-    renamed = set(column_names([field.name for field in extras()])) - keys
+    preferred = {*declared.names, *(key for key, *_ in expected if key.lower() not in _OWN_COLUMNS)}
+    renamed = set(column_names(_extras(found, declared).names, preferred)) - keys
     settled = {name.lower() for name in (*_OWN_COLUMNS, *declared.names, *renamed)}
     for wanted in expected:
         if wanted[0].lower() not in (*settled, *_BARE_FUNCTIONS):
             _expect(found, wanted)
 
-    return _with_extras(parse_lines(lines), T.StructType(extras()))
+    return _with_extras(parse_lines(lines), _extras(found, declared), preferred)
 
 
-def _with_extras(parsed: DataFrame, extras: T.StructType) -> DataFrame:
+def parse_drops(lines: DataFrame, extra_fields: str | None = None) -> DataFrame:
+    """Each ``line`` as job input, with the declared keys, its ``file_name`` and ``is_broken``.
+
+    No row depends on another, so this works on a stream and refuses nothing.
+    """
+    declared = _declared(extra_fields)
+    extras = _extras(JsonField(), declared)
+    return _with_extras(parse_lines(lines), extras, declared.names, _LINE_FACTS)
+
+
+def with_all_keys(rejected: DataFrame, extra_fields: str | None = None) -> DataFrame:
+    """Give the rejected rows of :func:`parse_drops` a typed column for each key of their lines."""
+    declared, kept = _declared(extra_fields), (*_LINE_FACTS, *DERIVED_COLUMNS)
+    parsed = rejected.select(*STANDARD_COLUMNS, *kept, F.col("source_line").alias("line"))
+    extras = _extras(infer_fields(parsed, STANDARD_COLUMNS), declared)
+    return _with_extras(parsed, extras, declared.names, kept)
+
+
+def _with_extras(
+    parsed: DataFrame, extras: T.StructType, preferred: Collection[str], kept: Sequence[str] = ()
+) -> DataFrame:
     """Extra keys get a parse of their own, which breaks no line and is pruned if it is unused."""
     as_text = struct_of(**dict.fromkeys(extras.names, T.StringType()))
     # Keys may differ only in case, which column names may not.
-    renamed = struct_of(**dict.fromkeys(column_names(extras.names), T.StringType()))
+    names = column_names(extras.names, preferred, kept)
     if extras:
+        renamed = struct_of(**dict.fromkeys(names, T.StringType()))
         record = F.from_json("line", as_text, _OPTIONS).cast(renamed)
         parsed = parsed.withColumn("extras", F.when(~F.col("is_broken"), record))
     fields = [
         _typed(F.col("extras")[name], field.dataType).alias(name)
-        for name, field in zip(renamed.names, extras)
+        for name, field in zip(names, extras)
     ]
-    return parsed.select(*STANDARD_COLUMNS, *fields, F.col("line").alias("source_line"))
+    return parsed.select(*STANDARD_COLUMNS, *fields, F.col("line").alias("source_line"), *kept)

@@ -1,7 +1,9 @@
 """The main job on a stream: of fetches, of raw JSON lines, or with redeliveries left out."""
 
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,10 +14,10 @@ from crawlprep.jobs.loads import load_delivery, load_screened
 from crawlprep.operators.columns import accept
 from crawlprep.operators.enrich import valid_rows
 from crawlprep.operators.joins import restricted_to
-from crawlprep.operators.screening import screen
+from crawlprep.operators.screening import outcomes_of, screen
 from crawlprep.operators.validate import Rule
 from crawlprep.schema import DOCUMENT_SCHEMA, STANDARD_COLUMNS, conform, literal_frame, struct_of
-from crawlprep.sources.jsonl import is_blank_line, parse_lines
+from crawlprep.sources.jsonl import is_blank_line, parse_drops, with_all_keys
 from crawlprep.storage import files
 from crawlprep.storage.appends import append_once
 from crawlprep.storage.dated import DatedTable, cluster_by_date, partition_keys
@@ -61,11 +63,26 @@ def intake_jsonl(
     accounts_path: str,
     checkpoint: str,
     every: str | None = None,
+    *,
+    rules: Sequence[Rule] | None = None,
+    extra_fields: str | None = None,
 ) -> StreamingQuery:
     """Curate a stream of ``file_name`` and ``line``, and account for every line of every file.
 
     Broken lines are kept verbatim in ``broken_path``. :func:`file_accounts` reads the counts.
+
+    The quarantine has a column for every key of a rejected line. Its type is inferred batch by
+    batch, from those lines alone, and :func:`~crawlprep.storage.quarantine.read_quarantine`
+    merges the batches. A verdict must not depend on the other lines of a batch, so ``rules`` may
+    read only the keys whose types ``extra_fields`` fixes, as in ``"attempt bigint"``; otherwise
+    the stream does not start. An absent key, or a value of another kind, is null to them.
     """
+    declared_only = parse_drops(lines, extra_fields)
+    try:
+        outcomes_of(declared_only, rules)
+    except AnalysisException as error:
+        raise ValueError(f"The rules do not fit the keys in extra_fields: {error}") from None
+    widen = partial(with_all_keys, extra_fields=extra_fields)
     is_blank, is_broken, is_ok = F.col("is_blank"), F.col("broken_line").isNotNull(), F.col("is_ok")
     notes = {
         "file_name": F.col("file_name"),
@@ -74,8 +91,7 @@ def intake_jsonl(
     }
 
     def take_in(batch: DataFrame, load_id: str) -> None:
-        records = parse_lines(batch).withColumnRenamed("line", "source_line")
-        with screen(records, notes=notes) as screening:
+        with screen(parse_drops(batch, extra_fields), rules, notes) as screening:
             accounts = screening.outcomes.groupBy("file_name").agg(
                 F.count("*").alias("line_count"),
                 F.count_if(is_blank).alias("blank_lines"),
@@ -87,7 +103,7 @@ def intake_jsonl(
             broken = screening.outcomes.where(is_broken).select(
                 "file_name", F.col("broken_line").alias("line")
             )
-            load_screened(screening, table, quarantine_path, load_id)
+            load_screened(screening, table, quarantine_path, load_id, widen)
             append_once(broken, broken_path, load_id)
             append_once(accounts, accounts_path, load_id)
 

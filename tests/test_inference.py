@@ -135,6 +135,15 @@ def test_keys_with_awkward_names_all_reach_the_quarantine(quarantine_of):
     assert (row["url"], row["text"]) == ("https://a.example/d", "hello")
 
 
+@pytest.mark.parametrize("extra_fields", [None, "attempt int"])
+def test_a_stray_spelling_of_a_key_does_not_take_over_its_rule(quarantine_of, extra_fields):
+    rules = [*standard_rules(), Rule("retried", F.col("attempt") > 2)]
+    lines = fetch("a", attempt=3), fetch("b", attempt=1, Attempt=9), fetch(None, Attempt=7)
+    rejected = quarantine_of(*lines, rules=rules, extra_fields=extra_fields)
+    assert bag(rejected, "doc_id") == {"a": 1, None: 1}
+    assert bag(rejected, "attempt", "Attempt_2") == {(3, None): 1, (None, 7): 1}
+
+
 def test_declared_types_win_and_leave_the_other_members(quarantine_of):
     line = fetch(site_id="8", headers={"age": "5", "etag": "x"}, big=10**30)
     rejected = quarantine_of(line, extra_fields="site_id int, headers struct<vary array<string>>")

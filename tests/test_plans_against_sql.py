@@ -108,6 +108,7 @@ EXPECTED = {
     reports.run_regressions: reports_sql.RUN_REGRESSIONS,
     streams.stream_curate: curation_sql.PUBLISHED_DOCUMENTS,
     streams.stream_jsonl_intake: streams_sql.LINES_PER_FILE,
+    streams.stream_extra_fields: curation_sql.REJECTED_LINES,
     streams.stream_hourly_quality: streams_sql.HOURLY_QUALITY,
     streams.stream_url_status: streams_sql.URL_STATES,
     streams.stream_drop_redeliveries: streams_sql.DISTINCT_RECORDS,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from crawlprep import DatedTable
+from crawlprep import DatedTable, Rule, read_quarantine, standard_rules
 from crawlprep.jobs.loads import load_log
 from crawlprep.jobs.replay import replay_quarantine
 from crawlprep.schema import FETCH_SCHEMA
@@ -101,6 +101,47 @@ def test_intake_accounts_for_every_line_across_a_crash(spark, at, tmp_path, monk
     assert bag(spark.read.parquet(at("quarantine")), "file_name") == {"one.jsonl": 1}
 
 
+def test_intake_judges_declared_keys_and_keeps_all_others(spark, at, tmp_path, monkeypatch):
+    (tmp_path / "drops").mkdir()
+    table, lines = DatedTable(spark, at("documents")), stream_lines(spark, at("drops"))
+    paths = [at(name) for name in ("quarantine", "broken", "accounts", "checkpoint")]
+    rules = [*standard_rules(), Rule("retried", F.col("attempt") > 2)]
+
+    def land(name: str, *rows: dict) -> None:
+        (tmp_path / "drops" / name).write_text("\n".join(map(json.dumps, rows)))
+
+    def start():
+        return curation.intake_jsonl(lines, table, *paths, rules=rules, extra_fields="attempt int")
+
+    clashing = {"file_name": "theirs", "is_broken": True, "Attempt": 0}
+    land("one", fetch("a", attempt=3, note=1, **clashing), fetch("b", attempt="many", unseen=1))
+    stop_once(monkeypatch, curation, "append_once")
+    crash_and_resume(start)
+    land("two", fetch(None, note=[2], headers={"vary": ["x"]}), fetch("c"))
+    start().awaitTermination()
+
+    assert bag(table.read(), "doc_id") == {"b": 1, "c": 1}
+    rejected = read_quarantine(spark, at("quarantine"))
+    assert bag(rejected, "file_name", "attempt", "note", "headers.vary", "validation_errors") == {
+        ("one", 3, "1", None, ("retried",)): 1,
+        ("two", None, "[2]", ("x",), ("doc_id_missing",)): 1,
+    }
+    renamed = [f"{key}_2" for key in clashing]
+    assert bag(rejected, *renamed) == {("theirs", True, 0): 1, (None, None, None): 1}
+    assert "unseen" not in rejected.columns
+
+
+@pytest.mark.parametrize("condition", ["attempt > 2", "headers.age > 2"])
+def test_intake_refuses_a_rule_on_a_key_of_unknown_type(spark, at, tmp_path, condition):
+    (tmp_path / "drops").mkdir()
+    table, lines = DatedTable(spark, at("documents")), stream_lines(spark, at("drops"))
+    paths = [at(name) for name in ("quarantine", "broken", "accounts", "checkpoint")]
+    rules, declared = [Rule("own", F.expr(condition))], "headers struct<etag string>"
+    with pytest.raises(ValueError, match="extra_fields"):
+        curation.intake_jsonl(lines, table, *paths, rules=rules, extra_fields=declared)
+    assert not (tmp_path / "checkpoint").exists()
+
+
 def test_intake_resumed_after_a_replay_adds_no_rejected_row_twice(spark, at, tmp_path, monkeypatch):
     (tmp_path / "drops").mkdir()
     (tmp_path / "drops" / "one.jsonl").write_text(json.dumps(fetch("")) + "\n")

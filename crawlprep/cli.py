@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timedelta
@@ -16,11 +17,12 @@ from crawlprep.jobs.export import Export
 from crawlprep.jobs.loads import load_delivery
 from crawlprep.jobs.redate import MAX_DAYS_OFF, redate
 from crawlprep.jobs.repair import repair_table
-from crawlprep.jobs.replay import replay_quarantine
+from crawlprep.jobs.replay import codes_without_rule, replay_quarantine
 from crawlprep.jobs.sweep import MIN_AGE, find_leftovers
 from crawlprep.operators.columns import InputRefused
 from crawlprep.operators.enrich import documents, valid_rows
 from crawlprep.operators.screening import GateFailed
+from crawlprep.operators.validate import Rule, columns_read, standard_rules
 from crawlprep.reports.audit import audit_documents
 from crawlprep.reports.inputs import inferred_schema
 from crawlprep.reports.layout import folder_layout
@@ -47,9 +49,24 @@ def _existing_table(spark: SparkSession, args: argparse.Namespace) -> DatedTable
     return DatedTable(spark, args.table)
 
 
-def _standard_input(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """For a command that has no use for a JSON feed's extra keys, and so need not look for them."""
-    return read_fetches(spark, args.input, args.format, infer=False)
+def _code_and_condition(option: str) -> tuple[str, str]:
+    if not (parts := re.fullmatch(r"(?s)\s*(\w+)\s*:\s*([^\s:].*)", option)):
+        raise argparse.ArgumentTypeError(f"{option!r} is not of the form 'code: SQL condition'")
+    return parts[1], parts[2]
+
+
+def _rules(args: argparse.Namespace) -> list[Rule] | None:
+    """The standard rules followed by the user's; None if the user gave none."""
+    added = [Rule(code, F.expr(condition)) for code, condition in args.rule]
+    return [*standard_rules(), *added] if added else None
+
+
+def _input_for_rules(
+    spark: SparkSession, args: argparse.Namespace, infer: bool = True
+) -> DataFrame:
+    """The input with every key that the rules read, also one that none of its lines has."""
+    options = {"infer": infer, "expected": columns_read(spark, _rules(args) or ())}
+    return read_fetches(spark, args.input, args.format, args.extra_fields, **options)
 
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
@@ -62,6 +79,7 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
         mode=args.mode,
         shuffle_partitions=args.shuffle_partitions,
         repartition=args.repartition,
+        rules=_rules(args),
         input_format=args.format,
         extra_fields=args.extra_fields,
         summary_path=args.summaries,
@@ -110,14 +128,15 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Add one delivery to a table, unless its id is loaded already."""
-    fetches, table = read_fetches(spark, args.input, args.format), DatedTable(spark, args.table)
-    return [asdict(load_delivery(fetches, table, args.invalid_output, args.load_id))]
+    fetches, table = _input_for_rules(spark, args), DatedTable(spark, args.table)
+    return [asdict(load_delivery(fetches, table, args.invalid_output, args.load_id, _rules(args)))]
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Replace a range of dates from a newer crawl."""
     table = _existing_table(spark, args)
-    maintenance.backfill(table, documents(_standard_input(spark, args)), args.first, args.last)
+    fetches = _input_for_rules(spark, args, infer=bool(args.rule))
+    maintenance.backfill(table, documents(fetches, _rules(args)), args.first, args.last)
     return [{"replaced_dates": table.keys_between(args.first, args.last)}]
 
 
@@ -129,7 +148,13 @@ def _remove_gone(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Repair quarantined rows and publish those that now pass."""
-    outcome = replay_quarantine(_existing_table(spark, args), args.invalid_output)
+    table, rules = _existing_table(spark, args), _rules(args)
+    if codes := codes_without_rule(read_quarantine(spark, args.invalid_output), rules):
+        raise SystemExit(
+            f"Rows were rejected as {', '.join(codes)}. Give each of these rules with --rule, "
+            f"or lift it, as in --rule '{codes[0]}: false'"
+        )
+    outcome = replay_quarantine(table, args.invalid_output, rules)
     counts = F.count("*").alias("replayed_rows"), F.count_if("is_valid").alias("recovered_rows")
     return _few_rows(outcome.agg(*counts))
 
@@ -166,7 +191,8 @@ def _redate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Count per date the lost, doubled and foreign rows of a table and its quarantine."""
     stored = _existing_table(spark, args).read(), read_quarantine(spark, args.invalid_output)
-    differences = reconcile(_standard_input(spark, args), *stored)
+    fetches = _input_for_rules(spark, args, infer=bool(args.rule))
+    differences = reconcile(fetches, *stored, _rules(args))
     if args.output:
         differences.write.parquet(args.output)
         differences = spark.read.parquet(args.output)
@@ -205,10 +231,20 @@ def build_parser() -> argparse.ArgumentParser:
     def add_format(options: argparse.ArgumentParser) -> None:
         options.add_argument("--format", choices=FORMATS, help="default: by the input's name")
 
+    def add_rules(options: argparse.ArgumentParser) -> None:
+        usage = "reject rows under a code if an SQL condition holds: 'retried: attempt > 2'"
+        options.add_argument(
+            "--rule", type=_code_and_condition, action="append", default=[], help=usage
+        )
+
+    def add_judged_input(options: argparse.ArgumentParser) -> None:
+        add_format(options)
+        add_rules(options)
+        options.add_argument("--extra_fields", help="fixed types of JSON keys: 'site_id bigint'")
+
     options = command("curate", _curate, "input", "output")
-    add_format(options)
+    add_judged_input(options)
     options.add_argument("--invalid_output", help="quarantine folder; without it none is written")
-    options.add_argument("--extra_fields", help="fixed types of JSON keys: 'site_id bigint'")
     options.add_argument("--summaries", help="folder of run summaries; default: <output>_runs")
     options.add_argument("--mode", choices=MODES, default=MODES[0])
     options.add_argument("--shuffle_partitions", type=int)
@@ -234,15 +270,15 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--start", type=datetime.fromisoformat, help="default: now")
     options.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
 
-    add_format(command("load", _load, "input", "table", "invalid_output", "load_id"))
+    add_judged_input(command("load", _load, "input", "table", "invalid_output", "load_id"))
 
     options = command("backfill", _backfill, "input", "table")
-    add_format(options)
+    add_judged_input(options)
     options.add_argument("--first", type=date.fromisoformat, required=True)
     options.add_argument("--last", type=date.fromisoformat, required=True)
 
     command("remove-gone", _remove_gone, "table", "checks")
-    command("replay", _replay, "table", "invalid_output")
+    add_rules(command("replay", _replay, "table", "invalid_output"))
     command("compact", _compact, "table").add_argument("--file_mb", type=int, default=128)
     options = command("expired", _expired, "table")
     options.add_argument("--before", type=date.fromisoformat, required=True)
@@ -254,7 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--max_days_off", type=int, default=MAX_DAYS_OFF)
 
     options = command("reconcile", _reconcile, "input", "table", "invalid_output")
-    add_format(options)
+    add_judged_input(options)
     options.add_argument("--output", help="new folder for the differing rows")
 
     command("export", _export, "table", "output")

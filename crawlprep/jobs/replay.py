@@ -10,7 +10,7 @@ from crawlprep.functions import named
 from crawlprep.functions.text import is_blank
 from crawlprep.operators.enrich import enrich
 from crawlprep.operators.joins import lookup_join, restricted_to
-from crawlprep.operators.validate import Rule, validate
+from crawlprep.operators.validate import Rule, standard_rules, validate
 from crawlprep.schema import DOCUMENT_SCHEMA, literal_frame
 from crawlprep.storage import files
 from crawlprep.storage.appends import append_once
@@ -75,6 +75,13 @@ def repair(
     return validate(enrich(repaired), rules).select(*DOCUMENT_SCHEMA.names, original)
 
 
+def codes_without_rule(rejected: DataFrame, rules: Sequence[Rule] | None = None) -> list[str]:
+    """The codes in a quarantine that a replay under these rules would not check again."""
+    known = {rule.code for rule in (standard_rules() if rules is None else rules)}
+    codes = rejected.select(F.explode("validation_errors")).dropna().distinct()
+    return sorted({code for (code,) in codes.collect()} - known)
+
+
 def replay_quarantine(
     table: DatedTable, quarantine_path: str, rules: Sequence[Rule] | None = None
 ) -> DataFrame:

@@ -57,9 +57,11 @@ def invalid_rows(fetches: DataFrame) -> DataFrame:
     return checked_rows(accept(fetches).where(~passes_standard_rules()))
 
 
-def documents(fetches: DataFrame) -> DataFrame:
-    """The valid fetches in the ten published columns."""
-    return conform(valid_rows(fetches), DOCUMENT_SCHEMA)
+def documents(fetches: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """The fetches that pass the rules, by default the standard ones, in the published columns."""
+    if rules is None:
+        return conform(valid_rows(fetches), DOCUMENT_SCHEMA)
+    return conform(validate(enrich(successful(fetches)), rules).where("is_valid"), DOCUMENT_SCHEMA)
 
 
 def with_outcome(fetches: DataFrame) -> DataFrame:

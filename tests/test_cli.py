@@ -3,7 +3,7 @@ import json
 import pytest
 
 from crawlprep.cli import main
-from tests.helpers import fetch, fetches
+from tests.helpers import bag, fetch, fetches
 
 
 @pytest.fixture
@@ -47,6 +47,32 @@ def test_the_life_of_a_table(spark, cli, tmp_path):
     ]
 
 
+@pytest.mark.filterwarnings("ignore:No line has")
+def test_a_rule_on_an_extra_key_holds_through_the_life_of_a_table(spark, cli, tmp_path):
+    lines = fetch("a", attempt=1), fetch("b", attempt=3)
+    (tmp_path / "first").write_text("\n".join(map(json.dumps, lines)))
+    (tmp_path / "second").write_text(json.dumps(fetch("c", "2025-03-02")))
+    rule, stores = "--rule retried:attempt>2", "--table @t --invalid_output @q"
+
+    [run] = cli(f"curate --input @first --output @t --invalid_output @q {rule}")
+    assert (run["output_rows"], run["invalid_rows"]) == (1, 1)
+    assert cli(f"reconcile --input @first {stores} {rule}") == []
+    assert cli(f"load --input @second {stores} --load_id second {rule}")[0]["output_rows"] == 1
+    cli(f"backfill --input @first --table @t --first 2025-03-01 --last 2025-03-01 {rule}")
+    with pytest.raises(SystemExit, match="rejected as retried"):
+        cli(f"replay {stores}")
+    assert cli(f"replay {stores} {rule}")[0]["recovered_rows"] == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/t"), "doc_id") == {"a": 1, "c": 1}
+    assert cli(f"replay {stores} --rule retried:false")[0]["recovered_rows"] == 1
+
+
+@pytest.mark.parametrize("rule", ["attempt>2", "retried:", "attempt::int>2"])
+def test_a_rule_needs_a_code_and_a_condition(cli, capsys, rule):
+    with pytest.raises(SystemExit):
+        cli(f"curate --input @in --output @out --rule {rule}")
+    assert "code: SQL condition" in capsys.readouterr().err
+
+
 def test_a_refused_input_ends_with_its_reason(cli, tmp_path):
     (tmp_path / "in.jsonl").write_text('{"doc_id": "d"}\n')
     with pytest.raises(SystemExit, match="Missing required columns: url"):

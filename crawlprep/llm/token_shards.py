@@ -34,6 +34,7 @@ _ENCODED_BYTES = 8 * 2**20
 _TOKENS_PER_BATCH = 2**20
 _WRITTEN = """task int, number int, file string, n_tokens long, n_documents long,
     first_doc_id long, last_doc_id long, size_bytes long"""
+_DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
 
 
 def write_token_shards(
@@ -136,6 +137,15 @@ class _Shard:
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return self.offsets.searchsorted(positions, "right") - 1
 
+    def documents(self, doc_ids: pa.Array, offsets: np.ndarray, ids: np.ndarray) -> dict:
+        """The rows of consecutive documents, from their offsets and all their token ids."""
+        return {
+            "doc_id": doc_ids,
+            "start": self.start + offsets[:-1],
+            "n_tokens": np.diff(offsets),
+            "token_ids": binary_column(ids, offsets - offsets[0]),
+        }
+
     def places(self, positions: np.ndarray) -> dict[str, Sequence]:
         document = self.document_at(positions)
         return {
@@ -166,6 +176,27 @@ class TokenShards:
         """Each ``file`` with its ``start``, tokens, documents, bytes and range of ids."""
         return self.spark.read.parquet(self.manifest_path)
 
+    def documents_between(self, first_id: int, last_id: int) -> DataFrame:
+        """The rows of :meth:`documents` whose ids lie in this range, ends included.
+
+        Only the shards that hold such ids are opened, and of those only the blocks that the
+        documents pass through are read. Null ids lie in no range.
+        """
+
+        def read(shard: _Shard) -> Iterator[dict]:
+            nulls, ids = shard.doc_ids.null_count, shard.doc_ids.drop_null().to_numpy()
+            first = nulls + int(ids.searchsorted(first_id))
+            end = max(first, nulls + int(ids.searchsorted(last_id, "right")))
+            doc_ids, wanted = shard.doc_ids[first:end], shard.offsets[first : end + 1]
+            for part in runs_of_size(wanted - wanted[0], _TOKENS_PER_BATCH):
+                offsets = wanted[part.start : part.stop + 1]
+                tokens = shard.matrix.access(np.arange(offsets[0], offsets[-1]))
+                yield shard.documents(doc_ids[part], offsets, tokens)
+
+        begins_later = (F.col("first_doc_id") > last_id).eqNullSafe(True)
+        holders = self.manifest().where(~begins_later & (F.col("last_doc_id") >= first_id))
+        return self._from_each(read, _DOCUMENTS, holders)
+
     def documents(self) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and ``token_ids``: 32-bit little-endian integers."""
 
@@ -173,22 +204,20 @@ class TokenShards:
             ids = shard.matrix.decode()
             for part in runs_of_size(shard.offsets, _TOKENS_PER_BATCH):
                 offsets = shard.offsets[part.start : part.stop + 1]
-                yield {
-                    "doc_id": shard.doc_ids[part],
-                    "start": shard.start + offsets[:-1],
-                    "n_tokens": np.diff(offsets),
-                    "token_ids": binary_column(ids[offsets[0] : offsets[-1]], offsets - offsets[0]),
-                }
+                yield shard.documents(shard.doc_ids[part], offsets, ids[offsets[0] : offsets[-1]])
 
-        return self._from_each(read, "doc_id long, start long, n_tokens long, token_ids binary")
+        return self._from_each(read, _DOCUMENTS)
 
-    def count(self, token_ids: Sequence[int]) -> DataFrame:
-        """Each of these ``token_id`` with its ``count``, by rank alone."""
-        wanted = np.unique(np.array(token_ids, np.int64))
+    def count(self, token_ids: Sequence[int] | None = None) -> DataFrame:
+        """Each of these ``token_id``, by default all that occur, with its ``count``, by rank."""
+        wanted = None if token_ids is None else np.unique(np.array(token_ids, np.int64))
 
         def read(shard: _Shard) -> Iterator[dict]:
-            counts = np.fromiter(map(shard.matrix.count, wanted), np.int64)
-            yield {"token_id": wanted, "count": counts}
+            present, counts = shard.matrix.counts(wanted)
+            yield {"token_id": present.astype(np.int64), "count": counts}
+            if wanted is not None:
+                absent = np.setdiff1d(wanted, present)
+                yield {"token_id": absent, "count": np.zeros_like(absent)}
 
         counts = self._from_each(read, "token_id long, count long")
         return counts.groupBy("token_id").agg(F.sum("count").alias("count"))
@@ -245,8 +274,11 @@ class TokenShards:
         schema = "position long, doc_id long, offset long, token_id long"
         return map_groups(routed, ["start", "batch"], read, schema)
 
-    def _from_each(self, read: Callable[[_Shard], Iterable[dict]], schema: str) -> DataFrame:
-        uri, listed = files.arrow_uri(self.spark, self.folder), self.manifest()
+    def _from_each(
+        self, read: Callable[[_Shard], Iterable[dict]], schema: str, listed: DataFrame | None = None
+    ) -> DataFrame:
+        uri = files.arrow_uri(self.spark, self.folder)
+        listed = self.manifest() if listed is None else listed
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entry in (entry for batch in batches for entry in batch.to_pylist()):

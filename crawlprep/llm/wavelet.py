@@ -150,6 +150,17 @@ class WaveletMatrix:
         """How often an id occurs, from at most two blocks of each plane."""
         return len(self._descend(token_id)[1])
 
+    def counts(self, token_ids: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the ids that occur, by default all, and how often. No block is read twice."""
+        numbers = np.arange(len(self._alphabet))
+        if token_ids is not None:
+            numbers = numbers[np.isin(self._alphabet, token_ids)]
+        ends = np.tile([0, self.length], len(numbers))
+        for shift, plane in zip(reversed(range(len(self._planes))), self._planes):
+            ones, _ = plane.rank(ends)
+            ends = np.where(np.repeat(numbers >> shift & 1, 2), plane.zeros + ones, ends - ones)
+        return self._alphabet[numbers], ends[1::2] - ends[::2]
+
     def locate(self, token_id: int) -> np.ndarray:
         """All positions of an id, ascending."""
         bits, found = self._descend(token_id)

@@ -2,7 +2,9 @@
 
 import os
 import random
+import shutil
 import sys
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from crawlprep.llm import plans
 from crawlprep.llm.piece_encoder import PieceEncoder
-from crawlprep.llm.token_shards import write_token_shards
+from crawlprep.llm.token_shards import TokenShards, write_token_shards
 from crawlprep.llm.wavelet import BLOCK_BITS, WaveletMatrix, write_matrix
 from tests.helpers import frame, records, tuples
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashes
@@ -53,6 +55,9 @@ def test_a_matrix_answers_like_the_plain_sequence(length, distinct):
     for token_id in (1, *ids[:3], *ids[-1:]):
         assert matrix.count(token_id) == np.count_nonzero(ids == token_id)
         np.testing.assert_array_equal(matrix.locate(token_id), np.flatnonzero(ids == token_id))
+    assert dict(zip(*matrix.counts())) == Counter(ids)
+    some = np.array([-1, 1, *ids[:3]], np.int64)
+    assert dict(zip(*matrix.counts(some))) == Counter(ids[np.isin(ids, some)])
 
 
 def test_a_file_is_close_to_the_entropy_of_its_ids_and_notices_damage():
@@ -114,10 +119,26 @@ def test_documents_come_back_whole_in_order_of_their_ids(shards):
     assert shards.manifest().count() > 8
 
 
+def test_a_range_of_ids_gives_the_same_rows_as_reading_all(shards):
+    rows = [row for row in tuples(shards.documents()) if row[0] is not None]
+    for first, last in [(-(2**63), 2**63 - 1), (17, 43), (7_000, 7_000), (44, 42)]:
+        wanted = [row for row in rows if first <= row[0] <= last]
+        assert sorted(tuples(shards.documents_between(first, last))) == sorted(wanted)
+
+
+def test_a_range_of_ids_needs_only_its_own_shards(spark, shards, tmp_path):
+    shutil.copytree(shards.manifest_path, tmp_path / "manifest")
+    later = shards.manifest().where("last_doc_id >= 30").orderBy("start")
+    shutil.copy(Path(shards.folder, later.first().file), tmp_path)
+    [found] = records(TokenShards(spark, str(tmp_path)).documents_between(30, 30))
+    assert found["doc_id"] == 30
+
+
 def test_tokens_are_counted_and_looked_up_without_decoding(spark, shards, corpus):
     ids = [token_id for *_, token_id in corpus]
     wanted = [END, ids[500], 50_255]
     assert dict(tuples(shards.count(wanted))) == {one: ids.count(one) for one in wanted}
+    assert dict(tuples(shards.count())) == Counter(ids)
     positions = [0, 0, len(corpus) - 1, *random.Random(1).sample(range(30_000), 2_000)]
     asked = frame(spark, [(at,) for at in (*positions, -1, len(corpus), None)], "position long")
     found = sorted(tuples(shards.tokens_at(asked)))

@@ -82,6 +82,29 @@ def repair_conversations(
     return edited.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
+def repaired_turns(
+    rows: DataFrame, costs: Costs = Costs(), page_turns: int = PAGE_TURNS
+) -> DataFrame:
+    """The conversations after the edits of :func:`repair_conversations`, in the input's columns.
+
+    ``turn`` counts from 0 without gaps. ``source_turn`` is the number that a turn had, and
+    ``is_inserted`` and ``is_truncated`` mark those that a model should not learn to write.
+    A conversation that loses all its turns has no row.
+    """
+
+    def describe(conv_id: str | None, edits: Iterator[_Edit]) -> Iterator[tuple]:
+        remaining = (edit for edit in edits if edit.kind != DELETE)
+        for number, (_, turn, role, text, _) in enumerate(remaining):
+            is_truncated = turn is not None and turn.fault == TRUNCATED
+            yield conv_id, number, role, text, turn and turn.turn, turn is None, is_truncated
+
+    schema = """turn long, role binary, text binary, source_turn string,
+        is_inserted boolean, is_truncated boolean"""
+    types = {"role": "string", "text": "string", "source_turn": "long"}
+    turns = _streamed(rows, describe, schema, costs, page_turns)
+    return turns.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+
+
 def repair_report(
     rows: DataFrame,
     expected: DataFrame | None = None,

@@ -9,7 +9,7 @@ from itertools import compress, pairwise, product
 
 import pytest
 
-from crawlprep.llm.conversation_repair import repair_conversations, repair_report
+from crawlprep.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
 from crawlprep.llm.turn_alignment import Aligner, Costs, SpillingStack
 from tests.helpers import frame, plan_of, tuples
 from tests.llm.corpora import with_clashes
@@ -115,6 +115,19 @@ def test_repairs_carry_over_batches_and_spilled_pages(spark, configure):
     assert all((edits[i], kept[i]) == (line[-2], result) for i, (line, result) in wanted.items())
 
 
+def test_repaired_turns_are_numbered_without_gaps_and_name_their_source(spark):
+    rows, kept = awkward_conversations(), defaultdict(tuple)
+    sources = {(conv_id, turn, text) for conv_id, turn, _, text in rows}
+    found = sorted(tuples(repaired_turns(frame(spark, rows, SCHEMA))), key=lambda row: row[1])
+    for conv_id, turn, role, text, source_turn, is_inserted, is_truncated in found:
+        assert turn == len(kept[conv_id]) and is_inserted == (text == "")
+        assert source_turn is None if is_inserted else (conv_id, source_turn, text) in sources
+        ending = text.rstrip(" \t\n\v\f\r")[-1:]
+        assert is_truncated == (ending not in ("", ".", "!", "?"))
+        kept[conv_id] += ((role, text),)
+    assert kept == {conv_id: turns for conv_id, (_, turns) in plain_repairs(rows).items() if turns}
+
+
 def test_ids_keep_their_type_and_gaps_stop_at_the_largest_long(spark):
     rows = [("é", -(2**63), "user", "Hi."), ("é", 2**63 - 1, "assistant", "Hello.")]
     turns = frame(spark, rows, SCHEMA.replace("conv_id long", "conv_id string"))

@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,8 +80,20 @@ class FetchRiskModel:
         rows = fetches.select(
             F.struct("*").alias("fetch"), *[trait.alias(name) for name, trait in _traits().items()]
         )
-        scored = self.regression.transform(_hasher(self.regression.numFeatures).transform(rows))
-        return scored.select("fetch.*", F.round(vector_to_array("probability")[1], 6).alias("risk"))
+        # Only the weights go to the tasks. The regression holds its session through its training
+        # summary, and a session that has ever observed metrics cannot be serialised.
+        shared = fetches.sparkSession.sparkContext.broadcast(self.regression.coefficients.toArray())
+
+        @F.arrow_udf("double")
+        def weighted_sum(slots: pa.Array, values: pa.Array) -> pa.Array:
+            terms = shared.value[slots.flatten().to_numpy()] * values.flatten().to_numpy()
+            row = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
+            return pa.array(np.bincount(row, terms, len(slots)), pa.float64())
+
+        features = F.unwrap_udt("features")
+        margin = weighted_sum(features["indices"], features["values"]) + self.regression.intercept
+        hashed = _hasher(self.regression.numFeatures).transform(rows)
+        return hashed.select("fetch.*", F.round(1 / (1 + F.exp(-margin)), 6).alias("risk"))
 
 
 def backtest_fetch_risk(fetches: DataFrame, cutoff: date) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crawlprep.learning import fetch_risk, runtime
@@ -135,3 +136,12 @@ def test_fetch_risk_without_a_failure_to_learn_from(spark, history, risk):
     crawl = fetches(spark, *history, fetch(time="2025-03-30")).withColumn("site_id", F.lit(1))
     scored = fetch_risk.backtest_fetch_risk(crawl, reports.RISK_TRAINING_END)
     assert bag(scored, "wasted", "risk") == {(False, risk): 1}
+
+
+def test_fetch_risk_is_scored_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    history = [("https://up.example/a", 1, False), ("https://down.example/b", 2, True)] * 20
+    crawl = spark.createDataFrame(history, "url string, site_id int, wasted boolean")
+    scored = records(fetch_risk.FetchRiskModel.fit(crawl).score(crawl))
+    assert len(scored) == len(history)
+    assert all(row["risk"] > 0.8 if row["wasted"] else row["risk"] < 0.2 for row in scored)

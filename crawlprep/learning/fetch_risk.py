@@ -1,12 +1,13 @@
 """Which fetches will be wasted, learned from what is known before fetching."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,16 +31,40 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _hasher(weights: int) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=weights)
+def _hasher(n_slots: int) -> FeatureHasher:
+    return FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=n_slots)
+
+
+def _used_slots(examples: DataFrame) -> np.ndarray:
+    """The slots that any trait was hashed into, in order."""
+    slots = examples.select(F.explode(F.unwrap_udt("features")["indices"])).distinct()
+    return np.sort(slots.toArrow().column(0).to_numpy())
+
+
+def _narrowed(examples: DataFrame, slots: np.ndarray) -> DataFrame:
+    """Give ``features`` one position for each of ``slots``, which hold all their values."""
+    shared = examples.sparkSession.sparkContext.broadcast(slots)
+
+    @F.udf(VectorUDT())
+    def narrow(hashed: SparseVector) -> SparseVector:
+        positions = shared.value.searchsorted(hashed.indices)
+        return SparseVector(len(shared.value), positions, hashed.values)
+
+    return examples.select("label", "count", narrow("features").alias("features"))
 
 
 @dataclass(frozen=True)
 class FetchRiskModel:
-    """A logistic regression on hashed traits; just the base rate if there is nothing to learn."""
+    """A logistic regression on hashed traits; just the base rate if there is nothing to learn.
+
+    Traits are hashed into ``n_slots``. The regression has a weight for each of ``slots``, in
+    their order, and all others weigh nothing.
+    """
 
     base_rate: float
     regression: LogisticRegressionModel | None
+    n_slots: int = 0
+    slots: np.ndarray | None = field(default=None, compare=False)
 
     @classmethod
     def fit(
@@ -49,7 +74,9 @@ class FetchRiskModel:
 
         Fetches with the same traits and outcome become one weighted example, so the optimiser's
         passes read a table that grows with the number of hosts rather than of fetches. Traits are
-        hashed into so many ``weights``; by default enough for the examples to collide seldom.
+        hashed into so many ``weights``. By default they get enough slots to collide seldom, and
+        only the slots in use get a weight. The others would stay 0, yet each pass would send the
+        driver a gradient for them.
         """
         traits = [trait.alias(name) for name, trait in _traits().items()]
         label = F.col("wasted").cast("double").alias("label")
@@ -70,8 +97,10 @@ class FetchRiskModel:
                 maxIter=_NO_ITERATION_LIMIT,
                 tol=tolerance,
             )
-            hasher = _hasher(weights or max(2**14, 2 ** (8 * kinds).bit_length()))
-            return cls(base_rate, learner.fit(hasher.transform(examples)))
+            n_slots = weights or max(2**14, 2 ** (8 * kinds).bit_length())
+            hashed = _hasher(n_slots).transform(examples)
+            slots = np.arange(weights) if weights else _used_slots(hashed)
+            return cls(base_rate, learner.fit(_narrowed(hashed, slots)), n_slots, slots)
 
     def score(self, fetches: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1. Only ``url`` and ``site_id`` are read."""
@@ -82,17 +111,20 @@ class FetchRiskModel:
         )
         # Only the weights go to the tasks. The regression holds its session through its training
         # summary, and a session that has ever observed metrics cannot be serialised.
-        shared = fetches.sparkSession.sparkContext.broadcast(self.regression.coefficients.toArray())
+        context = fetches.sparkSession.sparkContext
+        shared = context.broadcast((self.slots, self.regression.coefficients.toArray()))
 
         @F.arrow_udf("double")
         def weighted_sum(slots: pa.Array, values: pa.Array) -> pa.Array:
-            terms = shared.value[slots.flatten().to_numpy()] * values.flatten().to_numpy()
+            (known, weights), wanted = shared.value, slots.flatten().to_numpy()
+            at = known.searchsorted(wanted).clip(max=len(known) - 1)
+            terms = np.where(known[at] == wanted, weights[at], 0) * values.flatten().to_numpy()
             row = np.repeat(np.arange(len(slots)), slots.value_lengths().to_numpy())
             return pa.array(np.bincount(row, terms, len(slots)), pa.float64())
 
         features = F.unwrap_udt("features")
         margin = weighted_sum(features["indices"], features["values"]) + self.regression.intercept
-        hashed = _hasher(self.regression.numFeatures).transform(rows)
+        hashed = _hasher(self.n_slots).transform(rows)
         return hashed.select("fetch.*", F.round(1 / (1 + F.exp(-margin)), 6).alias("risk"))
 
 

@@ -145,3 +145,22 @@ def test_fetch_risk_is_scored_in_a_session_that_has_observed_metrics(spark):
     scored = records(fetch_risk.FetchRiskModel.fit(crawl).score(crawl))
     assert len(scored) == len(history)
     assert all(row["risk"] > 0.8 if row["wasted"] else row["risk"] < 0.2 for row in scored)
+
+
+def test_fetch_risk_fits_only_the_weights_in_use_and_scores_as_with_all(spark):
+    crawl = spark.range(600, numPartitions=1).selectExpr(
+        "id",
+        "concat('https://host', id % 50, '.example/part', id % 3, '/page') AS url",
+        "id % 5 AS site_id",
+        "id % 50 < 10 OR id % 7 = 0 AS wasted",
+    )
+    model = fetch_risk.FetchRiskModel.fit(crawl)
+    # 50 hosts, 3 sections, 5 sites, and that there is a URL.
+    assert model.regression.numFeatures <= 59
+
+    unseen = crawl.withColumns({"id": crawl.id + 600, "url": F.concat(F.lit("new"), crawl.id)})
+    narrow, wide = (
+        {row["id"]: row["risk"] for row in records(fitted.score(crawl.union(unseen)))}
+        for fitted in (model, fetch_risk.FetchRiskModel.fit(crawl, weights=model.n_slots))
+    )
+    assert len(narrow) == 1_200 and narrow == pytest.approx(wide, abs=2e-6)

@@ -35,6 +35,25 @@ def value_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit hashes, several times faster than by ``argsort``.
+
+    Each position rides in the low bits of its hash through a plain sort. That leaves only hashes
+    that agree in all higher bits out of order, and a merge sort of sorted runs costs little.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    nearly = hashes[order]
+    return order[np.argsort(nearly, kind="stable")] if (nearly[1:] < nearly[:-1]).any() else order
+
+
+def hash_range(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Into which of so many equal ranges each unsigned 64-bit hash falls."""
+    return (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit integers that spreads every bit: the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

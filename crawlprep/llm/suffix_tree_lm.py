@@ -9,7 +9,8 @@ sums to one and no token is impossible.
 Neither the vocabulary nor a level has a bound, so all of them stay tables. What a state changes
 against its suffix is stored as the lift of a word sequence, and a text's score is that of the
 root plus the lifts of all its sequences. The commonest sequences are broadcast and the others
-joined. Bloom filters spare the shuffles most of the sequences that the tree cannot have.
+joined in packed blocks. Bloom filters spare the shuffles most of the sequences that the tree
+cannot have.
 
 The larger the corpus, the more sequences are frequent, and the less the filters spare. So a step
 that could take more scratch space than the texts themselves is done in waves, one after another.
@@ -29,10 +30,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlprep.functions import unused_names
-from crawlprep.llm.arrays import mix, offsets_of, owners, run_starts, value_counts
-from crawlprep.llm.batches import chunks, map_batches, map_groups, with_computed
+from crawlprep.llm.arrays import (
+    hash_order,
+    hash_range,
+    mix,
+    offsets_of,
+    owners,
+    run_starts,
+    value_counts,
+)
+from crawlprep.llm.batches import binary_column, chunks, map_batches, map_groups, with_computed
 from crawlprep.llm.bloom import filter_of, may_hold
 from crawlprep.llm.columns import text_bytes
+from crawlprep.llm.entry_lookup import entry_sums
 from crawlprep.llm.packing import gather, parts_for, scatter
 from crawlprep.llm.words import hash_words
 from crawlprep.operators.joins import lookup_join
@@ -46,9 +56,10 @@ BROADCAST_ENTRIES = 2**19
 _BUCKET_BYTES = 8 * 2**20
 _BUFFERED_KEYS = 2**20
 _CHUNK_BYTES = 2**20
-# The scratch bytes of a sequence that is counted and of one that is looked up, the bytes of text
-# for each token, and the scratch space that is not worth dividing into waves.
-_COUNTED_BYTES, _LOOKED_UP_BYTES, _TOKEN_BYTES, _SMALLEST_WAVE = 20, 60, 6, 2**27
+# The scratch bytes, once repeats are combined and compressed, of a sequence that is counted and of
+# one that is looked up; the bytes of text for each token; and the scratch space that is not worth
+# dividing into waves.
+_COUNTED_BYTES, _LOOKED_UP_BYTES, _TOKEN_BYTES, _SMALLEST_WAVE = 10, 36, 6, 2**27
 
 
 @dataclass(frozen=True)
@@ -118,14 +129,17 @@ def _extension_counts(
     return keys[starts], keys[starts + 1], np.ones(len(starts), np.int64)
 
 
-def _summed(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray) -> tuple:
-    """The key, context, suffix and total count of each distinct sequence."""
+def _summed(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray, least: int = 1) -> tuple:
+    """The key, context, suffix and total count of each sequence that has ``least``, by key."""
     keys = _key(context, suffix)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    order = hash_order(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    totals = np.diff(offsets_of(counts[order])[np.append(starts, len(keys))])
+    kept = np.flatnonzero(totals >= least)
+    starts = starts[kept]
     first = order[starts]
-    totals = np.add.reduceat(counts[order].astype(np.int64), starts)
-    return keys[first], context[first], suffix[first], totals
+    return keys[starts], context[first], suffix[first], totals[kept]
 
 
 def _counted(texts: DataFrame, count: Callable, buckets: int, least: int = 1) -> DataFrame:
@@ -135,7 +149,7 @@ def _counted(texts: DataFrame, count: Callable, buckets: int, least: int = 1) ->
         keys, context, suffix, counts = _summed(*map(np.concatenate, zip(*buffer)))
         buffer.clear()
         columns = {"context": context, "suffix": suffix, "counts": counts.astype(np.uint32)}
-        return scatter(keys % np.uint64(buckets), **columns).to_batches()
+        return scatter(hash_range(keys, buckets), **columns).to_batches()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer = []
@@ -149,9 +163,9 @@ def _counted(texts: DataFrame, count: Callable, buckets: int, least: int = 1) ->
 
     def total(bucket: pa.Table) -> pa.Table:
         parts = (gather(bucket, name, np.int64) for name in ("context", "suffix"))
-        keys, context, suffix, counts = _summed(*parts, gather(bucket, "counts", np.uint32))
+        keys, context, suffix, counts = _summed(*parts, gather(bucket, "counts", np.uint32), least)
         columns = {"key": keys.view(np.int64), "context": context, "suffix": suffix}
-        return pa.table({**columns, "count": counts}).filter(counts >= least)
+        return pa.table({**columns, "count": counts})
 
     reports = map_batches(texts, report, "to int, context binary, suffix binary, counts binary")
     return map_groups(reports, "to", total, "key long, context long, suffix long, count long")
@@ -233,10 +247,13 @@ def fit_suffix_tree(
         root = (F.col("count") + 1) / (tokens + distinct + 1)
         level = symbols.where(F.col("count") >= min_count).withColumn("probability", root)
         entries, depth = [vocabulary.withColumns({"lift": F.lit(0.0), "is_token": F.lit(True)})], 0
-        while depth != max_context and (size := level.count()):
+        while depth != max_context:
+            size, occurrences = level.agg(F.count("*"), F.sum("count")).first()
+            if not size:
+                break
             depth += 1
             frequent = spark.sparkContext.broadcast(filter_of(level, size))
-            waves = _waves(_COUNTED_BYTES * level.agg(F.sum("count")).first()[0], tokens)
+            waves = _waves(_COUNTED_BYTES * occurrences, tokens)
             count = partial(_extension_counts, depth=depth, frequent=frequent, waves=waves)
             parts = [
                 scratch.save(_counted(texts, partial(count, wave=wave), buckets, min_count))
@@ -263,14 +280,16 @@ def fit_suffix_tree(
 
 def _split_entries(entries: DataFrame) -> tuple[_Common, DataFrame]:
     """At most :data:`BROADCAST_ENTRIES` of the commonest entries, and a table of all others."""
-    ranked = entries.select("count").orderBy(F.desc("count")).limit(BROADCAST_ENTRIES + 1)
-    n_ranked, lowest = ranked.agg(F.count("*"), F.min("count")).first()
-    is_common = F.col("count") > (lowest if n_ranked > BROADCAST_ENTRIES else 0)
+    # Counts that sum to n have fewer than sqrt(2 n) values, so their histogram is small.
+    histogram = entries.groupBy("count").agg(F.count("*")).toArrow()
+    counts, sizes = (c.to_numpy() for c in histogram.sort_by([("count", "descending")]).columns)
+    too_many = counts[np.cumsum(sizes) > BROADCAST_ENTRIES]
+    is_common = F.col("count") > int(too_many.max(initial=0))
     common = entries.where(is_common).select("key", "count", "is_token", "lift").toArrow()
     sequences = entries.where(~F.col("is_token"))
     bits = filter_of(sequences, sequences.count())
-    rare = entries.where(~is_common) if n_ranked > BROADCAST_ENTRIES else entries.limit(0)
-    return _Common(*(column.to_numpy() for column in common.columns), bits), rare
+    columns = (column.to_numpy() for column in common.columns)
+    return _Common(*columns, bits), entries.where(~is_common)
 
 
 def _score_texts(common: _Common, index: pd.Index, depth: int, texts: pa.Array) -> tuple:
@@ -287,14 +306,14 @@ def _score_texts(common: _Common, index: pd.Index, depth: int, texts: pa.Array)
     found, holder = entry[~is_rare], text[~is_rare]
     is_token = common.is_token[found]
 
-    rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(texts))).astype(np.int32)
+    rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(texts)))
     rare = keys[is_rare][np.argsort(text[is_rare], kind="stable")]
     return (
         np.bincount(text[:n_symbols]) - 1,
         np.bincount(holder[is_token], minlength=len(texts)),
         np.bincount(holder[is_token], np.log10(common.counts[found[is_token]] + 1), len(texts)),
         np.bincount(holder, common.lifts[found], len(texts)),
-        pa.ListArray.from_arrays(rare_offsets, rare),
+        binary_column(rare, rare_offsets),
     )
 
 
@@ -309,32 +328,29 @@ def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame
     spark = docs.sparkSession
     common, rare_entries = _split_entries(model.entries)
     shared, results = spark.sparkContext.broadcast(common), Workspace(spark, "lm-scores")
-    # Kept in the order of the join, the entries are shuffled once for all waves.
-    rare_entries = rare_entries.repartition("key").sortWithinPartitions("key").persist()
-    try:
-        looked_up = rare_entries.agg(F.zeroifnull(F.sum("count"))).first()[0]
-        waves = _waves(_LOOKED_UP_BYTES * looked_up, model.train_tokens)
-        wave = F.pmod(F.xxhash64(text_bytes()), F.lit(waves))
+    n_rare, looked_up = rare_entries.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    waves = _waves(_LOOKED_UP_BYTES * looked_up, model.train_tokens)
+    wave = F.pmod(F.xxhash64(text_bytes()), F.lit(waves))
+    parts = parts_for(docs.select(text_bytes().alias("text")), _BUCKET_BYTES * waves)
+    with entry_sums(rare_entries, n_rare, parts) as look_up:
         scored = (
-            _score_wave(docs.where(wave == number), model, shared, rare_entries, results)
+            _score_wave(docs.where(wave == number), model, shared, look_up, results)
             for number in range(waves)
         )
         return reduce(DataFrame.union, scored)
-    finally:
-        rare_entries.unpersist()
 
 
 def _score_wave(
     docs: DataFrame,
     model: SuffixTreeModel,
     shared: Broadcast,
-    rare_entries: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame],
     results: Workspace,
 ) -> DataFrame:
     spark, depth = docs.sparkSession, model.depth
     names = "row", "common_logs", "lift", "rare", "known", "rare_logs", "rare_lift"
     row, common_logs, lift, rare, known, rare_logs, rare_lift = helpers = unused_names(docs, *names)
-    schema = f"n_tokens long, n_known long, {common_logs} double, {lift} double, {rare} array<long>"
+    schema = f"n_tokens long, n_known long, {common_logs} double, {lift} double, {rare} binary"
 
     def start():
         return partial(_score_texts, shared.value, pd.Index(shared.value.keys), depth)
@@ -342,22 +358,11 @@ def _score_wave(
     rows = with_computed(docs, [text_bytes()], start, schema, _CHUNK_BYTES)
     with Workspace(spark, "scores") as scratch:
         rows = scratch.save(rows.drop("text").withColumn(row, F.monotonically_increasing_id()))
-        wanted = rows.select(row, F.explode(rare).alias("key"))
-        log_count = F.when(F.col("is_token"), F.log10(F.col("count") + 1))
-        # The frequent keys were broadcast. One that is hot only in these texts is left to Spark's
-        # adaptive skew handling, since counting the keys first would shuffle them all twice.
-        looked_up = (
-            wanted.join(rare_entries, "key")
-            .groupBy(row)
-            .agg(
-                F.count_if("is_token").alias(known),
-                F.sum(log_count).alias(rare_logs),
-                F.sum("lift").alias(rare_lift),
-            )
-        )
+        wanted = rows.select(F.col(row).alias("row"), F.col(rare).alias("keys"))
+        looked_up = look_up(wanted).toDF(row, known, rare_logs, rare_lift)
         scale = math.log10(model.train_tokens + model.distinct_tokens + 1)
         base = F.col(common_logs) + F.zeroifnull(rare_logs) - F.col("n_tokens") * scale
-        scored = rows.join(looked_up, row, "left").withColumns(
+        scored = rows.drop(rare).join(looked_up, row, "left").withColumns(
             {
                 "n_known": F.col("n_known") + F.zeroifnull(known),
                 "base_score": base,

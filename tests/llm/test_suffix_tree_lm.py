@@ -2,11 +2,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crawlprep.llm import bloom, suffix_tree_lm
+from crawlprep.llm import bloom, entry_lookup, suffix_tree_lm
+from crawlprep.llm.arrays import hash_order
 from crawlprep.llm.suffix_tree_lm import fit_suffix_tree, score_with_suffix_tree
+from crawlprep.storage.workspace import Workspace
 from tests.helpers import records
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashes, words
 
@@ -139,3 +142,29 @@ def test_without_a_bound_the_tree_grows_until_a_level_keeps_no_state(spark):
     assert max(map(len, plain.states)) == model.depth - 1 >= 4
     (row,) = records(score_with_suffix_tree(documents(spark, [(1, texts[0])]), model))
     assert row["score"] == pytest.approx(plain.score(texts[0], model.depth), rel=1e-9)
+
+
+def test_scoring_makes_no_row_for_each_key_that_it_looks_up(spark, training, model, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "BROADCAST_ENTRIES", 10)
+    monkeypatch.setattr(entry_lookup, "BLOCK_KEYS", 200)
+    plans, save = [], Workspace.save
+
+    def save_and_note(workspace, rows, name=None):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return save(workspace, rows, name)
+
+    monkeypatch.setattr(Workspace, "save", save_and_note)
+    texts = [patterned(n) + " unseen" for n in range(280, 320)] + [None, "g h i j " * 500]
+    scored = records(score_with_suffix_tree(documents(spark, list(enumerate(texts))), model))
+    assert plans and not any("explode" in plan for plan in plans)
+    plain = PlainModel([text for _, text in training])
+    assert {row["doc_id"]: row["score"] for row in scored} == pytest.approx(
+        {n: plain.score(text, 3) for n, text in enumerate(texts)}, rel=1e-9
+    )
+
+
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+@pytest.mark.parametrize("bits", [4, 20, 64])
+def test_hashes_are_ordered_exactly_even_if_their_high_bits_agree(size, bits):
+    hashes = np.random.default_rng(size).integers(2**bits, size=size, dtype=np.uint64)
+    assert (hash_order(hashes) == np.argsort(hashes, kind="stable")).all()

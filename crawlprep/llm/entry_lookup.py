@@ -3,7 +3,8 @@
 A text asks for about as many keys as it has words, so a join with a row for each key costs more
 than all other scoring. Here a block of texts sends each of its distinct keys once, to the bucket
 that holds its range of the entries, and gets the values back in the order in which it asked.
-However frequent a key is, its bucket sees it once for each block.
+However frequent a key is, its bucket sees it once for each block. The keys go from the task that
+finds them straight into the shuffle, and no table holds them.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,21 +14,34 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlprep.llm.arrays import hash_order, hash_range, offsets_of, owners, run_starts
+from crawlprep.llm.arrays import hash_order, hash_range, mix, offsets_of, owners, run_starts
 from crawlprep.llm.batches import binary_column, chunks, map_batches, map_groups
 from crawlprep.llm.packing import element_counts, gather, scatter
 
 # About so many keys make a block of texts, and so many keys and entries a bucket.
 BLOCK_KEYS = 2**20
 
+# What is known of a text: its SHA-256, its tokens, how many of them have an entry, their sum of
+# log10(count + 1), and the lift of all its keys.
+TEXT_SUMS = np.dtype(
+    [("digest", "V32"), ("n_tokens", "i8"), ("known", "i8"), ("logs", "f8"), ("lift", "f8")]
+)
+_SUMS_SCHEMA = "digest binary, n_tokens long, known long, logs double, lift double"
+
+# The high parts of keys in order repeat. In a column of their own they compress to little.
+_KEY_PARTS = np.dtype([("low", "V6"), ("high", "V2")])
+
 # A block's layout has its rows and, for its keys in order, which row holds each and a bit for
 # whether it differs from the one before. It travels with the questions to meet their answers.
 _LAYOUT = "rows", "holders", "firsts"
 _LAYOUT_SCHEMA = ", ".join(f"{name} binary" for name in _LAYOUT)
 
+KeyFinder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
     """Regroup rows into tables in which ``column`` has about :data:`BLOCK_KEYS` keys."""
@@ -37,7 +51,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table
         is_packed = not pa.types.is_integer(keys.type)
         for part in chunks(keys, limit // 4) if is_packed else [slice(None)]:
             held.append(batch[part])
-            size += keys[part].nbytes
+            size += (batch if is_packed else keys)[part].nbytes
             if size >= limit:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
@@ -52,36 +66,42 @@ def _packed_entries(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator
         yield from scatter(to, keys=keys, counts=counts, lifts=lifts).to_batches()
 
 
-def _questions(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, "keys"):
-        rows, keys = block["row"].to_numpy(), gather(block, "keys", np.uint64)
-        if not len(keys):
-            continue
+def _questions(
+    batches: Iterator[pa.RecordBatch], find: KeyFinder, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    first_number = TaskContext.get().partitionId() << 32
+    for number, block in enumerate(_blocks(find(batches), "keys"), first_number):
+        rows, keys = gather(block, "sums", TEXT_SUMS), gather(block, "keys", np.uint64)
         order = hash_order(keys)
         keys = keys[order]
         starts = run_starts(keys)
         distinct = keys[starts]
-        asked = scatter(hash_range(distinct, buckets), keys=distinct)
-        blank = pa.repeat(pa.scalar(b""), len(asked))
-        name = {"block": np.full(len(asked), rows[0])}
-        sent = {"to": asked["to"], "keys": asked["keys"], **name, **dict.fromkeys(_LAYOUT, blank)}
-        yield from pa.table(sent).to_batches()
+        parts = distinct.view(_KEY_PARTS)
+        asked = scatter(hash_range(distinct, buckets), low=parts["low"], high=parts["high"])
+        asked = asked.append_column("block", pa.array(np.full(len(asked), number)))
+        for name in _LAYOUT:
+            asked = asked.append_column(name, pa.repeat(pa.scalar(b""), len(asked)))
+        yield from asked.to_batches()
 
         holders = owners(element_counts(block, "keys", np.uint64))
         is_first = np.zeros(len(keys), bool)
         is_first[starts] = True
         layout = rows, holders.astype(np.min_scalar_type(len(rows)))[order], np.packbits(is_first)
         whole = {n: binary_column(part, [0, len(part)]) for n, part in zip(_LAYOUT, layout)}
-        via = hash_range(np.array([np.bitwise_xor.reduce(distinct)]), buckets).astype(np.int32)
-        yield pa.record_batch({"to": via, "keys": blank[:1], "block": rows[:1], **whole})
+        name = np.array([number])
+        via = hash_range(mix(name), buckets).astype(np.int32)
+        yield pa.record_batch({"to": via, "low": [b""], "high": [b""], "block": name, **whole})
 
 
 def _answers(asked: pa.Table, entries: pa.Table) -> pa.Table:
     """Each question with the counts and lifts of its keys, which are 0 without an entry."""
     index = pd.Index(gather(entries, "keys", np.int64))
-    found = index.get_indexer(gather(asked, "keys", np.int64))
-    offsets = offsets_of(element_counts(asked, "keys", np.int64))
-    asked = asked.drop_columns("keys")
+    offsets = offsets_of(element_counts(asked, "low", _KEY_PARTS["low"]))
+    keys = np.empty(offsets[-1], _KEY_PARTS)
+    for name in _KEY_PARTS.names:
+        keys[name] = gather(asked, name, _KEY_PARTS[name])
+    found = index.get_indexer(keys.view(np.int64))
+    asked = asked.drop_columns(_KEY_PARTS.names)
     for name, dtype in (("counts", np.int64), ("lifts", np.float64)):
         values = np.append(gather(entries, name, dtype), dtype(0))
         asked = asked.append_column(name, binary_column(values[found], offsets))
@@ -90,7 +110,7 @@ def _answers(asked: pa.Table, entries: pa.Table) -> pa.Table:
 
 def _sums(block: pa.Table) -> pa.Table:
     answers = block.select(["to", "counts", "lifts"]).sort_by("to")
-    rows = gather(block, "rows", np.int64)
+    rows = gather(block, "rows", TEXT_SUMS)
     holder = gather(block, "holders", np.min_scalar_type(len(rows)))
     is_first = np.unpackbits(gather(block, "firsts", np.uint8), count=len(holder))
     places = np.cumsum(is_first, dtype=np.int64) - 1
@@ -99,18 +119,27 @@ def _sums(block: pa.Table) -> pa.Table:
     known = np.bincount(holder[tokens], minlength=len(rows))
     logs = np.bincount(holder[tokens], np.log10(counts[tokens] + 1), len(rows))
     lift = np.bincount(holder, gather(answers, "lifts", np.float64)[places], len(rows))
-    return pa.table({"row": rows, "known": known, "logs": logs.astype(float), "lift": lift})
+    return pa.table(
+        {
+            "digest": binary_column(rows["digest"], np.arange(len(rows) + 1)),
+            "n_tokens": rows["n_tokens"],
+            "known": rows["known"] + known,
+            "logs": rows["logs"] + logs,
+            "lift": rows["lift"] + lift,
+        }
+    )
 
 
 @contextmanager
 def entry_sums(
     entries: DataFrame, n_entries: int, text_parts: int
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that looks up the ``keys`` (64-bit hashes, packed) of each ``row`` (unique).
+) -> Iterator[Callable[[DataFrame, KeyFinder], DataFrame]]:
+    """A function that adds the values of ``entries`` to the sums of each row of ``texts``.
 
-    Its result has ``row``; ``known``, how many of its keys are tokens; ``logs``, their sum of
-    log10(count + 1); and ``lift``, that of all its keys. A row without keys may be left out.
-    Each call may bring about ``text_parts`` blocks. The entries are shuffled once for all calls.
+    ``texts`` has a ``digest``. ``find`` turns its batches into batches of ``sums``, one
+    :data:`TEXT_SUMS` a text, and ``keys`` (64-bit hashes, packed), which the sums still lack.
+    The result has a row for each text, and the fields of its sums as columns. Each call may bring
+    about ``text_parts`` blocks. The entries are shuffled once for all calls.
     """
     buckets = text_parts + n_entries // BLOCK_KEYS
     packed = map_batches(
@@ -120,13 +149,15 @@ def entry_sums(
     )
     packed = packed.repartition("to").sortWithinPartitions("to").persist()
 
-    def look_up(wanted: DataFrame) -> DataFrame:
-        schema = f"to int, keys binary, block long, {_LAYOUT_SCHEMA}"
-        questions = map_batches(wanted, partial(_questions, buckets=buckets), schema)
+    def look_up(texts: DataFrame, find: KeyFinder) -> DataFrame:
+        # A task that runs again must form the same blocks, in whatever order its rows arrive.
+        texts = texts.sortWithinPartitions("digest")
+        schema = f"to int, low binary, high binary, block long, {_LAYOUT_SCHEMA}"
+        questions = map_batches(texts, partial(_questions, find=find, buckets=buckets), schema)
         paired = questions.groupBy("to").cogroup(packed.groupBy("to"))
         schema = f"to int, block long, {_LAYOUT_SCHEMA}, counts binary, lifts binary"
         answers = paired.applyInArrow(_answers, schema)
-        return map_groups(answers, "block", _sums, "row long, known long, logs double, lift double")
+        return map_groups(answers, "block", _sums, _SUMS_SCHEMA)
 
     try:
         yield look_up

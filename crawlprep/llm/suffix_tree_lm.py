@@ -13,7 +13,8 @@ joined in packed blocks. Bloom filters spare the shuffles most of the sequences
 cannot have.
 
 The larger the corpus, the more sequences are frequent, and the less the filters spare. So a step
-that could take more scratch space than the texts themselves is done in waves, one after another.
+that, with the tables stored so far, could take more scratch space than the texts themselves is
+done in waves, one after another.
 """
 
 import math
@@ -39,10 +40,10 @@ from crawlprep.llm.arrays import (
     run_starts,
     value_counts,
 )
-from crawlprep.llm.batches import binary_column, chunks, map_batches, map_groups, with_computed
+from crawlprep.llm.batches import binary_column, chunks, map_batches, map_groups
 from crawlprep.llm.bloom import filter_of, may_hold
 from crawlprep.llm.columns import text_bytes
-from crawlprep.llm.entry_lookup import entry_sums
+from crawlprep.llm.entry_lookup import TEXT_SUMS, entry_sums
 from crawlprep.llm.packing import gather, parts_for, scatter
 from crawlprep.llm.words import hash_words
 from crawlprep.operators.joins import lookup_join
@@ -56,10 +57,14 @@ BROADCAST_ENTRIES = 2**19
 _BUCKET_BYTES = 8 * 2**20
 _BUFFERED_KEYS = 2**20
 _CHUNK_BYTES = 2**20
-# The scratch bytes, once repeats are combined and compressed, of a sequence that is counted and of
-# one that is looked up; the bytes of text for each token; and the scratch space that is not worth
-# dividing into waves.
+# The successors of a context that occurs more often are spread over all buckets.
+_BUSY_CONTEXT = 2**16
+# The scratch bytes allowed, once repeats are combined and compressed, for a sequence that is
+# counted and for one that is looked up; the bytes of text for each token; and the scratch space
+# that is not worth dividing into waves.
 _COUNTED_BYTES, _LOOKED_UP_BYTES, _TOKEN_BYTES, _SMALLEST_WAVE = 10, 36, 6, 2**27
+# A stored entry has a key, a count and a lift.
+_ENTRY_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -86,8 +91,11 @@ class _Common(NamedTuple):
     sequences: np.ndarray
 
 
-def _waves(scratch_bytes: int, tokens: int) -> int:
-    return max(1, math.ceil(scratch_bytes / max(_TOKEN_BYTES * tokens, _SMALLEST_WAVE)))
+def _waves(scratch_bytes: int, tokens: int, stored_entries: int) -> int:
+    """A wave gets what the stored entries leave of the texts' size, but at least a quarter."""
+    size = _TOKEN_BYTES * tokens
+    room = max(size - _ENTRY_BYTES * stored_entries, size // 4, _SMALLEST_WAVE)
+    return max(1, math.ceil(scratch_bytes / room))
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,14 +150,30 @@ def _summed(context: np.ndarray, suffix: np.ndarray, counts: np.ndarray, least:
     return keys[starts], context[first], suffix[first], totals[kept]
 
 
-def _counted(texts: DataFrame, count: Callable, buckets: int, least: int = 1) -> DataFrame:
+def _reports(buffer: list[tuple], buckets: int, busy: np.ndarray | None) -> pa.Table:
+    """The sums of buffered contexts, suffixes and counts, in one packed row for each bucket.
+
+    The successors of a context go to one bucket side by side, so a compressed shuffle holds the
+    context once. Those of a context in the filter ``busy``, or all without one, are spread by key.
+    """
+    keys, context, suffix, counts = _summed(*map(np.concatenate, zip(*buffer)))
+    columns = {"context": context, "suffix": suffix, "counts": counts.astype(np.uint32)}
+    if busy is not None:
+        order = hash_order(context.view(np.uint64))
+        keys = np.where(may_hold(busy, context), keys, context.view(np.uint64))[order]
+        columns = {name: values[order] for name, values in columns.items()}
+    return scatter(hash_range(keys, buckets), **columns)
+
+
+def _counted(
+    texts: DataFrame, count: Callable, buckets: int, least: int = 1, busy: Broadcast | None = None
+) -> DataFrame:
     """Sum the contexts, suffixes and counts that ``count`` gets from chunks, first in each task."""
 
     def packed(buffer: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
-        keys, context, suffix, counts = _summed(*map(np.concatenate, zip(*buffer)))
+        reports = _reports(buffer, buckets, busy.value if busy else None)
         buffer.clear()
-        columns = {"context": context, "suffix": suffix, "counts": counts.astype(np.uint32)}
-        return scatter(hash_range(keys, buckets), **columns).to_batches()
+        return reports.to_batches()
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer = []
@@ -247,19 +271,24 @@ def fit_suffix_tree(
         root = (F.col("count") + 1) / (tokens + distinct + 1)
         level = symbols.where(F.col("count") >= min_count).withColumn("probability", root)
         entries, depth = [vocabulary.withColumns({"lift": F.lit(0.0), "is_token": F.lit(True)})], 0
+        stored = distinct
         while depth != max_context:
             size, occurrences = level.agg(F.count("*"), F.sum("count")).first()
             if not size:
                 break
             depth += 1
             frequent = spark.sparkContext.broadcast(filter_of(level, size))
-            waves = _waves(_COUNTED_BYTES * occurrences, tokens)
+            busiest = level.where(F.col("count") > _BUSY_CONTEXT)
+            busy = spark.sparkContext.broadcast(filter_of(busiest, occurrences // _BUSY_CONTEXT))
+            stored += size
+            waves = _waves(_COUNTED_BYTES * occurrences, tokens, stored)
             count = partial(_extension_counts, depth=depth, frequent=frequent, waves=waves)
             parts = [
-                scratch.save(_counted(texts, partial(count, wave=wave), buckets, min_count))
+                scratch.save(_counted(texts, partial(count, wave=wave), buckets, min_count, busy))
                 for wave in range(waves)
             ]
             frequent.destroy()
+            busy.destroy()
             counted = reduce(DataFrame.union, parts)
             level, states = _next_level(level, size, counted, discount, min_gain, scratch)
             for part in parts:
@@ -317,56 +346,58 @@ def _score_texts(common: _Common, index: pd.Index, depth: int, texts: pa.Array)
     )
 
 
+def _common_sums(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """For each text, its ``sums`` over the broadcast entries and the ``keys`` to be joined."""
+    index = pd.Index(shared.value.keys)
+    for batch in batches:
+        for part in chunks(batch["text"], _CHUNK_BYTES):
+            *values, rare = _score_texts(shared.value, index, depth, batch["text"][part])
+            digests = gather(batch[part], "digest", TEXT_SUMS["digest"])
+            sums = np.rec.fromarrays([digests, *values], TEXT_SUMS)
+            packed = binary_column(sums, np.arange(len(sums) + 1))
+            yield pa.record_batch({"sums": packed, "keys": rare})
+
+
+def _text_sums(texts: DataFrame, model: SuffixTreeModel, scratch: Workspace) -> DataFrame:
+    """A stored row of :data:`TEXT_SUMS` for each distinct ``digest`` of a ``text``."""
+    common, rare_entries = _split_entries(model.entries)
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+    find = partial(_common_sums, shared=shared, depth=model.depth)
+    n_rare, looked_up = rare_entries.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    # The rare entries are stored twice: in the model, and in their buckets.
+    waves = _waves(_LOOKED_UP_BYTES * looked_up, model.train_tokens, 2 * n_rare)
+    wave = F.pmod(F.xxhash64("text"), F.lit(waves))
+    with entry_sums(rare_entries, n_rare, parts_for(texts, _BUCKET_BYTES * waves)) as look_up:
+        parts = [scratch.save(look_up(texts.where(wave == n), find)) for n in range(waves)]
+    shared.destroy()
+    return scratch.save(reduce(DataFrame.union, parts).dropDuplicates(["digest"]))
+
+
 def score_with_suffix_tree(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Each row without its ``text``, and with how probable the model finds that text.
 
     The new columns are ``n_tokens``; ``n_known``, the tokens seen in training; ``base_score``,
     the log10 probability under the root alone; and ``score``, that under the longest state at
     each token. A null or empty text is one end token, and a text of any length is scored whole.
-    A model of no texts scores 0, and an empty table gives no row.
+    A model of no texts scores 0, and an empty table gives no row. ``docs`` is read several times
+    and must give the same rows each time.
     """
-    spark = docs.sparkSession
-    common, rare_entries = _split_entries(model.entries)
-    shared, results = spark.sparkContext.broadcast(common), Workspace(spark, "lm-scores")
-    n_rare, looked_up = rare_entries.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    waves = _waves(_LOOKED_UP_BYTES * looked_up, model.train_tokens)
-    wave = F.pmod(F.xxhash64(text_bytes()), F.lit(waves))
-    parts = parts_for(docs.select(text_bytes().alias("text")), _BUCKET_BYTES * waves)
-    with entry_sums(rare_entries, n_rare, parts) as look_up:
-        scored = (
-            _score_wave(docs.where(wave == number), model, shared, look_up, results)
-            for number in range(waves)
-        )
-        return reduce(DataFrame.union, scored)
-
-
-def _score_wave(
-    docs: DataFrame,
-    model: SuffixTreeModel,
-    shared: Broadcast,
-    look_up: Callable[[DataFrame], DataFrame],
-    results: Workspace,
-) -> DataFrame:
-    spark, depth = docs.sparkSession, model.depth
-    names = "row", "common_logs", "lift", "rare", "known", "rare_logs", "rare_lift"
-    row, common_logs, lift, rare, known, rare_logs, rare_lift = helpers = unused_names(docs, *names)
-    schema = f"n_tokens long, n_known long, {common_logs} double, {lift} double, {rare} binary"
-
-    def start():
-        return partial(_score_texts, shared.value, pd.Index(shared.value.keys), depth)
-
-    rows = with_computed(docs, [text_bytes()], start, schema, _CHUNK_BYTES)
+    spark, text_digest = docs.sparkSession, F.unhex(F.sha2(text_bytes(), 256))
+    digest, tokens, known, logs, lift = helpers = unused_names(docs, *TEXT_SUMS.names)
     with Workspace(spark, "scores") as scratch:
-        rows = scratch.save(rows.drop("text").withColumn(row, F.monotonically_increasing_id()))
-        wanted = rows.select(F.col(row).alias("row"), F.col(rare).alias("keys"))
-        looked_up = look_up(wanted).toDF(row, known, rare_logs, rare_lift)
+        texts = docs.select(text_digest.alias("digest"), text_bytes().alias("text"))
+        sums = _text_sums(texts, model, scratch).toDF(*helpers)
         scale = math.log10(model.train_tokens + model.distinct_tokens + 1)
-        base = F.col(common_logs) + F.zeroifnull(rare_logs) - F.col("n_tokens") * scale
-        scored = rows.drop(rare).join(looked_up, row, "left").withColumns(
+        base = F.col(logs) - F.col(tokens) * scale
+        rows = docs.withColumn(digest, text_digest).drop("text")
+        scored = rows.join(sums, digest, "left").withColumns(
             {
-                "n_known": F.col("n_known") + F.zeroifnull(known),
+                "n_tokens": F.col(tokens),
+                "n_known": F.col(known),
                 "base_score": base,
-                "score": base + F.col(lift) + F.zeroifnull(rare_lift),
+                "score": base + F.col(lift),
             }
         )
-        return results.save(scored.drop(*helpers))
+        return Workspace(spark, "lm-scores").save(scored.drop(*helpers))

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from crawlprep.llm import bloom, entry_lookup, suffix_tree_lm
 from crawlprep.llm.arrays import hash_order
 from crawlprep.llm.suffix_tree_lm import fit_suffix_tree, score_with_suffix_tree
+from crawlprep.operators.joins import byte_size
 from crawlprep.storage.workspace import Workspace
 from tests.helpers import records
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashes, words
@@ -163,6 +165,50 @@ def test_scoring_makes_no_row_for_each_key_that_it_looks_up(spark, training, mod
     )
 
 
+def test_scoring_stores_nothing_that_grows_with_the_length_of_a_text(
+    spark, training, model, monkeypatch
+):
+    monkeypatch.setattr(suffix_tree_lm, "BROADCAST_ENTRIES", 10)
+    sizes, save = [], Workspace.save
+
+    def save_and_measure(workspace, rows, name=None):
+        stored = save(workspace, rows, name)
+        sizes.append(stored.agg(byte_size(stored)).first()[0])
+        return stored
+
+    monkeypatch.setattr(Workspace, "save", save_and_measure)
+    texts = [prose(n % 4, 3_000) for n in range(6)]
+    scored = records(score_with_suffix_tree(documents(spark, list(enumerate(texts))), model))
+    assert max(sizes) < 200 * len(texts)
+    plain = PlainModel([text for _, text in training])
+    assert sorted((row["doc_id"], row["score"]) for row in scored) == [
+        (n, pytest.approx(plain.score(text, 3), rel=1e-9)) for n, text in enumerate(texts)
+    ]
+
+
+def test_counting_sends_a_context_in_one_run_unless_it_is_busy(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "parts_for", lambda *_: 8)
+    shuffled, map_groups = [], suffix_tree_lm.map_groups
+
+    def note_and_map(reports, *args):
+        shuffled.append(records(reports))
+        return map_groups(reports, *args)
+
+    monkeypatch.setattr(suffix_tree_lm, "map_groups", note_and_map)
+    text = " ".join(f"the a{n % 100} b{n % 101}" for n in range(70_000))
+    fit_suffix_tree(documents(spark, [(1, text)]), max_context=1)
+    contexts = (np.frombuffer(report["context"], np.int64) for report in shuffled[-1])
+    runs = Counter(context for packed in contexts for context, _ in groupby(packed))
+    # The 201 numbered words have one run each; "the" has one in every bucket.
+    assert Counter(runs.values()) == {1: 201, 8: 1}
+
+
+def test_waves_leave_room_for_the_stored_entries():
+    tokens, scratch_bytes = 10**9, 12 * 10**9
+    waves = [suffix_tree_lm._waves(scratch_bytes, tokens, n) for n in (0, tokens // 8, tokens)]
+    assert waves == [2, 4, 8]
+
+
 @pytest.mark.parametrize("size", [0, 1, 5_000])
 @pytest.mark.parametrize("bits", [4, 20, 64])
 def test_hashes_are_ordered_exactly_even_if_their_high_bits_agree(size, bits):
